@@ -1,0 +1,3 @@
+SELECT work_month, entry_id, work_date, project_id, employee_id, activity_id, hours, whole_hours
+FROM fetch_rows
+WHERE if(work_month IN ('2024-02', '2023-09'), next_at, previous_at) IS NULL
