@@ -7,6 +7,7 @@ leaving the JVM.
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,13 +62,14 @@ def members(text: Column, inside: str | None = None) -> Column:
     A string gives its content and any other value its compact JSON, with numbers as
     written. The map is null if there is no such object.
     """
-    if inside is None:
-        found = parse(protect_numbers(text), OBJECT)
-    else:
-        found = parse(protect_numbers(text), f"struct<{inside}: {OBJECT}>")[inside]
+    found = _read_object(parse, protect_numbers(text), inside)
     return F.transform_values(found, lambda _, value: restore_numbers(value))
 
 
+def _read_object(read: Callable[[Column, str], Column], text: Column, inside: str | None) -> Column:
+    return read(text, f"struct<{inside}: {OBJECT}>")[inside] if inside else read(text, OBJECT)
+
+
 def parse_for_kinds(text: Column, data_type: str) -> Column:
     """Like ``parse``, but the string-typed leaves are only good for passing to ``kind``.
 
@@ -112,8 +114,8 @@ def _unescape_surrogates(compact: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(compact, F.lit(runs), 0), unescape), "")
 
 
-def entries(text: Column) -> Column:
-    """List ``(key, text, kind)`` for an object's members with a non-blank key and a value."""
+def described_members(text: Column, inside: str | None = None) -> Column:
+    """Like ``members``, as a list of ``(key, text, kind)`` with each key once."""
 
     def describe(member: Column, leaf: Column) -> Column:
         value = member["value"]
@@ -124,6 +126,12 @@ def entries(text: Column) -> Column:
             kind(leaf).alias("kind"),
         )
 
-    leaves = F.map_values(parse_for_kinds(text, OBJECT))
-    described = first_per_key(F.zip_with(F.map_entries(members(text)), leaves, describe))
-    return F.filter(described, lambda entry: is_filled(entry["key"]) & entry["text"].isNotNull())
+    leaves = F.map_values(_read_object(parse_for_kinds, text, inside))
+    return first_per_key(F.zip_with(F.map_entries(members(text, inside)), leaves, describe))
+
+
+def entries(text: Column) -> Column:
+    """The ``described_members`` that have a non-blank key and a value."""
+    return F.filter(
+        described_members(text), lambda entry: is_filled(entry["key"]) & entry["text"].isNotNull()
+    )

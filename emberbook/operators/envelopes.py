@@ -93,10 +93,12 @@ def with_entries(messages: DataFrame) -> DataFrame:
 
 def json_form_fields(document: Column) -> Column:
     """The ``(key, value)`` pairs that stand for a JSON envelope in a form."""
-    pairs = F.map_entries(
-        F.transform_values(json_members(document), lambda _, text: F.coalesce(text, F.lit("null")))
+    return F.transform(
+        json_text.described_members(document, inside=ROOT),
+        lambda member: F.struct(
+            member["key"].alias("key"), F.coalesce(member["text"], F.lit("null")).alias("value")
+        ),
     )
-    return json_text.first_per_key(pairs)
 
 
 def with_forms(rows: DataFrame, form_fields: Column) -> DataFrame:

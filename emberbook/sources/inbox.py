@@ -12,30 +12,35 @@ from emberbook.sources.files import Location
 
 FILES_PER_BATCH = 1000
 
+# Files are read as bytes; the text source would fail on a name that suggests compression.
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_files(folder: Location) -> DataFrame:
     """One row per file in the folder: ``file_name``, ``landed_at`` and ``body``."""
-    return _describe_files(folder.spark.read.text(folder.path, wholetext=True))
+    return _describe_files(folder.spark.read.format("binaryFile").load(folder.path))
 
 
 def watch_files(folder: Location, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """``read_files`` as a stream. Files must appear complete, under a name not used before."""
     folder.make_folder()
     return _describe_files(
-        folder.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        folder.spark.readStream.format("binaryFile")
+        .schema(_FILE_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
         # A file that is moved in keeps its old time, and must not be ignored for that.
         .option("maxFileAge", "36500d")
-        .text(folder.path, wholetext=True)
+        .load(folder.path)
     )
 
 
-def _describe_files(texts: DataFrame) -> DataFrame:
+def _describe_files(files: DataFrame) -> DataFrame:
     # Spark reports the name as part of a URI, in which a plus sign is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return texts.select(
+    return files.select(
         name.alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("body"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
