@@ -40,7 +40,7 @@ HTML_ENTITIES = {
 
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 
-_SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
+_SPACE_AND_CONTROLS = " " + "".join(map(chr, range(0x20)))
 _UNSAFE_IN_FOLDER = "[^A-Za-z0-9_-]"
 _FOLDER_STEM_LENGTH = 48
 _FOLDER_DIGEST_LENGTH = 16

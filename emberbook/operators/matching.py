@@ -21,6 +21,8 @@ from emberbook.operators import templates
 from emberbook.operators.filters import DOMAINS, Domain, Field, Filter, condition, like_pattern
 
 SEARCHES_PER_SCAN = 64
+# Spark generates one Java method for a whole condition, and the JVM won't compile a long one.
+FILTERS_PER_METHOD = 12
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,8 @@ class Search:
 
 
 def pages(searches: DataFrame, size: int = SEARCHES_PER_SCAN) -> Iterator[list[Search]]:
-    """Fetch the distinct searches a page at a time, always in the same order."""
-    distinct = searches.select("search_id", "template", "filters").distinct().orderBy("search_id")
+    """Fetch the distinct searches a page at a time."""
+    distinct = searches.select("search_id", "template", "filters").distinct()
     remaining = (
         Search(row.search_id, row.template, [Filter(*spec) for spec in row.filters])
         for row in distinct.toLocalIterator()
@@ -44,12 +46,10 @@ def pages(searches: DataFrame, size: int = SEARCHES_PER_SCAN) -> Iterator[list[S
 def scan(rows: DataFrame, fields: Mapping[str, Field], page: Sequence[Search]) -> DataFrame:
     """Give each row once per search of the page that it matches, with that ``search_id``."""
     conditions = {s.search_id: condition(s.filters, s.template, fields) for s in page}
+    if sum(len(search.filters) for search in page) <= FILTERS_PER_METHOD:
+        rows = rows.where(templates.any_of(list(conditions.values())))
     matched = F.array(*(F.when(test, search_id) for search_id, test in conditions.items()))
-    return (
-        rows.where(templates.any_of(list(conditions.values())))
-        .select("*", F.explode(matched).alias("search_id"))
-        .where(F.col("search_id").isNotNull())
-    )
+    return rows.select("*", F.explode(F.array_compact(matched)).alias("search_id"))
 
 
 def count_matches(rows: DataFrame, fields: Mapping[str, Field], searches: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """From attribute rows to wide tables and back.
 
-A cell is the greatest value in its group. ``DataFrame.pivot`` tests every input row against
-every output column, which suits a handful of columns. For the hundreds that a field
-catalogue gives, ``gather_cells`` builds one sparse map per group instead, and a ``Layout``
-spreads it out at the very end.
+A cell is the greatest value in its group. ``DataFrame.pivot`` and ``pivot_columns`` test every
+input row against every output column, which suits a handful of columns. For the hundreds that
+a field catalogue gives there is ``SparsePivot``, and a ``Layout`` names the resulting columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -17,8 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberbook.functions.columns import constant, quoted
+from emberbook.session import local_table
 
 TEXT_SUFFIX = "_tekst"
+LABELS_PER_PAGE = 16
+
+
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for maxima of text, which Spark finds by sorting the rows."""
+    return _unpacked(rows.groupBy(*_packed(keys)).agg(*aggregates))
+
+
+def _packed(keys: Sequence[str]) -> list[Column]:
+    """The keys behind their hash, so that a sort compares one number instead of long names."""
+    return [F.xxhash64(*keys).alias("_hash"), F.struct(*keys).alias("_keys")]
+
+
+def _unpacked(groups: DataFrame) -> DataFrame:
+    return groups.select("_keys.*", "*").drop("_hash", "_keys")
 
 
 def pivot_columns(
@@ -26,24 +41,78 @@ def pivot_columns(
 ) -> DataFrame:
     """One row per group, with the greatest value of each label in ``names`` under its name."""
     cells = [F.max(F.when(label == wanted, value)).alias(name) for wanted, name in names.items()]
-    return rows.groupBy(*keys).agg(*cells) if cells else rows.select(*keys).distinct()
+    return aggregate_by(rows, keys, *cells) if cells else rows.select(*keys).distinct()
+
+
+def coded(value: Column, text: Column) -> Column:
+    """A value with its code text, so that the maximum takes both from the same row."""
+    return F.when(value.isNotNull(), F.struct(value.alias("value"), text.alias("text")))
 
 
-def gather_cells(rows: DataFrame, keys: Sequence[str], label: Column, value: Column) -> DataFrame:
-    """One row per group, with ``cells`` mapping each label to its greatest non-null value.
+class SparsePivot:
+    """A pivot on many labels, of which each group fills only a few.
 
-    Rows with a null label or value add no cell but keep their group. Values are reduced to one
-    per label before they are collected, so a map never outgrows the list of labels.
+    The labels are cut into pages, and a group is reduced to one row per page that it uses. So
+    the work per input row doesn't grow with the number of labels, and even a huge group sends
+    only a few rows from each task. List labels together that occur together.
     """
-    cells = rows.groupBy(*keys, label.alias("_label")).agg(F.max(value).alias("_cell"))
-    filled = F.col("_label").isNotNull() & F.col("_cell").isNotNull()
-    entries = F.collect_list(F.when(filled, F.struct("_label", "_cell")))
-    return cells.groupBy(*keys).agg(F.map_from_entries(entries).alias("cells"))
 
+    def __init__(self, labels: Iterable[str]):
+        self.numbers = {label: number for number, label in enumerate(dict.fromkeys(labels))}
+
+    def gather(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        label: Column,
+        value: Column,
+        finish: Callable[[Column], Column] = lambda greatest: greatest,
+    ) -> DataFrame:
+        """One row per group, whose ``cells`` hold each label's greatest value after ``finish``.
+
+        Rows with an unlisted label or a null value add no cell but keep their group.
+        """
+        places = local_table(
+            rows.sparkSession,
+            "_label string, _page int, _slot int",
+            ((name, *divmod(number, LABELS_PER_PAGE)) for name, number in self.numbers.items()),
+        )
+        slots = (F.expr(f"max(if(_slot = {n}, _value, NULL))") for n in range(LABELS_PER_PAGE))
+        pages = (
+            F.expr(f"any_value(if(_page = {n}, _slots, NULL), true)")
+            for n in range(len(self.numbers) // LABELS_PER_PAGE + 1)
+        )
+        return _unpacked(
+            rows.select(*keys, label.alias("_label"), value.alias("_value"))
+            .join(places, "_label", "left")
+            .groupBy(*_packed(keys), "_page")
+            .agg(F.array(*map(finish, slots)).alias("_slots"))
+            .groupBy("_hash", "_keys")
+            .agg(F.array(*pages).alias("cells"))
+        )
 
-def coded(value: Column, text: Column) -> Column:
-    """A value with its code text, so that the maximum takes both from the same row."""
-    return F.when(value.isNotNull(), F.struct(value.alias("value"), text.alias("text")))
+    @staticmethod
+    def cell(number: Column) -> Column:
+        """The gathered cell of the label that has this place in ``numbers``."""
+        page = F.call_function("div", number, F.lit(LABELS_PER_PAGE))
+        return F.col("cells")[page][number % LABELS_PER_PAGE]
+
+    def spread(self, groups: DataFrame, layout: Layout, null_as_empty: bool = False) -> DataFrame:
+        """Replace the gathered ``cells``, plain or ``coded``, by the columns of ``layout``."""
+        is_coded = isinstance(groups.schema["cells"].dataType.elementType.elementType, StructType)
+
+        # SQL text, since hundreds of columns take seconds to build one call at a time.
+        def column(label: str, part: str, name: str) -> str:
+            page, slot = divmod(self.numbers[label], LABELS_PER_PAGE)
+            cell = f"cells[{page}][{slot}]" + (f".{part}" if is_coded else "")
+            return (f"ifnull({cell}, '')" if null_as_empty else cell) + f" AS {quoted(name)}"
+
+        columns = [quoted(name) for name in groups.columns if name != "cells"]
+        for label, name in layout.value_columns.items():
+            columns.append(column(label, "value", name))
+            if label in layout.text_columns:
+                columns.append(column(label, "text", layout.text_columns[label]))
+        return groups.selectExpr(*columns)
 
 
 def distinct_names(wanted: Sequence[str], reserved: Iterable[str] = ()) -> list[str]:
@@ -83,31 +152,26 @@ class Layout:
     def labels(self) -> Column:
         return constant(list(self.value_columns), "array<string>")
 
-    def spread(self, groups: DataFrame, missing: Column | None = None) -> DataFrame:
-        """Replace ``cells``, a map of labels to plain or ``coded`` values, by columns."""
-
-        def cell(label: Column) -> Column:
-            found = F.col("cells")[label]
-            return found if missing is None else F.coalesce(found, missing)
-
-        is_coded = isinstance(groups.schema["cells"].dataType.valueType, StructType)
-        value = ".value" if is_coded else ""
-        columns = [quoted(name) for name in groups.columns if name != "cells"]
-        for position, (label, name) in enumerate(self.value_columns.items()):
-            columns.append(f"cells[{position}]{value} AS {quoted(name)}")
-            if label in self.text_columns:
-                columns.append(f"cells[{position}].text AS {quoted(self.text_columns[label])}")
-        return groups.withColumn("cells", F.transform(self.labels(), cell)).selectExpr(*columns)
-
     def cells(self) -> Column:
-        """The inverse of ``spread``: a wide row as a list of ``(label, cell, cell_text)``."""
-
-        def listed(names: Iterable[str | None]) -> Column:
-            items = ", ".join("NULL" if name is None else quoted(name) for name in names)
-            return F.expr(f"CAST(array({items}) AS array<string>)")
-
-        values = listed(self.value_columns.values())
-        texts = listed(map(self.text_columns.get, self.value_columns))
+        """A wide row as a list of ``(label, cell, cell_text)``, with every label."""
+        values = _listed(self.value_columns.values())
+        texts = _listed(map(self.text_columns.get, self.value_columns))
         return F.arrays_zip(
             self.labels().alias("label"), values.alias("cell"), texts.alias("cell_text")
         )
+
+    def filled_cells(self, wide: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per non-null ``cell`` and its ``label``; a row without any appears with nulls."""
+        number, is_filled = F.zeroifnull("_number"), F.col("cell").isNotNull()
+        return (
+            wide.select(*keys, _listed(self.value_columns.values()).alias("_values"))
+            .withColumn("_is_empty", F.array_max("_values").isNull())
+            .select(*keys, "_is_empty", F.posexplode_outer("_values").alias("_number", "cell"))
+            .where(is_filled | (F.col("_is_empty") & (number == 0)))
+            .select(*keys, F.when(is_filled, self.labels()[number]).alias("label"), "cell")
+        )
+
+
+def _listed(names: Iterable[str | None]) -> Column:
+    items = ", ".join("NULL" if name is None else quoted(name) for name in names)
+    return F.expr(f"CAST(array({items}) AS array<string>)")

@@ -59,8 +59,8 @@ class Answers:
     query: NamedQuery
     requests: DataFrame
 
-    def parts(self, *request_columns: str) -> Iterator[DataFrame]:
-        """Yield the rows in parts: one for all lookups, and one per page of other searches."""
+    def matches(self) -> Iterator[DataFrame]:
+        """Yield the matches in parts: one for all lookups, and one per page of other searches."""
         searches = self._valid_requests()
         if key := self.query.key:
             is_lookup = matching.is_lookup(key)
@@ -68,16 +68,22 @@ class Answers:
             if used := matching.fields_used(lookups):
                 fields = {name: self.query.fields[name] for name in used}
                 found = matching.look_up(self.query.rows(used), fields, key, lookups)
-                yield self._results(found, request_columns)
+                yield self.query.condense(found)
         for page in matching.pages(searches):
             used = {spec.field for search in page for spec in search.filters}
-            found = matching.scan(self.query.rows(used), self.query.fields, page)
-            yield self._results(found, request_columns)
+            yield self.query.condense(matching.scan(self.query.rows(used), self.query.fields, page))
+
+    def no_matches(self) -> DataFrame:
+        return self.query.condense(self.query.rows([]).withColumn("search_id", F.lit("")).limit(0))
 
-    def none(self, *request_columns: str) -> DataFrame:
-        """No rows, in the shape of ``parts``."""
-        found = self.query.rows([]).withColumn("search_id", F.lit("")).limit(0)
-        return self._results(found, request_columns)
+    def results(self, matches: DataFrame, *request_columns: str) -> DataFrame:
+        """Render a part of the matches, once for each request that asked for it."""
+        requests = self._valid_requests()
+        askers = requests.select("search_id", *request_columns)
+        return self.query.results(matches, requests).join(askers, "search_id")
+
+    def parts(self, *request_columns: str) -> Iterator[DataFrame]:
+        return (self.results(found, *request_columns) for found in self.matches())
 
     def write_named(self, parts: Iterable[DataFrame], folder: Location) -> None:
         """Write one folder per result: ``result=<query>[-<table>]@<time>-<file>``."""
@@ -96,11 +102,6 @@ class Answers:
     def _valid_requests(self) -> DataFrame:
         return self.requests.where((F.col("status") == OK) & (F.col("query_name") == self.name))
 
-    def _results(self, matches: DataFrame, request_columns: Iterable[str]) -> DataFrame:
-        requests = self._valid_requests()
-        askers = requests.select("search_id", *request_columns)
-        return self.query.results(matches, requests).join(askers, "search_id")
-
 
 def write_parts(parts: Iterable[DataFrame], folder: Location, *partition_by: str) -> None:
     """Write text lines part by part. The first part replaces any earlier attempt."""
@@ -229,8 +230,9 @@ def _answer_archive(
 ) -> DataFrame:
     requests = _checked_archive(spark, data_dir, {name: queries[name]})
     answers = Answers(name, queries[name], requests)
-    columns = ("file_name", "request_label")
-    parts = list(answers.parts(*columns)) or [answers.none(*columns)]
+    # Stored, because they are both written and returned.
+    matches = list(map(materialize, answers.matches())) or [answers.no_matches()]
+    parts = [answers.results(found, "file_name", "request_label") for found in matches]
     answers.write_named(parts, output_folder(spark, output_dir) / "results" / f"query={name}")
     return reduce(DataFrame.unionByName, parts)
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, TimestampNTZType
 from emberbook.functions.columns import constant, quoted
 from emberbook.functions.text import render, render_text, rendered_columns
 from emberbook.operators.filters import Field, fields_of
-from emberbook.operators.pivot import TEXT_SUFFIX, Layout, gather_cells
+from emberbook.operators.pivot import TEXT_SUFFIX, Layout, SparsePivot
 from emberbook.plans.pivots import filled_label
 from emberbook.plans.register import SEARCH_KEYS, TABLE_KEYS, Register
 from emberbook.plans.type_tables import union_of_tables
@@ -37,9 +37,13 @@ class NamedQuery(ABC):
     def rows(self, filtered_fields: Collection[str]) -> DataFrame:
         """The rows as filters see them, with at least the given fields."""
 
+    def condense(self, matches: DataFrame) -> DataFrame:
+        """Reduce the rows that match each ``search_id`` to one per result row."""
+        return matches
+
     @abstractmethod
     def results(self, matches: DataFrame, searches: DataFrame) -> DataFrame:
-        """Render matches, keeping ``search_id`` and adding each row's JSON ``document``."""
+        """Render condensed matches, keeping ``search_id`` and adding a JSON ``document``."""
 
 
 class ViewQuery(NamedQuery):
@@ -76,16 +80,17 @@ class PivotQuery(NamedQuery):
     def rows(self, filtered_fields: Collection[str]) -> DataFrame:
         return self.register.values().select(*self.fields)
 
+    def condense(self, matches: DataFrame) -> DataFrame:
+        keys = [*SEARCH_KEYS, "search_id"]
+        return self._pivot.gather(matches, keys, F.col("label"), F.col("value_text"))
+
     def results(self, matches: DataFrame, searches: DataFrame) -> DataFrame:
         """Also gives ``cells``, the ``(label, cell)`` of each of the request's pivot columns."""
-        groups = gather_cells(
-            matches, [*SEARCH_KEYS, "search_id"], F.col("label"), F.col("value_text")
-        )
-        texts = F.transform("label", lambda label: render_text(F.col("cells")[label]))
+        texts = F.transform("numbers", lambda number: render_text(self._pivot.cell(number)))
         names = F.concat(F.lit(SEARCH_KEYS), "names")
         values = F.concat(F.array(*SEARCH_KEYS), "cell")
         return (
-            groups.join(self._pivot_columns(searches), "search_id")
+            matches.join(self._pivot_columns(searches), "search_id")
             .withColumns({"cell": texts, **{key: render_text(key) for key in SEARCH_KEYS}})
             .select(
                 "search_id",
@@ -95,16 +100,22 @@ class PivotQuery(NamedQuery):
             )
         )
 
+    @cached_property
+    def _pivot(self) -> SparsePivot:
+        return SparsePivot(self.register.column_names(filled_label()))
+
     def _pivot_columns(self, searches: DataFrame) -> DataFrame:
-        """Each search's labels and column names: the requested ones that exist, or all."""
-        layout = Layout.of(self.register.column_names(filled_label()), SEARCH_KEYS)
+        """Each search's labels, with their names and numbers: those it asks for, or all."""
+        layout = Layout.of(self._pivot.numbers, SEARCH_KEYS)
         names = constant(layout.value_columns, "map<string, string>")
+        numbers = constant(self._pivot.numbers, "map<string, int>")
         labels = F.coalesce(F.array_intersect(layout.labels(), "pivotfields"), layout.labels())
         return (
             searches.select("search_id", "pivotfields")
             .distinct()
             .withColumn("label", labels)
             .withColumn("names", F.transform("label", lambda label: names[label]))
+            .withColumn("numbers", F.transform("label", lambda label: numbers[label]))
         )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberbook.functions.dates import known_date
 from emberbook.functions.text import REPORT_SEPARATOR, is_filled, pack_code, strip
 from emberbook.operators.filters import Filter, search
-from emberbook.operators.pivot import Layout, coded, gather_cells, pivot_columns
+from emberbook.operators.pivot import Layout, SparsePivot, aggregate_by, coded, pivot_columns
 from emberbook.plans.register import EXTINGUISHER, SEARCH_KEYS, TABLE_KEYS, Register
 from emberbook.sources.files import Location
 from emberbook.sources.wide_tables import WideTable
@@ -34,15 +34,12 @@ def pivot_fixed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report location, size and nozzle per building and type, the nozzle with its code text."""
     label, is_coded, value = F.col("label"), F.col("is_coded"), F.col("value_text")
     nozzle = F.max(F.when(is_coded & (label == "Nozzle"), coded(value, F.col("code_text"))))
-    return (
-        Register.in_folder(spark, data_dir)
-        .values(with_code_text=True)
-        .groupBy(TABLE_KEYS)
-        .agg(
-            F.max(F.when(~is_coded & (label == "Location"), value)).alias("location"),
-            F.max(F.when(~is_coded & (label == "Size"), value)).alias("size"),
-            pack_code(nozzle["value"], nozzle["text"], REPORT_SEPARATOR).alias("nozzle"),
-        )
+    return aggregate_by(
+        Register.in_folder(spark, data_dir).values(with_code_text=True),
+        TABLE_KEYS,
+        F.max(F.when(~is_coded & (label == "Location"), value)).alias("location"),
+        F.max(F.when(~is_coded & (label == "Size"), value)).alias("size"),
+        pack_code(nozzle["value"], nozzle["text"], REPORT_SEPARATOR).alias("nozzle"),
     )
 
 
@@ -70,10 +67,11 @@ def pivot_all_labels(
     Returns the written table's filled cells.
     """
     register = Register.in_folder(spark, data_dir)
-    layout = Layout.of(register.column_names(filled_label()), SEARCH_KEYS)
-    groups = gather_cells(register.values(), SEARCH_KEYS, F.col("label"), F.col("value_text"))
+    labels = register.column_names(filled_label())
+    pivot, layout = SparsePivot(labels), Layout.of(labels, SEARCH_KEYS)
+    groups = pivot.gather(register.values(), SEARCH_KEYS, F.col("label"), F.col("value_text"))
     ordered = groups.orderBy("building_name", "type_text", "site_name", "type_code")
-    table = WideTable("all_labels", layout, layout.spread(ordered))
+    table = WideTable("all_labels", layout, pivot.spread(ordered, layout))
     cells = _write_and_list_cells(table, SEARCH_KEYS, output_folder(spark, output_dir))
     return cells.withColumn("column_count", F.lit(len(layout.value_columns)))
 
@@ -88,36 +86,28 @@ def pivot_coded_fields(
     register = Register.in_folder(spark, data_dir)
     is_coded = F.col("is_coded")
     column_name = F.concat("tag", F.when(is_coded, PACKED_SUFFIX).otherwise(""))
-    layout = Layout.of(register.column_names(column_name), TABLE_KEYS)
+    names = register.column_names(column_name)
+    pivot, layout = SparsePivot(names), Layout.of(names, TABLE_KEYS)
 
     # Packing comes after the maximum, or "A@@@@" would beat "A1@@@@".
-    text = F.when(is_coded, F.coalesce("code_text", F.lit("")))
-    groups = gather_cells(
-        register.values(with_code_text=True),
-        TABLE_KEYS,
-        column_name,
-        coded(F.col("value_text"), text),
-    )
-
-    def pack(_: Column, cell: Column) -> Column:
+    def pack(cell: Column) -> Column:
         packed = pack_code(cell["value"], cell["text"])
         return F.when(cell["text"].isNull(), cell["value"]).otherwise(packed)
 
+    value = coded(F.col("value_text"), F.when(is_coded, F.coalesce("code_text", F.lit(""))))
+    values = register.values(with_code_text=True)
+    groups = pivot.gather(values, TABLE_KEYS, column_name, value, pack)
     # The other keys break ties, so that the commonest type is shared among many tasks.
-    ordered = groups.withColumn("cells", F.transform_values("cells", pack)).orderBy(
-        "type_code", *TABLE_KEYS
-    )
-    table = WideTable("coded_fields", layout, layout.spread(ordered))
+    ordered = groups.orderBy("type_code", *TABLE_KEYS)
+    table = WideTable("coded_fields", layout, pivot.spread(ordered, layout))
     cells = _write_and_list_cells(table, TABLE_KEYS, output_folder(spark, output_dir))
     return cells.withColumnRenamed("label", "column_name")
 
 
 def _write_and_list_cells(table: WideTable, keys: Sequence[str], output: Location) -> DataFrame:
-    """One row per stored row and non-null cell; a row without any appears once, with nulls."""
     table.write(output / table.name)
     stored = WideTable.read(output / table.name)
-    filled = F.filter(stored.layout.cells(), lambda cell: cell["cell"].isNotNull())
-    return stored.rows.select(*keys, F.inline_outer(filled)).drop("cell_text")
+    return stored.layout.filled_cells(stored.rows, keys)
 
 
 def pivot_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,12 +65,12 @@ class Register:
 
     def catalogue(self, *columns: Column | str) -> list[Row]:
         """Collect expressions over ``fields``, from which wide tables get their columns."""
-        fields = self.fields.select(*columns)
+        fields = self.fields.orderBy("type_code", "field_id").select(*columns)
         return collect_bounded(fields, MAX_CATALOGUE_FIELDS, "fields in the catalogue")
 
     def column_names(self, name: Column) -> list[str]:
-        """The distinct non-null values that ``name`` takes in the catalogue, in order."""
-        return sorted({value for (value,) in self.catalogue(name)} - {None})
+        """The distinct non-null values that ``name`` takes in the catalogue, type by type."""
+        return list(dict.fromkeys(value for (value,) in self.catalogue(name) if value is not None))
 
     @cached_property
     def codes(self) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from emberbook.functions.columns import constant
 from emberbook.functions.dates import time_literal
-from emberbook.functions.text import render_text
-from emberbook.operators.pivot import TEXT_SUFFIX, Layout, coded, gather_cells
+from emberbook.functions.text import render_text, strip
+from emberbook.operators.pivot import TEXT_SUFFIX, Layout, SparsePivot, coded
 from emberbook.plans.register import TABLE_KEYS, Register
+from emberbook.session import local_table
 from emberbook.sources import sinks
 from emberbook.sources.lease import exclusive_run
 from emberbook.sources.wide_tables import TYPE_TABLE_PREFIX, TypeTableStore, WideTable
@@ -68,17 +69,23 @@ def refresh(
             return False
 
         layouts = layouts_by_type(register, column_name)
+        pivot = SparsePivot(name for layout in layouts.values() for name in layout.value_columns)
         part_numbers = {type_code: number for number, type_code in enumerate(layouts)}
-        rows = _rendered_groups(register, column_name, part_numbers, loaded_at)
+        rows = _rendered_groups(register, pivot, column_name).select(
+            constant(part_numbers, "map<string, int>")[F.col("type_code")].alias("part"),
+            time_literal(loaded_at).alias("loaded_at"),
+            *(render_text(key).alias(key) for key in TABLE_KEYS),
+            "cells",
+        )
         rows.write.partitionBy("part").parquet(staging.path)
-        staged = {part.name for part in staging.children()}
-        schema, unfilled = rows.drop("part").schema, coded(F.lit(""), F.lit(""))
+        staged, schema = {part.name for part in staging.children()}, rows.drop("part").schema
 
         def write_table(type_code: str) -> str:
             name, layout = TYPE_TABLE_PREFIX + type_code, layouts[type_code]
             part = staging / f"part={part_numbers[type_code]}"
             groups = spark.read.schema(schema).parquet(part.path)
-            WideTable(name, layout, layout.spread(groups, unfilled)).write(store.folder_of(name))
+            wide = pivot.spread(groups, layout, null_as_empty=True)
+            WideTable(name, layout, wide).write(store.folder_of(name))
             return store.folder_of(name).name
 
         filled = [code for code, number in part_numbers.items() if f"part={number}" in staged]
@@ -87,19 +94,13 @@ def refresh(
         return True
 
 
-def _rendered_groups(
-    register: Register, column_name: Column, part_numbers: dict[str, int], loaded_at: datetime
-) -> DataFrame:
-    value = coded(F.col("value_text"), F.col("code_text"))
-    groups = gather_cells(register.values(with_code_text=True), TABLE_KEYS, column_name, value)
-    cells = F.transform_values(
-        "cells", lambda _, cell: coded(render_text(cell["value"]), render_text(cell["text"]))
-    )
-    return groups.select(
-        constant(part_numbers, "map<string, int>")[F.col("type_code")].alias("part"),
-        time_literal(loaded_at).alias("loaded_at"),
-        *(render_text(key).alias(key) for key in TABLE_KEYS),
-        cells.alias("cells"),
+def _rendered_groups(register: Register, pivot: SparsePivot, column_name: Column) -> DataFrame:
+    return pivot.gather(
+        register.values(with_code_text=True),
+        TABLE_KEYS,
+        column_name,
+        coded(F.col("value_text"), F.col("code_text")),
+        lambda cell: coded(strip(cell["value"]), strip(cell["text"])),
     )
 
 
@@ -114,7 +115,7 @@ def _empty_other_tables(store: TypeTableStore, written: Sequence[str]) -> None:
 
 def _no_table(store: TypeTableStore) -> WideTable:
     schema = ", ".join(["loaded_at timestamp_ntz", *(f"{key} string" for key in TABLE_KEYS)])
-    return WideTable(TYPE_TABLE_PREFIX, Layout({}, {}), sinks.empty(store.folder, schema))
+    return WideTable(TYPE_TABLE_PREFIX, Layout({}, {}), local_table(store.folder.spark, schema))
 
 
 def union_of_tables(

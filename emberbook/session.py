@@ -1,8 +1,11 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,3 +27,10 @@ def build_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the whole application runs on one machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """Turn metadata into a table that is part of the plan, so the planner knows its size."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

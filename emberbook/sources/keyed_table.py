@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberbook.operators.joins import join_null_safe
+from emberbook.session import local_table
 from emberbook.sources import sinks
 from emberbook.sources.files import Location
 
@@ -69,7 +70,7 @@ class KeyedTable:
         """The current rows. Filters on them reach the scan of the snapshot."""
         parts = [sinks.read_described(part)[0] for part in self._live_parts()]
         if not parts:
-            return sinks.empty(self.folder, self.schema)
+            return local_table(self.folder.spark, self.schema)
         current, *changes = parts
         if changes:
             newest = self._newest(changes)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberbook.functions.columns import quoted
+from emberbook.session import local_table
 from emberbook.sources.files import Location
 
 DESCRIPTION_FILE = "_table.json"
@@ -50,16 +51,11 @@ class BatchOutput:
 def read_output(folder: Location, schema: str, file_format: str = "parquet") -> DataFrame:
     """Read what a job has written so far, which may be nothing."""
     if not folder.exists():
-        return empty(folder, schema)
+        return local_table(folder.spark, schema)
     rows = folder.spark.read.schema(schema).format(file_format).load(folder.path)
     return rows.select(*map(quoted, StructType.fromDDL(schema).names))
 
 
-def empty(folder: Location, schema: str) -> DataFrame:
-    """The rows of a table that hasn't been written yet."""
-    return folder.spark.createDataFrame([], schema).limit(0)
-
-
 def write_described(
     rows: DataFrame,
     folder: Location,

@@ -20,8 +20,9 @@ from emberbook.functions.dates import real_date, real_time
 from emberbook.functions.text import folder_name_of, full_match, parse_id
 from emberbook.operators import envelopes
 from emberbook.operators.pivot import distinct_names
+from emberbook.session import local_table
 from emberbook.sources.files import Location
-from emberbook.sources.sinks import BatchOutput, empty, read_output
+from emberbook.sources.sinks import BatchOutput, read_output
 from emberbook.sources.tables import stream_table
 from emberbook.streaming.runner import Flow, run_flows, write_all
 from emberbook.workspace import output_folder, scratch_folder, store
@@ -188,7 +189,7 @@ def describe_tables(output: Location) -> DataFrame:
     """One row per topic and payload column, with its type and how many stored rows fill it."""
     schemas = [schema for schema in topic_schemas(output).values() if schema.names]
     if not schemas:
-        return empty(output, SUMMARY_SCHEMA)
+        return local_table(output.spark, SUMMARY_SCHEMA)
 
     def fill_marks(schema: TopicSchema) -> DataFrame:
         marks = ", ".join(f"{quoted(name)} IS NOT NULL" for name in schema.names.values())
