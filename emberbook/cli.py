@@ -1,7 +1,7 @@
-"""Command line: ``python -m emberbook <job> --data-dir DIR [options]``.
+"""Command line: ``python -m emberbook <job> [options]``.
 
-A job is any public function in ``plans`` or ``streaming`` that starts with the parameters
-``(spark, data_dir)``. Its other parameters become options.
+A job is any public function in ``plans`` or ``streaming`` that takes the session first and
+returns a DataFrame. Its other parameters become options.
 """
 
 import argparse
@@ -32,6 +32,7 @@ _OPTION_TYPES: dict[object, dict] = {
         "metavar": "TIME|now",
     },
     Sequence[str]: {"nargs": "+"},
+    Sequence[str] | None: {"nargs": "+"},
     Mapping[str, str]: {"type": json.loads, "metavar": "JSON"},
     Sequence[Filter]: {
         "type": lambda text: [Filter(**spec) for spec in json.loads(text)],
@@ -47,14 +48,20 @@ def find_jobs() -> dict[str, Job]:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                signature = inspect.signature(function, eval_str=function.__module__ == found.name)
-                takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and takes_data and signature.return_annotation is DataFrame:
+                if function.__module__ == found.name and _is_job(function):
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function, eval_str=True)
+    return (
+        not function.__name__.startswith("_")
+        and next(iter(signature.parameters), None) == "spark"
+        and signature.return_annotation is DataFrame
+    )
+
+
 def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="emberbook", description="Run one Spark job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -62,15 +69,16 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--data-dir", required=True, help="folder of the input tables")
-        command.add_argument("--result-dir", help="store the returned rows here as Parquet")
-        for option in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
+        for option in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
+            required = option.default is option.empty
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
-                default=option.default,
-                help=None if option.default is None else "default: %(default)s",
+                required=required,
+                default=None if required else option.default,
+                help=None if required or option.default is None else "default: %(default)s",
                 **_OPTION_TYPES[option.annotation],
             )
+        command.add_argument("--result-dir", help="store the returned rows here as Parquet")
     return parser
 
 

@@ -3,9 +3,12 @@
 An envelope is a JSON object or XML document with the root ``RTW``, which holds a few
 optional headers and a payload. Lines come in three wire formats: ``json``; ``xml``; and
 ``xml_url``, where each child's text is URL-encoded and the payload decodes to JSON.
+
+The larger expressions take many calls to the JVM to build, so they are built once and kept.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,15 +49,16 @@ def lines_in(lines: DataFrame, *wire_formats: str) -> DataFrame:
     return lines.where(F.col("wire_format").isin(*wire_formats) & has_content())
 
 
-def json_members(document: Column) -> Column:
-    """Map the members of a JSON envelope to their text; null if it is no envelope."""
-    return json_text.members(document, inside=ROOT)
+@cache
+def json_members() -> Column:
+    """Map the members of the JSON envelope in ``body`` to their text; null if there is none."""
+    return json_text.members(strip("body"), inside=ROOT)
 
 
 def open_envelopes(lines: DataFrame, wire_formats: Sequence[str] = WIRE_FORMATS) -> DataFrame:
     """Add ``readable``, the headers and ``payload`` to rows of ``wire_format`` and ``body``."""
     wire_format, body = F.col("wire_format"), strip("body")
-    members = F.when(wire_format == JSON, json_members(body) if JSON in wire_formats else None)
+    members = F.when(wire_format == JSON, json_members() if JSON in wire_formats else None)
     if xml_formats := [name for name in wire_formats if name != JSON]:
         children = xml_text.child_texts(F.when(wire_format.isin(xml_formats), body), ROOT)
         usable = F.when(wire_format == XML_URL, _url_decoded(children)).otherwise(children)
@@ -64,7 +68,7 @@ def open_envelopes(lines: DataFrame, wire_formats: Sequence[str] = WIRE_FORMATS)
 
 def open_json(documents: DataFrame) -> DataFrame:
     """``open_envelopes`` for rows whose ``body`` is meant to be JSON."""
-    return _with_headers(documents, json_members(strip("body")))
+    return _with_headers(documents, json_members())
 
 
 def json_messages(lines: DataFrame, topics: Sequence[str] = ()) -> DataFrame:
@@ -88,13 +92,26 @@ def may_mention(words: Sequence[str]) -> Column:
 
 def with_entries(messages: DataFrame) -> DataFrame:
     """Add the payload's ``entries`` of ``(key, text, kind)``; null unless it is a JSON object."""
-    return with_parsed(messages, "entries", json_text.entries(F.col("payload")))
+    return with_parsed(messages, "entries", _payload_entries())
+
+
+def with_members(messages: DataFrame) -> DataFrame:
+    """Add the payload's ``members`` as a map, which is quicker if only texts are needed."""
+    return with_parsed(messages, "members", _payload_members())
 
 
-def json_form_fields(document: Column) -> Column:
-    """The ``(key, value)`` pairs that stand for a JSON envelope in a form."""
+def with_xml_fields(documents: DataFrame) -> DataFrame:
+    """Open the XML in ``body``, adding ``fields``: the name and text of the payload's children."""
+    fields = xml_text.child_texts(strip("body"), ROOT, f"{PAYLOAD}/*")
+    marked = documents.withColumns({"wire_format": F.lit(XML), "fields": fields})
+    return open_envelopes(marked, [XML]).drop("payload")
+
+
+@cache
+def json_form_fields() -> Column:
+    """The ``(key, value)`` pairs that stand for the JSON envelope in ``body`` in a form."""
     return F.transform(
-        json_text.described_members(document, inside=ROOT),
+        json_text.described_members(strip("body"), inside=ROOT),
         lambda member: F.struct(
             member["key"].alias("key"), F.coalesce(member["text"], F.lit("null")).alias("value")
         ),
@@ -108,9 +125,24 @@ def with_forms(rows: DataFrame, form_fields: Column) -> DataFrame:
     return with_parsed(rows, "form_fields", form_fields).withColumns(forms).drop("form_fields")
 
 
+@cache
+def _payload_entries() -> Column:
+    return json_text.entries(F.col("payload"))
+
+
+@cache
+def _payload_members() -> Column:
+    return json_text.members(F.col("payload"))
+
+
 def _with_headers(rows: DataFrame, members: Column) -> DataFrame:
+    return with_parsed(rows, "_members", members).withColumns(_headers()).drop("_members")
+
+
+@cache
+def _headers() -> dict[str, Column]:
     found = F.col("_members")
-    columns = {
+    return {
         "readable": found.isNotNull(),
         "sent_at": real_time(found[SENT_TIME]),
         **{
@@ -119,7 +151,6 @@ def _with_headers(rows: DataFrame, members: Column) -> DataFrame:
         },
         "payload": found[PAYLOAD],
     }
-    return with_parsed(rows, "_members", members).withColumns(columns).drop("_members")
 
 
 def _url_decoded(children: Column) -> Column:

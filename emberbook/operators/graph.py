@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberbook.operators.grouping import aggregate_by
 from emberbook.workspace import materialize, scratch_folder, store
 
 # A task holds at most this many links in memory: two arrays of 16 MB.
@@ -23,14 +24,11 @@ def groups_by_shared_key(
     member with its key, never to all of them. Returns every member with ``group_id``, the
     least id in its group, and ``group_size``.
     """
-    leaders = (
-        keyed.groupBy("key")
-        .agg(F.min(id_column).alias("low"), F.max(id_column).alias("highest"))
-        .where(F.col("low") < F.col("highest"))
-    )
+    extremes = F.min(id_column).alias("low"), F.max(id_column).alias("highest")
+    leaders = aggregate_by(keyed, ["key"], *extremes).where(F.col("low") < F.col("highest"))
     links = keyed.join(leaders, "key").select(F.col(id_column).alias("high"), "low")
     roots = connected_components(links, links_per_merge)
-    sizes = roots.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
+    sizes = aggregate_by(roots, ["low"], (F.count("*") + 1).alias("group_size"))
     grouped = roots.join(sizes, "low").unionByName(sizes.withColumn("high", F.col("low")))
     return members.join(grouped.withColumnRenamed("high", id_column), id_column, "left").select(
         id_column,
@@ -59,17 +57,14 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to the least node in its neighbourhood."""
-    least = (
-        _both_ways(links)
-        .groupBy(F.col("node").alias("low"))
-        .agg(F.min(F.least("node", "neighbour")).alias("least"))
-    )
+    lowest = F.min(F.least("node", "neighbour")).alias("least")
+    least = aggregate_by(_both_ways(links), ["node"], lowest).withColumnRenamed("node", "low")
     return links.join(least, "low").select("high", F.col("least").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    least = aggregate_by(links, ["high"], F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     attached = links.join(least, "high").select(moved.alias("high"), F.col("least").alias("low"))
     return attached.distinct()
@@ -128,7 +123,7 @@ def shortest_hops(links: DataFrame, origins: DataFrame) -> DataFrame:
                 return materialize(reached)
             level = (
                 links.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
-                .join(reached.select(F.col("node").alias("target")), "target", "left_anti")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.min("source").alias("parent"))
+                .join(reached, "node", "left_anti")
             )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberbook.functions.dates import period_number
+from emberbook.operators.grouping import aggregate_by
 
 
 def session_pieces(
@@ -70,14 +71,15 @@ def events_within(
         is_start = F.col("_at") == F.col("sent_at")
         return F.when(is_start, aggregate.over(from_here)).otherwise(aggregate.over(up_to_here))
 
-    return (
+    halves = (
         marks.unionByName(instants, allowMissingColumns=True)
         .withColumn("_period", period_number("_at", span))
         .withColumns({"_count": on_own_side(F.sum("_events")), "_first": on_own_side(F.min(event))})
         .where(F.col("sent_at").isNotNull())
-        .groupBy(*keys, "sent_at")
-        .agg(
-            F.coalesce(F.sum("_count"), F.lit(0)).alias("event_count"),
-            F.min("_first").alias("first_event"),
-        )
+    )
+    return aggregate_by(
+        halves,
+        [*keys, "sent_at"],
+        F.coalesce(F.sum("_count"), F.lit(0)).alias("event_count"),
+        F.min("_first").alias("first_event"),
     )

@@ -11,6 +11,7 @@ only valid searches with just the filters and values they need. There are two st
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
@@ -66,6 +67,7 @@ def fields_used(searches: DataFrame) -> list[str]:
     return sorted(name for (name,) in names.collect())
 
 
+@cache
 def is_lookup(key: str) -> Column:
     """Whether a search fails unless one of its equality filters on ``key`` is true."""
     others = F.filter("filters", lambda spec: ~_names_key(spec, key))["id"]

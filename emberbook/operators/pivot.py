@@ -16,32 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberbook.functions.columns import constant, quoted
+from emberbook.operators.grouping import HASH, KEYS, aggregate_by, packed, unpacked
 from emberbook.session import local_table
 
 TEXT_SUFFIX = "_tekst"
 LABELS_PER_PAGE = 16
 
 
-def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``groupBy(keys).agg(...)`` for maxima of text, which Spark finds by sorting the rows."""
-    return _unpacked(rows.groupBy(*_packed(keys)).agg(*aggregates))
-
-
-def _packed(keys: Sequence[str]) -> list[Column]:
-    """The keys behind their hash, so that a sort compares one number instead of long names."""
-    return [F.xxhash64(*keys).alias("_hash"), F.struct(*keys).alias("_keys")]
-
-
-def _unpacked(groups: DataFrame) -> DataFrame:
-    return groups.select("_keys.*", "*").drop("_hash", "_keys")
-
-
 def pivot_columns(
     rows: DataFrame, keys: Sequence[str], label: Column, value: Column, names: Mapping[str, str]
 ) -> DataFrame:
     """One row per group, with the greatest value of each label in ``names`` under its name."""
     cells = [F.max(F.when(label == wanted, value)).alias(name) for wanted, name in names.items()]
-    return aggregate_by(rows, keys, *cells) if cells else rows.select(*keys).distinct()
+    return aggregate_by(rows, keys, *cells)
 
 
 def coded(value: Column, text: Column) -> Column:
@@ -82,12 +69,12 @@ class SparsePivot:
             F.expr(f"any_value(if(_page = {n}, _slots, NULL), true)")
             for n in range(len(self.numbers) // LABELS_PER_PAGE + 1)
         )
-        return _unpacked(
+        return unpacked(
             rows.select(*keys, label.alias("_label"), value.alias("_value"))
             .join(places, "_label", "left")
-            .groupBy(*_packed(keys), "_page")
+            .groupBy(*packed(keys), "_page")
             .agg(F.array(*map(finish, slots)).alias("_slots"))
-            .groupBy("_hash", "_keys")
+            .groupBy(HASH, KEYS)
             .agg(F.array(*pages).alias("cells"))
         )
 

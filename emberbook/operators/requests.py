@@ -9,9 +9,12 @@ A request is the payload of a JSON envelope::
 
 Older clients write ``topic`` for ``request_name``, and requests that pass through the hub
 may be wrapped in a second envelope.
+
+A service checks every micro-batch with the same large expressions, so they are built once.
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from emberbook.operators import envelopes, templates
 from emberbook.operators.filters import DOMAINS, TEXT, VALUES_NEEDED, Field
 
 OK = "ok"
+SEARCH_ID_LENGTH = 32
 
 REQUEST_TYPE = """struct<
     request_name: string, topic: string, template: string, pivotfields: array<string>,
@@ -33,7 +37,7 @@ def with_request_text(messages: DataFrame) -> DataFrame:
     inner = F.col("_inner")
     text = F.when(inner.isNotNull(), inner[envelopes.PAYLOAD]).otherwise(F.col("payload"))
     return (
-        with_parsed(messages, "_inner", envelopes.json_members(F.col("payload")))
+        with_parsed(messages, "_inner", _inner_envelope())
         .withColumns({"nested": inner.isNotNull(), "request_text": text})
         .drop("_inner")
     )
@@ -45,44 +49,68 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     ``shaped`` is false unless the payload is an object whose members have the right JSON
     types. Missing filters and a missing template count as empty.
     """
-    text, request = F.col("request_text"), F.col("_request")
-    parsed = F.when(
+    decoded = with_parsed(with_request_text(messages), "_request", _parsed_request())
+    return decoded.withColumns(_request_columns()).drop("_request")
+
+
+def check_requests(decoded: DataFrame, queries: Mapping[str, Mapping[str, Field]]) -> DataFrame:
+    """Add ``status``, which is ``ok`` or the first fault found, given each query's fields.
+
+    ``filters`` is cut down to the filters and values that the template needs, and requests
+    that ask the same thing get the same ``search_id``, so that it is evaluated only once.
+    """
+    domains_by_query = {
+        query: {name: field.domain.name for name, field in fields.items()}
+        for query, fields in queries.items()
+    }
+    domains = constant(domains_by_query, "map<string, map<string, string>>")[F.col("query_name")]
+    question = F.to_json(F.struct("query_name", "template", "_used", "pivotfields"))
+    search_id = F.sha2(question, 256).substr(1, SEARCH_ID_LENGTH)
+    return (
+        decoded.withColumns({"_used": _used_filters(), "_domains": domains})
+        .withColumns({"status": _status(), "filters": F.col("_used"), "search_id": search_id})
+        .drop("_used", "_domains")
+    )
+
+
+def is_used(filter_id: Column, template_ids: Column) -> Column:
+    return F.coalesce(F.array_contains(template_ids, filter_id), F.lit(False))
+
+
+@cache
+def _inner_envelope() -> Column:
+    return json_text.members(F.col("payload"), inside=envelopes.ROOT)
+
+
+@cache
+def _parsed_request() -> Column:
+    text = F.col("request_text")
+    return F.when(
         let(json_text.parse_for_kinds(text, REQUEST_TYPE), _has_right_kinds),
         json_text.parse(json_text.protect_numbers(text), REQUEST_TYPE),
     )
-    filters = F.transform(
-        request["filters"],
-        lambda spec: spec.withField(
-            "values", F.transform(spec["values"], json_text.restore_numbers)
-        ),
-    )
-    columns = {
+
+
+@cache
+def _request_columns() -> dict[str, Column]:
+    def with_numbers_as_written(spec: Column) -> Column:
+        return spec.withField("values", F.transform(spec["values"], json_text.restore_numbers))
+
+    request = F.col("_request")
+    return {
         "shaped": request.isNotNull(),
         "query_name": F.coalesce(request["request_name"], request["topic"]),
         "template": F.coalesce(request["template"], F.lit("")),
-        "filters": F.coalesce(filters, F.array()),
+        "filters": F.coalesce(F.transform(request["filters"], with_numbers_as_written), F.array()),
         "pivotfields": request["pivotfields"],
     }
-    decoded = with_parsed(with_request_text(messages), "_request", parsed)
-    return decoded.withColumns(columns).drop("_request")
-
 
-def check_requests(decoded: DataFrame, queries: Mapping[str, Mapping[str, Field]]) -> DataFrame:
-    """Add ``status``, which is ``ok`` or the first fault found, given each query's fields.
 
-    ``filters`` is cut down to the filters and values that the template needs, and requests
-    that ask the same thing get the same ``search_id``, so that it is evaluated only once.
-    """
-    template, listed, used = F.col("template"), F.col("filters"), F.col("_used")
-    domains = constant(
-        {
-            query: {name: field.domain.name for name, field in fields.items()}
-            for query, fields in queries.items()
-        },
-        "map<string, map<string, string>>",
-    )[F.col("query_name")]
+@cache
+def _status() -> Column:
+    template, listed, used, domains = map(F.col, ("template", "filters", "_used", "_domains"))
     asks_for_all = (F.size(listed) == 0) & (F.trim(template) == "")
-    status = (
+    return (
         F.when(~F.col("shaped"), "unreadable")
         .when(domains.isNull(), "unknown_query")
         .when(~(asks_for_all | templates.is_well_formed(template)), "bad_template")
@@ -93,13 +121,6 @@ def check_requests(decoded: DataFrame, queries: Mapping[str, Mapping[str, Field]
         .when(F.exists(used, lambda spec: ~_values_fit(spec, domains)), "bad_values")
         .otherwise(OK)
     )
-    question = F.to_json(F.struct("query_name", template, used, "pivotfields"))
-    columns = {"status": status, "filters": used, "search_id": F.sha2(question, 256).substr(1, 24)}
-    return decoded.withColumn("_used", _used_filters()).withColumns(columns).drop("_used")
-
-
-def is_used(filter_id: Column, template_ids: Column) -> Column:
-    return F.coalesce(F.array_contains(template_ids, filter_id), F.lit(False))
 
 
 def _has_right_kinds(kinds: Column) -> Column:
@@ -125,6 +146,7 @@ def _least_values(spec: Column) -> Column:
     return constant(VALUES_NEEDED, "map<string, int>")[spec["type"]]
 
 
+@cache
 def _used_filters() -> Column:
     def needed_values(spec: Column) -> Column:
         values = spec["values"]

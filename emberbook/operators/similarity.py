@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberbook.operators.grouping import aggregate_by
 from emberbook.workspace import materialize
 
 GRAM_LENGTH = 3
@@ -44,7 +45,7 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """
     texts = texts.where(F.length("text") >= GRAM_LENGTH).select("block", "text").distinct()
     postings = texts.select("block", "text", F.explode(grams(F.col("text"))).alias("gram"))
-    frequencies = postings.groupBy("block", "gram").agg(F.count("*").alias("frequency"))
+    frequencies = aggregate_by(postings, ["block", "gram"], F.count("*").alias("frequency"))
     ordered = materialize(
         postings.join(frequencies, ["block", "gram"])
         .groupBy("block", "text")
@@ -63,9 +64,8 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
         larger.join(smaller, ["block", "gram"])
         .where(is_larger & _at_least(other_size, size, threshold))
         .where(_at_least(shared, size + other_size, threshold / (1 + threshold)))
-        .select(
-            "block", "text", "other_text", (shared / (size + other_size - shared)).alias("similarity")
-        )
+        .withColumn("similarity", shared / (size + other_size - shared))
+        .select("block", "text", "other_text", "similarity")
         .distinct()
     )
 

@@ -11,7 +11,7 @@ from emberbook.functions.dates import time_label
 from emberbook.functions.text import folder_name
 from emberbook.operators import envelopes, matching
 from emberbook.operators.requests import OK, check_requests, decode_requests
-from emberbook.plans.named_queries import NamedQuery, named_queries
+from emberbook.plans.named_queries import NamedQuery, named_queries, stored_queries
 from emberbook.plans.register import DEFAULT_TENANT, SEARCH_KEYS, TABLE_KEYS, Register
 from emberbook.plans.type_tables import open_store
 from emberbook.sources import sinks
@@ -25,9 +25,14 @@ def register_queries(
     data_dir: str,
     tenant_id: int = DEFAULT_TENANT,
     tables_dir: str | None = None,
+    queries_dir: str | None = None,
 ) -> dict[str, NamedQuery]:
+    """What requests can name: the built-in queries, and those stored in ``queries_dir``."""
     register = Register.in_folder(spark, data_dir)
-    return named_queries(register, tenant_id, partial(open_store, spark, register, tables_dir))
+    queries = named_queries(register, tenant_id, partial(open_store, spark, register, tables_dir))
+    if queries_dir:
+        queries |= stored_queries(register, tenant_id, Location(spark, queries_dir))
+    return queries
 
 
 def check(messages: DataFrame, queries: Mapping[str, NamedQuery]) -> DataFrame:
@@ -112,10 +117,14 @@ def write_parts(parts: Iterable[DataFrame], folder: Location, *partition_by: str
 
 
 def validate_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    queries_dir: str | None = None,
 ) -> DataFrame:
     """Give each request file a status, ``ok`` or its first fault, and quarantine the faulty."""
-    requests = _checked_archive(spark, data_dir, register_queries(spark, data_dir))
+    queries = register_queries(spark, data_dir, queries_dir=queries_dir)
+    requests = _checked_archive(spark, data_dir, queries)
     sinks.quarantine(rejected(requests, "file_name"), output_folder(spark, output_dir))
     return requests.select("file_name", "query_name", "status")
 
@@ -182,12 +191,9 @@ def request_filter_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every filter is treated as a search of its own, so they share scans with the requests.
     """
-    queries = register_queries(spark, data_dir)
-    query = queries["buildings"]
+    query = register_queries(spark, data_dir)["buildings"]
     buildings = query.rows(query.fields)
-    requests = _checked_archive(spark, data_dir, queries).where(
-        (F.col("status") == OK) & (F.col("query_name") == "buildings")
-    )
+    requests = _checked_archive(spark, data_dir, {"buildings": query}).where(F.col("status") == OK)
     spec = F.col("spec")
     alone = spec.withField("id", F.lit(1).cast("bigint"))
     filters = requests.select("file_name", "search_id", F.explode("filters").alias("spec"))

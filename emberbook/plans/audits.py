@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberbook.functions.text import is_filled
+from emberbook.operators.grouping import aggregate_by
 from emberbook.operators.ordering import OrderedRows
 from emberbook.plans.register import DEFAULT_TENANT, TABLE_KEYS, Register
 from emberbook.sources.tables import read_table
@@ -100,21 +101,18 @@ def register_link_audit(
 
 def pivot_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the type-table cells in which the maximum hides other values, perhaps the newest."""
-    return (
-        Register.in_folder(spark, data_dir)
-        .values()
-        .where(F.col("tag").isNotNull() & is_filled("value_text"))
-        .groupBy(*TABLE_KEYS, "tag")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.count_distinct("asset_id").alias("asset_count"),
-            F.count_distinct("value_text").alias("distinct_count"),
-            F.max("value_text").alias("kept_value"),
-            F.max_by("value_text", "value_id").alias("newest_value"),
-        )
-        .where(F.col("distinct_count") > 1)
-        .withColumn("newest_lost", F.col("kept_value") != F.col("newest_value"))
+    values = Register.in_folder(spark, data_dir).values()
+    cells = aggregate_by(
+        values.where(F.col("tag").isNotNull() & is_filled("value_text")),
+        [*TABLE_KEYS, "tag"],
+        F.count("*").alias("value_count"),
+        F.count_distinct("asset_id").alias("asset_count"),
+        F.count_distinct("value_text").alias("distinct_count"),
+        F.max("value_text").alias("kept_value"),
+        F.max_by("value_text", "value_id").alias("newest_value"),
     )
+    conflicts = cells.where(F.col("distinct_count") > 1)
+    return conflicts.withColumn("newest_lost", F.col("kept_value") != F.col("newest_value"))
 
 
 def attribute_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +122,7 @@ def attribute_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "value_id", *cell, F.rtrim("value_text").alias("new_value")
     )
     # Most cells are saved once, and need no ordering.
-    saved_again = values.groupBy(cell).count().where(F.col("count") > 1)
+    saved_again = aggregate_by(values, cell, F.count("*").alias("saves")).where("saves > 1")
     return (
         OrderedRows.of(values.join(saved_again, cell, "left_semi"), cell, ["value_id"])
         .scan(previous={"previous_value_id": F.col("value_id"), "old_value": F.col("new_value")})

@@ -41,7 +41,7 @@ def convert_json_to_xml(
     lines = envelopes.lines_in(read_table(spark, data_dir, "hub_message"), JSON)
     attribute = F.format_string(' message_id="%d"', "message_id")
     document = F.overlay(xml_text.json_to_xml(strip("body"), ROOT), attribute, len(ROOT) + 2, 0)
-    is_envelope = envelopes.json_members(strip("body")).isNotNull()
+    is_envelope = envelopes.json_members().isNotNull()
     reason = F.when(is_envelope, "not_expressible_in_xml").otherwise("no_envelope")
     written = _write_documents(lines, document, reason, output_folder(spark, output_dir))
     leaves = written.select("message_id", F.inline(xml_text.xml_leaves(F.col("value"), ROOT)))

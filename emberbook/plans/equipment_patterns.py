@@ -86,8 +86,10 @@ def cluster_buildings_by_equipment(
     )
     members = buildings.withColumn("features", features)
     if codes:
-        learner = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_no")
-        members = learner.setMaxIter(15).setTol(0.01).fit(mixes).transform(members)
+        # The block solver fails when there are fewer distinct mixes than clusters.
+        learner = KMeans(k=clusters, seed=seed, solver="row", maxIter=15, tol=0.01)
+        model = learner.setWeightCol("count").setPredictionCol("cluster_no").fit(mixes)
+        members = model.transform(members)
     else:
         members = members.withColumn("cluster_no", F.lit(0))
 

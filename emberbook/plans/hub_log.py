@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberbook.functions.dates import micros_between
-from emberbook.functions.text import escape_html, replace_each
+from emberbook.functions.text import escape_html, repair, replace_each
+from emberbook.operators import envelopes
+from emberbook.operators.grouping import aggregate_by
 from emberbook.operators.ordering import OrderedRows
 from emberbook.sources.tables import read_table
 from emberbook.workspace import materialize, output_folder
@@ -60,28 +62,20 @@ def calls(log: DataFrame, ends_call: Column) -> DataFrame:
     Only minima are taken, so repeated rows need not be removed first.
     """
     thread = ["run_id", "thread_no"]
-    starts = (
-        log.where(_is_call_start())
-        .groupBy(thread)
-        .agg(F.min(F.struct("logged_at", "event_id", "category")).alias("start"))
-        .select(*thread, F.col("start.logged_at").alias("started_at"), "start.category")
+    start = F.min(F.struct("logged_at", "event_id", "category")).alias("start")
+    starts = aggregate_by(log.where(_is_call_start()), thread, start).select(
+        *thread, F.col("start.logged_at").alias("started_at"), "start.category"
     )
     ends = log.where(~_is_listener() & ends_call).select(
         *thread, F.struct("logged_at", "event_id", _status_code().alias("status_code")).alias("end")
     )
-    in_time = F.col("end.logged_at") >= F.col("started_at")
-    return (
-        ends.distinct()
-        .join(starts, thread, "right")
-        .groupBy(*thread, "started_at", "category")
-        .agg(F.min(F.when(in_time, F.col("end"))).alias("end"))
-        .withColumns(
-            {
-                "status_code": F.col("end.status_code"),
-                "latency_us": micros_between("started_at", "end.logged_at"),
-            }
-        )
-        .drop("end")
+    # An inner join, because Spark cannot split the optional side of an outer join when skewed.
+    in_time = ends.join(starts, thread).where(F.col("end.logged_at") >= F.col("started_at"))
+    first_ends = aggregate_by(in_time, thread, F.min("end").alias("end"))
+    return starts.join(first_ends, thread, "left").select(
+        *starts.columns,
+        "end.status_code",
+        micros_between("started_at", "end.logged_at").alias("latency_us"),
     )
 
 
@@ -190,3 +184,22 @@ def run_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("sent_count") > 0)
     )
+
+
+def heard_payload_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the payload entries of the messages that each run's listener heard, letters repaired.
+
+    This shows what really came through the hub, for comparison with what was sent.
+    """
+    heard = (
+        read_table(spark, data_dir, "hub_log")
+        .where(_is_listener() & F.col("log_text").contains("{"))
+        .select("run_id", "event_id", F.col("log_text").alias("body"))
+    )
+    return (
+        envelopes.with_entries(envelopes.open_json(heard))
+        .select("run_id", "event_id", "topic", F.inline("entries"))
+        .select("run_id", "event_id", "topic", "key", repair("text"))
+        .toDF("run_id", "event_id", "topic", "payload_key", "payload_text")
+        .distinct()
+    )

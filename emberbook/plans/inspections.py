@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberbook.functions import json_text
-from emberbook.functions.columns import with_parsed
 from emberbook.functions.text import parse_id, strip, unpack_code
 from emberbook.operators import envelopes
 from emberbook.plans.messages import refused_lines
@@ -23,19 +21,14 @@ CURRENT_VALUES_SCHEMA = """
 def inspections_in(lines: DataFrame) -> DataFrame:
     """The inspection messages, with their payload's ``members`` and the ``asset_id`` it names."""
     messages = envelopes.json_messages(lines, [envelopes.INSPECTION_TOPIC])
-    return with_parsed(messages, "members", json_text.members(F.col("payload"))).select(
+    return envelopes.with_members(messages).select(
         *("message_id", "wire_format", "body", "sent_at", "members"),
         parse_id(F.col("members")["asset_id"]).alias("asset_id"),
     )
 
 
-def usable(inspections: DataFrame, assets: DataFrame) -> DataFrame:
-    """The inspections that have a sent time and a known asset, with that asset's columns."""
-    return inspections.dropna(subset="sent_at").join(assets, "asset_id")
-
-
 def unusable(inspections: DataFrame, assets: DataFrame) -> DataFrame:
-    """All other inspections, with the reason."""
+    """The inspections without a sent time or a known asset, with the reason."""
     reason = F.when(F.isnull("sent_at"), "no_sent_time").otherwise("unknown_asset")
     incomplete = F.isnull("sent_at") | F.isnull("asset_id")
     unknown = inspections.where(~incomplete).join(assets, "asset_id", "left_anti")
@@ -45,16 +38,18 @@ def unusable(inspections: DataFrame, assets: DataFrame) -> DataFrame:
 def proposals(register: Register, inspections: DataFrame) -> DataFrame:
     """The latest reported text for each asset and tag. Coded tags keep only the code."""
     tags = register.fields.groupBy("type_code", "tag").agg(F.bool_or("is_coded").alias("is_coded"))
-    text = strip("text")
+    text = F.col("last.text")
     proposed = F.when(F.col("is_coded"), unpack_code(text)[0]).otherwise(text)
+    # Reduced before the joins, so a much-reported asset brings only one row per key to them.
     return (
-        usable(inspections, register.assets)
+        inspections.dropna(subset=["sent_at", "asset_id"])
         .select("*", F.explode("members").alias("tag", "text"))
         .dropna(subset="text")
-        .join(tags, ["type_code", "tag"])
         .groupBy(CELL)
-        .agg(F.max(F.struct("sent_at", "message_id", proposed.alias("value_text"))).alias("last"))
-        .select(*CELL, "last.value_text", "last.message_id")
+        .agg(F.max(F.struct("sent_at", "message_id", strip("text").alias("text"))).alias("last"))
+        .join(register.assets, "asset_id")
+        .join(tags, ["type_code", "tag"])
+        .select(*CELL, proposed.alias("value_text"), "last.message_id")
     )
 
 

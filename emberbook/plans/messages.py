@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberbook.functions import json_text, xml_text
+from emberbook.functions import json_text
 from emberbook.functions.columns import with_parsed
 from emberbook.functions.text import is_filled, render_text, strip, unpack_code
 from emberbook.operators import envelopes, requests, templates
@@ -20,20 +20,9 @@ def refused_lines(lines: DataFrame, reason: Column | str) -> DataFrame:
     return lines.select("message_id", "wire_format", F.lit(reason).alias("reason"), "body")
 
 
-def _request_files(data_dir: str, output: Location, inbox_dir: str | None) -> DataFrame:
-    """The files in ``inbox_dir`` or, without one, the archived requests replayed as files."""
-    spark = output.spark
-    if inbox_dir:
-        return inbox.read_files(Location(spark, inbox_dir))
-    inbox.land_files(read_table(spark, data_dir, "request_file"), output / "inbox")
-    return inbox.with_archive_names(inbox.read_files(output / "inbox"))
-
-
-def scan_request_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
-) -> DataFrame:
+def scan_request_folder(spark: SparkSession, inbox_dir: str) -> DataFrame:
     """Read a folder of request files into one table with uniform headers. Nothing is validated."""
-    files = _request_files(data_dir, output_folder(spark, output_dir), inbox_dir)
+    files = inbox.read_files(Location(spark, inbox_dir))
     opened = requests.with_request_text(envelopes.open_json(files))
     text, request = F.col("request_text"), F.col("request")
     filters = json_text.parse(text, "struct<filters: array<string>>")["filters"]
@@ -48,20 +37,18 @@ def scan_request_files(
     )
 
 
-def publish_request_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+def publish_request_folder(
+    spark: SparkSession, inbox_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn each request file into a form-encoded body in an outbox, one body per line.
 
     Credentials are left to whatever sends the outbox. Files without an envelope are set aside.
     """
-    output = output_folder(spark, output_dir)
-    files = _request_files(data_dir, output, inbox_dir)
-    encoded = materialize(envelopes.with_forms(files, envelopes.json_form_fields(strip("body"))))
+    files, output = inbox.read_files(Location(spark, inbox_dir)), output_folder(spark, output_dir)
+    encoded = materialize(envelopes.with_forms(files, envelopes.json_form_fields()))
     forms = encoded.dropna(subset="form_body").select("file_name", "header_form", "form_body")
     forms.select("form_body").write.mode("overwrite").text((output / "outbox").path)
-    others = encoded.where(F.isnull("form_body"))
-    sinks.quarantine(others.select("file_name", F.lit("no_envelope").alias("reason"), "body"), output)
+    sinks.quarantine(_unreadable(encoded.where(F.isnull("form_body")), "file_name"), output)
     return forms
 
 
@@ -70,23 +57,35 @@ def scan_xml_envelopes(
 ) -> DataFrame:
     """Read XML envelopes into one row of headers per payload field, quarantining bad documents."""
     lines = envelopes.lines_in(read_table(spark, data_dir, "hub_message"), XML)
+    return _list_xml_fields(lines, "message_id", output_folder(spark, output_dir))
+
+
+def scan_xml_folder(
+    spark: SparkSession, inbox_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read a folder of XML envelopes, one to a file, into a row of headers per payload field."""
+    files = inbox.read_files(Location(spark, inbox_dir))
+    return _list_xml_fields(files, "file_name", output_folder(spark, output_dir))
+
+
+def _list_xml_fields(documents: DataFrame, id_column: str, output: Location) -> DataFrame:
     readable = F.col("readable")
-    fields = xml_text.child_texts(strip("body"), ROOT, f"{PAYLOAD}/*")
     opened = materialize(
-        envelopes.open_envelopes(lines.withColumn("fields", fields), [XML])
-        .withColumn("body", F.when(~readable, F.col("body")))
-        .drop("payload")
+        envelopes.with_xml_fields(documents).withColumn("body", F.when(~readable, F.col("body")))
     )
-    malformed = refused_lines(opened.where(~readable), "no_envelope")
-    sinks.quarantine(malformed, output_folder(spark, output_dir))
+    sinks.quarantine(_unreadable(opened.where(~readable), id_column), output)
     return (
         opened.where(readable)
-        .select("message_id", *HEADERS, F.inline_outer("fields").alias("payload_key", "text"))
+        .select(id_column, *HEADERS, F.inline_outer("fields").alias("payload_key", "text"))
         .withColumn("payload_text", strip("text"))
         .drop("text")
     )
 
 
+def _unreadable(documents: DataFrame, id_column: str) -> DataFrame:
+    return documents.select(id_column, F.lit("no_envelope").alias("reason"), "body")
+
+
 def unwrap_json_envelopes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -120,7 +119,10 @@ def unwrap_json_envelopes(
     unreadable = refused_lines(opened.where(~readable), "no_envelope")
     stored, _ = run_together(
         spark,
-        [lambda: store(messages, output / "messages"), lambda: sinks.quarantine(unreadable, output)],
+        [
+            lambda: store(messages, output / "messages"),
+            lambda: sinks.quarantine(unreadable, output),
+        ],
     )
     return stored.drop("payload")
 
@@ -155,7 +157,7 @@ def unpack_coded_payloads(
     inspections = envelopes.json_messages(lines, [envelopes.INSPECTION_TOPIC])
     code, code_text = unpack_code(F.col("packed"))
     return (
-        with_parsed(inspections, "members", json_text.members(F.col("payload")))
+        envelopes.with_members(inspections)
         .where(F.isnotnull("members"))
         .select("message_id", render_text(F.col("members")[payload_key]).alias("packed"))
         .withColumns({"code": code, "code_text": code_text})
@@ -171,8 +173,8 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "nested_count": ["object", "list"],
     }
     return (
-        envelopes.json_messages(read_table(spark, data_dir, "hub_message"))
-        .select("topic", "received_at", F.inline(json_text.entries(F.col("payload"))))
+        envelopes.with_entries(envelopes.json_messages(read_table(spark, data_dir, "hub_message")))
+        .select("topic", "received_at", F.inline("entries"))
         .groupBy("topic", F.col("key").alias("payload_key"))
         .agg(
             F.count("*").alias("entry_count"),

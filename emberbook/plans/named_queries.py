@@ -1,23 +1,36 @@
-"""The stored queries that a request can name. To offer another, add it to ``named_queries``."""
+"""The queries that a request can name: five built in, and any that are stored as SQL files."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
 from emberbook.functions.columns import constant, quoted
-from emberbook.functions.text import render, render_text, rendered_columns
+from emberbook.functions.text import folder_name_of, render, render_text, rendered_columns
 from emberbook.operators.filters import Field, fields_of
 from emberbook.operators.pivot import TEXT_SUFFIX, Layout, SparsePivot
 from emberbook.plans.pivots import filled_label
 from emberbook.plans.register import SEARCH_KEYS, TABLE_KEYS, Register
 from emberbook.plans.type_tables import union_of_tables
 from emberbook.plans.views import persons_of, sites_of
+from emberbook.sources.files import Location
+from emberbook.sources.tables import REGISTER_TABLES
 from emberbook.sources.wide_tables import TypeTableStore, WideTable
 
+# The columns that the services add to a result, which a stored query cannot use as well.
+RESERVED_COLUMNS = {
+    "search_id",
+    "document",
+    "table_name",
+    "result",
+    "request_label",
+    "file_name",
+    "message_id",
+}
+
 
 class NamedQuery(ABC):
     """Rows that requests can filter, and the way their matches become result rows."""
@@ -49,11 +62,15 @@ class NamedQuery(ABC):
 class ViewQuery(NamedQuery):
     """Filters a view, and delivers the matching rows as text."""
 
-    def __init__(self, view: DataFrame, key: str | None = None):
-        self.view = view
+    def __init__(self, build_view: Callable[[], DataFrame], key: str | None = None):
+        self.build_view = build_view
         self.key = key
 
-    @property
+    @cached_property
+    def view(self) -> DataFrame:
+        return self.build_view()
+
+    @cached_property
     def fields(self) -> dict[str, Field]:
         return fields_of(self.view.schema)
 
@@ -162,15 +179,38 @@ class TypeTablesQuery(NamedQuery):
 def named_queries(
     register: Register, tenant_id: int, open_store: Callable[[], TypeTableStore]
 ) -> dict[str, NamedQuery]:
-    """The queries by request name. The type tables are opened when a request needs them."""
+    """The built-in queries by request name. Type tables are opened when a request needs them."""
     return {
-        "buildings": ViewQuery(register.table("building"), "building_id"),
-        "sites": ViewQuery(sites_of(register, tenant_id), "site_id"),
-        "persons": ViewQuery(persons_of(register, tenant_id), "person_id"),
+        "buildings": ViewQuery(partial(register.table, "building"), "building_id"),
+        "sites": ViewQuery(partial(sites_of, register, tenant_id), "site_id"),
+        "persons": ViewQuery(partial(persons_of, register, tenant_id), "person_id"),
         "asset_fields": PivotQuery(register),
         "installations": TypeTablesQuery(register, open_store),
     }
 
 
+def stored_queries(register: Register, tenant_id: int, folder: Location) -> dict[str, NamedQuery]:
+    """One query for each file ``<name>.sql`` in the folder, which holds a Spark SQL query.
+
+    It can read the register's tables as ``{site}``, ``{asset}`` and so on, the joined and
+    decoded attributes as ``{linked_values}``, and the tenant as ``:tenant_id``.
+    """
+    sources = {name: partial(register.table, name) for name in REGISTER_TABLES}
+    sources["linked_values"] = partial(register.values, with_code_text=True)
+
+    def build_view(file: Location) -> DataFrame:
+        text = file.read_text()
+        used = {name: source() for name, source in sources.items() if f"{{{name}}}" in text}
+        view = folder.spark.sql(text, {"tenant_id": tenant_id}, **used)
+        if clashes := RESERVED_COLUMNS.intersection(map(str.lower, view.columns)):
+            raise ValueError(f"{file.name} must not return the columns {sorted(clashes)}")
+        return view
+
+    files = {f.name.removesuffix(".sql"): f for f in folder.children() if f.name.endswith(".sql")}
+    if unsafe := [name for name in files if folder_name_of(name) != name]:
+        raise ValueError(f"Name stored queries with letters, digits, _ and - only: {unsafe}")
+    return {name: ViewQuery(partial(build_view, file)) for name, file in files.items()}
+
+
 def _document(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*map(quoted, columns)))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from emberbook.functions.dates import known_date
 from emberbook.functions.text import REPORT_SEPARATOR, is_filled, pack_code, strip
 from emberbook.operators.filters import Filter, search
-from emberbook.operators.pivot import Layout, SparsePivot, aggregate_by, coded, pivot_columns
+from emberbook.operators.grouping import aggregate_by
+from emberbook.operators.pivot import Layout, SparsePivot, coded, pivot_columns
 from emberbook.plans.register import EXTINGUISHER, SEARCH_KEYS, TABLE_KEYS, Register
 from emberbook.sources.files import Location
 from emberbook.sources.wide_tables import WideTable

@@ -22,6 +22,7 @@ from emberbook.workspace import output_folder, run_together, scratch_folder
 
 FIXED_COLUMNS = ["loaded_at", *TABLE_KEYS]
 DEFAULT_LOAD_TIME = datetime(2024, 4, 1, 3)
+MIN_STAGED_BYTES_PER_FILE = 1 << 20
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +84,9 @@ def refresh(
         def write_table(type_code: str) -> str:
             name, layout = TYPE_TABLE_PREFIX + type_code, layouts[type_code]
             part = staging / f"part={part_numbers[type_code]}"
-            groups = spark.read.schema(schema).parquet(part.path)
+            # Every task staged a file for this type; a rare type shouldn't keep them all.
+            tasks = 1 + part.size() // MIN_STAGED_BYTES_PER_FILE
+            groups = spark.read.schema(schema).parquet(part.path).coalesce(tasks)
             wide = pivot.spread(groups, layout, null_as_empty=True)
             WideTable(name, layout, wide).write(store.folder_of(name))
             return store.folder_of(name).name
@@ -135,6 +138,12 @@ def stored_cells(store: TypeTableStore) -> DataFrame:
     return rows.select("table_name", *FIXED_COLUMNS, F.inline("cells"))
 
 
+def table_sizes(store: TypeTableStore) -> DataFrame:
+    """The ``row_count`` of each stored table that has rows."""
+    rows = union_of_tables(store, lambda _: [])
+    return rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
+
+
 def refresh_type_tables(
     spark: SparkSession,
     data_dir: str,
@@ -176,11 +185,7 @@ def installed_type_catalog(
 ) -> DataFrame:
     """List the types that have a stored table, once per wording, with the table's size."""
     register = Register.in_folder(spark, data_dir)
-    sizes = (
-        union_of_tables(open_store(spark, register, tables_dir), lambda _: [])
-        .groupBy("table_name")
-        .agg(F.count("*").alias("row_count"))
-    )
+    sizes = table_sizes(open_store(spark, register, tables_dir))
     return (
         register.table("asset_type")
         .select(*(F.trim(name).alias(name) for name in ("type_code", "type_text")))

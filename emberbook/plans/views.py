@@ -1,30 +1,9 @@
 """Plain views of the register, which searches run against."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberbook.operators.filters import Filter, search
 from emberbook.plans.register import DEFAULT_TENANT, Register
-from emberbook.sources.tables import read_table
-
-BUILDING_TEMPLATE = "1 | 2 & (3 | 10)"
-BUILDING_FILTERS = (
-    Filter(1, "building_name", "like", ["ø%hall"]),
-    Filter(2, "building_type", "in", ["school", "Nursery"]),
-    Filter(3, "completed_at", "between", ["1995-01-01", "1999-01-01"]),
-    Filter(10, "floors", "equal", ["3"]),
-)
-BUILDING_SUMMARY = (
-    "building_id",
-    "site_id",
-    "building_name",
-    "building_type",
-    "completed_at",
-    "floors",
-    "gross_area",
-)
 
 
 def sites_of(register: Register, tenant_id: int) -> DataFrame:
@@ -79,14 +58,3 @@ def tenant_person_view(
 ) -> DataFrame:
     """Register one tenant's contacts with their roles and companies as a named view."""
     return _as_view(persons_of(Register.in_folder(spark, data_dir), tenant_id), view_name)
-
-
-def building_template_search(
-    spark: SparkSession,
-    data_dir: str,
-    filters: Sequence[Filter] = BUILDING_FILTERS,
-    template: str = BUILDING_TEMPLATE,
-    columns: Sequence[str] = BUILDING_SUMMARY,
-) -> DataFrame:
-    """Search the buildings by numbered filters and a template, keeping the column types."""
-    return search(read_table(spark, data_dir, "building"), filters, template).select(*columns)

@@ -29,6 +29,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Tell whether tasks run in the same JVM as the job that starts them."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """Turn metadata into a table that is part of the plan, so the planner knows its size."""
     columns = StructType.fromDDL(schema)

@@ -56,6 +56,10 @@ class Location:
             for status in self._file_system.listStatus(self._handle)
         }
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def file_sizes(self) -> Iterator[int]:
         """The size of each file at or below this path, listed only as far as it is read."""
         files = self._file_system.listFiles(self._handle, True)

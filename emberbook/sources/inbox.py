@@ -1,10 +1,5 @@
 """Folders of whole-file documents, such as search requests."""
 
-from collections.abc import Iterator
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +17,10 @@ def read_files(folder: Location) -> DataFrame:
 
 
 def watch_files(folder: Location, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """``read_files`` as a stream. Files must appear complete, under a name not used before."""
+    """``read_files`` as a stream. Files must appear complete, under a name not used before.
+
+    Pass each micro-batch through ``each_once``.
+    """
     folder.make_folder()
     return _describe_files(
         folder.spark.readStream.format("binaryFile")
@@ -34,6 +32,11 @@ def watch_files(folder: Location, files_per_batch: int = FILES_PER_BATCH) -> Dat
     )
 
 
+def each_once(batch: DataFrame) -> DataFrame:
+    """Spark reads a batch's files again for every name in it that looks like a pattern."""
+    return batch.dropDuplicates(["file_name"])
+
+
 def _describe_files(files: DataFrame) -> DataFrame:
     # Spark reports the name as part of a URI, in which a plus sign is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -42,34 +45,3 @@ def _describe_files(files: DataFrame) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
-
-
-def land_files(archive: DataFrame, folder: Location) -> None:
-    """Replay archived ``(file_name, body)`` rows as files, written by the executors.
-
-    Names are percent-encoded, so none can hide a file or lead out of the folder.
-    ``with_archive_names`` gives the original names back.
-    """
-    folder.make_folder()
-    uri = quote(folder.qualified(), safe=":/@").replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, body in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                hidden = f"{path}/.{name}"
-                with file_system.open_output_stream(hidden, compression=None) as file:
-                    # Spark skips empty files, so each one ends in a line break.
-                    file.write((body if body.endswith("\n") else body + "\n").encode())
-                file_system.move(hidden, f"{path}/{name}")
-            yield batch.select(["file_name"])
-
-    name = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
-    name = F.regexp_replace(F.regexp_replace(name, r"^\.", "%2E"), "^_", "%5F")
-    files = archive.select(name.alias("file_name"), "body")
-    files.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
-
-
-def with_archive_names(rows: DataFrame) -> DataFrame:
-    """Undo the encoding that ``land_files`` applied to ``file_name``."""
-    return rows.withColumn("file_name", F.coalesce(F.try_url_decode("file_name"), "file_name"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberbook.functions.columns import quoted
-from emberbook.session import is_local
+from emberbook.session import is_single_process
 
 SETTINGS_PREFIX = "spark.emberbook.jdbc."
 DEFAULT_OPTIONS = {
@@ -50,7 +50,7 @@ class Database:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows in batches, one transaction per task. A missing table is created."""
-        rows.write.format("jdbc").options(**self.options, dbtable=table).mode("append").save()
+        self._write(rows, table, "append")
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[str]:
@@ -83,6 +83,13 @@ class Database:
                 f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}",
             )
 
+    def replace_table(self, table: str, rows: DataFrame) -> None:
+        """Give a table the columns and content of ``rows``, once they have all arrived."""
+        columns = self._listed(rows)
+        with self.staged(rows) as staged:
+            self._write(rows.limit(0), table, "overwrite")
+            self.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}")
+
     def execute(self, *statements: str) -> None:
         """Run, in one transaction, statements that Spark's JDBC source cannot express."""
         jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
@@ -99,8 +106,8 @@ class Database:
                 connection.rollback()
                 raise
 
-    def quote(self, column: str) -> str:
-        return self._dialect().quoteIdentifier(column)
+    def quote(self, name: str) -> str:
+        return self._dialect().quoteIdentifier(name)
 
     def _listed(self, rows: DataFrame) -> str:
         return ", ".join(map(self.quote, rows.columns))
@@ -108,6 +115,9 @@ class Database:
     def _dialect(self):
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
 
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.format("jdbc").options(**self.options, dbtable=table).mode(mode).save()
+
     def _load(self, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self.options, **options).load()
 
@@ -128,7 +138,7 @@ def _mark_attempts(rows: DataFrame, tasks: int) -> DataFrame:
 
 @contextmanager
 def open_database(spark: SparkSession) -> Iterator[Database]:
-    """Provide the configured database or, on a single machine, a temporary embedded one."""
+    """Provide the configured database or, in local mode, a temporary embedded one."""
     configured = {
         key.removeprefix(SETTINGS_PREFIX): value
         for key, value in spark.conf.getAll.items()
@@ -136,7 +146,7 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     }
     if "url" in configured:
         yield Database(spark, DEFAULT_OPTIONS | configured)
-    elif is_local(spark):
+    elif is_single_process(spark):
         with embedded_database(spark) as url:
             yield Database(spark, DEFAULT_OPTIONS | configured | {"url": url})
     else:

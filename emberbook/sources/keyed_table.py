@@ -1,6 +1,6 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from emberbook.operators.joins import join_null_safe
 from emberbook.session import local_table
 from emberbook.sources import sinks
 from emberbook.sources.files import Location
+from emberbook.workspace import scratch_folder, store
 
 DELETED = "deleted"
 
@@ -66,6 +67,22 @@ class KeyedTable:
             self._write(self._marked(self.read(), deleted=False), f"{version:012d}-snapshot")
             self._remove_own_parts_before(parts[0])
 
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
+    ) -> None:
+        """Upsert ``rows`` combined with each other and with the stored row of their key.
+
+        ``combine`` is an aggregation to one row per key, which must also accept its own result.
+        """
+        incoming = combine(rows)
+        if self.next_version() == 0:
+            self.upsert(incoming, version)
+            return
+        with scratch_folder(self.folder.spark) as staging:
+            incoming = store(incoming, staging)
+            stored = join_null_safe(self.read(), incoming.select(*self.keys), self.keys, "left_semi")
+            self.upsert(combine(incoming.unionByName(stored)), version)
+
     def read(self) -> DataFrame:
         """The current rows. Filters on them reach the scan of the snapshot."""
         parts = [sinks.read_described(part)[0] for part in self._live_parts()]

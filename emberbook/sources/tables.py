@@ -33,6 +33,11 @@ SCHEMAS = {
     "timesheet_page": "page_id bigint, date_from date, fetched_at timestamp_ntz, body string",
 }
 
+REGISTER_TABLES = (
+    *("site", "building", "asset", "asset_type"),
+    *("field_def", "field_value", "code_list", "person"),
+)
+
 BATCH_SIZE_SETTING = "spark.emberbook.stream.maxBytesPerTrigger"
 BATCH_BYTES_PER_CORE = 256 << 20
 

@@ -20,12 +20,17 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """The SQL for ``name`` as one query, with the files it builds on as common tables."""
-    parts = ",\n".join(f"{part} AS (\n{_statements()[part]})" for part in _with_dependencies(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    """The SQL for ``name`` as one query."""
+    return complete(f"SELECT * FROM {name}")
 
 
-def _with_dependencies(name: str) -> list[str]:
-    sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _statements()[name])
-    needed = [part for s in sources if has_statement(s) for part in _with_dependencies(s)]
-    return list(dict.fromkeys([*needed, name]))
+def complete(query: str) -> str:
+    """Put the files that a query selects from before it, as common tables."""
+    parts = (f"{name} AS (\n{_statements()[name]})" for name in _dependencies(query))
+    return "WITH " + ",\n".join(parts) + f"\n{query}"
+
+
+def _dependencies(query: str) -> list[str]:
+    sources = filter(has_statement, re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", query))
+    needed = (part for name in sources for part in [*_dependencies(_statements()[name]), name])
+    return list(dict.fromkeys(needed))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from emberbook.functions.dates import hour_start, micros, micros_between, time_literal
 from emberbook.operators import envelopes
 from emberbook.operators.envelopes import INSPECTION_TOPIC, REPLY_TOPIC, REQUEST_TOPIC
+from emberbook.operators.grouping import aggregate_by
 from emberbook.operators.intervals import events_within, merge_sessions, session_pieces
 from emberbook.operators.joins import join_null_safe
 from emberbook.sources.files import Location
@@ -145,7 +146,7 @@ def reply_flow(lines: DataFrame, output: Location) -> Flow:
             log.upsert(arrived, batch_id)
             earliest, latest = _time_span(arrived, "sent_at", "sent_at", REPLY_WINDOW)
             in_span = log.read().where(F.col("sent_at").between(earliest, latest))
-            nearby = join_null_safe(in_span, arrived.select(keys).distinct(), keys, "left_semi")
+            nearby = join_null_safe(in_span, aggregate_by(arrived, keys), keys, "left_semi")
             affected = nearby.where(is_request & (F.col("sent_at") <= latest - F.lit(REPLY_WINDOW)))
             table.upsert(pair_with_replies(affected, nearby.where(~is_request)), batch_id)
 

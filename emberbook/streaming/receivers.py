@@ -133,7 +133,7 @@ def publishing_flow(lines: DataFrame, output: Location) -> Flow:
     """Put JSON and XML envelopes into an outbox as form bodies, one per line."""
     is_json, body = F.col("wire_format") == JSON, strip("body")
     xml_fields = xml_text.child_values(F.when(~is_json, body), envelopes.ROOT)
-    fields = F.when(is_json, envelopes.json_form_fields(body)).otherwise(xml_fields)
+    fields = F.when(is_json, envelopes.json_form_fields()).otherwise(xml_fields)
     encoded = envelopes.with_forms(envelopes.lines_in(lines, JSON, XML), fields)
     unreadable = F.isnull("form_body")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberbook.functions.text import folder_name, strip, unpack_code
-from emberbook.operators.pivot import coded
+from emberbook.operators.grouping import aggregate_by
 from emberbook.plans import inspections
 from emberbook.plans.register import TABLE_KEYS, Register
 from emberbook.plans.type_tables import table_name
@@ -13,11 +13,12 @@ from emberbook.sources.keyed_table import KeyedTable
 from emberbook.sources.sinks import BatchOutput
 from emberbook.sources.tables import stream_table
 from emberbook.streaming.runner import Flow, fan_out, run_flows
-from emberbook.workspace import materialize, output_folder
+from emberbook.workspace import materialize, output_folder, scratch_folder, store
 
 INSPECTION_SCHEMA = """
     asset_id bigint, message_id bigint, sent_at timestamp_ntz, state_code string,
     report_count bigint, building_name string, site_name string"""
+CELL_KEYS = [*TABLE_KEYS, "tag"]
 CELL_SCHEMA = """
     building_name string, building_ref string, site_name string, site_ref string,
     type_code string, type_text string, tag string, cell string, code_text string,
@@ -29,12 +30,16 @@ def inspection_table(output: Location) -> KeyedTable:
 
 
 def cell_table(output: Location) -> KeyedTable:
-    return KeyedTable(output / "cells", CELL_SCHEMA, [*TABLE_KEYS, "tag"], ["table_folder"])
+    return KeyedTable(output / "cells", CELL_SCHEMA, CELL_KEYS, ["table_folder"])
 
 
 def inspection_flows(lines: DataFrame, register: Register, output: Location) -> list[Flow]:
-    """Track each asset's latest report, and quarantine the rest. State is one row per asset."""
-    reports = inspections.inspections_in(lines)
+    """Track each asset's latest report, and quarantine the rest. State is one row per asset.
+
+    Reports are reduced before they meet the register, so a much-reported asset brings only
+    one row to the join.
+    """
+    reports, table = inspections.inspections_in(lines), inspection_table(output)
     # Stored once, or every micro-batch would repeat these joins.
     assets = materialize(
         register.assets.join(register.building_names, "building_id", "left")
@@ -42,19 +47,26 @@ def inspection_flows(lines: DataFrame, register: Register, output: Location) ->
         .select("asset_id", "building_name", "site_name")
     )
     state_code = unpack_code(strip(F.col("members")["service_state"]))[0].alias("state_code")
-    report = F.struct("sent_at", "message_id", state_code, "building_name", "site_name")
     latest = (
-        inspections.usable(reports, assets)
+        reports.dropna(subset=["sent_at", "asset_id"])
         .groupBy("asset_id")
-        .agg(F.max(report).alias("latest"), F.count("*").alias("report_count"))
+        .agg(
+            F.max(F.struct("sent_at", "message_id", state_code)).alias("latest"),
+            F.count("*").alias("report_count"),
+        )
         .select("asset_id", "latest.*", "report_count")
     )
 
+    def upsert_known(batch: DataFrame, batch_id: int) -> None:
+        # Stored first: a join may skip an input, and the state is only saved when it is read.
+        with scratch_folder(output.spark) as staging:
+            table.upsert(store(batch, staging).join(assets, "asset_id"), batch_id)
+
     def refused(batch: DataFrame) -> list[BatchOutput]:
         return [BatchOutput("quarantine", inspections.unusable(batch, assets))]
 
     return [
-        Flow("latest_inspections", latest, inspection_table(output).upsert, "update"),
+        Flow("latest_inspections", latest, upsert_known, "update"),
         fan_out("unusable_inspections", reports.drop("members"), refused, output),
     ]
 
@@ -73,26 +85,33 @@ def stream_latest_inspection(
 
 
 def cell_flow(values: DataFrame, register: Register, output: Location) -> Flow:
-    """Maintain the greatest value of each type-table cell. State is one row per cell."""
-    cells = (
-        register.with_stored_assets()
-        .values(with_code_text=True, rows=values)
-        .dropna(subset=["tag", "value_text"])
-        .groupBy(*TABLE_KEYS, "tag")
-        .agg(
-            F.max(coded(F.col("value_text"), F.col("code_text"))).alias("greatest"),
-            F.count("*").alias("value_count"),
-        )
-        .withColumns(
-            {
-                "cell": F.col("greatest.value"),
-                "code_text": F.col("greatest.text"),
-                "table_folder": folder_name(table_name(F.col("type_code"))),
-            }
+    """Merge each batch of values into the greatest value and count of its type-table cells.
+
+    The table is the only state. The joins run as batch queries, where Spark can split a hot
+    asset among tasks, which it cannot do ahead of a streaming aggregation.
+    """
+    register, table = register.with_stored_assets(), cell_table(output)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        cells = (
+            register.values(with_code_text=True, rows=batch)
+            .dropna(subset=["tag", "value_text"])
+            .withColumns({"cell": F.col("value_text"), "value_count": F.lit(1).cast("bigint")})
         )
+        table.merge(cells, _greatest_cells, batch_id)
+
+    return Flow("cells", values, handle)
+
+
+def _greatest_cells(cells: DataFrame) -> DataFrame:
+    merged = aggregate_by(
+        cells,
+        CELL_KEYS,
+        F.max(F.struct("cell", "code_text")).alias("greatest"),
+        F.sum("value_count").alias("value_count"),
     )
-    table = cell_table(output)
-    return Flow("cells", cells.select(table.columns), table.upsert, "update")
+    folder = folder_name(table_name(F.col("type_code")))
+    return merged.select(*CELL_KEYS, "greatest.*", "value_count", folder.alias("table_folder"))
 
 
 def stream_type_table_cells(

@@ -20,7 +20,7 @@ from emberbook.plans.register import DEFAULT_TENANT
 from emberbook.sources import inbox
 from emberbook.sources.files import Location
 from emberbook.sources.sinks import BatchOutput, read_output
-from emberbook.sources.tables import read_table, stream_table
+from emberbook.sources.tables import stream_table
 from emberbook.streaming.runner import Flow, run_flows
 from emberbook.workspace import output_folder, run_together, scratch_folder, store
 
@@ -65,7 +65,7 @@ def folder_flow(
     def answer(files: DataFrame, batch_id: int) -> None:
         results = output / "results" / f"batch={batch_id}"
         with scratch_folder(output.spark) as staging:
-            requests = store(answers.check_files(files, queries), staging)
+            requests = store(answers.check_files(inbox.each_once(files), queries), staging)
             rejected = BatchOutput("quarantine", answers.rejected(requests, "file_name"))
             steps = _answering_steps(requests, queries, results, write)
             run_together(output.spark, [*steps, partial(rejected.write, output, batch_id)])
@@ -103,30 +103,24 @@ def _archive(file: Location, done: Location) -> None:
         file.move_to(done / file.name)
 
 
-def serve_request_folder(
+def watch_request_folder(
     spark: SparkSession,
     data_dir: str,
+    inbox_dir: str,
     output_dir: str | None = None,
     poll_seconds: int | None = None,
-    inbox_dir: str | None = None,
     tables_dir: str | None = None,
+    queries_dir: str | None = None,
     tenant_id: int = DEFAULT_TENANT,
 ) -> DataFrame:
     """Watch a folder, answer each request file, and archive those that were answered.
 
-    Rejected files stay where they are and stop nothing. Without ``inbox_dir``, the archived
-    requests in ``data_dir`` are replayed into a folder first. Returns the ledger.
+    Rejected files stay where they are and stop nothing. Returns the ledger.
     """
     output = output_folder(spark, output_dir)
-    watched = Location(spark, inbox_dir) if inbox_dir else output / "inbox"
-    if not inbox_dir:
-        served = inbox.with_archive_names(read_output(output / "ledger", FILE_LEDGER_SCHEMA))
-        archive = read_table(spark, data_dir, "request_file")
-        inbox.land_files(archive.join(served, "file_name", "left_anti"), watched)
-    queries = answers.register_queries(spark, data_dir, tenant_id, tables_dir)
-    run_flows(output, poll_seconds, folder_flow(queries, watched, output))
-    ledger = read_output(output / "ledger", FILE_LEDGER_SCHEMA)
-    return ledger if inbox_dir else inbox.with_archive_names(ledger)
+    queries = answers.register_queries(spark, data_dir, tenant_id, tables_dir, queries_dir)
+    run_flows(output, poll_seconds, folder_flow(queries, Location(spark, inbox_dir), output))
+    return read_output(output / "ledger", FILE_LEDGER_SCHEMA)
 
 
 def hub_flow(lines: DataFrame, queries: Mapping[str, NamedQuery], output: Location) -> Flow:
@@ -195,6 +189,7 @@ def serve_hub_requests(
     output_dir: str | None = None,
     poll_seconds: int | None = None,
     tables_dir: str | None = None,
+    queries_dir: str | None = None,
     tenant_id: int = DEFAULT_TENANT,
 ) -> DataFrame:
     """Listen to the hub, answer every query request, and return the ledger.
@@ -203,6 +198,6 @@ def serve_hub_requests(
     again under its own id.
     """
     output, lines = output_folder(spark, output_dir), stream_table(spark, data_dir, "hub_message")
-    queries = answers.register_queries(spark, data_dir, tenant_id, tables_dir)
+    queries = answers.register_queries(spark, data_dir, tenant_id, tables_dir, queries_dir)
     run_flows(output, poll_seconds, hub_flow(lines, queries, output))
     return read_output(output / "ledger", HUB_LEDGER_SCHEMA)

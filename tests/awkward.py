@@ -304,12 +304,18 @@ _LOG_TEXTS = [
     "POST started", "POST started", "POST started ", "HTTP RESPONSE 200 OK", "HTTP RESPONSE 2",
     "HTTP RESPONSE 503 Busy", "Error: <reset>\nat Ã† & Ã&#133; ø", '{"Rtw":1}', "", None,
 ]
+_HEARD_TEXTS = [
+    envelope(json.dumps({"text": " blÃ¥ Ã˜ ", "n": 2, " ": 1}), TEMA="note"),
+    envelope({"none": None, "list": [1]}),
+    envelope("no object", TOPIC="note"),
+]
 LOG = [
     (n, _random.choice([1, 1, 1, 2, 3]), _random.randrange(6), _random.choice([1, 1, 4]),
      NIGHT + timedelta(minutes=10 * _random.randrange(12), microseconds=_random.randrange(2)),
      _random.choice(_LOG_TEXTS))
     for n in range(150)
 ]
+LOG += [(200 + n, 2, 0, 4, NIGHT, text) for n, text in enumerate(_HEARD_TEXTS * 3)]
 LOG += LOG[::7]
 
 

@@ -7,19 +7,13 @@ from emberbook.session import build_session
 from tests import awkward
 from tests.helpers import DataSet
 
-
-def pytest_addoption(parser):
-    parser.addoption(
-        "--tables",
-        default="sf0.01,awkward",
-        help="data sets to run the jobs on: folders in TEST_DATA_DIR, 'awkward' or 'empty'",
-    )
+# The data sets to run the jobs on: folders in TEST_DATA_DIR, "awkward" or "empty".
+DATA_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01,awkward").split(",")
 
 
 def pytest_generate_tests(metafunc):
     if "data" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables").split(",")
-        metafunc.parametrize("data", names, indirect=True, scope="session")
+        metafunc.parametrize("data", DATA_SETS, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")

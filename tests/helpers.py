@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
+from urllib.parse import quote
 
 import duckdb
 import pyarrow as pa
@@ -57,19 +58,33 @@ class DataSet:
     def table(self, name):
         return self.arrow(name).to_pylist()
 
+    def request_files(self):
+        """The archived requests under names that are safe for visible, non-empty files."""
+        return [
+            {"file_name": "r-" + quote(file["file_name"], safe=""), "body": file["body"] or "\n"}
+            for file in self.table("request_file")
+        ]
+
     def sql(self, name):
         """The result of a packaged SQL statement, as an Arrow table."""
+        return self.query(sql.statement(name))
+
+    def query(self, statement):
         with duckdb.connect() as database:
             for table in SCHEMAS:
                 database.register(table, self.arrow(table))
-            return database.sql(sql.statement(name)).to_arrow_table()
+            return database.sql(statement).to_arrow_table()
 
     def run(self, name, **options):
         """Run a job. Runs of one job share an output folder."""
         job, output = JOBS[name], self.outputs / name
-        if "output_dir" in job.__annotations__:
-            options.setdefault("output_dir", str(output))
-        frame = job(self.spark, str(self.folder), **options)
+        folders = {"data_dir": self.folder, "output_dir": output, "inbox_dir": output / "inbox"}
+        defaults = {key: str(path) for key, path in folders.items() if key in job.__annotations__}
+        if "inbox_dir" in defaults and "inbox_dir" not in options:
+            (output / "inbox").mkdir(parents=True)
+            for file in self.request_files():
+                (output / "inbox" / file["file_name"]).write_bytes(file["body"].encode())
+        frame = job(self.spark, **defaults | options)
         return Result(frame, frame.collect(), output)
 
     def result(self, name):

@@ -9,11 +9,12 @@ from tests.helpers import assert_same_rows, documents_in, records_in
 from tests.plain_requests import SEARCH_KEYS, TABLE_KEYS, plain_register, render, used_filters
 
 KEYS = {"buildings": "building_id", "sites": "site_id", "persons": "person_id"}
+LOAD_TIME = "2024-04-01 03:00:00.0"
 
 
-def file_requests(data):
+def file_requests(data, landed=False):
     """Each file's name, request, query name and status."""
-    for file in data.table("request_file"):
+    for file in data.request_files() if landed else data.table("request_file"):
         request = plain.request_of(plain.json_envelope(file["body"]))
         yield file["file_name"], request, *plain_register(data).check(request)
 
@@ -73,7 +74,7 @@ def test_type_table_answers(data):
     assert_same_rows(
         documents_in(result.output),
         [
-            ("2024-04-01 03:00:00.0", *keys, *(v for c in sorted(cells) for v in c[1:] if v is not None))
+            (LOAD_TIME, *keys, *(v for c in sorted(cells) for v in c[1:] if v is not None))
             for _, _, cells, keys in matches
         ],
     )
@@ -92,8 +93,8 @@ def test_filter_hits(data):
 
 
 def test_folder_service(data):
-    result, expected = data.result("serve_request_folder"), []
-    for file, request, name, status in file_requests(data):
+    result, expected = data.result("watch_request_folder"), []
+    for file, request, name, status in file_requests(data, landed=True):
         if status == "ok":
             rows = plain_register(data).result_rows(name, request)
             results = {row[""][0] if name == "installations" else name for row in rows}

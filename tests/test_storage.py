@@ -13,6 +13,7 @@ from emberbook.sources import jdbc
 from emberbook.sources.files import Location
 from emberbook.sources.keyed_table import KeyedTable
 from emberbook.sources.lease import exclusive_run
+from emberbook.sources.tables import read_table
 from emberbook.sources.wide_tables import TypeTableStore
 from tests import awkward
 from tests.awkward import entry, page
@@ -20,6 +21,15 @@ from tests.helpers import JOBS, assert_same_rows, documents_in, lines_in, record
 from tests.plain_requests import TABLE_KEYS, render
 
 
+@pytest.fixture
+def database(spark, setting):
+    """An empty database that the session's settings point to."""
+    with jdbc.embedded_database(spark) as url:
+        setting(f"{jdbc.SETTINGS_PREFIX}url", url)
+        with jdbc.open_database(spark) as opened:
+            yield opened
+
+
 def nulls_first(row, *names):
     return [(row[name] is not None, row[name]) for name in names]
 
@@ -55,18 +65,32 @@ def test_repaired_tables_need_no_further_repair(spark, data):
     assert_same_rows(records_in(result.output / "building.parquet"), expected.values())
 
 
-def test_database_gives_back_every_building(data):
-    result = data.result("database_building_extract")
+def test_database_gives_back_every_building(spark, data, database):
+    database.append(read_table(spark, str(data.folder), "building"), "building")
+    result = data.run("extract_database_table", table="building", split_by="building_id")
     expected = [list(map(render, row.values())) for row in data.table("building")]
     assert_same_rows(result.rows, expected)
     assert_same_rows(documents_in(result.output), expected)
 
 
+def test_type_tables_replace_their_copies_in_the_database(spark, build, database, tmp_path):
+    database.append(spark.range(3), database.quote("INST_DØR-2"))
+    data = build(**awkward.TABLES)
+    data.run("refresh_type_tables", output_dir=str(tmp_path))
+    data.run("copy_type_tables_to_database", tables_dir=str(tmp_path))
+    for table in TypeTableStore(Location(spark, tmp_path)).tables():
+        copy = spark.read.jdbc(
+            database.options["url"], database.quote(table.name), properties=database.options
+        )
+        assert copy.columns == table.rows.columns
+        assert_same_rows(copy.collect(), table.rows.collect())
+
+
 @pytest.mark.parametrize(
     "job",
     [
         "refresh_type_tables",
-        "reload_timesheet_month",
+        "load_timesheet_months",
         "upsert_timesheet_entries",
         "merge_inspection_values",
         "export_asset_documents",
@@ -120,17 +144,19 @@ def test_lease_of_a_killed_run_expires(spark, tmp_path):
 def test_reload_touches_only_its_month(build):
     first = [page(n, f"2024-0{n}", "2024-04-01", entry(n, f"2024-0{n}-09", 1)) for n in (1, 2)]
     data = build(timesheet_page=first)
-    january = data.run("reload_timesheet_month").output / "timesheet" / "work_month=2024-01"
+    output = data.run("load_timesheet_months").output
+    january = output / "timesheet" / "work_month=2024-01"
     files = set(january.iterdir())
     data.add("timesheet_page", [page(n + 2, f"2024-0{n}", "2024-04-02") for n in (1, 2)])
-    assert [row.entry_id for row in data.run("reload_timesheet_month").rows] == [1]
+    reloaded = data.run("reload_month", year=2024, month=2, output_dir=str(output))
+    assert [row.entry_id for row in reloaded.rows] == [1]
     assert set(january.iterdir()) == files
 
 
 def test_reload_quarantines_what_it_cannot_use(build):
     entries = entry(1, "2024-03-01", 1), entry(2, "2024-02-01", None)
     pages = [page(1, "2024-02", "2024-04-01", *entries), page(2, "2024-02", "2024-04-02", body="?")]
-    output = build(timesheet_page=pages * 2).run("reload_timesheet_month").output
+    output = build(timesheet_page=pages * 2).run("reload_month", year=2024, month=2).output
     reasons = [row["reason"] for row in records_in(output / "quarantine")]
     assert sorted(reasons) == ["invalid_entry", "outside_month", "unreadable_page"]
 
@@ -154,18 +180,20 @@ def test_keyed_table_through_failures_and_compactions(spark, tmp_path):
     assert_same_rows(reopened.read().collect(), expected.items())
 
 
-def test_configured_database_is_reloaded_without_doubles(spark, build, setting):
-    with jdbc.embedded_database(spark) as url:
-        setting(f"{jdbc.SETTINGS_PREFIX}url", url)
-        january, february = (
-            build(timesheet_page=[page(1, day[:7], "2024-04-01", entry(1, day, -1.9))])
-            for day in ("2024-01-31", "2024-02-29")
-        )
-        for data in (january, february, february):
-            rows = data.run("database_timesheet_reload").rows
+def test_configured_database_is_reloaded_without_doubles(build, database):
+    january, february = (
+        build(timesheet_page=[page(1, day[:7], "2024-04-01", entry(1, day, -1.9))])
+        for day in ("2024-01-31", "2024-02-29")
+    )
+    for data in (january, february, february):
+        rows = data.run("load_timesheets_into_database").rows
     kept = [(row.work_date, row.whole_hours) for row in rows]
     assert sorted(kept) == [(date(2024, 1, 31), -1), (date(2024, 2, 29), -1)]
 
+    january.add("timesheet_page", [page(n, f"2024-0{n}", "2024-04-02") for n in (1, 2)])
+    rows = january.run("load_timesheets_into_database", months=["2024-02"]).rows
+    assert [row.work_date for row in rows] == [date(2024, 1, 31)]
+
 
 def test_tasks_that_run_twice_insert_once(spark, monkeypatch):
     append = jdbc.Database.append

@@ -1,13 +1,15 @@
 """Batching, arrival order, stops and restarts don't change what a stream ends up with."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
+from emberbook.sources.broker import lines_from_broker
 from emberbook.sources.files import Location
 from emberbook.sources.tables import BATCH_SIZE_SETTING
-from emberbook.streaming import topic_tables
+from emberbook.streaming import receivers, topic_tables
+from emberbook.streaming.runner import run_flows
 from tests import awkward
 from tests.awkward import NIGHT, entry, envelope, page, request
 from tests.helpers import DataSet, assert_same_rows, documents_in, forget_last_commit, records_in
@@ -83,7 +85,7 @@ def test_month_falls_back_when_a_late_page_spoils_its_fetch(build):
 
 def test_folder_service_survives_a_crash_after_moving_files(build, tmp_path):
     def serve():
-        return data.run("serve_request_folder", inbox_dir=str(tmp_path))
+        return data.run("watch_request_folder", inbox_dir=str(tmp_path))
 
     data, body = build(site=[(1, 30, "Ås")]), envelope(request("sites", ""))
     (tmp_path / "søk 1+1 [a].json").write_text(body)
@@ -99,6 +101,19 @@ def test_folder_service_survives_a_crash_after_moving_files(build, tmp_path):
     assert (result.output / "done" / "søk 1+1 [a].json").read_text() == body
 
 
+def test_flows_take_records_from_a_broker(spark, tmp_path):
+    schema = "value binary, partition int, offset bigint, timestamp timestamp"
+    bodies = [envelope({}, TOPIC="note").encode(), b"\xff\xfe broken", None]
+    records = [(body, n % 2, n // 2, datetime(2024, 3, 1)) for n, body in enumerate(bodies)]
+    spark.createDataFrame(records, schema).write.parquet(str(tmp_path / "broker"))
+
+    stream = lines_from_broker(spark.readStream.schema(schema).parquet(str(tmp_path / "broker")), "json")
+    output = Location(spark, tmp_path / "output")
+    run_flows(output, None, receivers.routing_flow(stream, output))
+    routes = [(0, "topic", "note"), (1, "rejected", None), (1 << 16, "skipped", None)]
+    assert_same_rows(records_in(tmp_path / "output" / "routes"), routes)
+
+
 def test_topic_tables_gain_columns_and_widen_types(spark, build):
     def readings(first_id, *payloads):
         return lines(first_id, *(envelope(payload, TOPIC="reading") for payload in payloads))
