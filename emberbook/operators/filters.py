@@ -118,7 +118,8 @@ def passes(spec: Filter, field: Field) -> Column:
     for value in map(str, needed):
         domain.check(value)
         operands.append(domain.comparable(F.lit(value)))
-    return field.cell().between(*operands) if spec.type == "between" else field.cell().isin(operands)
+    cell = field.cell()
+    return cell.between(*operands) if spec.type == "between" else cell.isin(operands)
 
 
 def condition(filters: Sequence[Filter], template: str, fields: Mapping[str, Field]) -> Column:

@@ -3,13 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberbook.functions.columns import constant, with_parsed
-from emberbook.functions.text import MISDECODED_CAPITALS, MISDECODED_LETTERS, replace_each
+from emberbook.functions.columns import constant, let
+from emberbook.functions.text import (
+    MISDECODED_CAPITALS,
+    MISDECODED_LETTERS,
+    full_match,
+    replace_each,
+)
 
-# Each pattern has one group, which holds the number if there is one.
-BASEMENT = r"(?:[bu](?=[0-9])|(?:basement|cellar|kjeller)(?: (?=[0-9]))?)([0-9]{0,2})"
-GROUND_FLOOR = r"(?:gf|ground floor)()"
-UPPER_FLOORS = (r"([0-9]{1,3})(?:st|nd|rd|th|\.)? ?(?:floor|fl|f)", r"(?:floor|level) ?([0-9]{1,3})")
+BASEMENT = r"[bu][0-9]{1,2}|(?:basement|cellar|kjeller)(?: ?[0-9]{1,2})?"
+GROUND_FLOOR = r"gf|ground floor"
+UPPER_FLOOR = r"[0-9]{1,3}(?:st|nd|rd|th|\.)? ?(?:floor|fl|f)|(?:floor|level) ?[0-9]{1,3}"
+ANY_FLOOR = rf"\b({BASEMENT}|{GROUND_FLOOR}|{UPPER_FLOOR})\b\.?"
 
 WING = r"(?:^|,) ?([^,]+?) wing(?= ?(?:,|$))"
 POSITION = (
@@ -18,6 +23,8 @@ POSITION = (
 )
 AREA_SYNONYMS = {"cafe": "café", "staircase": "stairwell", "hallway": "corridor", "wc": "toilet"}
 MISDECODED_ACCENTS = {"Ã©": "é", "Ã‰": "É", "Ã&#137;": "É"}
+# Letters written as a base and a combining mark.
+COMPOSED_LETTERS = {"e\u0301": "é", "a\u030a": "å"}
 
 
 def with_location_parts(rows: DataFrame, column: str) -> DataFrame:
@@ -27,21 +34,18 @@ def with_location_parts(rows: DataFrame, column: str) -> DataFrame:
     same. The ground floor is 0 and basements are negative. A part that isn't there is null,
     and words that aren't understood stay in ``area``.
     """
-    text, rest = F.col("_text"), F.col("_rest")
-    any_floor = "|".join((BASEMENT, GROUND_FLOOR, *UPPER_FLOORS))
-    floor_no = F.coalesce(
-        *(_found(text, rf"\b{pattern}\b").cast("int") for pattern in UPPER_FLOORS),
-        F.when(text.rlike(rf"\b{GROUND_FLOOR}\b"), 0),
-        F.when(
-            text.rlike(rf"\b{BASEMENT}\b"),
-            -F.coalesce(_found(text, rf"\b{BASEMENT}\b").cast("int"), F.lit(1)),
-        ),
+    text, rest, place, floor_words = map(F.col, ("_text", "_rest", "_place", "_floor_words"))
+    digits = _found(floor_words, "([0-9]+)").cast("int")
+    floor_no = (
+        F.when(full_match(floor_words, GROUND_FLOOR), 0)
+        .when(full_match(floor_words, BASEMENT), -F.coalesce(digits, F.lit(1)))
+        .otherwise(digits)
     )
-    place = F.regexp_replace(rest, WING, "")
     area = _tidy(F.regexp_replace(place, POSITION, ""))
+    synonyms = constant(AREA_SYNONYMS, "map<string, string>")
     parts = {
         "floor_no": floor_no,
-        "area": F.coalesce(constant(AREA_SYNONYMS, "map<string, string>")[area], area),
+        "area": let(area, lambda words: F.coalesce(synonyms[words], words)),
         "position": _found(place, POSITION),
         "wing": F.initcap(_found(rest, WING)),
     }
@@ -49,14 +53,16 @@ def with_location_parts(rows: DataFrame, column: str) -> DataFrame:
     number = F.col("floor_no")
     floor = (
         F.when(number == 0, "GF")
-        .when(number < 0, F.format_string("B%d", -number))
-        .when(number > 0, F.format_string("%dF", number))
+        .when(number < 0, F.concat(F.lit("B"), (-number).cast("string")))
+        .otherwise(F.concat(number.cast("string"), F.lit("F")))
     )
-    spot = F.nullif(F.concat_ws(" ", floor, "area", "position"), F.lit(""))
-    standard = F.nullif(F.concat_ws(", ", spot, F.concat("wing", F.lit(" wing"))), F.lit(""))
+    spot = _or_null(F.concat_ws(" ", floor, "area", "position"))
+    standard = _or_null(F.concat_ws(", ", spot, F.concat("wing", F.lit(" wing"))))
     return (
-        with_parsed(rows, "_text", _plain(F.col(column)))
-        .withColumn("_rest", F.regexp_replace(text, rf"\b(?:{any_floor})\b\.?", ""))
+        rows.withColumn("_text", _plain(F.col(column)))
+        .withColumn("_floor_words", F.regexp_extract(text, ANY_FLOOR, 1))
+        .withColumn("_rest", F.regexp_replace(text, ANY_FLOOR, ""))
+        .withColumn("_place", F.regexp_replace(rest, WING, ""))
         .withColumns(parts)
         .withColumns({"floor": floor, "standard_location": standard})
         .select(*rows.columns, "floor_no", "floor", "area", "position", "wing", "standard_location")
@@ -64,14 +70,19 @@ def with_location_parts(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _plain(text: Column) -> Column:
-    repaired = replace_each(text, MISDECODED_LETTERS | MISDECODED_CAPITALS | MISDECODED_ACCENTS)
-    composed = replace_each(F.lower(repaired), {"é": "é", "å": "å"})
+    damage = MISDECODED_LETTERS | MISDECODED_CAPITALS | MISDECODED_ACCENTS
+    repaired = F.when(text.contains("Ã"), replace_each(text, damage)).otherwise(text)
+    composed = replace_each(F.lower(repaired), COMPOSED_LETTERS)
     return F.trim(F.regexp_replace(composed, r"[\x00-\x20\xa0]+", " "))
 
 
 def _found(text: Column, pattern: str) -> Column:
-    return F.nullif(F.trim(F.regexp_extract(text, pattern, 1)), F.lit(""))
+    return _or_null(F.trim(F.regexp_extract(text, pattern, 1)))
 
 
 def _tidy(text: Column) -> Column:
-    return F.nullif(F.trim(F.regexp_replace(text, "[ ,]+", " ")), F.lit(""))
+    return _or_null(F.trim(F.regexp_replace(text, "[ ,]+", " ")))
+
+
+def _or_null(text: Column) -> Column:
+    return F.nullif(text, F.lit(""))

@@ -1,8 +1,8 @@
 """Answering a table of search requests, and writing the results as JSON Lines."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +19,36 @@ from emberbook.sources.files import Location
 from emberbook.sources.tables import read_table
 from emberbook.workspace import materialize, output_folder
 
+QuerySource = Callable[[], dict[str, NamedQuery]]
 
-def register_queries(
+
+def query_source(
     spark: SparkSession,
     data_dir: str,
     tenant_id: int = DEFAULT_TENANT,
     tables_dir: str | None = None,
     queries_dir: str | None = None,
-) -> dict[str, NamedQuery]:
-    """What requests can name: the built-in queries, and those stored in ``queries_dir``."""
-    register = Register.in_folder(spark, data_dir)
-    queries = named_queries(register, tenant_id, partial(open_store, spark, register, tables_dir))
-    if queries_dir:
-        queries |= stored_queries(register, tenant_id, Location(spark, queries_dir))
-    return queries
+) -> QuerySource:
+    """A function that gives what requests can name: built-in queries and those in ``queries_dir``.
+
+    Each call looks at the files anew, so a service outlives a reload of the register. Without
+    ``tables_dir`` the type tables are built once, when a request first needs them.
+    """
+    type_tables = cache(partial(open_store, spark, Register.in_folder(spark, data_dir), tables_dir))
+
+    def current_queries() -> dict[str, NamedQuery]:
+        register = Register.in_folder(spark, data_dir)
+        queries = named_queries(register, tenant_id, type_tables)
+        if queries_dir:
+            queries |= stored_queries(register, tenant_id, Location(spark, queries_dir))
+        return queries
+
+    return current_queries
+
+
+def open_query(spark: SparkSession, data_dir: str, name: str, **options) -> NamedQuery:
+    """One query by name, with the options of ``query_source``."""
+    return query_source(spark, data_dir, **options)()[name]
 
 
 def check(messages: DataFrame, queries: Mapping[str, NamedQuery]) -> DataFrame:
@@ -123,7 +139,7 @@ def validate_requests(
     queries_dir: str | None = None,
 ) -> DataFrame:
     """Give each request file a status, ``ok`` or its first fault, and quarantine the faulty."""
-    queries = register_queries(spark, data_dir, queries_dir=queries_dir)
+    queries = query_source(spark, data_dir, queries_dir=queries_dir)()
     requests = _checked_archive(spark, data_dir, queries)
     sinks.quarantine(rejected(requests, "file_name"), output_folder(spark, output_dir))
     return requests.select("file_name", "query_name", "status")
@@ -163,8 +179,8 @@ def answer_pivot_requests(
 
     Filters apply before the pivot, so a filter on ``value_text`` removes cells.
     """
-    queries = register_queries(spark, data_dir)
-    rows = _answer_archive(spark, data_dir, output_dir, queries, "asset_fields")
+    query = open_query(spark, data_dir, "asset_fields")
+    rows = _answer_archive(spark, data_dir, output_dir, "asset_fields", query)
     return rows.select(
         "file_name",
         F.size("cells").alias("column_count"),
@@ -180,8 +196,8 @@ def answer_type_table_requests(
     tables_dir: str | None = None,
 ) -> DataFrame:
     """Run every valid equipment search across all type tables, with one result per table."""
-    queries = register_queries(spark, data_dir, tables_dir=tables_dir)
-    rows = _answer_archive(spark, data_dir, output_dir, queries, "installations")
+    query = open_query(spark, data_dir, "installations", tables_dir=tables_dir)
+    rows = _answer_archive(spark, data_dir, output_dir, "installations", query)
     cells = rows.select("file_name", "table_name", *TABLE_KEYS, F.inline("cells"))
     return cells.withColumnRenamed("label", "tag")
 
@@ -191,7 +207,7 @@ def request_filter_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every filter is treated as a search of its own, so they share scans with the requests.
     """
-    query = register_queries(spark, data_dir)["buildings"]
+    query = open_query(spark, data_dir, "buildings")
     buildings = query.rows(query.fields)
     requests = _checked_archive(spark, data_dir, {"buildings": query}).where(F.col("status") == OK)
     spec = F.col("spec")
@@ -228,14 +244,9 @@ def _checked_archive(
 
 
 def _answer_archive(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    queries: Mapping[str, NamedQuery],
-    name: str,
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, query: NamedQuery
 ) -> DataFrame:
-    requests = _checked_archive(spark, data_dir, {name: queries[name]})
-    answers = Answers(name, queries[name], requests)
+    answers = Answers(name, query, _checked_archive(spark, data_dir, {name: query}))
     # Stored, because they are both written and returned.
     matches = list(map(materialize, answers.matches())) or [answers.no_matches()]
     parts = [answers.results(found, "file_name", "request_label") for found in matches]
@@ -246,6 +257,6 @@ def _answer_archive(
 def _answer_view(
     spark: SparkSession, data_dir: str, output_dir: str | None, name: str, tenant_id: int
 ) -> DataFrame:
-    queries = register_queries(spark, data_dir, tenant_id)
-    rows = _answer_archive(spark, data_dir, output_dir, queries, name)
-    return rows.select("file_name", *queries[name].fields)
+    query = open_query(spark, data_dir, name, tenant_id=tenant_id)
+    rows = _answer_archive(spark, data_dir, output_dir, name, query)
+    return rows.select("file_name", *query.fields)

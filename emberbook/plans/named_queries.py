@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
-from functools import cache, cached_property, partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,7 +141,7 @@ class TypeTablesQuery(NamedQuery):
 
     def __init__(self, register: Register, open_store: Callable[[], TypeTableStore]):
         self.register = register
-        self.open_store = cache(open_store)
+        self.open_store = open_store
 
     @cached_property
     def fields(self) -> dict[str, Field]:

@@ -9,7 +9,7 @@ otherwise shuffles it and splits skewed partitions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from emberbook.functions.text import is_filled, strip
+from emberbook.operators.grouping import aggregate_by
 from emberbook.sources.tables import read_table
 from emberbook.workspace import collect_bounded, materialize
 
@@ -75,20 +76,13 @@ class Register:
     @cached_property
     def codes(self) -> DataFrame:
         """One ``code_text`` per tenant and code: the greatest, if padding made duplicates."""
-        return (
-            self.table("code_list")
-            .groupBy("tenant_id", *(F.rtrim(name).alias(name) for name in ("code_type", "code")))
-            .agg(F.rtrim(F.max("code_text")).alias("code_text"))
-        )
+        return self._greatest_text("code_list", ["code_type", "code"], "code_text")
 
     def lookup(self, code_type: str, code: str, text: str) -> DataFrame:
         """A register-wide code list, such as ``POST``, under the given column names."""
-        return (
-            self.table("code_list")
-            .where(F.rtrim("code_type") == code_type)
-            .groupBy(F.rtrim("code").alias(code))
-            .agg(F.max("code_text").alias(text))
-        )
+        listed = self.table("code_list").where(F.rtrim("code_type") == code_type)
+        codes = listed.select(F.rtrim("code").alias(code), "code_text")
+        return aggregate_by(codes, [code], F.max("code_text").alias(text))
 
     @cached_property
     def assets(self) -> DataFrame:
@@ -104,11 +98,7 @@ class Register:
 
     @cached_property
     def asset_types(self) -> DataFrame:
-        return (
-            self.table("asset_type")
-            .groupBy("tenant_id", _unpadded("type_code"))
-            .agg(F.rtrim(F.max("type_text")).alias("type_text"))
-        )
+        return self._greatest_text("asset_type", ["type_code"], "type_text")
 
     @cached_property
     def placed_assets(self) -> DataFrame:
@@ -170,6 +160,10 @@ class Register:
         per_asset = values.groupBy("asset_id", "type_code").agg(*newest)
         return per_asset.join(self.placed_assets, ["asset_id", "type_code"])
 
+    def _greatest_text(self, table: str, padded_keys: Sequence[str], text: str) -> DataFrame:
+        rows = self.table(table).select("tenant_id", *map(_unpadded, padded_keys), text)
+        return aggregate_by(rows, ["tenant_id", *padded_keys], F.rtrim(F.max(text)).alias(text))
+
     def _values_with_fields(self, rows: DataFrame | None = None) -> DataFrame:
         rows = self.table("field_value") if rows is None else rows
         return rows.withColumn("value_text", F.rtrim("value_text")).join(self.fields, "field_id")

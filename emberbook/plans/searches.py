@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberbook.operators.filters import Filter, condition, search
-from emberbook.plans.answers import register_queries
+from emberbook.plans.answers import open_query
 from emberbook.plans.register import DEFAULT_TENANT, DEFECTIVE_STATES, TABLE_KEYS
 from emberbook.sources.tables import read_table
 
@@ -57,11 +57,11 @@ def search_type_tables(
 
     A field that a table lacks is null there, so it passes no filter and stops nothing.
     """
-    query = register_queries(spark, data_dir, tables_dir=tables_dir)["installations"]
+    query = open_query(spark, data_dir, "installations", tables_dir=tables_dir)
     matches = condition(filters, template, query.fields)
     rows = query.rows({spec.field for spec in filters}.intersection(query.fields)).where(matches)
-    filled = F.filter("cells", lambda cell: cell["cell"] != "")
-    return rows.select("table_name", *TABLE_KEYS, F.inline(filled).alias("tag", "cell", "cell_text"))
+    filled = F.inline(F.filter("cells", lambda cell: cell["cell"] != ""))
+    return rows.select("table_name", *TABLE_KEYS, filled).withColumnRenamed("label", "tag")
 
 
 def search_stored_query(
@@ -74,5 +74,5 @@ def search_stored_query(
     tenant_id: int = DEFAULT_TENANT,
 ) -> DataFrame:
     """Search the rows of the query stored as ``<name>.sql``, to try it before it is served."""
-    query = register_queries(spark, data_dir, tenant_id, queries_dir=queries_dir)[name]
+    query = open_query(spark, data_dir, name, tenant_id=tenant_id, queries_dir=queries_dir)
     return search(query.rows(query.fields), filters, template)

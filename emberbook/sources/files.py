@@ -7,6 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# For streams of files. One that is moved in keeps its old time, and must not be ignored for that.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Location:
     """A file or folder, with the few metadata operations that DataFrames don't offer."""

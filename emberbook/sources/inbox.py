@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberbook.sources.files import Location
+from emberbook.sources.files import ANY_FILE_AGE, Location
 
 FILES_PER_BATCH = 1000
 
@@ -25,9 +25,7 @@ def watch_files(folder: Location, files_per_batch: int = FILES_PER_BATCH) -> Dat
     return _describe_files(
         folder.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        # A file that is moved in keeps its old time, and must not be ignored for that.
-        .option("maxFileAge", "36500d")
+        .options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
         .load(folder.path)
     )
 

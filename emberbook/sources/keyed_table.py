@@ -80,7 +80,7 @@ class KeyedTable:
             return
         with scratch_folder(self.folder.spark) as staging:
             incoming = store(incoming, staging)
-            stored = join_null_safe(self.read(), incoming.select(*self.keys), self.keys, "left_semi")
+            stored = join_null_safe(self.read(), incoming, self.keys, "left_semi")
             self.upsert(combine(incoming.unionByName(stored)), version)
 
     def read(self) -> DataFrame:

@@ -44,8 +44,8 @@ class BatchOutput:
 
     def write(self, output: Location, batch_id: int) -> None:
         """Write under the batch's id, so that a replayed batch replaces its own files."""
-        rows = self.rows.withColumn("batch", F.lit(batch_id))
-        replace_partitions(rows, output / self.name, [*self.partition_by, "batch"], self.file_format)
+        rows, folder = self.rows.withColumn("batch", F.lit(batch_id)), output / self.name
+        replace_partitions(rows, folder, [*self.partition_by, "batch"], self.file_format)
 
 
 def read_output(folder: Location, schema: str, file_format: str = "parquet") -> DataFrame:

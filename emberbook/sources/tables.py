@@ -4,7 +4,7 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberbook.sources.files import Location
+from emberbook.sources.files import ANY_FILE_AGE, Location
 
 SCHEMAS = {
     "site": "site_id bigint, tenant_id bigint, site_name string, site_ref string, postcode string",
@@ -63,6 +63,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxBytesPerTrigger", spark.conf.get(BATCH_SIZE_SETTING, str(default_size)))
+        .options(**ANY_FILE_AGE)
         .parquet(path)
     )
     return _spread(rows, table) if name in DOCUMENT_TABLES and table.is_file() else rows

@@ -57,10 +57,11 @@ def filing_flow(lines: DataFrame, wire_format: str, text: Column, output: Locati
             .withColumn("text_line", F.concat("key", F.lit(KEY_VALUE_SEPARATOR), text))
             .select("message_id", "topic", F.col("key").alias("payload_key"), "text_line")
         )
+        refused = refused_lines(batch.dropna(subset="reason"), F.col("reason"))
         return [
             BatchOutput("topics", _by_topic(entries, "text_line"), ["topic_folder"], "text"),
             BatchOutput("entries", entries),
-            BatchOutput("quarantine", refused_lines(batch.dropna(subset="reason"), F.col("reason"))),
+            BatchOutput("quarantine", refused),
         ]
 
     return fan_out("filing", messages, outputs, output)

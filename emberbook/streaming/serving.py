@@ -14,7 +14,7 @@ from emberbook.functions.columns import constant
 from emberbook.operators import envelopes
 from emberbook.operators.requests import OK
 from emberbook.plans import answers
-from emberbook.plans.answers import Answers
+from emberbook.plans.answers import Answers, QuerySource
 from emberbook.plans.named_queries import NamedQuery
 from emberbook.plans.register import DEFAULT_TENANT
 from emberbook.sources import inbox
@@ -52,7 +52,7 @@ def _answering_steps(
 
 
 def folder_flow(
-    queries: Mapping[str, NamedQuery],
+    current_queries: QuerySource,
     watched: Location,
     output: Location,
     files_per_batch: int = inbox.FILES_PER_BATCH,
@@ -63,7 +63,7 @@ def folder_flow(
         answered.write_named(answered.parts("request_label"), folder)
 
     def answer(files: DataFrame, batch_id: int) -> None:
-        results = output / "results" / f"batch={batch_id}"
+        queries, results = current_queries(), output / "results" / f"batch={batch_id}"
         with scratch_folder(output.spark) as staging:
             requests = store(answers.check_files(inbox.each_once(files), queries), staging)
             rejected = BatchOutput("quarantine", answers.rejected(requests, "file_name"))
@@ -118,12 +118,12 @@ def watch_request_folder(
     Rejected files stay where they are and stop nothing. Returns the ledger.
     """
     output = output_folder(spark, output_dir)
-    queries = answers.register_queries(spark, data_dir, tenant_id, tables_dir, queries_dir)
+    queries = answers.query_source(spark, data_dir, tenant_id, tables_dir, queries_dir)
     run_flows(output, poll_seconds, folder_flow(queries, Location(spark, inbox_dir), output))
     return read_output(output / "ledger", FILE_LEDGER_SCHEMA)
 
 
-def hub_flow(lines: DataFrame, queries: Mapping[str, NamedQuery], output: Location) -> Flow:
+def hub_flow(lines: DataFrame, current_queries: QuerySource, output: Location) -> Flow:
     """Answer the query requests among the hub's lines.
 
     There are too many for a folder each, so results share files, sorted by request. Each line
@@ -131,7 +131,6 @@ def hub_flow(lines: DataFrame, queries: Mapping[str, NamedQuery], output: Locati
     """
     opened = envelopes.open_json(envelopes.lines_in(lines, envelopes.JSON))
     relevant = opened.where(~F.col("readable") | (F.col("topic") == envelopes.REQUEST_TOPIC))
-    keys = {name: query.key for name, query in queries.items() if query.key}
 
     def result_lines(part: DataFrame) -> DataFrame:
         names = [name for name in ("message_id", "table_name") if name in part.columns]
@@ -143,7 +142,8 @@ def hub_flow(lines: DataFrame, queries: Mapping[str, NamedQuery], output: Locati
         answers.write_parts(map(result_lines, answered.parts("message_id")), folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        results = output / "results" / f"batch={batch_id}"
+        queries, results = current_queries(), output / "results" / f"batch={batch_id}"
+        keys = {name: query.key for name, query in queries.items() if query.key}
         with scratch_folder(output.spark) as staging:
             checked = store(answers.check(batch, queries), staging)
             rejected = BatchOutput("quarantine", answers.rejected(checked, "message_id"))
@@ -198,6 +198,6 @@ def serve_hub_requests(
     again under its own id.
     """
     output, lines = output_folder(spark, output_dir), stream_table(spark, data_dir, "hub_message")
-    queries = answers.register_queries(spark, data_dir, tenant_id, tables_dir, queries_dir)
+    queries = answers.query_source(spark, data_dir, tenant_id, tables_dir, queries_dir)
     run_flows(output, poll_seconds, hub_flow(lines, queries, output))
     return read_output(output / "ledger", HUB_LEDGER_SCHEMA)

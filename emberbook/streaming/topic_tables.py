@@ -100,7 +100,8 @@ class TopicSchema:
             ),
             *(values[key].cast(kind).alias(self.names[key]) for key, kind in self.types.items()),
         )
-        return BatchOutput(self._folder(len(self.generations) - 1), rows)
+        # Rebalanced, or a rare topic would get a nearly empty file from every task.
+        return BatchOutput(self._folder(len(self.generations) - 1), rows.hint("rebalance"))
 
     def read(self, output: Location) -> DataFrame:
         """All generations as one table with the newest schema."""

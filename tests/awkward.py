@@ -143,6 +143,7 @@ PERSONS = [
 ]
 
 _HALL = (1, "building_name", "like", ["HALL"])
+_BAD_TEMPLATES = ["", "1 1", "1&", ")1(", "(1", "()", "1\n", "x1"]
 REQUESTS = [
     request("buildings", ""),
     request("buildings", "10|1&2", _HALL, (2, "floors", "=", [2.50]), (10, "site_id", "in", [3])),
@@ -176,7 +177,7 @@ REQUESTS = [
     request("installations", "1", (1, "typeless_tekst", "like", [""])),
     request("Buildings", ""),
     request(None, ""),
-    *(request("buildings", bad, _HALL) for bad in ["", "1 1", "1&", ")1(", "(1", "()", "1\n", "x1"]),
+    *(request("buildings", template, _HALL) for template in _BAD_TEMPLATES),
     request("buildings", "1", _HALL, _HALL),
     request("buildings", "1|" + "9" * 30, _HALL),
     request("buildings", "1", (1, "Building_name", "like", ["a"])),
@@ -338,14 +339,16 @@ PAGES = [
          entry(7.0, "2024-02-01", 1), entry(2**63, "2024-02-01", 1), entry(8, "2024-02-30", 1),
          entry(9, "2024-02-03", "1"), entry(10, 20240203, None),
          entry(11, "2024-02-03", 1, project=5, employee={"id": "8"}, activity=[{"id": 1}]),
-         entry(12, "2024-02-03", 3.99, project={"id": 1.5}, employee={"id": 8}, activity={"id": 2})),
+         entry(12, "2024-02-03", 3.99, project={"id": 1.5}, employee={"id": 8},
+               activity={"id": 2})),
     page(5, "2024-02", "2024-03-01", entry(11, "2024-02-04", 4, project={"id": 5})),
     page(6, "2024-02", "2024-03-31 02:30", entry(1, "2024-02-05", 8)),
     page(7, "2024-02", "2024-03-31 02:30", body='{"values": [{"id": 13}'),
     page(8, "2024-03", "2024-04-01", body='{"values": {"id": 1}}'),
     page(9, "2024-03", "2024-04-02", body='{"values": []} trailing'),
     (10, date(2024, 3, 15), datetime(2024, 4, 2), None),
-    (11, date(2024, 1, 20), datetime(2024, 2, 1), json.dumps({"values": [entry(2, "2024-01-02", 1)]})),
+    (11, date(2024, 1, 20), datetime(2024, 2, 1),
+     json.dumps({"values": [entry(2, "2024-01-02", 1)]})),
     page(12, "2024-01", "2024-02-02", entry(2, "2024-01-02", 1, activity={"id": 3})),
 ]
 PAGES += [PAGES[2], PAGES[6]]

@@ -117,7 +117,8 @@ def sent_time(members):
 
 
 def headers_of(members):
-    sender, receiver = header(members, "SENDER", "SENTFROM"), header(members, "RECEIVER", "MOTTAKER")
+    sender = header(members, "SENDER", "SENTFROM")
+    receiver = header(members, "RECEIVER", "MOTTAKER")
     return sent_time(members), sender, receiver, topic_of(members), header(members, "REFID")
 
 

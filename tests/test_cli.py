@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,11 @@ def test_every_job_has_a_command_with_help(capsys):
         assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_parameters_without_a_default_are_required(capsys):
     with pytest.raises(SystemExit):
         cli.main(["reload_month", "--data-dir", "somewhere", "--year", "2024"])

@@ -1,6 +1,5 @@
 """Column functions on hand-picked and generated values."""
 
-import json
 from datetime import date, datetime
 
 from hypothesis import given, settings
@@ -72,7 +71,10 @@ def test_xml_cannot_reach_outside_or_overflow_the_stack(spark):
 
 
 def test_json_numbers_keep_their_spelling_in_xml(spark):
-    cases = {'{"RTW":{"a":[1.50,1e3]}}': "<RTW><a>1.50</a><a>1e3</a></RTW>", '{"RTW":{"µ":1}}': None}
+    cases = {
+        '{"RTW":{"a":[1.50,1e3]}}': "<RTW><a>1.50</a><a>1e3</a></RTW>",
+        '{"RTW":{"µ":1}}': None,
+    }
     check(spark, lambda document: xml_text.json_to_xml(document, "RTW"), cases)
 
 

@@ -23,7 +23,8 @@ def test_locations_are_split_into_parts(build):
         field_value=[(n, 1, 1, text) for n, text in enumerate(CASES)] + [(99, 1, 2, "6 kg")],
     )
     rows = sorted(data.run("standardise_locations").rows)
-    assert {row.value_text: (row.floor_no, row.area, row.position, row.wing) for row in rows} == CASES
+    parts = {row.value_text: (row.floor_no, row.area, row.position, row.wing) for row in rows}
+    assert parts == CASES
     standard = [row.standard_location for row in rows]
     assert standard[2] == standard[3] == "GF lift lobby north wall, Øst wing"
     assert standard[-1] is None

@@ -157,7 +157,8 @@ def test_events_within_a_span(spark, many_tasks):
         [(n, source.choice("aab"), NIGHT + source.randrange(40) * span / 6) for n in range(size)]
         for size in (80, 25)
     )
-    frames = (spark.createDataFrame(r, "n int, k string, sent_at timestamp_ntz") for r in (starts, events))
+    schema = "n int, k string, sent_at timestamp_ntz"
+    frames = (spark.createDataFrame(rows, schema) for rows in (starts, events))
     expected = []
     for key, start in {row[1:] for row in starts}:
         within = [(at, n) for n, k, at in events if k == key and start <= at <= start + span]

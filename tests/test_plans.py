@@ -58,8 +58,8 @@ def test_filters_on_numbers_and_times_reach_the_scan(build):
         Filter(1, "building_id", "in", ["10", "11"]),
         Filter(2, "completed_at", "between", ["1995-01-01", "1999-01-01"]),
     ]
-    search = build().run("building_template_search", filters=filters, template="1 & 2", columns=["street"])
-    plan = plan_of(search.frame)
+    options = {"filters": filters, "template": "1 & 2", "columns": ["street"]}
+    plan = plan_of(build().run("building_template_search", **options).frame)
     pushed = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", plan)[1]
     assert "building_id" in pushed and "LessThanOrEqual(completed_at" in pushed
     assert "ReadSchema: struct<building_id:bigint,street:string,completed_at:timestamp_ntz>" in plan

@@ -2,6 +2,7 @@
 
 import pytest
 
+from emberbook.plans.answers import query_source
 from tests import awkward
 from tests.awkward import envelope, request
 from tests.helpers import documents_in
@@ -28,6 +29,16 @@ def test_requests_can_name_a_stored_query(build, tmp_path):
     assert documents == [{"asset_id": "101", "code_text": "Passed with remark"}]
 
 
+def test_a_running_service_sees_new_rows_and_new_queries(spark, build, tmp_path):
+    data = build(site=[(1, 30)])
+    current_queries = query_source(spark, str(data.folder), queries_dir=str(tmp_path))
+    assert current_queries()["sites"].rows([]).count() == 1
+
+    data.add("site", [(2, 30)])
+    (tmp_path / "all_sites.sql").write_text("SELECT * FROM {site}")
+    assert [current_queries()[name].rows([]).count() for name in ("sites", "all_sites")] == [2, 2]
+
+
 @pytest.mark.parametrize(
     ("file_name", "text", "complaint"),
     [

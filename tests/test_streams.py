@@ -1,5 +1,6 @@
 """Batching, arrival order, stops and restarts don't change what a stream ends up with."""
 
+import os
 import random
 from datetime import date, datetime
 
@@ -70,12 +71,21 @@ def test_late_message_joins_two_sessions(build):
     assert sorted(spans) == [("10:00", "11:00", 3), ("11:31", "11:31", 1)]
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(build):
+    data = build(hub_message=lines(0, envelope(TOPIC="new")))
+    data.run("route_messages_by_topic")
+    data.add("hub_message", lines(1, envelope(TOPIC="old")))
+    os.utime(max((data.folder / "hub_message.parquet").iterdir()), (10**9, 10**9))
+    assert sorted(row.topic for row in data.run("route_messages_by_topic").rows) == ["new", "old"]
+
+
 def test_month_falls_back_when_a_late_page_spoils_its_fetch(build):
     def entry_ids():
         return [row.entry_id for row in data.run("stream_timesheet_reloads").rows]
 
     days = {1: "2024-03-01", 2: "2024-03-02"}
-    data = build(timesheet_page=[page(n, "2024-02", days[n], entry(n, "2024-02-01", 1)) for n in days])
+    pages = [page(n, "2024-02", days[n], entry(n, "2024-02-01", 1)) for n in days]
+    data = build(timesheet_page=pages)
     assert entry_ids() == [2]
     data.add("timesheet_page", [page(3, "2024-02", days[2], body="cut off")])
     assert entry_ids() == [1]
@@ -107,9 +117,9 @@ def test_flows_take_records_from_a_broker(spark, tmp_path):
     records = [(body, n % 2, n // 2, datetime(2024, 3, 1)) for n, body in enumerate(bodies)]
     spark.createDataFrame(records, schema).write.parquet(str(tmp_path / "broker"))
 
-    stream = lines_from_broker(spark.readStream.schema(schema).parquet(str(tmp_path / "broker")), "json")
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "broker"))
     output = Location(spark, tmp_path / "output")
-    run_flows(output, None, receivers.routing_flow(stream, output))
+    run_flows(output, None, receivers.routing_flow(lines_from_broker(stream, "json"), output))
     routes = [(0, "topic", "note"), (1, "rejected", None), (1 << 16, "skipped", None)]
     assert_same_rows(records_in(tmp_path / "output" / "routes"), routes)
 
@@ -118,7 +128,8 @@ def test_topic_tables_gain_columns_and_widen_types(spark, build):
     def readings(first_id, *payloads):
         return lines(first_id, *(envelope(payload, TOPIC="reading") for payload in payloads))
 
-    data = build(hub_message=readings(0, {"level": 1, "zone": "7", "on": True, "day": "2024-02-29"}))
+    first = {"level": 1, "zone": "7", "on": True, "day": "2024-02-29"}
+    data = build(hub_message=readings(0, first))
     forget_last_commit(data.run("build_typed_topic_tables").output)
     data.add("hub_message", readings(1, {"level": 2.5, "zone": "007", "Sender": "a", "a.b": [1]}))
     result = data.run("build_typed_topic_tables")
