@@ -3,8 +3,8 @@
 A table of searches has the columns ``search_id``, ``template`` and ``filters``, and holds
 only valid searches with just the filters and values they need. There are two strategies:
 
-* A search that can only match rows whose key it names is a *lookup*. All lookups together
-  are one equi-join, however many there are.
+* A search that can only match rows whose value in some field it names is a *lookup*. All
+  lookups by one field are one equi-join, however many there are.
 * Any other search has to see every row. Those are compiled a page at a time, and each page
   shares one scan.
 """
@@ -19,8 +19,18 @@ from pyspark.sql import functions as F
 
 from emberbook.functions.columns import constant, let
 from emberbook.operators import templates
-from emberbook.operators.filters import DOMAINS, Domain, Field, Filter, condition, like_pattern
-
+from emberbook.operators.filters import (
+    DOMAINS,
+    INTEGER,
+    TEXT,
+    Domain,
+    Field,
+    Filter,
+    condition,
+    like_pattern,
+)
+
+EQUALITY_TYPES = ("equal", "=", "in")
 SEARCHES_PER_SCAN = 64
 # Spark generates one Java method for a whole condition, and the JVM won't compile a long one.
 FILTERS_PER_METHOD = 12
@@ -67,6 +77,25 @@ def fields_used(searches: DataFrame) -> list[str]:
     return sorted(name for (name,) in names.collect())
 
 
+def lookup_keys(searches: DataFrame, fields: Mapping[str, Field], unique: str | None) -> list[str]:
+    """The fields that are worth a join of their own, the most selective first.
+
+    Those are the ``unique`` field, and any text or integer field for which the searches hold
+    more than a page of different equality filters. A field with only a few values is left to
+    the scans, since a join on it would pair each row with most of the searches anyway.
+    """
+    asked = F.when(F.col("type").isin(*EQUALITY_TYPES), F.col("values"))
+    filters = searches.select(F.inline("filters"))
+    variety = dict(filters.groupBy("field").agg(F.approx_count_distinct(asked)).collect())
+    keys = (
+        name
+        for name, count in variety.items()
+        if fields[name].domain in (TEXT, INTEGER)
+        and count > (0 if name == unique else SEARCHES_PER_SCAN)
+    )
+    return sorted(keys, key=lambda name: (name != unique, -variety[name], name))
+
+
 @cache
 def is_lookup(key: str) -> Column:
     """Whether a search fails unless one of its equality filters on ``key`` is true."""
@@ -77,7 +106,9 @@ def is_lookup(key: str) -> Column:
 def look_up(
     rows: DataFrame, fields: Mapping[str, Field], key: str, lookups: DataFrame
 ) -> DataFrame:
-    """Give each row once per lookup that it matches. ``key`` is a unique integer column."""
+    """Give each row once per lookup that it matches. ``key`` is a text or integer field."""
+    value = F.col("_value")
+    wanted = TEXT.comparable(value) if fields[key].domain is TEXT else value.try_cast("bigint")
     key_filters = F.filter("filters", lambda spec: _names_key(spec, key))
     other_filters = F.filter("filters", lambda spec: ~_names_key(spec, key))
     candidates = (
@@ -88,19 +119,19 @@ def look_up(
             F.inline(key_filters),
         )
         .withColumn("_value", F.explode("values"))
-        .groupBy("search_id", "_template", "_others", F.col("_value").try_cast("bigint").alias(key))
+        .groupBy("search_id", "_template", "_others", wanted.alias("_wanted"))
         .agg(F.collect_set("id").alias("_named_by"))
     )
     passed = F.filter("_others", lambda spec: _passes(spec, fields))["id"]
     return (
-        rows.join(candidates, key)
+        rows.join(candidates, fields[key].cell() == F.col("_wanted"))
         .where(let(F.concat("_named_by", passed), lambda ids: templates.holds("_template", ids)))
-        .drop("_template", "_others", "_named_by")
+        .drop("_template", "_others", "_wanted", "_named_by")
     )
 
 
 def _names_key(spec: Column, key: str) -> Column:
-    return (spec["field"] == key) & spec["type"].isin("equal", "=", "in")
+    return (spec["field"] == key) & spec["type"].isin(*EQUALITY_TYPES)
 
 
 def _passes(spec: Column, fields: Mapping[str, Field]) -> Column:

@@ -81,9 +81,9 @@ class Answers:
     requests: DataFrame
 
     def matches(self) -> Iterator[DataFrame]:
-        """Yield the matches in parts: one for all lookups, and one per page of other searches."""
+        """Yield the matches in parts: one per lookup field, and one per page of other searches."""
         searches = self._valid_requests()
-        if key := self.query.key:
+        for key in matching.lookup_keys(searches, self.query.fields, self.query.key):
             is_lookup = matching.is_lookup(key)
             lookups, searches = searches.where(is_lookup), searches.where(~is_lookup)
             if used := matching.fields_used(lookups):

@@ -62,10 +62,13 @@ def register_link_audit(
     """Quarantine each value that the register's joins drop, with the first broken link."""
     register = Register.in_folder(spark, data_dir)
     found = F.lit(True)
-    buildings = register.table("building").select(
-        "building_id", F.col("site_id").alias("building_site"), found.alias("has_building")
-    )
     sites = register.table("site").select("site_id", found.alias("has_site"))
+    buildings = (
+        register.table("building")
+        .select("building_id", "site_id", found.alias("has_building"))
+        .join(sites, "site_id", "left")
+        .withColumnRenamed("site_id", "building_site")
+    )
     types = register.asset_types.select("tenant_id", "type_code", found.alias("has_type"))
     fields = register.fields.select(
         "field_id", F.col("type_code").alias("field_type"), found.alias("has_field")
@@ -79,7 +82,6 @@ def register_link_audit(
     )
     assets = (
         register.assets.join(buildings, "building_id", "left")
-        .join(sites, "site_id", "left")
         .join(types, ["tenant_id", "type_code"], "left")
         .select("asset_id", "type_code", found.alias("has_asset"), asset_fault.alias("fault"))
     )
@@ -100,22 +102,31 @@ def register_link_audit(
 
 
 def pivot_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the type-table cells in which the maximum hides other values, perhaps the newest."""
-    return (
+    """Find the type-table cells in which the maximum hides other values, perhaps the newest.
+
+    Rows are first reduced to one per distinct text and one per distinct asset of a cell, which
+    needs no sorting. Only what is left is sorted for the maxima of text.
+    """
+    cell, text = [*TABLE_KEYS, "tag"], F.col("value_text")
+    texts_and_assets = (
         Register.in_folder(spark, data_dir)
         .values()
-        .where(F.col("tag").isNotNull() & is_filled("value_text"))
-        .groupBy(*TABLE_KEYS, "tag")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.count_distinct("asset_id").alias("asset_count"),
-            F.count_distinct("value_text").alias("distinct_count"),
-            F.max("value_text").alias("kept_value"),
-            F.max_by("value_text", "value_id").alias("newest_value"),
-        )
-        .where(F.col("distinct_count") > 1)
-        .withColumn("newest_lost", F.col("kept_value") != F.col("newest_value"))
+        .where(F.col("tag").isNotNull() & is_filled(text))
+        .groupingSets([[*cell, "value_text"], [*cell, "asset_id"]], *cell, "value_text", "asset_id")
+        .agg(F.count("*").alias("saves"), F.max("value_id").alias("newest_id"))
+    )
+    saves, newest_id = (F.when(text.isNotNull(), F.col(name)) for name in ("saves", "newest_id"))
+    cells = aggregate_by(
+        texts_and_assets,
+        cell,
+        F.sum(saves).alias("value_count"),
+        F.count("asset_id").alias("asset_count"),
+        F.count(text).alias("distinct_count"),
+        F.max(text).alias("kept_value"),
+        F.max_by(text, newest_id).alias("newest_value"),
     )
+    newest_lost = F.col("kept_value") != F.col("newest_value")
+    return cells.where(F.col("distinct_count") > 1).withColumn("newest_lost", newest_lost)
 
 
 def attribute_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

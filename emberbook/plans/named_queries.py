@@ -1,9 +1,11 @@
 """The queries that a request can name: five built in, and any that are stored as SQL files."""
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
@@ -31,6 +33,12 @@ RESERVED_COLUMNS = {
     "message_id",
 }
 
+log = logging.getLogger(__name__)
+
+
+class UnusableQueryError(ValueError):
+    """A stored query's file has a fault that its author must correct."""
+
 
 class NamedQuery(ABC):
     """Rows that requests can filter, and the way their matches become result rows."""
@@ -198,18 +206,37 @@ def stored_queries(register: Register, tenant_id: int, folder: Location) -> dict
     sources = {name: partial(register.table, name) for name in REGISTER_TABLES}
     sources["linked_values"] = partial(register.values, with_code_text=True)
 
-    def build_view(file: Location) -> DataFrame:
+    def build_view(name: str, file: Location) -> DataFrame:
+        if folder_name_of(name) != name:
+            raise UnusableQueryError(f"Name {file.name} with letters, digits, _ and - only")
         text = file.read_text()
-        used = {name: source() for name, source in sources.items() if f"{{{name}}}" in text}
-        view = folder.spark.sql(text, {"tenant_id": tenant_id}, **used)
-        if clashes := RESERVED_COLUMNS.intersection(map(str.lower, view.columns)):
-            raise ValueError(f"{file.name} must not return the columns {sorted(clashes)}")
+        used = {table: source() for table, source in sources.items() if f"{{{table}}}" in text}
+        try:
+            view = folder.spark.sql(text, {"tenant_id": tenant_id}, **used)
+        except (AnalysisException, LookupError, ValueError) as fault:
+            raise UnusableQueryError(f"{file.name} cannot be run: {fault}") from fault
+        names = [column.lower() for column in view.columns]
+        if clashes := RESERVED_COLUMNS.intersection(names):
+            raise UnusableQueryError(f"{file.name} must not return the columns {sorted(clashes)}")
+        if len(set(names)) < len(names):
+            raise UnusableQueryError(f"{file.name} returns two columns with one name")
         return view
 
     files = {f.name.removesuffix(".sql"): f for f in folder.children() if f.name.endswith(".sql")}
-    if unsafe := [name for name in files if folder_name_of(name) != name]:
-        raise ValueError(f"Name stored queries with letters, digits, _ and - only: {unsafe}")
-    return {name: ViewQuery(partial(build_view, file)) for name, file in files.items()}
+    return {name: ViewQuery(partial(build_view, name, file)) for name, file in files.items()}
+
+
+def usable(queries: Mapping[str, NamedQuery]) -> dict[str, NamedQuery]:
+    """Leave out and log faulty stored queries, so that only the requests for them are rejected."""
+
+    def is_usable(name: str) -> bool:
+        try:
+            return bool(queries[name].fields)
+        except UnusableQueryError as fault:
+            log.error("Not serving the query %s: %s", name, fault)
+            return False
+
+    return {name: queries[name] for name in filter(is_usable, queries)}
 
 
 def _document(columns: Sequence[str]) -> Column:

@@ -31,6 +31,27 @@ def filled_label() -> Column:
     return F.when(is_filled("label"), F.col("label"))
 
 
+def pivot_label_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the labels that a pivot request may ask for, with their types and how full they are.
+
+    A request must spell a label exactly, and one that it misspells is ignored without notice.
+    ``value_count`` counts the filled values that are stored, linked or not.
+    """
+    register = Register.in_folder(spark, data_dir)
+    filled = register.table("field_value").where(is_filled("value_text"))
+    return (
+        register.fields.where(is_filled("label"))
+        .join(filled.groupBy("field_id").count(), "field_id", "left")
+        .groupBy("label")
+        .agg(
+            F.sort_array(F.collect_set("type_code")).alias("type_codes"),
+            F.bool_or("is_coded").alias("is_coded"),
+            F.count("*").alias("field_count"),
+            F.sum(F.zeroifnull("count")).alias("value_count"),
+        )
+    )
+
+
 def pivot_fixed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report location, size and nozzle per building and type, the nozzle with its code text."""
     label, is_coded, value = F.col("label"), F.col("is_coded"), F.col("value_text")

@@ -109,11 +109,10 @@ class Register:
             "building_id", "site_id", _unpadded("building_name"), _unpadded("building_ref")
         )
         sites = self.table("site").select("site_id", _unpadded("site_name"), _unpadded("site_ref"))
-        return (
-            self.assets.join(self.asset_types, ["tenant_id", "type_code"])
-            .join(buildings, ["building_id", "site_id"])
-            .join(sites, "site_id")
-        )
+        # Sites are joined to the buildings, so that the far more numerous assets move only once.
+        places = buildings.join(sites, "site_id")
+        typed = self.assets.join(self.asset_types, ["tenant_id", "type_code"])
+        return typed.join(places, ["building_id", "site_id"])
 
     def values(self, with_code_text: bool = False, rows: DataFrame | None = None) -> DataFrame:
         """The *linked values*: those of a placed asset and of a field of that asset's type.

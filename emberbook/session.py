@@ -13,6 +13,14 @@ SETTINGS = {
     # One site or building may hold a third of all assets, so splitting a skewed join is
     # worth the extra shuffle that it sometimes costs.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Attribute rows take only a few bytes each in Parquet, so the default least split of 4 MB
+    # would leave a micro-batch of half a million rows to one core.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A refresh or a batch of requests generates more than the default 100 classes. Keeping
+    # them spares the next one from compiling and warming them up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream has a class loader of its own and shares none of those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording Python call sites more than doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

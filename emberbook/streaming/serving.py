@@ -15,7 +15,7 @@ from emberbook.operators import envelopes
 from emberbook.operators.requests import OK
 from emberbook.plans import answers
 from emberbook.plans.answers import Answers, QuerySource
-from emberbook.plans.named_queries import NamedQuery
+from emberbook.plans.named_queries import NamedQuery, usable
 from emberbook.plans.register import DEFAULT_TENANT
 from emberbook.sources import inbox
 from emberbook.sources.files import Location
@@ -63,7 +63,7 @@ def folder_flow(
         answered.write_named(answered.parts("request_label"), folder)
 
     def answer(files: DataFrame, batch_id: int) -> None:
-        queries, results = current_queries(), output / "results" / f"batch={batch_id}"
+        queries, results = usable(current_queries()), output / "results" / f"batch={batch_id}"
         with scratch_folder(output.spark) as staging:
             requests = store(answers.check_files(inbox.each_once(files), queries), staging)
             rejected = BatchOutput("quarantine", answers.rejected(requests, "file_name"))
@@ -142,7 +142,7 @@ def hub_flow(lines: DataFrame, current_queries: QuerySource, output: Location) -
         answers.write_parts(map(result_lines, answered.parts("message_id")), folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        queries, results = current_queries(), output / "results" / f"batch={batch_id}"
+        queries, results = usable(current_queries()), output / "results" / f"batch={batch_id}"
         keys = {name: query.key for name, query in queries.items() if query.key}
         with scratch_folder(output.spark) as staging:
             checked = store(answers.check(batch, queries), staging)

@@ -104,3 +104,9 @@ def test_a_call_with_a_flood_of_responses_is_split_among_tasks(spark, build, sma
         data.add("hub_log", [(n, 1, 1 + n % 2 * (n % 399), 1, awkward.NIGHT, "end") for n in ids])
     log = read_table(spark, str(data.folder), "hub_log")
     assert "skew=true" in final_plan_of(hub_log.calls(log, F.col("log_text") == "end"))
+
+
+def test_assets_are_never_shuffled_by_site(spark, build, many_tasks):
+    register = Register.in_folder(spark, str(build(**awkward.TABLES).folder))
+    joins = re.findall(r"SortMergeJoin \[(\w+)", plan_of(register.placed_assets))
+    assert joins[0] == "building_id"

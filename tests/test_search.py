@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from emberbook.operators import matching, templates
 from emberbook.operators.filters import Filter, search
 from tests import awkward
+from tests import plain_messages as plain
 from tests.helpers import assert_same_rows, evaluate
-from tests.plain_requests import holds, parse_template
+from tests.plain_requests import holds, parse_template, plain_register
 
 IDS = (1, 2, 10)
 TEMPLATES = st.recursive(
@@ -91,3 +92,35 @@ def test_more_searches_than_fit_in_one_scan(build):
     result = data.run("answer_site_requests")
     assert_same_rows([row[:2] for row in result.rows], [(str(n), str(n)) for n in range(count)])
     assert len(list(result.output.rglob("result=*"))) == count
+
+
+def test_many_equality_searches_are_joined_and_not_scanned(build, monkeypatch):
+    def searches(query, field, values):
+        """Each value alone, twice in a list, and with a further condition."""
+        further = (2, "building_name", "like", ["a"])
+        for value in [*values, *map(str, range(7000, 7000 + matching.SEARCHES_PER_SCAN))]:
+            equal, listed = (1, field, "=", [value]), (3, field, "in", [value, value.upper()])
+            yield awkward.request(query, "1", equal)
+            yield awkward.request(query, "(1 | 3) & 2", equal, listed, further)
+
+    names = sorted({(row.get("building_name") or "") + " " for row in awkward.BUILDINGS})
+    cells = build(**awkward.TABLES).sql("refresh_type_tables").to_pylist()
+    states = sorted({row["cell"].lower() for row in cells if row["tag"] == "service_state"})
+    requests = [
+        *searches("buildings", "site_id", ["1", "+02", "9" * 30]),
+        *searches("buildings", "building_name", names),
+        *searches("asset_fields", "building_name", names),
+        *searches("installations", "service_state", [*states, ""]),
+    ]
+    bodies = [awkward.envelope(request, TOPIC="queryrequest") for request in requests]
+    lines = [(n, awkward.NIGHT, "json", body) for n, body in enumerate(bodies)]
+    data = build(**awkward.TABLES | {"hub_message": lines})
+    monkeypatch.setattr(matching, "scan", lambda *_: pytest.fail("A search was left to a scan"))
+
+    ledger = data.run("serve_hub_requests").rows
+
+    assert len(ledger) == len(requests)
+    for row in ledger:
+        request = plain.request_of(plain.json_envelope(bodies[row.message_id]))
+        assert row.row_count == len(plain_register(data).result_rows(row.query_name, request))
+    assert len({row.query_name for row in ledger if row.row_count}) == 3

@@ -13,7 +13,7 @@ from emberbook.sources import jdbc
 from emberbook.sources.files import Location
 from emberbook.sources.keyed_table import KeyedTable
 from emberbook.sources.lease import exclusive_run
-from emberbook.sources.tables import read_table
+from emberbook.sources.tables import REGISTER_TABLES, read_table
 from emberbook.sources.wide_tables import TypeTableStore
 from tests import awkward
 from tests.awkward import entry, page
@@ -73,6 +73,33 @@ def test_database_gives_back_every_building(spark, data, database):
     assert_same_rows(documents_in(result.output), expected)
 
 
+def test_imported_register_feeds_the_other_jobs(spark, build, database):
+    data = build(**awkward.TABLES)
+    for name in REGISTER_TABLES:
+        database.append(read_table(spark, str(data.folder), name), name)
+
+    imported = data.run("import_register_from_database")
+
+    assert dict(imported.rows) == {name: len(data.table(name)) for name in REGISTER_TABLES}
+    for name in REGISTER_TABLES:
+        assert_same_rows(records_in(imported.output / f"{name}.parquet"), data.table(name))
+    report = data.run("pivot_fixed_fields", data_dir=str(imported.output))
+    assert_same_rows(report.rows, data.sql("pivot_fixed_fields").to_pylist())
+
+
+def test_import_can_rename_and_widen_columns(spark, build, database):
+    rows = spark.createDataFrame([(30, "EXT", "Slokker")], "NR int, KODE string, TEKST string")
+    database.append(rows, "typer")
+    query = '(SELECT nr AS "tenant_id", kode AS "type_code", tekst AS "type_text" FROM typer) t'
+
+    output = build().run("import_register_from_database", sources={"asset_type": query}).output
+
+    stored = read_table(spark, str(output), "asset_type").collect()
+    assert_same_rows(stored, [(30, "EXT", "Slokker")])
+    with pytest.raises(ValueError, match="asset_type"):
+        build().run("import_register_from_database", sources={"../elsewhere": "typer"})
+
+
 def test_type_tables_replace_their_copies_in_the_database(spark, build, database, tmp_path):
     database.append(spark.range(3), database.quote("INST_DØR-2"))
     data = build(**awkward.TABLES)

@@ -50,3 +50,25 @@ def test_unusable_stored_queries_are_refused(build, tmp_path, file_name, text, c
     (tmp_path / file_name).write_text(text)
     with pytest.raises(ValueError, match=complaint):
         build().run("validate_requests", queries_dir=str(tmp_path))
+
+
+def test_faulty_stored_queries_do_not_stop_a_service(build, tmp_path, caplog):
+    faulty = {
+        "misspelt": "SELEC 1",
+        "no_column": "SELECT height FROM {site}",
+        "no_table": "SELECT * FROM {site} JOIN {chimney} USING (site_id)",
+        "reserved": "SELECT site_id AS document FROM {site}",
+        "doubled": "SELECT site_id, site_id FROM {site}",
+        "a=b": "SELECT site_id FROM {site}",
+    }
+    for name, text in (faulty | {"sound": "SELECT site_id FROM {site}"}).items():
+        (tmp_path / f"{name}.sql").write_text(text)
+    names = [*faulty, "sound", "sites"]
+    files = [(name, awkward.NIGHT, envelope(request(name, ""))) for name in names]
+    data = build(site=[(1, 30)], request_file=files)
+
+    ledger = data.run("watch_request_folder", queries_dir=str(tmp_path)).rows
+
+    expected = dict.fromkeys(names, ("ok", 1)) | dict.fromkeys(faulty, ("unknown_query", None))
+    assert {row.query_name: (row.status, row.row_count) for row in ledger} == expected
+    assert all(f"{name}.sql" in caplog.text for name in faulty)
