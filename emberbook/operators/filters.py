@@ -98,10 +98,17 @@ def fields_of(schema: T.StructType) -> dict[str, Field]:
     return {column.name: Field(column.name, column.dataType) for column in schema}
 
 
-def like_pattern(value: Column) -> Column:
-    """A pattern that finds ``value`` anywhere, in which a backslash is an ordinary character."""
-    escaped = F.replace(F.lower(value), F.lit("\\"), F.lit("\\\\"))
-    return F.concat(F.lit("%"), escaped, F.lit("%"))
+def is_like(text: Column, value: Column) -> Column:
+    """Whether lower-case ``text`` holds ``value``, in which only ``%`` and ``_`` are special.
+
+    SQL's ``LIKE`` tries every placement of every ``%``, so one request with a dozen of them
+    could hold up a service for days. Here each piece keeps the first place where it fits.
+    """
+    value = F.lower(value)
+    literal = F.regexp_replace(value, r"[\\^$.|?*+()\[\]{}]", r"\\$0")
+    pieces = F.regexp_replace(F.translate(literal, "_", "."), "%+", ")(?>.*?")
+    found = F.rlike(text, F.concat(F.lit(r"(?s)\A(?>.*?"), pieces, F.lit(")")))
+    return F.when(value.rlike("[%_]"), found).otherwise(text.contains(value))
 
 
 def passes(spec: Filter, field: Field) -> Column:
@@ -112,7 +119,7 @@ def passes(spec: Filter, field: Field) -> Column:
     if len(needed) < VALUES_NEEDED[spec.type] or None in needed:
         raise ValueError(f"Filter {spec.id} lacks a value")
     if spec.type == "like":
-        return F.like(field.text(), like_pattern(F.lit(str(needed[0]))))
+        return is_like(field.text(), F.lit(str(needed[0])))
 
     domain, operands = field.domain, []
     for value in map(str, needed):

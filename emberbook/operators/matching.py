@@ -27,7 +27,7 @@ from emberbook.operators.filters import (
     Field,
     Filter,
     condition,
-    like_pattern,
+    is_like,
 )
 
 EQUALITY_TYPES = ("equal", "=", "in")
@@ -149,7 +149,7 @@ def _passes(spec: Column, fields: Mapping[str, Field]) -> Column:
         return F.when(filter_type == "between", in_range).otherwise(listed)
 
     text = named_cell({name: field.text() for name, field in fields.items()})
-    outcome = F.when(filter_type == "like", F.like(text, like_pattern(values[0])))
+    outcome = F.when(filter_type == "like", is_like(text, values[0]))
     domains = {name: field.domain.name for name, field in fields.items()}
     domain_name = constant(domains, "map<string, string>")[field_name]
     for domain in DOMAINS:

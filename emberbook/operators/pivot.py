@@ -16,19 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberbook.functions.columns import constant, quoted
-from emberbook.operators.grouping import HASH, KEYS, aggregate_by, packed, unpacked
+from emberbook.operators.grouping import HASH, KEYS, packed, unpacked
 from emberbook.session import local_table
 
 TEXT_SUFFIX = "_tekst"
 LABELS_PER_PAGE = 16
 
 
-def pivot_columns(
-    rows: DataFrame, keys: Sequence[str], label: Column, value: Column, names: Mapping[str, str]
-) -> DataFrame:
-    """One row per group, with the greatest value of each label in ``names`` under its name."""
-    cells = [F.max(F.when(label == wanted, value)).alias(name) for wanted, name in names.items()]
-    return aggregate_by(rows, keys, *cells)
+def pivot_columns(label: Column, value: Column, names: Mapping[str, str]) -> list[Column]:
+    """Aggregates that give the greatest value of each label in ``names``, under its name."""
+    return [F.max(F.when(label == wanted, value)).alias(name) for wanted, name in names.items()]
 
 
 def coded(value: Column, text: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from emberbook.functions.text import count_misdecoded, parse_int, repair
 from emberbook.operators.locations import with_location_parts
 from emberbook.plans.register import Register
+from emberbook.sources.files import Location
 from emberbook.sources.tables import read_table
 from emberbook.workspace import output_folder, run_together, store
 
@@ -50,6 +51,8 @@ def repair_register_text(
 ) -> DataFrame:
     """Write copies of the register with Norwegian letters repaired, and list every change."""
     output = output_folder(spark, output_dir)
+    if output.qualified() == Location(spark, data_dir).qualified():
+        raise ValueError("The copies would replace the tables being read; name another output_dir")
     copies, reports = [], []
     for name, columns in FREE_TEXT_COLUMNS.items():
         rows = read_table(spark, data_dir, name)

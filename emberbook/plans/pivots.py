@@ -55,12 +55,19 @@ def pivot_label_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_fixed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report location, size and nozzle per building and type, the nozzle with its code text."""
     label, is_coded, value = F.col("label"), F.col("is_coded"), F.col("value_text")
-    nozzle = F.max(F.when(is_coded & (label == "Nozzle"), coded(value, F.col("code_text"))))
+    is_nozzle, plain = is_coded & (label == "Nozzle"), {"Location": "location", "Size": "size"}
+    register = Register.in_folder(spark, data_dir)
+    # Nozzle fields may use different code lists, so each list's greatest code is decoded.
+    assets = register.per_asset(
+        *pivot_columns(F.when(~is_coded, label), value, plain),
+        F.max(F.when(is_nozzle, value)).alias("value_text"),
+        by=[F.when(is_nozzle, F.col("code_type")).alias("code_type")],
+    )
+    nozzle = F.max(coded(value, F.col("code_text")))
     return aggregate_by(
-        Register.in_folder(spark, data_dir).values(with_code_text=True),
+        register.decode(assets),
         TABLE_KEYS,
-        F.max(F.when(~is_coded & (label == "Location"), value)).alias("location"),
-        F.max(F.when(~is_coded & (label == "Size"), value)).alias("size"),
+        *(F.max(name).alias(name) for name in plain.values()),
         pack_code(nozzle["value"], nozzle["text"], REPORT_SEPARATOR).alias("nozzle"),
     )
 
@@ -77,8 +84,17 @@ def pivot_selected_fields(
     A label that the catalogue lacks gives an empty column, and a group without any of the
     labels still gets its row.
     """
-    matching = search(Register.in_folder(spark, data_dir).values(), filters, template)
-    return pivot_columns(matching, SEARCH_KEYS, F.col("label"), F.col("value_text"), labels)
+    register = Register.in_folder(spark, data_dir)
+    cells = {label: f"_cell_{number}" for number, label in enumerate(labels)}
+    # An asset's values are reduced before the search, but kept apart where it can tell them apart.
+    searched = {spec.field for spec in filters}.intersection(register.field_values().columns)
+    assets = register.per_asset(
+        F.count("*").alias("_values"),
+        *pivot_columns(F.col("label"), F.col("value_text"), cells),
+        by=sorted(searched.difference(register.assets.columns)),
+    )
+    greatest = (F.max(cells[label]).alias(name) for label, name in labels.items())
+    return aggregate_by(search(assets, filters, template), SEARCH_KEYS, *greatest)
 
 
 def pivot_all_labels(

@@ -114,13 +114,27 @@ class Register:
         typed = self.assets.join(self.asset_types, ["tenant_id", "type_code"])
         return typed.join(places, ["building_id", "site_id"])
 
+    def field_values(self, rows: DataFrame | None = None) -> DataFrame:
+        """The values of listed fields, right-trimmed and with their field's columns."""
+        rows = self.table("field_value") if rows is None else rows
+        return rows.withColumn("value_text", F.rtrim("value_text")).join(self.fields, "field_id")
+
+    def per_asset(self, *aggregates: Column, by: Sequence[Column | str] = ()) -> DataFrame:
+        """Aggregate ``field_values`` per placed asset and ``by``, then add the asset's columns.
+
+        For jobs that need only a few fields. Each task reduces its values before any are
+        shuffled, so unused texts never travel and a much-edited asset is no heavier than others.
+        """
+        reduced = self.field_values().groupBy("asset_id", "type_code", *by).agg(*aggregates)
+        return reduced.join(self.placed_assets, ["asset_id", "type_code"])
+
     def values(self, with_code_text: bool = False, rows: DataFrame | None = None) -> DataFrame:
         """The *linked values*: those of a placed asset and of a field of that asset's type.
 
         Each carries the columns of both, and ``value_text`` is right-trimmed. ``rows`` takes
         the place of the ``field_value`` table, and may be a stream.
         """
-        linked = self._values_with_fields(rows).join(self.placed_assets, ["asset_id", "type_code"])
+        linked = self.field_values(rows).join(self.placed_assets, ["asset_id", "type_code"])
         return self.decode(linked) if with_code_text else linked
 
     def decode(self, values: DataFrame) -> DataFrame:
@@ -135,7 +149,7 @@ class Register:
         are dropped before the join, so even a much-edited asset brings one row per tag to it.
         """
         newest = (
-            self._values_with_fields()
+            self.field_values()
             .groupBy("asset_id", "type_code", "tag")
             .agg(F.max_by(F.struct("value_text", "code_type"), "value_id").alias("newest"))
             .select("asset_id", "type_code", "tag", "newest.*")
@@ -149,24 +163,17 @@ class Register:
 
         The column is that expression, taken from the asset's newest value with the tag.
         """
-        values = self._values_with_fields()
-        if type_code is not None:
-            values = values.where(F.col("type_code") == type_code)
         newest = (
             F.max_by(value, F.when(F.col("tag") == tag, F.col("value_id"))).alias(tag)
             for tag, value in current.items()
         )
-        per_asset = values.groupBy("asset_id", "type_code").agg(*newest)
-        return per_asset.join(self.placed_assets, ["asset_id", "type_code"])
+        assets = self.per_asset(*newest)
+        return assets if type_code is None else assets.where(F.col("type_code") == type_code)
 
     def _greatest_text(self, table: str, padded_keys: Sequence[str], text: str) -> DataFrame:
         rows = self.table(table).select("tenant_id", *map(_unpadded, padded_keys), text)
         return aggregate_by(rows, ["tenant_id", *padded_keys], F.rtrim(F.max(text)).alias(text))
 
-    def _values_with_fields(self, rows: DataFrame | None = None) -> DataFrame:
-        rows = self.table("field_value") if rows is None else rows
-        return rows.withColumn("value_text", F.rtrim("value_text")).join(self.fields, "field_id")
-
 
 def _unpadded(name: str) -> Column:
     return F.rtrim(name).alias(name)

@@ -93,7 +93,7 @@ def refresh(
 
         filled = [code for code, number in part_numbers.items() if f"part={number}" in staged]
         written = run_together(spark, [partial(write_table, code) for code in filled])
-        _empty_other_tables(store, written)
+        _empty_other_tables(store, written, list(layouts))
         return True
 
 
@@ -107,11 +107,19 @@ def _rendered_groups(register: Register, pivot: SparsePivot, column_name: Column
     )
 
 
-def _empty_other_tables(store: TypeTableStore, written: Sequence[str]) -> None:
-    """A type that has lost all its rows must not go on showing the old ones."""
+def _empty_other_tables(
+    store: TypeTableStore, written: Sequence[str], type_codes: Sequence[str]
+) -> None:
+    """A type that has lost all its rows must not go on showing the old ones.
+
+    A folder that is neither a finished table nor named for a listed type may be someone
+    else's, and is left as it is.
+    """
+    listed = {store.folder_of(TYPE_TABLE_PREFIX + code).name for code in type_codes}
     for folder in store.table_folders():
-        if folder.name not in written:
-            old = WideTable.read(folder) if sinks.is_complete(folder) else _no_table(store)
+        is_table = sinks.is_complete(folder)
+        if folder.name not in written and (is_table or folder.name in listed):
+            old = WideTable.read(folder) if is_table else _no_table(store)
             no_rows = store.folder.spark.createDataFrame([], old.rows.schema)
             WideTable(old.name, old.layout, no_rows).write(folder)
 

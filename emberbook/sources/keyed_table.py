@@ -80,12 +80,11 @@ class KeyedTable:
             return
         with scratch_folder(self.folder.spark) as staging:
             incoming = store(incoming, staging)
-            stored = join_null_safe(self.read(), incoming, self.keys, "left_semi")
-            self.upsert(combine(incoming.unionByName(stored)), version)
+            self.upsert(combine(incoming.unionByName(self._rows_for(incoming))), version)
 
     def read(self) -> DataFrame:
         """The current rows. Filters on them reach the scan of the snapshot."""
-        parts = [sinks.read_described(part)[0] for part in self._live_parts()]
+        parts = self._scans()
         if not parts:
             return local_table(self.folder.spark, self.schema)
         current, *changes = parts
@@ -95,6 +94,14 @@ class KeyedTable:
             current = untouched.unionByName(newest)
         return current.where(~F.col(DELETED)).select(self.columns)
 
+    def _scans(self) -> list[DataFrame]:
+        return [sinks.read_described(part)[0] for part in self._live_parts()]
+
+    def _rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``wanted``. Only their versions are compared."""
+        parts = [join_null_safe(part, wanted, self.keys, "left_semi") for part in self._scans()]
+        return self._newest(parts).where(~F.col(DELETED)).select(self.columns)
+
     def _newest(self, changes: list[DataFrame]) -> DataFrame:
         if len(changes) == 1:
             return changes[0]

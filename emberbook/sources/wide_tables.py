@@ -61,5 +61,8 @@ class TypeTableStore:
         wait_until_idle(self.leases)
         folders = self.table_folders()
         if broken := [folder.name for folder in folders if not sinks.is_complete(folder)]:
-            raise RuntimeError(f"A refresh stopped while writing {broken}; run it again")
+            raise RuntimeError(
+                f"{broken} are not finished type tables. Run the refresh again, and move away"
+                " any that it doesn't repair."
+            )
         return [WideTable.read(folder) for folder in folders]

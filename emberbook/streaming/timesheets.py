@@ -7,7 +7,7 @@ from emberbook.operators import timesheets
 from emberbook.operators.timesheets import DETAILS, FETCH
 from emberbook.plans.timesheets import DETAILS_SCHEMA
 from emberbook.sources.files import Location
-from emberbook.sources.month_table import MONTH, MonthTable, months_of
+from emberbook.sources.month_table import MONTH, MonthTable, by_month
 from emberbook.sources.sinks import BatchOutput, read_output
 from emberbook.sources.tables import stream_table
 from emberbook.streaming.runner import Flow, run_flows, write_all
@@ -22,8 +22,32 @@ def current_table(output: Location) -> MonthTable:
     return MonthTable(output / "timesheet", TABLE_SCHEMA)
 
 
+def changed_months(fetches: DataFrame, batch_id: int) -> DataFrame:
+    """The months whose rows a batch may change, with the ``fetched_at`` to show, if any.
+
+    A month changes when another fetch becomes its latest complete one, or when that one gains
+    pages. Late pages of a superseded fetch, and pages of an incomplete one, change nothing.
+    """
+    is_new, fetched_at = F.col("batch") == batch_id, F.col("fetched_at")
+    return (
+        fetches.groupBy(FETCH)
+        .agg(
+            F.bool_and("readable").alias("complete"),
+            F.bool_and(F.when(~is_new, F.col("readable"))).alias("was_complete"),
+            F.bool_or(is_new).alias("grew"),
+        )
+        .groupBy(MONTH)
+        .agg(
+            F.max(F.when(F.col("complete"), F.struct(fetched_at, "grew"))).alias("shown"),
+            F.max(F.when(F.col("was_complete"), fetched_at)).alias("shown_before"),
+        )
+        .where("shown.grew OR shown.fetched_at IS DISTINCT FROM shown_before")
+        .select(MONTH, "shown.fetched_at")
+    )
+
+
 def reload_flow(pages: DataFrame, output: Location) -> Flow:
-    """Replace the months that each batch touches with their latest complete fetch.
+    """Replace the months that each batch changes with their latest complete fetch.
 
     The entries of all fetches are kept under ``landed/``, because a late unreadable page can
     spoil the fetch that a month shows, and the month then falls back to an earlier one.
@@ -41,10 +65,10 @@ def reload_flow(pages: DataFrame, output: Location) -> Flow:
             write_all(outputs, output, batch_id)
 
         fetches = read_output(output / "fetches", FETCH_SCHEMA)
-        months = months_of(fetches.where(F.col("batch") == batch_id))
-        landed = read_output(output / "landed", LANDED_SCHEMA)
-        current = timesheets.fetch_rows(landed, timesheets.pick_fetches(fetches))
-        current_table(output).replace(months, current)
+        months, shown = by_month(changed_months(fetches, batch_id))
+        if months:
+            landed = read_output(output / "landed", LANDED_SCHEMA)
+            current_table(output).replace(months, timesheets.fetch_rows(landed, shown))
 
     return Flow("timesheet_reloads", timesheets.flatten(pages), handle)
 

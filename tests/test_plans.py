@@ -110,3 +110,9 @@ def test_assets_are_never_shuffled_by_site(spark, build, many_tasks):
     register = Register.in_folder(spark, str(build(**awkward.TABLES).folder))
     joins = re.findall(r"SortMergeJoin \[(\w+)", plan_of(register.placed_assets))
     assert joins[0] == "building_id"
+
+
+@pytest.mark.parametrize("job", ["pivot_fixed_fields", "pivot_selected_fields", "pivot_per_asset"])
+def test_narrow_pivots_reduce_values_before_shuffling_them(build, job):
+    plan = plan_of(build(**awkward.TABLES).run(job).frame)
+    assert re.search(r"Aggregate\(keys?=\[asset_id.*partial_max", plan)

@@ -1,5 +1,6 @@
 """Templates, filters, and the two ways of matching many searches."""
 
+import re
 from itertools import product
 
 import pytest
@@ -7,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from emberbook import sql
 from emberbook.operators import matching, templates
-from emberbook.operators.filters import Filter, search
+from emberbook.operators.filters import Filter, is_like, search
 from tests import awkward
 from tests import plain_messages as plain
 from tests.helpers import assert_same_rows, evaluate
@@ -21,6 +23,8 @@ TEMPLATES = st.recursive(
     | st.builds("{}{}{}".format, inner, st.sampled_from(["&", "|", " & ", " | "]), inner),
     max_leaves=7,
 )
+LIKE_TEXTS = st.text("ab\n🔥", max_size=8)
+LIKE_VALUES = st.text("ab%_🔥", max_size=5) | st.text("a%_\\^$.|?*+()[]{}-# ", max_size=5)
 generated = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 
@@ -45,6 +49,34 @@ def test_well_formed_templates(spark, texts):
     assert evaluate(spark, templates.is_well_formed, texts) == expected
 
 
+@generated
+@given(st.lists(st.tuples(LIKE_TEXTS, LIKE_VALUES), min_size=150, max_size=200))
+def test_like_agrees_with_a_backtracking_search(spark, cases):
+    cases += [(f"a{value}a", value) for _, value in cases]
+    rows = spark.createDataFrame(cases, "text string, value string")
+    for text, value, found in rows.withColumn("found", is_like(rows.text, rows.value)).collect():
+        pattern = "".join({"%": ".*", "_": "."}.get(c) or re.escape(c) for c in value)
+        assert found == bool(re.search(pattern, text, re.DOTALL)), (text, value)
+
+
+def test_many_wildcards_do_not_stall_a_search(spark):
+    rows = spark.createDataFrame([("e" * 5000,), ("e" * 5000 + "X",)], "remark string")
+    assert search(rows, [Filter(1, "remark", "like", ["e%" * 40 + "x"])], "1").count() == 1
+
+
+@pytest.mark.parametrize("labels", [{"Location": "label"}, {}])
+def test_a_selected_pivot_can_filter_on_values(data, labels):
+    filters = [Filter(1, "value_text", "like", ["a"]), Filter(2, "asset_id", "=", ["101"])]
+    result = data.run("pivot_selected_fields", filters=filters, template="1 | 2", labels=labels)
+    expected = data.query(
+        sql.complete("""
+            SELECT building_name, site_name, type_code, type_text,
+                   max(value_text) FILTER (label = 'Location')
+            FROM linked_values WHERE value_text ILIKE '%a%' OR asset_id = 101 GROUP BY ALL""")
+    )
+    assert_same_rows(result.rows, expected.select(range(4 + len(labels))).to_pylist())
+
+
 def test_very_long_templates(spark):
     template = "(" * 500 + "|".join(["1"] * 1500) + ")" * 500
     assert search(spark.range(3), [Filter(1, "id", "=", ["2"])], template).count() == 1

@@ -65,6 +65,14 @@ def test_repaired_tables_need_no_further_repair(spark, data):
     assert_same_rows(records_in(result.output / "building.parquet"), expected.values())
 
 
+def test_repair_refuses_to_overwrite_its_input(build):
+    data = build(**awkward.TABLES)
+    before = data.table("site")
+    with pytest.raises(ValueError, match="another output_dir"):
+        data.run("repair_register_text", output_dir=f"file://{data.folder}/")
+    assert data.table("site") == before
+
+
 def test_database_gives_back_every_building(spark, data, database):
     database.append(read_table(spark, str(data.folder), "building"), "building")
     result = data.run("extract_database_table", table="building", split_by="building_id")
@@ -151,6 +159,14 @@ def test_half_written_table_is_reported_and_then_repaired(spark, build, tmp_path
     assert_same_rows(rows, data.sql("refresh_type_tables").to_pylist())
 
 
+def test_refresh_never_overwrites_a_folder_that_is_not_its_table(build, tmp_path):
+    (tmp_path / "INST_manuals").mkdir()
+    (tmp_path / "INST_manuals" / "hose.txt").write_text("Unroll first.")
+    with pytest.raises(RuntimeError, match="INST_manuals"):
+        build(**awkward.TABLES).run("refresh_type_tables", output_dir=str(tmp_path))
+    assert (tmp_path / "INST_manuals" / "hose.txt").read_text() == "Unroll first."
+
+
 def test_refresh_is_skipped_while_another_is_active(spark, build, tmp_path):
     register = Register.in_folder(spark, str(build(**awkward.TABLES).folder))
     store = TypeTableStore(Location(spark, tmp_path))

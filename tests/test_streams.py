@@ -93,6 +93,22 @@ def test_month_falls_back_when_a_late_page_spoils_its_fetch(build):
     assert entry_ids() == []
 
 
+def test_pages_that_change_nothing_leave_the_month_alone(build):
+    def fetched(page_id, day):
+        return page(page_id, "2024-02", f"2024-03-0{day}", entry(page_id, "2024-02-01", 1))
+
+    data = build(timesheet_page=[fetched(1, 2)])
+    month = data.run("stream_timesheet_reloads").output / "timesheet" / "work_month=2024-02"
+    files = set(month.iterdir())
+
+    data.add("timesheet_page", [fetched(2, 1), page(3, "2024-02", "2024-03-03", body="cut off")])
+    data.run("stream_timesheet_reloads")
+    assert set(month.iterdir()) == files
+
+    data.add("timesheet_page", [fetched(4, 2)])
+    assert sorted(row.entry_id for row in data.run("stream_timesheet_reloads").rows) == [1, 4]
+
+
 def test_folder_service_survives_a_crash_after_moving_files(build, tmp_path):
     def serve():
         return data.run("watch_request_folder", inbox_dir=str(tmp_path))
