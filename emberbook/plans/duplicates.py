@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from emberbook.functions.text import fold, is_filled, normalise, strip
 from emberbook.operators.graph import groups_by_shared_key
+from emberbook.operators.grouping import aggregate_by
 from emberbook.operators.similarity import GRAM_LENGTH, similar_texts, with_edit_gaps
 from emberbook.sources.tables import read_table
+from emberbook.workspace import materialize
 
 UNKNOWN_PARCEL = "0 / 0 / 0"
 
@@ -49,17 +51,10 @@ def similar_building_names(
     """Pair the buildings on one site whose names are nearly the same.
 
     Similarity is the overlap of the names' trigram sets. Each distinct name is compared once,
-    however many buildings bear it; only the result is spelled out per building.
+    however many buildings bear it; only the result is spelled out per building. That result
+    grows with the square of a name's copies; ``building_duplicate_groups`` stays linear.
     """
-    buildings = (
-        read_table(spark, data_dir, "building")
-        .select(
-            F.col("site_id").alias("block"),
-            normalise("building_name").alias("text"),
-            F.col("building_id").alias("one"),
-        )
-        .where(F.col("block").isNotNull() & (F.length("text") >= GRAM_LENGTH))
-    )
+    buildings = _names_by_site(read_table(spark, data_dir, "building"))
     others = buildings.withColumnsRenamed({"text": "other_text", "one": "other"})
     repeated = (
         buildings.groupBy("block", "text")
@@ -68,7 +63,7 @@ def similar_building_names(
         .select("block", "text", "text", F.lit(1.0))
     )
     return (
-        similar_texts(buildings, Fraction(threshold).limit_denominator(1000))
+        _similar_names(buildings, threshold)
         .union(repeated)
         .join(buildings, ["block", "text"])
         .join(others, ["block", "other_text"])
@@ -80,3 +75,36 @@ def similar_building_names(
             "similarity",
         )
     )
+
+
+def building_duplicate_groups(
+    spark: SparkSession, data_dir: str, threshold: float = 0.75
+) -> DataFrame:
+    """Group the buildings on one site that are connected through nearly equal names.
+
+    Gives one row per building, with the least id in its group and the group's size. One
+    building stands in for all that bear its name, so copies are never paired with each other.
+    """
+    buildings = read_table(spark, data_dir, "building")
+    names, name = _names_by_site(buildings), ["block", "text"]
+    also_known_as = (
+        _similar_names(names, threshold)
+        .join(aggregate_by(names, name, F.min("one").alias("one")), name)
+        .select("block", F.col("other_text").alias("text"), "one")
+    )
+    keyed = names.unionByName(also_known_as).select(
+        F.col("one").alias("building_id"), F.struct(name).alias("key")
+    )
+    return groups_by_shared_key(buildings.select("building_id"), materialize(keyed), "building_id")
+
+
+def _names_by_site(buildings: DataFrame) -> DataFrame:
+    return buildings.select(
+        F.col("site_id").alias("block"),
+        normalise("building_name").alias("text"),
+        F.col("building_id").alias("one"),
+    ).where(F.col("block").isNotNull() & (F.length("text") >= GRAM_LENGTH))
+
+
+def _similar_names(names: DataFrame, threshold: float) -> DataFrame:
+    return similar_texts(names, Fraction(threshold).limit_denominator(1000))

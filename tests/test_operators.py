@@ -126,6 +126,20 @@ def test_similar_names_near_the_threshold(build):
     assert_same_rows(data.run("similar_building_names").rows, similar_pairs(data.table("building")))
 
 
+def test_building_groups(data):
+    buildings = data.table("building")
+    pairs = [pair[:2] for pair in similar_pairs(buildings)]
+    expected = groups_of([building["building_id"] for building in buildings], pairs)
+    assert_same_rows(data.result("building_duplicate_groups").rows, expected)
+
+
+def test_thousands_of_equal_names_form_one_group(build, many_tasks):
+    copies = [(n, 1, "Main warehouse") for n in range(20_000)]
+    others = [(-1, 1, " MAIN WAREHOUSES"), (-2, 2, "Main warehouse"), (-3, None, None)]
+    rows = build(building=copies + others).run("building_duplicate_groups").rows
+    assert Counter(row[1:] for row in rows) == {(-1, 20_001): 20_001, (-2, 1): 1, (-3, 1): 1}
+
+
 def test_spot_checks(data):
     strata, drawn = defaultdict(set), defaultdict(list)
     for asset in data.table("asset"):
