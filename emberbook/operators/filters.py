@@ -84,7 +84,7 @@ class Field:
     def cell(self) -> Column:
         """The cell for equality and ranges. Only text is wrapped, so the rest is pushed down."""
         cell = F.col(quoted(self.column))
-        return fold(cell) if self.domain is TEXT else cell
+        return fold(cell.cast("string")) if self.domain is TEXT else cell
 
     def text(self) -> Column:
         """The cell as ``like`` reads it."""

@@ -59,9 +59,10 @@ def test_like_agrees_with_a_backtracking_search(spark, cases):
         assert found == bool(re.search(pattern, text, re.DOTALL)), (text, value)
 
 
-def test_many_wildcards_do_not_stall_a_search(spark):
+@pytest.mark.parametrize("count", [40, 4000])
+def test_many_wildcards_do_not_stall_a_search(spark, count):
     rows = spark.createDataFrame([("e" * 5000,), ("e" * 5000 + "X",)], "remark string")
-    assert search(rows, [Filter(1, "remark", "like", ["e%" * 40 + "x"])], "1").count() == 1
+    assert search(rows, [Filter(1, "remark", "like", ["e%" * count + "x"])], "1").count() == 1
 
 
 @pytest.mark.parametrize("labels", [{"Location": "label"}, {}])

@@ -72,3 +72,15 @@ def test_faulty_stored_queries_do_not_stop_a_service(build, tmp_path, caplog):
     expected = dict.fromkeys(names, ("ok", 1)) | dict.fromkeys(faulty, ("unknown_query", None))
     assert {row.query_name: (row.status, row.row_count) for row in ledger} == expected
     assert all(f"{name}.sql" in caplog.text for name in faulty)
+
+
+def test_lists_and_flags_of_a_stored_query_are_searched_as_text(build, tmp_path):
+    query = "SELECT array(site_name, 'x') AS names, site_id = 1 AS is_first FROM {site}"
+    (tmp_path / "named.sql").write_text(query)
+    filters = (1, "names", "like", ["ås"]), (2, "is_first", "=", ["TRUE"])
+    body = envelope(request("named", "1 & 2", *filters))
+    data = build(site=[(1, 30, "Ås"), (2, 30, "Ås")], request_file=[("a", awkward.NIGHT, body)])
+
+    result = data.run("watch_request_folder", queries_dir=str(tmp_path))
+
+    assert documents_in(result.output / "results") == [{"names": "[Ås, x]", "is_first": "true"}]
