@@ -11,13 +11,15 @@ from emberbook.llm.domains import DomainModel, domain_memberships
 from emberbook.llm.frames import document_key, join_decisions, spare_name, unit_draw
 from emberbook.workspace import materialize
 
-# Thinning one domain also costs tokens of the others, so the default size leaves some room.
-HEADROOM = 0.97
 # Each pass tries these multiples of the step that is always safe, and takes the best.
 STEP_SIZES = (1, 1.5, 2, 4, 8, 16, 64)
+# A mix of open size keeps at least this share of the most that its scarcest domain allows.
+LEAST_YIELD = 0.5
 # Rates are stored after so many steps; between those, each pass replays the steps since.
 STEPS_PER_STORE = 8
 
+_RESOLUTION = 1 << 20
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -59,7 +61,7 @@ def fit_mixture(
     domain is within ``tolerance`` of its target, or else at the nearest mix that the rates allow;
     compare ``expected_tokens`` with ``target_tokens``.
 
-    ``total_tokens`` defaults to nearly the most that the scarcest domain allows without repeats.
+    Without ``total_tokens`` the size is fitted too, so the corpus changes as little as it must.
     ``copies`` is the rate, rounded up or down at random by a hash of the document and ``seed``.
 
     A domain that ``weights`` omits has the weight 0. One without supply passes its weight on to the
@@ -70,33 +72,56 @@ def fit_mixture(
     if set(weights) - set(model.domains) or min(weights.values()) < 0 or max_rate <= 0:
         raise ValueError("weights must name known domains and not be negative; max_rate exceed 0")
     members = domain_memberships(docs, model, id_column=id_column, text_column=text_column)
-    descent = _Descent(members, len(model.domains), max_rate)
     wanted = [weights.get(domain, 0.0) for domain in model.domains]
-    targets = _targets(wanted, descent.supply, total_tokens) or descent.totals
+    descent = _Descent(members, wanted, total_tokens, max_rate)
     for _ in range(max_steps):
-        misses = (abs(total - target) for total, target in zip(descent.totals, targets))
-        allowed = (tolerance * (target or sum(targets)) for target in targets)
-        if all(map(float.__le__, misses, allowed)) or not descent.step_towards(targets, tolerance):
+        if descent.goal.is_met(descent.totals, tolerance) or not descent.step(tolerance):
             break
 
     copies = F.floor(F.col("rate") + unit_draw(F.xxhash64("key", F.lit(seed)))).cast("int")
     return Mixture(
         descent.rows().withColumn("copies", copies),
         document_key(id_column, text_column),
-        dict(zip(model.domains, targets)),
+        dict(zip(model.domains, descent.goal.targets(descent.totals))),
         dict(zip(model.domains, descent.totals)),
     )
 
 
-def _targets(weights: Sequence[float], supply: Sequence[float], total: float | None) -> list[float]:
-    """The tokens wanted of each domain; nothing if no wanted domain has any."""
-    usable = [weight if tokens else 0.0 for weight, tokens in zip(weights, supply)]
-    if not any(usable):
-        return []
-    shares = [weight / sum(usable) for weight in usable]
-    if total is None:
-        total = HEADROOM * min(tokens / share for tokens, share in zip(supply, shares) if share)
-    return [total * share for share in shares]
+@dataclass(frozen=True)
+class _Goal:
+    """The least-squares problem in terms of the domains' token totals."""
+
+    weights: Sequence[float]
+    supply: Sequence[float]
+    total_tokens: float | None
+
+    def targets(self, totals: Sequence[float]) -> list[float]:
+        """The tokens wanted of each domain. An open size is the one that fits ``totals`` best."""
+        usable = [weight if tokens else 0.0 for weight, tokens in zip(self.weights, self.supply)]
+        wanted = [each for each in zip(usable, self.supply, totals) if each[0]]
+        if not wanted:
+            return list(totals)
+        if self.total_tokens is not None:
+            return [self.total_tokens * weight / sum(usable) for weight in usable]
+        best = sum(weight * total / tokens for weight, tokens, total in wanted)
+        best /= sum(weight * weight / tokens for weight, tokens, _ in wanted)
+        least = LEAST_YIELD * min(tokens / weight for weight, tokens, _ in wanted)
+        return [max(best, least) * weight for weight in usable]
+
+    def relative_misses(self, totals: Sequence[float]) -> list[float]:
+        gaps = (total - target for total, target in zip(totals, self.targets(totals)))
+        return [gap / tokens if tokens else 0.0 for gap, tokens in zip(gaps, self.supply)]
+
+    def loss(self, totals: Sequence[float]) -> float:
+        misses = self.relative_misses(totals)
+        return sum(miss * miss * tokens for miss, tokens in zip(misses, self.supply))
+
+    def is_met(self, totals: Sequence[float], tolerance: float) -> bool:
+        targets = self.targets(totals)
+        return all(
+            abs(total - target) <= tolerance * (target or sum(targets))
+            for total, target in zip(totals, targets)
+        )
 
 
 class _Descent:
@@ -106,47 +131,52 @@ class _Descent:
     product of its posteriors with one small vector, and a step size of 1 can never overshoot.
     """
 
-    def __init__(self, members: DataFrame, domains: int, max_rate: float):
-        self.domains, self.max_rate, start = range(domains), float(max_rate), min(1.0, max_rate)
+    def __init__(
+        self, members: DataFrame, weights: Sequence[float], total: float | None, max_rate: float
+    ):
+        self.domains, self.max_rate = range(len(weights)), float(max_rate)
+        start = min(1.0, self.max_rate)
         self.stored, self.steps = materialize(members.withColumn("rate", F.lit(start))), []
-        [self.supply] = self._totals_at(self.stored, [F.lit(1.0)])
-        self.totals = [start * tokens for tokens in self.supply]
+        self.last_step = [0.0] * len(weights)
+        [supply] = self.stored.agg(self._expected_tokens(F.lit(1.0))).first()
+        self.goal, self.totals = _Goal(weights, supply, total), [start * each for each in supply]
 
     def rows(self) -> DataFrame:
         steps = constant(self.steps, "array<array<double>>")
         replayed = with_parsed(self.stored, "moved", F.aggregate(steps, "rate", self._moved))
         return replayed.drop("rate").withColumnRenamed("moved", "rate")
 
-    def step_towards(self, targets: Sequence[float], least_gain: float) -> bool:
-        """Take the best of several step sizes, and tell whether it cut the loss noticeably."""
-
-        def relative_misses(totals: Sequence[float]) -> list[float]:
-            gaps = (total - target for total, target in zip(totals, targets))
-            return [gap / tokens if tokens else 0.0 for gap, tokens in zip(gaps, self.supply)]
-
-        def loss(totals: Sequence[float]) -> float:
-            return sum(m * m * tokens for m, tokens in zip(relative_misses(totals), self.supply))
+    def step(self, least_gain: float) -> bool:
+        """Take the best of several steps, and tell whether it cut the loss noticeably.
 
+        Each size is also tried with the last step added, which stops the descent from zigzagging
+        once most rates of a domain have reached a bound.
+        """
         if len(self.steps) == STEPS_PER_STORE:
             self.stored, self.steps = materialize(self.rows()), []
-        steps = [[size * miss for miss in relative_misses(self.totals)] for size in STEP_SIZES]
-        offered = constant(steps, "array<array<double>>")
-        rates = F.transform(offered, lambda step: self._moved(F.col("rate"), step))
-        tried = [F.col("rates")[number] for number in range(len(steps))]
-        outcomes = self._totals_at(with_parsed(self.rows(), "rates", rates), tried)
-
-        before = loss(self.totals)
-        self.totals, step = min(zip(outcomes, steps), key=lambda outcome: loss(outcome[0]))
-        self.steps.append(step)
-        return loss(self.totals) < (1 - least_gain) * before
+        misses = self.goal.relative_misses(self.totals)
+        steps = [
+            [size * miss + momentum * last for miss, last in zip(misses, self.last_step)]
+            for size in STEP_SIZES
+            for momentum in (0, 1)
+        ]
+        offered = F.posexplode(constant(steps, "array<array<double>>")).alias("number", "step")
+        totals = self._expected_tokens(self._moved(F.col("rate"), F.col("step")))
+        outcomes = sorted(self.rows().select("*", offered).groupBy("number").agg(totals).collect())
+
+        before = self.goal.loss(self.totals)
+        best, self.totals = min(outcomes, key=lambda outcome: self.goal.loss(outcome[1]))
+        self.last_step = steps[best]
+        self.steps.append(self.last_step)
+        return self.goal.loss(self.totals) < (1 - least_gain) * before
 
     def _moved(self, rate: Column, step: Column) -> Column:
         change = sum(F.col("posteriors")[domain] * step[domain] for domain in self.domains)
         return F.least(F.greatest(rate - change, F.lit(0.0)), F.lit(self.max_rate))
 
-    def _totals_at(self, rows: DataFrame, rates: Sequence[Column]) -> list[list[float]]:
-        """The expected tokens of each domain under each of several rates, in one pass."""
-        tokens = F.col("n_rows") * F.col("n_tokens")
-        parts = [tokens * F.col("posteriors")[domain] for domain in self.domains]
-        sums = (F.array(*(F.zeroifnull(F.sum(rate * part)) for part in parts)) for rate in rates)
-        return list(rows.agg(*sums).first())
+    def _expected_tokens(self, rate: Column) -> Column:
+        """Each domain's total. Decimals add up to the same in any order, so a fit is repeatable."""
+        tokens = rate * F.col("n_rows") * F.col("n_tokens")
+        parts = (tokens * F.col("posteriors")[domain] for domain in self.domains)
+        sums = (F.sum(F.floor(part * _RESOLUTION).cast("decimal(20,0)")) for part in parts)
+        return F.array(*(F.zeroifnull(total).cast("double") / _RESOLUTION for total in sums))
