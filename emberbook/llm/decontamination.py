@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberbook.llm.frames import document_key, join_decisions, with_fields
+from emberbook.llm.frames import document_key, join_decisions, shuffle_partitions, with_fields
 from emberbook.llm.tiling import HashedWords, greedy_tiles
 from emberbook.operators.grouping import aggregate_by
 from emberbook.workspace import materialize
@@ -124,6 +124,8 @@ def _leaks(
         .join(suspects.select("key", "passages").distinct(), "key")
         .join(items.select("item", "text"), "item")
     )
+    # A pair is few bytes but much work, so Spark must not merge partitions by their size.
+    pairs = pairs.repartition(shuffle_partitions(pairs), "key", "item")
     tiled = with_fields(pairs, _tiling(seed_words)).where(F.col("coverage") >= min_coverage)
     return tiled.select("key", F.col("item.id").alias("item_id"), "coverage", "tiles")
 

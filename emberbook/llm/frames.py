@@ -20,6 +20,10 @@ def spare_name(taken: Iterable[str], name: str) -> str:
     return name
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Compute a costly struct once per row, and add each of its fields as a column."""
     name = spare_name(rows.columns, "_fields")

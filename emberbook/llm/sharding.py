@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from emberbook.functions.columns import constant
-from emberbook.llm.frames import spare_name
+from emberbook.llm.frames import shuffle_partitions, spare_name
 from emberbook.workspace import materialize
 
 
@@ -65,8 +65,8 @@ class _Line:
     def __init__(self, keys: DataFrame, shards: int):
         self.shards = shards
         # Left to itself, Spark would size the ranges for the keys, and not for the whole rows.
-        wanted = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranged = keys.repartitionByRange(wanted, "key").withColumn("range", F.spark_partition_id())
+        ranged = keys.repartitionByRange(shuffle_partitions(keys), "key")
+        ranged = ranged.withColumn("range", F.spark_partition_id())
         least = [key for _, key in ranged.groupBy("range").agg(F.to_json(F.min("key"))).collect()]
         # As a literal, the bounds give every row the same range in every attempt of every task.
         listed = F.from_json(F.lit(f"[{','.join(least)}]"), ArrayType(keys.schema["key"].dataType))
