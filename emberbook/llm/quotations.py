@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emberbook.llm.frames import with_fields
 from emberbook.operators.grouping import aggregate_by
+from emberbook.operators.ordering import OrderedRows
 from emberbook.workspace import materialize
 
 QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*+")
@@ -55,8 +56,8 @@ def link_quotations(
 ) -> DataFrame:
     """Find what each message replies to, and its place in a conversation.
 
-    Quoted passages are joined to the first message of the same scope, such as a mailing list, that
-    has them as its own text. The parent is the earlier message that is quoted at the shallowest
+    A quoted passage is joined to the last earlier message of the same scope, such as a mailing
+    list, that has it as its own text. The parent is the message that is quoted at the shallowest
     level; then that with the most passages that no one else wrote, the most passages, and the
     latest. If the message replied to is missing, a deeper level thus finds its nearest ancestor.
 
@@ -65,7 +66,6 @@ def link_quotations(
     without quotations, ``position`` from 0, and three ids: ``message``, its ``parent`` or null, and
     the ``conversation``'s first message. An id is a struct of ``order`` and ``digest``.
 
-    Writers are reduced to one row per passage before the join, so a stock phrase pairs nothing.
     Repeated rows are one message. A null scope is a scope like any other, a null order comes
     first, and ties go by digest. A null text is empty. A message that quotes nothing known opens a
     conversation.
@@ -145,25 +145,39 @@ def _parents(parsed: DataFrame) -> DataFrame:
     passages = parsed.select("message", "scope", F.inline("passages")).select(
         "message", "level", F.struct("passage", "scope").alias("passage")
     )
-    sole_writer = F.min("message") == F.max("message")
-    originals = aggregate_by(
-        passages.where("level = 0"),
-        ["passage"],
-        F.min("message").alias("original"),
-        sole_writer.alias("sole_writer"),
-    )
+    written = passages.where("level = 0")
+    extremes = F.min("message").alias("first"), F.max("message").alias("original")
+    writers = aggregate_by(written, ["passage"], *extremes)
+    quotes = passages.where("level > 0").join(writers, "passage").where("first < message")
+    quotes = materialize(quotes.withColumn("sole_writer", F.expr("first = original")).drop("first"))
+    shared = quotes.where("NOT sole_writer").drop("original")
+    traced = quotes.where("sole_writer").unionByName(_latest_writers(shared, written))
+
     evidence = F.struct(-F.min("level"), F.count_if("sole_writer"), F.count("*"), F.col("original"))
     return (
-        passages.where("level > 0")
-        .join(originals, "passage")
-        .where(F.col("original") < F.col("message"))
-        .groupBy("message", "original")
+        traced.groupBy("message", "original")
         .agg(evidence.alias("evidence"))
         .groupBy("message")
         .agg(F.max_by("original", "evidence").alias("parent"))
     )
 
 
+def _latest_writers(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """Give each quote of a passage with several writers the last one before it as ``original``.
+
+    Writers and quotes are put in one order, and the writers are counted along it. A quote then
+    joins the one writer with its own count, so even a stock phrase pairs nothing.
+    """
+    wanted = written.join(aggregate_by(quotes, ["passage"]), "passage", "left_semi")
+    events = quotes.unionByName(wanted, allowMissingColumns=True)
+    events = events.withColumn("writes", (F.col("level") == 0).cast("int"))
+    ordered = OrderedRows.of(events, ["passage"], ["message", "writes"])
+    counted = materialize(ordered.scan(running={"writer_no": F.col("writes")}).rows)
+    writers = counted.where("writes = 1").selectExpr("passage", "writer_no", "message AS original")
+    traced = counted.where("writes = 0").join(writers, ["passage", "writer_no"])
+    return traced.drop("writes", "writer_no")
+
+
 def _chain_positions(links: DataFrame) -> DataFrame:
     """Follow ``parent`` links that never fork to each chain's start, by pointer jumping.
 

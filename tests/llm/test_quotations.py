@@ -67,6 +67,12 @@ def test_stock_phrases_missing_parents_and_later_originals(spark):
     assert parents == {0: None, 1: None, 2: 1, 3: 2, 4: None, 5: None, 9: None}
 
 
+def test_a_phrase_that_everyone_writes_links_to_its_latest_writer(spark, many_tasks):
+    rows = [(1, turn, "user", "> Agreed.\nAgreed.") for turn in range(12)]
+    parents = {row[1]: row[2] for row in links_of(spark, rows + rows[3:6])}
+    assert parents == {turn: turn - 1 if turn else None for turn in range(12)}
+
+
 def test_a_long_chain_is_rendered_in_parts(spark):
     rows = [(1, n, "user", f"> message {n - 1}\nmessage {n}") for n in range(21)]
     extra = {name: F.lit(name) for name in ("scope", "message", "parent", "position")}
