@@ -12,10 +12,16 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from emberbook.functions import trees
 from emberbook.functions.columns import let
 from emberbook.functions.text import is_filled
 
-STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # Left as they are, these limits make a deep document or a long number count as malformed.
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
 OBJECT = "map<string, string>"
 
 # Unicode reserves this code point for a program's internal use.
@@ -27,6 +33,9 @@ _PLAIN_INTEGER = r"(?!-0)-?\d++(?![.eE])"
 _MAY_HOLD_FRACTION = r"[-.eE][-+\d]++\s*+[,\]}]"
 _UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?!\s*+:)'
 _SURROGATE = r"\\uD[89A-F][0-9A-F]{2}"
+_SURROGATE_PAIR = r"\\uD[89AB]..\\uD[C-F].."
+_KEY = rf"(?:{_STRING}\s*+:\s*+)?+"
+_SCALAR_MEMBER = rf"{_KEY}(?:{_STRING}|[-+.\w]++)"
 
 
 def parse(text: Column, data_type: str) -> Column:
@@ -135,3 +144,79 @@ def entries(text: Column) -> Column:
     return F.filter(
         described_members(text), lambda entry: is_filled(entry["key"]) & entry["text"].isNotNull()
     )
+
+
+def quote(text: Column) -> Column:
+    """A text as a JSON string."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def scalar_text(token: Column) -> Column:
+    """The content of a JSON string, or the spelling of any other scalar."""
+    unescaped = F.get_json_object(token, "$")
+    return F.when(token.contains("\\"), unescaped).otherwise(F.btrim(token, F.lit('"')))
+
+
+def has_lone_surrogate(token: Column) -> Column:
+    """Whether a JSON string spells half a character, which no UTF-8 text can hold."""
+    whole_characters = rf"(?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+"
+    return token.contains("\\u") & token.rlike(rf"(?i)\A{whole_characters}{_SURROGATE}")
+
+
+def fold_member(
+    text: Column,
+    name: str,
+    value_type: str,
+    scalar: Callable[[Column], Column],
+    branch: Callable[[Column, Column], Column],
+) -> Column:
+    """Reduce one member of an object from the inside out, at any depth; null if there is none.
+
+    ``scalar`` gets each scalar as it is written. ``branch`` gets the reduced members of an object,
+    each name once, or the items of a list, which have no key; and the bracket that opened them.
+    """
+
+    def key(member: Column) -> Column:
+        written = F.regexp_extract_all(member, F.lit(rf"\A({_STRING})\s*+:"))
+        return F.get(F.transform(written, scalar_text), 0)
+
+    def leaf(member: Column) -> Column:
+        return trees.node(key(member), let(F.regexp_replace(member, rf"\A{_KEY}", ""), scalar))
+
+    def step(run: Column, number: Column) -> Column:
+        bracket = F.regexp_extract(run, rf"\A{_KEY}(.)", 1)
+        scalars = F.regexp_extract_all(run, F.lit(rf"\G(?:\A{_KEY}.)?+[\s,]*+({_SCALAR_MEMBER})"))
+        # The outermost brackets are passed over, so that the fold ends with their members.
+        opens = F.when(number > 0, bracket.isin("[", "{"))
+        opening = F.translate(bracket, "]}", "[{")
+        return trees.step(opens, opening, key(run), F.transform(scalars, leaf))
+
+    def close(children: Column, bracket: Column) -> Column:
+        distinct = F.when(bracket == "{", first_per_key(children)).otherwise(children)
+        return let(distinct, lambda found: branch(found, bracket))
+
+    def reduce_member(document: Column) -> Column:
+        run = rf"{_KEY}[\[\]{{}}](?:[\s,]*+{_SCALAR_MEMBER})*+"
+        runs = F.regexp_extract_all(document, F.lit(run), 0)
+        inner = let(runs, lambda found: F.slice(found, 1, F.size(found) - 1))
+        nodes = trees.fold(F.transform(inner, step), value_type, close)
+        is_object = parse(document, f"struct<`{_MARK}`: string>").isNotNull()
+        wanted = F.filter(nodes, lambda found: found["key"] == name)
+        return F.when(is_object, F.get(wanted, 0)["value"])
+
+    return let(text, reduce_member)
+
+
+def leaves(text: Column, inside: str) -> Column:
+    """List path, kind and text of every scalar below the member ``inside``."""
+
+    def leaf(token: Column) -> Column:
+        found = (
+            F.when(token.startswith('"'), "string")
+            .when(token.isin("true", "false"), "boolean")
+            .when(token == "null", "null")
+            .otherwise("number")
+        )
+        return trees.leaf(found, scalar_text(token))
+
+    return fold_member(text, inside, trees.LEAVES, leaf, lambda nodes, _: trees.leaves_below(nodes))

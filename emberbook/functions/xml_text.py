@@ -1,192 +1,270 @@
-"""XML reading, and conversion between XML and JSON, over Arrow batches.
+"""Reading XML documents of any shape and depth with built-in expressions.
 
-Messages have no fixed schema or depth, which ``from_xml`` and ``to_xml`` need, and ``xpath``
-fails the whole task on a cut-off line. Every function here gives null for a document that
-it cannot handle.
+``from_xml`` needs a fixed schema and keeps only one of several equally named elements, and
+``xpath`` fails the whole task on a cut-off line. Every function here gives null for a document
+that isn't well-formed. Entities that a document declares itself are never expanded, so none can
+reach outside or blow up; a document that uses one is unreadable.
 """
 
-import json
-import re
-import sys
-from collections.abc import Callable, Iterator
-from xml.etree.ElementTree import Element, TreeBuilder
-from xml.parsers import expat
-from xml.sax.saxutils import escape
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-# Tasks carry these helpers with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_PAIRS = pa.list_(pa.struct({"key": pa.string(), "value": pa.string()}))
-_LEAVES = pa.list_(
-    pa.struct({"leaf_path": pa.string(), "leaf_kind": pa.string(), "leaf_text": pa.string()})
+from emberbook.functions import json_text, trees
+from emberbook.functions.columns import let
+from emberbook.functions.text import full_match, replace_each, strip
+
+# The entities that every document knows. The ampersand is last, since it must be resolved last.
+ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
+ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "\n": "&#10;"}
+FORBIDDEN = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
+# XML allows all letters in names but three.
+LETTER = r"[\p{L}&&[^ªµº]]"
+
+_NAME = rf"[{LETTER}_:][{LETTER}\p{{Nd}}\p{{M}}_:.·-]*+"
+_REFERENCE = r"&(?:lt|gt|quot|apos|amp|#[0-9]++|#x\p{XDigit}++);"
+_QUOTED = r""""[^"]*+"|'[^']*+'"""
+_ATTRIBUTE = (
+    rf"\s++(?<attribute>{_NAME})(?!(?:{_QUOTED}|(?!\s\k<attribute>\s*+=)[^>])*+\s)"
+    rf"""\s*+=\s*+(?:"(?:[^<&"]++|{_REFERENCE})*+"|'(?:[^<&']++|{_REFERENCE})*+')"""
 )
+_TAG = rf"</{_NAME}\s*+>|<{_NAME}(?:{_ATTRIBUTE})*+\s*+/?>"
+_CDATA = r"<!\[CDATA\[(?s:.*?)\]\]>"
+_REMARK = rf"<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)[\s?]){_NAME}(?s:.*?)\?>"
+_DOCTYPE = rf"""<!DOCTYPE\s(?:{_QUOTED}|\[(?:{_REMARK}|{_QUOTED}|[^\]])*+\]|[^>])*+>"""
+_PROLOG = rf"\ufeff?+(?:<\?xml\s++version[^?]*+\?>)?+(?:\s|{_REMARK})*+(?:{_DOCTYPE})?+"
+_TOKENS = rf"{_PROLOG}(?:[^<&\]]++|{_TAG}|{_REFERENCE}|\](?!\]>)|{_CDATA}|{_REMARK})*+"
+_UNUSUAL_MARKUP = r"<(?!/?+[^\s/>!?]++>)"
 
-_BARE_IN_JSON = re.compile(r"true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?")
-_ELEMENT_NAME = re.compile(r"[^\W\d][\w.-]*")
-_FORBIDDEN_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ud800-\udfff\ufffe\uffff]")
-_LINE_BREAKS = {"\r": "&#13;", "\n": "&#10;"}
+# Characters that XML forbids, and that can therefore mark the parts of a checked document.
+_NEXT_NODE, _NAME_END, _NOTHING = "\x01", "\x02", "\x03"
+_BARE_IN_JSON = r"true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?"
+_TEXTS = "array<struct<key: string, value: string>>"
 
 
-class _Number(str):
-    """A JSON number, kept as it was written."""
+def child_texts(document: Column, root: str) -> Column:
+    """List ``(key, value)`` with the name and all the text of each child of the root."""
+    return _elements(_fold(document, root, "string", lambda text: text, _joined))
 
 
-def _per_document(text: Column, convert: Callable[[str], object], result: pa.DataType) -> Column:
-    def attempt(document: str | None) -> object:
-        try:
-            return None if document is None else convert(document)
-        except (expat.ExpatError, ValueError, RecursionError):
-            return None
+def child_fields(document: Column, root: str) -> Column:
+    """Like ``child_texts``, but each value is the ``text`` and the child's own ``fields``."""
 
-    @F.arrow_udf(from_arrow_type(result))
-    def convert_documents(documents: pa.Array) -> pa.Array:
-        return pa.array(map(attempt, documents.to_pylist()), result, size=len(documents))
+    def value(text: Column, fields: Column) -> Column:
+        return F.struct(text.alias("text"), fields.alias("fields"))
 
-    return convert_documents(text)
+    def branch(children: Column) -> Column:
+        return let(_only_texts(children), lambda texts: value(_joined(texts), _elements(texts)))
 
+    value_type, no_fields = f"struct<text: string, fields: {_TEXTS}>", F.array().cast(_TEXTS)
+    return _elements(_fold(document, root, value_type, lambda text: value(text, no_fields), branch))
 
-def _read_xml(document: str, root: str) -> Element:
-    builder, parser = TreeBuilder(), expat.ParserCreate()
-    parser.buffer_text = True
-    parser.StartElementHandler = builder.start
-    parser.EndElementHandler = builder.end
-    parser.CharacterDataHandler = builder.data
-    parser.Parse(document, True)
-    element = builder.close()
-    if element.tag != root:
-        raise ValueError(f"root element is not {root}")
-    return element
 
+def child_values(document: Column, root: str) -> Column:
+    """Like ``child_texts``, but a child that has children is given as JSON."""
 
-def _read_json(document: str) -> object:
-    # ``int`` refuses NaN and Infinity, which are not JSON.
-    return json.loads(document, parse_int=_Number, parse_float=_Number, parse_constant=int)
+    def value(text: Column, is_json: bool) -> Column:
+        return F.struct(text.alias("text"), F.lit(is_json).alias("is_json"))
 
+    def as_json(child: Column) -> Column:
+        text, is_json = child["value"]["text"], child["value"]["is_json"]
+        return trees.node(child["key"], F.when(is_json, text).otherwise(_json_scalar(text)))
 
-def _read_object(document: str, root: str) -> dict:
-    content = _read_json(document)
-    if not isinstance(content, dict) or not isinstance(content.get(root), dict):
-        raise ValueError(f"no object {root}")
-    return content[root]
+    def branch(children: Column) -> Column:
+        return value(_json_object(F.transform(_elements(children), as_json)), True)
 
+    value_type = "struct<text: string, is_json: boolean>"
+    nodes = _fold(document, root, value_type, lambda text: value(text, False), branch)
+    return _only_texts(_elements(nodes))
 
-def _all_text(element: Element) -> str:
-    return "".join(element.itertext()) if len(element) else element.text or ""
 
+def to_json(document: Column, root: str) -> Column:
+    """The root's content as JSON. Repeated names become lists; ``007`` stays a string."""
+    return _root_value(_fold(document, root, "string", _json_scalar, _json_object), _json_object)
 
-def _stripped_text(element: Element) -> str:
-    return _all_text(element).strip(" \t\r\n")
 
+def leaves(document: Column, root: str) -> Column:
+    """List the path below the root and the text of every element without child elements."""
 
-def _element_as_json(element: Element) -> str:
-    if not len(element):
-        text = _stripped_text(element)
-        return text if _BARE_IN_JSON.fullmatch(text) else json.encoder.encode_basestring(text)
-    by_name: dict[str, list[str]] = {}
-    for child in element:
-        by_name.setdefault(child.tag, []).append(_element_as_json(child))
-    members = (
-        f'"{name}":' + (values[0] if len(values) == 1 else f"[{','.join(values)}]")
-        for name, values in by_name.items()
-    )
-    return "{" + ",".join(members) + "}"
-
-
-def _check_name(name: str) -> None:
-    if not _ELEMENT_NAME.fullmatch(name):
-        raise ValueError("not an element name")
-    if not name.isascii():
-        # XML allows fewer letters in names than Unicode has.
-        _read_xml(f"<{name}/>", name)
-
-
-def _value_as_xml(name: str, value: object, in_list: bool = False) -> str:
-    _check_name(name)
-    if isinstance(value, list):
-        if in_list:
-            raise ValueError("a list inside a list has no element name")
-        return "".join(_value_as_xml(name, item, in_list=True) for item in value)
-    if isinstance(value, dict):
-        content = "".join(_value_as_xml(*member) for member in value.items())
-    elif not isinstance(value, str):
-        content = json.dumps(value)
-    elif _FORBIDDEN_IN_XML.search(value):
-        raise ValueError("character not allowed in XML")
-    else:
-        content = escape(value, _LINE_BREAKS)
-    return f"<{name}>{content}</{name}>"
-
-
-def _xml_leaves(element: Element, path: str) -> Iterator[tuple[str, str, str]]:
-    if not len(element):
-        yield path, "string", element.text or ""
-    for child in element:
-        yield from _xml_leaves(child, f"{path}/{child.tag}")
-
-
-def _json_leaves(value: object, path: str) -> Iterator[tuple[str, str, str]]:
-    if isinstance(value, dict):
-        for name, member in value.items():
-            yield from _json_leaves(member, f"{path}/{name}")
-    elif isinstance(value, list):
-        for item in value:
-            yield from _json_leaves(item, path)
-    elif isinstance(value, str):
-        yield path, "number" if isinstance(value, _Number) else "string", value
-    else:
-        yield path, "null" if value is None else "boolean", json.dumps(value)
-
-
-def child_texts(document: Column, root: str, path: str = "*") -> Column:
-    """List ``(key, value)`` with the name and all the text of each element at ``path``."""
-    return _per_document(
-        document,
-        lambda text: [(e.tag, _all_text(e)) for e in _read_xml(text, root).iterfind(path)],
-        _PAIRS,
-    )
+    def branch(children: Column) -> Column:
+        return trees.leaves_below(_elements(children))
 
+    def leaf(text: Column) -> Column:
+        return trees.leaf(F.lit("string"), text)
 
-def child_values(document: Column, root: str) -> Column:
-    """List the root's children as stripped text, or as JSON if they have children."""
-    return _per_document(
-        document,
-        lambda text: [
-            (child.tag, _element_as_json(child) if len(child) else _stripped_text(child))
-            for child in _read_xml(text, root)
-        ],
-        _PAIRS,
-    )
+    return _root_value(_fold(document, root, trees.LEAVES, leaf, branch), branch)
 
 
-def xml_to_json(document: Column, root: str) -> Column:
-    """The root's content as JSON. Repeated names become lists; ``007`` stays a string."""
-    return _per_document(
-        document, lambda text: _element_as_json(_read_xml(text, root)), pa.string()
-    )
+def from_json(document: Column, root: str) -> Column:
+    """The object ``root`` of a JSON object as XML on one line, or null if XML cannot hold it."""
+    # A fault anywhere is written as a forbidden character, which one test at the end finds.
+    fault = F.lit(_NOTHING)
 
+    def value(bracket: Column, contents: Column) -> Column:
+        return F.struct(bracket.alias("bracket"), contents.alias("contents"))
 
-def json_to_xml(document: Column, root: str) -> Column:
-    """The member ``root`` as an XML document on one line, or null if XML cannot hold it."""
-    return _per_document(
-        document, lambda text: _value_as_xml(root, _read_object(text, root)), pa.string()
-    )
+    def scalar(token: Column) -> Column:
+        text = replace_each(json_text.scalar_text(token), ESCAPES)
+        content = F.when(json_text.has_lone_surrogate(token), fault).otherwise(text)
+        return value(F.lit(""), F.array(content))
+
+    def elements(member: Column) -> Column:
+        name = member["key"]
+        tagged = F.transform(member["value"]["contents"], lambda content: _tagged(name, content))
+        is_name = full_match(name, rf"[{LETTER}_][{LETTER}\p{{Nd}}_.-]*+")
+        return F.when(is_name, F.array_join(tagged, "")).otherwise(fault)
+
+    def item(member: Column) -> Column:
+        inner = member["value"]
+        return F.when(inner["bracket"] == "[", fault).otherwise(inner["contents"][0])
+
+    def branch(members: Column, bracket: Column) -> Column:
+        content = F.array(F.array_join(F.transform(members, elements), ""))
+        return value(bracket, F.when(bracket == "{", content).otherwise(F.transform(members, item)))
 
+    def written(found: Column) -> Column:
+        content = F.get(found["contents"], 0)
+        fits = (found["bracket"] == "{") & ~content.rlike(FORBIDDEN)
+        return F.when(fits, _tagged(F.lit(root), content))
 
-def xml_leaves(document: Column, root: str) -> Column:
-    """List path, kind and text of every element without child elements."""
-    return _per_document(
-        document, lambda text: list(_xml_leaves(_read_xml(text, root), root)), _LEAVES
+    value_type = "struct<bracket: string, contents: array<string>>"
+    return let(json_text.fold_member(document, root, value_type, scalar, branch), written)
+
+
+def _fold(
+    document: Column,
+    root: str,
+    value_type: str,
+    leaf: Callable[[Column], Column],
+    branch: Callable[[Column], Column],
+) -> Column:
+    """The nodes in the root. Text between elements is a leaf too, but one without a key.
+
+    One replacement marks all elements without children, so only the tags of the others, two in a
+    usual message, take a step of the fold.
+    """
+
+    def leaf_node(part: Column) -> Column:
+        name = F.when(part.contains(_NAME_END), F.substring_index(part, _NAME_END, 1))
+        return trees.node(name, let(_resolved(F.substring_index(part, _NAME_END, -1)), leaf))
+
+    def step(piece: Column) -> Column:
+        tag = F.substring_index(piece, ">", 1)
+        name, opens = F.substring_index(tag, "/", -1), F.when(tag != "", ~tag.startswith("/"))
+        parts = F.array_remove(F.split(F.substr(piece, F.length(tag) + 2), _NEXT_NODE), "")
+        return trees.step(opens, name, name, F.transform(parts, leaf_node))
+
+    def content(text: Column) -> Column:
+        checked = F.when(_has_sound_tokens(text), _with_plain_tags(text))
+        in_root = rf"(?s)\A\ufeff?+\s*+<{root}>(.*)</{root}>\s*+\z"
+        return F.get(F.regexp_extract_all(checked, F.lit(in_root)), 0)
+
+    marked = F.regexp_replace(
+        let(document, content),
+        r"<([^/>]++)>([^<]*+)</\1>",
+        f"{_NEXT_NODE}$1{_NAME_END}$2{_NEXT_NODE}",
     )
+    steps = F.transform(F.split(F.concat(F.lit(f">{_NOTHING}"), marked), "<"), step)
+    return trees.fold(steps, value_type, lambda children, _: branch(children))
+
+
+def _has_sound_tokens(document: Column) -> Column:
+    def is_allowed(reference: Column) -> Column:
+        return F.coalesce(~_character(reference).rlike(FORBIDDEN), F.lit(False))
+
+    references = F.regexp_extract_all(document, F.lit(rf"{_CDATA}|{_REMARK}|&#(\w++);"))
+    sound_references = F.forall(F.array_remove(references, ""), is_allowed)
+    sound = full_match(document, _TOKENS) & ~document.rlike(FORBIDDEN)
+    return sound & (~document.contains("&#") | sound_references)
+
+
+def _with_plain_tags(document: Column) -> Column:
+    """Leave only ``<name>``, ``</name>`` and text, with line feeds as the only line ends."""
 
+    def plain(token: Column) -> Column:
+        escaped = replace_each(F.regexp_extract(token, r"(?s)\[CDATA\[(.*)\]\]>", 1), ESCAPES)
+        name = F.regexp_extract(token, r"<(/?[^\s/>]++)", 1)
+        return (
+            F.when(~token.startswith("<"), token)
+            .when(token.startswith("<!["), F.concat(F.lit(_NOTHING), escaped))
+            .when(token.startswith("<!") | token.startswith("<?"), "")
+            .when(token.endswith("/>"), _tagged(name, F.lit("")))
+            .otherwise(F.concat(F.lit("<"), name, F.lit(">")))
+        )
 
-def json_leaves(document: Column, root: str) -> Column:
-    """List path, kind and text of every scalar under the member ``root``."""
-    return _per_document(
-        document, lambda text: list(_json_leaves(_read_json(text)[root], root)), _LEAVES
+    text = replace_each(document, {"\r\n": "\n", "\r": "\n"})
+    token = rf"[^<]++|{_TAG}|{_CDATA}|{_REMARK}|{_DOCTYPE}|<\?[^>]*+>"
+    rewritten = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(token), 0), plain), "")
+    return F.when(document.rlike(_UNUSUAL_MARKUP), rewritten).otherwise(text)
+
+
+def _resolved(text: Column) -> Column:
+    """Replace the references in a text by what they stand for."""
+
+    def resolve(part: Column) -> Column:
+        character = _character(F.btrim(part, F.lit("&#;")))
+        return F.when(part.startswith("&#"), character).otherwise(replace_each(part, ENTITIES))
+
+    parts = F.regexp_extract_all(text, F.lit("&[^;]++;|[^&]++"), 0)
+    resolved = F.when(text.contains("&"), F.array_join(F.transform(parts, resolve), ""))
+    return F.replace(resolved.otherwise(text), F.lit(_NOTHING))
+
+
+def _character(number: Column) -> Column:
+    """The character with a decimal number, or a hexadecimal one after ``x``; null if none has."""
+
+    def decode(code: Column) -> Column:
+        exists = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        # The first character is only there so that a byte order mark isn't taken for one.
+        pair = F.unhex(F.concat(F.lit("00000020"), F.lpad(F.hex(code), 8, "0")))
+        return F.when(exists, F.substr(F.decode(pair, "UTF-32"), F.lit(2)))
+
+    hexadecimal = F.conv(F.regexp_extract(number, r"\Ax0*(\w{1,6})\z", 1), 16, 10)
+    decimal = F.when(number.startswith("x"), hexadecimal).otherwise(number)
+    return let(decimal.try_cast("int"), decode)
+
+
+def _elements(nodes: Column) -> Column:
+    return F.filter(nodes, lambda found: found["key"].isNotNull())
+
+
+def _only_texts(nodes: Column) -> Column:
+    return F.transform(nodes, lambda found: trees.node(found["key"], found["value"]["text"]))
+
+
+def _joined(nodes: Column) -> Column:
+    return F.array_join(nodes["value"], "")
+
+
+def _tagged(name: Column, content: Column) -> Column:
+    return F.concat(F.lit("<"), name, F.lit(">"), content, F.lit("</"), name, F.lit(">"))
+
+
+def _root_value(nodes: Column, branch: Callable[[Column], Column]) -> Column:
+    """The root always starts with text, which is all it has if it is a leaf itself."""
+    return let(
+        nodes, lambda found: F.when(F.size(found) == 1, found[0]["value"]).otherwise(branch(found))
     )
+
+
+def _json_scalar(text: Column) -> Column:
+    text = strip(text)
+    return F.when(full_match(text, _BARE_IN_JSON), text).otherwise(json_text.quote(text))
+
+
+def _json_object(nodes: Column) -> Column:
+    def members(children: Column) -> Column:
+        def merged(name: Column) -> Column:
+            values = F.filter(children, lambda child: child["key"] == name)["value"]
+            listed = F.concat(F.lit("["), F.array_join(values, ","), F.lit("]"))
+            return trees.node(name, F.when(F.size(values) > 1, listed).otherwise(values[0]))
+
+        names = F.array_distinct(children["key"])
+        distinct = F.when(F.size(names) < F.size(children), F.transform(names, merged))
+        return F.transform(
+            distinct.otherwise(children),
+            lambda child: F.concat(F.lit('"'), child["key"], F.lit('":'), child["value"]),
+        )
+
+    return F.concat(F.lit("{"), F.array_join(let(_elements(nodes), members), ","), F.lit("}"))

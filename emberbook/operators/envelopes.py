@@ -55,15 +55,14 @@ def json_members() -> Column:
     return json_text.members(strip("body"), inside=ROOT)
 
 
-def open_envelopes(lines: DataFrame, wire_formats: Sequence[str] = WIRE_FORMATS) -> DataFrame:
-    """Add ``readable``, the headers and ``payload`` to rows of ``wire_format`` and ``body``."""
-    wire_format, body = F.col("wire_format"), strip("body")
-    members = F.when(wire_format == JSON, json_members() if JSON in wire_formats else None)
-    if xml_formats := [name for name in wire_formats if name != JSON]:
-        children = xml_text.child_texts(F.when(wire_format.isin(xml_formats), body), ROOT)
-        usable = F.when(wire_format == XML_URL, _url_decoded(children)).otherwise(children)
-        members = members.otherwise(F.map_from_entries(json_text.first_per_key(usable)))
-    return _with_headers(lines, members)
+def open_envelopes(
+    lines: DataFrame, wire_formats: Sequence[str] = WIRE_FORMATS, xml_as_json: bool = False
+) -> DataFrame:
+    """Add ``readable``, the headers and ``payload`` to rows of ``wire_format`` and ``body``.
+
+    With ``xml_as_json``, a payload of XML elements is given as JSON instead of as all its text.
+    """
+    return _with_headers(lines, _members(tuple(wire_formats), xml_as_json))
 
 
 def open_json(documents: DataFrame) -> DataFrame:
@@ -95,6 +94,15 @@ def with_entries(messages: DataFrame) -> DataFrame:
     return with_parsed(messages, "entries", _payload_entries())
 
 
+def filing_fault() -> Column:
+    """Why a line that has its ``entries`` cannot be filed by topic; null if it can."""
+    return (
+        F.when(~F.col("readable"), "no_envelope")
+        .when(F.isnull("topic"), "no_topic")
+        .when(F.isnull("entries"), "no_payload")
+    )
+
+
 def with_members(messages: DataFrame) -> DataFrame:
     """Add the payload's ``members`` as a map, which is quicker if only texts are needed."""
     return with_parsed(messages, "members", _payload_members())
@@ -102,9 +110,19 @@ def with_members(messages: DataFrame) -> DataFrame:
 
 def with_xml_fields(documents: DataFrame) -> DataFrame:
     """Open the XML in ``body``, adding ``fields``: the name and text of the payload's children."""
-    fields = xml_text.child_texts(strip("body"), ROOT, f"{PAYLOAD}/*")
-    marked = documents.withColumns({"wire_format": F.lit(XML), "fields": fields})
-    return open_envelopes(marked, [XML]).drop("payload")
+    children = json_text.first_per_key(F.col("_children"))
+    members = F.transform_values(F.map_from_entries(children), lambda _, child: child["text"])
+    payloads = F.filter("_children", lambda child: child["key"] == PAYLOAD)
+    opened = _with_headers(with_parsed(documents, "_children", _xml_children()), members)
+    fields = F.flatten(payloads["value"]["fields"])
+    return opened.withColumn("fields", fields).drop("payload", "_children")
+
+
+@cache
+def xml_form_fields() -> Column:
+    """The ``(key, value)`` pairs that stand for the XML envelope in ``body`` in a form."""
+    children = xml_text.child_values(strip("body"), ROOT)
+    return F.transform(children, lambda child: child.withField("value", strip(child["value"])))
 
 
 @cache
@@ -125,6 +143,26 @@ def with_forms(rows: DataFrame, form_fields: Column) -> DataFrame:
     return with_parsed(rows, "form_fields", form_fields).withColumns(forms).drop("form_fields")
 
 
+@cache
+def _members(wire_formats: Sequence[str], xml_as_json: bool) -> Column:
+    wire_format = F.col("wire_format")
+    members = F.when(wire_format == JSON, json_members() if JSON in wire_formats else None)
+    if xml_formats := [name for name in wire_formats if name != JSON]:
+        read = xml_text.child_values if xml_as_json else xml_text.child_texts
+        usable = let(
+            read(strip("body"), ROOT),
+            lambda found: F.when(wire_format == XML_URL, _url_decoded(found)).otherwise(found),
+        )
+        by_name = F.map_from_entries(json_text.first_per_key(usable))
+        members = members.when(wire_format.isin(xml_formats), by_name)
+    return members
+
+
+@cache
+def _xml_children() -> Column:
+    return xml_text.child_fields(strip("body"), ROOT)
+
+
 @cache
 def _payload_entries() -> Column:
     return json_text.entries(F.col("payload"))

@@ -6,7 +6,7 @@ Each document is written on a line of its own and carries its ``message_id``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberbook.functions import xml_text
+from emberbook.functions import json_text, xml_text
 from emberbook.functions.text import strip
 from emberbook.operators import envelopes
 from emberbook.operators.envelopes import JSON, ROOT, XML
@@ -26,9 +26,9 @@ def convert_xml_to_json(
     """
     lines = envelopes.lines_in(read_table(spark, data_dir, "hub_message"), XML)
     opening = F.format_string(f'{{"message_id":%d,"{ROOT}":', "message_id")
-    document = F.concat(opening, xml_text.xml_to_json(strip("body"), ROOT), F.lit("}"))
+    document = F.concat(opening, xml_text.to_json(strip("body"), ROOT), F.lit("}"))
     written = _write_documents(lines, document, "no_envelope", output_folder(spark, output_dir))
-    return written.select("message_id", F.inline(xml_text.json_leaves(F.col("value"), ROOT)))
+    return _list_leaves(written, json_text.leaves(F.col("value"), ROOT))
 
 
 def convert_json_to_xml(
@@ -40,12 +40,16 @@ def convert_json_to_xml(
     """
     lines = envelopes.lines_in(read_table(spark, data_dir, "hub_message"), JSON)
     attribute = F.format_string(' message_id="%d"', "message_id")
-    document = F.overlay(xml_text.json_to_xml(strip("body"), ROOT), attribute, len(ROOT) + 2, 0)
+    document = F.overlay(xml_text.from_json(strip("body"), ROOT), attribute, len(ROOT) + 2, 0)
     is_envelope = envelopes.json_members().isNotNull()
     reason = F.when(is_envelope, "not_expressible_in_xml").otherwise("no_envelope")
     written = _write_documents(lines, document, reason, output_folder(spark, output_dir))
-    leaves = written.select("message_id", F.inline(xml_text.xml_leaves(F.col("value"), ROOT)))
-    return leaves.drop("leaf_kind")
+    return _list_leaves(written, xml_text.leaves(F.col("value"), ROOT)).drop("leaf_kind")
+
+
+def _list_leaves(written: DataFrame, leaves: Column) -> DataFrame:
+    rows = written.select("message_id", F.inline(leaves))
+    return rows.withColumn("leaf_path", F.concat(F.lit(ROOT), "leaf_path"))
 
 
 def _write_documents(

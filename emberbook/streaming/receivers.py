@@ -7,7 +7,6 @@ may as well come from a message broker as from files.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberbook.functions import xml_text
 from emberbook.functions.text import folder_name, repair, strip
 from emberbook.operators import envelopes
 from emberbook.operators.envelopes import JSON, XML, XML_URL
@@ -39,11 +38,7 @@ def _by_topic(rows: DataFrame, *columns: str) -> DataFrame:
 def filing_flow(lines: DataFrame, wire_format: str, text: Column, output: Location) -> Flow:
     """File each payload entry by topic as a line of its key and the given form of its ``text``."""
     opened = envelopes.open_envelopes(envelopes.lines_in(lines, wire_format), [wire_format])
-    reason = (
-        F.when(~F.col("readable"), "no_envelope")
-        .when(F.isnull("topic"), "no_topic")
-        .when(F.isnull("entries"), "no_payload")
-    )
+    reason = envelopes.filing_fault()
     messages = envelopes.with_entries(opened).select(
         *("message_id", "wire_format", "topic", "entries"),
         reason.alias("reason"),
@@ -132,9 +127,8 @@ def route_messages_by_topic(
 
 def publishing_flow(lines: DataFrame, output: Location) -> Flow:
     """Put JSON and XML envelopes into an outbox as form bodies, one per line."""
-    is_json, body = F.col("wire_format") == JSON, strip("body")
-    xml_fields = xml_text.child_values(F.when(~is_json, body), envelopes.ROOT)
-    fields = F.when(is_json, envelopes.json_form_fields()).otherwise(xml_fields)
+    is_json = F.col("wire_format") == JSON
+    fields = F.when(is_json, envelopes.json_form_fields()).otherwise(envelopes.xml_form_fields())
     encoded = envelopes.with_forms(envelopes.lines_in(lines, JSON, XML), fields)
     unreadable = F.isnull("form_body")
 

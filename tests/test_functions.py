@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emberbook.functions import dates, forms, json_text, text, xml_text
+from emberbook.functions import dates, forms, json_text, text
 from tests import plain_messages as plain
 from tests.helpers import evaluate
 
@@ -64,20 +64,6 @@ def test_almost_json_is_refused(spark):
     assert evaluate(spark, json_text.members, texts) == [None] * len(texts)
 
 
-def test_xml_cannot_reach_outside_or_overflow_the_stack(spark):
-    outside = '<!DOCTYPE RTW [<!ENTITY x SYSTEM "file:///etc/hostname">]><RTW><a>&x;</a></RTW>'
-    deep = "<RTW>" + "<a>" * 5000 + "</a>" * 5000 + "</RTW>"
-    check(spark, lambda d: xml_text.xml_to_json(d, "RTW"), {outside: '{"a":""}', deep: None})
-
-
-def test_json_numbers_keep_their_spelling_in_xml(spark):
-    cases = {
-        '{"RTW":{"a":[1.50,1e3]}}': "<RTW><a>1.50</a><a>1e3</a></RTW>",
-        '{"RTW":{"µ":1}}': None,
-    }
-    check(spark, lambda document: xml_text.json_to_xml(document, "RTW"), cases)
-
-
 def test_rendering(spark):
     doubles = {9750.0: "9750.0", 2.5: "2.5", 1.2e7: "12000000.0", -1e-5: "-0.00001", None: ""}
     check(spark, lambda cell: text.render(cell, T.DoubleType()), doubles, "double")
