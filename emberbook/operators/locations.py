@@ -4,17 +4,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberbook.functions.columns import constant, let
-from emberbook.functions.text import (
-    MISDECODED_CAPITALS,
-    MISDECODED_LETTERS,
-    full_match,
-    replace_each,
-)
+from emberbook.functions.text import MISDECODED_CAPITALS, MISDECODED_LETTERS, replace_each
 
-BASEMENT = r"[bu][0-9]{1,2}|(?:basement|cellar|kjeller)(?: ?[0-9]{1,2})?"
-GROUND_FLOOR = r"gf|ground floor"
-UPPER_FLOOR = r"[0-9]{1,3}(?:st|nd|rd|th|\.)? ?(?:floor|fl|f)|(?:floor|level) ?[0-9]{1,3}"
-ANY_FLOOR = rf"\b({BASEMENT}|{GROUND_FLOOR}|{UPPER_FLOOR})\b\.?"
+# A floor in words, and the short codes, which could also be the number of a room.
+FLOOR_WORDS = (
+    r"ground floor|(?:basement|cellar|kjeller|floor|level) ?[0-9]{1,3}"
+    r"|[0-9]{1,3}(?:st|nd|rd|th|\.)? ?(?:floor|fl|etasje|etg)"
+)
+FLOOR_CODE = r"gf|[bu][0-9]{1,2}|[0-9]{1,3}\.? ?f"
+NO_ROOM_BEFORE = r"(?<!\b(?:room|rom)(?: no\.?| nr\.?)? )"
+# An ordinal or a leading word is a floor wherever it stands.
+SURELY_A_FLOOR = r"(?=[a-z]|[0-9]+(?:st|nd|rd|th|\.))"
+# The text before, of and after the floor, by order of preference.
+FLOOR_PATTERNS = (
+    rf"\A(.*?)\b(?:{SURELY_A_FLOOR}|{NO_ROOM_BEFORE})({FLOOR_WORDS})\b\.?(.*)",
+    rf"\A(.*?)\b{NO_ROOM_BEFORE}({FLOOR_CODE})\b\.?(.*)",
+    r"\A(.*?)\b(basement|cellar|kjeller)\b\.?(.*)",
+)
 
 WING = r"(?:^|,) ?([^,]+?) wing(?= ?(?:,|$))"
 POSITION = (
@@ -37,8 +43,8 @@ def with_location_parts(rows: DataFrame, column: str) -> DataFrame:
     text, rest, place, floor_words = map(F.col, ("_text", "_rest", "_place", "_floor_words"))
     digits = _found(floor_words, "([0-9]+)").cast("int")
     floor_no = (
-        F.when(full_match(floor_words, GROUND_FLOOR), 0)
-        .when(full_match(floor_words, BASEMENT), -F.coalesce(digits, F.lit(1)))
+        F.when(floor_words.startswith("g"), 0)
+        .when(floor_words.rlike("^(b|u|cellar|kjeller)"), -F.coalesce(digits, F.lit(1)))
         .otherwise(digits)
     )
     area = _tidy(F.regexp_replace(place, POSITION, ""))
@@ -60,8 +66,8 @@ def with_location_parts(rows: DataFrame, column: str) -> DataFrame:
     standard = _or_null(F.concat_ws(", ", spot, F.concat("wing", F.lit(" wing"))))
     return (
         rows.withColumn("_text", _plain(F.col(column)))
-        .withColumn("_floor_words", F.regexp_extract(text, ANY_FLOOR, 1))
-        .withColumn("_rest", F.regexp_replace(text, ANY_FLOOR, ""))
+        .withColumn("_floor_words", _around_floor(text, "$2", F.lit("")))
+        .withColumn("_rest", _around_floor(text, "$1$3", text))
         .withColumn("_place", F.regexp_replace(rest, WING, ""))
         .withColumns(parts)
         .withColumns({"floor": floor, "standard_location": standard})
@@ -69,6 +75,12 @@ def with_location_parts(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _around_floor(text: Column, parts: str, without_floor: Column) -> Column:
+    """The wanted parts of the first pattern that fits. Only that one mention counts as a floor."""
+    options = (F.when(text.rlike(p), F.regexp_replace(text, p, parts)) for p in FLOOR_PATTERNS)
+    return F.coalesce(*options, without_floor)
+
+
 def _plain(text: Column) -> Column:
     damage = MISDECODED_LETTERS | MISDECODED_CAPITALS | MISDECODED_ACCENTS
     repaired = F.when(text.contains("Ã"), replace_each(text, damage)).otherwise(text)

@@ -11,6 +11,13 @@ CASES = {
     "CafÃ©, 2nd floor": (2, "café", None, None),
     "basement staircase": (-1, "stairwell", None, None),
     "level 3 room 12 in cabinet": (3, "room 12", "in cabinet", None),
+    "Room B12": (None, "room b12", None, None),
+    "Room U2 3rd floor": (3, "room u2", None, None),
+    "2F room B12": (2, "room b12", None, None),
+    "room 12 floor 3": (3, "room 12", None, None),
+    "Gang, 2. etg": (2, "gang", None, None),
+    "1F store B2": (1, "store b2", None, None),
+    "B2 wine cellar": (-2, "wine cellar", None, None),
     "somewhere": (None, "somewhere", None, None),
     " ": (None, None, None, None),
     None: (None, None, None, None),
