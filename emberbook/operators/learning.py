@@ -1,18 +1,15 @@
 """Model fitting steps that the learning jobs share."""
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberbook.functions.columns import constant
 from emberbook.sources.files import Location
-from emberbook.workspace import collect_bounded
+from emberbook.workspace import store
 
 HELD_OUT_EVERY = 5
-TOKEN_BUCKETS = 1 << 15
-MAX_CLASSES = 1000
+# Every class counts as having also seen this many different tokens, once each.
+SMOOTHED_VOCABULARY = 1 << 15
 
 
 def is_held_out(id_column: str) -> Column:
@@ -35,20 +32,36 @@ def save_and_reload(stages: list[Transformer], folder: Location) -> PipelineMode
     return PipelineModel.load(folder.path)
 
 
-def classify_tokens(rows: DataFrame, target: str, prediction: str, model: Location) -> DataFrame:
+def classify_tokens(
+    rows: DataFrame, id_column: str, target: str, prediction: str, model: Location
+) -> DataFrame:
     """Learn the text column ``target`` from ``tokens``, and add ``prediction`` to every row.
 
-    Naive Bayes over hashed tokens needs one pass and no vocabulary. The prediction is null if
-    there is nothing to learn from.
+    This is naive Bayes with its model in two stored tables, so neither classes nor tokens need a
+    limit. A row is scored for the classes that have one of its tokens, and for the commonest. The
+    prediction is null if there is nothing to learn from.
     """
-    training = training_rows(rows, target)
-    seen = collect_bounded(training.select(target).distinct(), MAX_CLASSES, f"values of {target}")
-    classes = sorted(name for (name,) in seen)
-    if len(classes) < 2:
-        return rows.withColumn(prediction, F.lit(classes[0] if classes else None).cast("string"))
-
-    class_number = F.array_position(constant(classes, "array<string>"), F.col(target)) - 1
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_BUCKETS)
-    fitted = NaiveBayes().fit(hashing.transform(training.withColumn("label", class_number)))
-    naming = IndexToString(inputCol="prediction", outputCol=prediction, labels=classes)
-    return save_and_reload([hashing, fitted, naming], model).transform(rows)
+    training = training_rows(rows, target).select(F.col(target).alias("class"), "tokens")
+    seen = training.select("class", F.explode("tokens").alias("token")).groupBy("token", "class")
+    weights = store(seen.agg(F.log1p(F.count("*")).alias("weight")), model / "weights")
+    sizes = F.count("*").alias("examples"), F.sum(F.size("tokens")).alias("length")
+    classes = store(training.groupBy("class").agg(*sizes), model / "classes")
+    commonest = classes.orderBy(F.desc("examples"), "class").first()
+
+    sized = rows.select(id_column, F.size("tokens").alias("size"), "tokens")
+    matched = sized.withColumn("token", F.explode("tokens")).join(weights, "token")
+    fallback = sized.select(id_column, "size", F.lit(commonest and commonest["class"]), F.lit(0.0))
+    # Added as decimals, so that a near tie doesn't depend on the order of the rows.
+    evidence = F.sum(F.col("weight").cast("decimal(8,6)")).alias("evidence")
+    unseen = F.col("size") * F.log(F.col("length") + SMOOTHED_VOCABULARY)
+    score = F.log("examples") + F.col("evidence") - unseen
+    best = (
+        matched.select(id_column, "size", "class", "weight")
+        .union(fallback)
+        .groupBy(id_column, "size", "class")
+        .agg(evidence)
+        .join(classes, "class")
+        .groupBy(id_column)
+        .agg(F.max(F.struct(score, "class"))["class"].alias(prediction))
+    )
+    return rows.join(best, id_column, "left")

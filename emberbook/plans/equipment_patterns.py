@@ -5,17 +5,17 @@ from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from emberbook.functions.columns import constant
 from emberbook.functions.text import is_filled
+from emberbook.operators.ordering import OrderedRows
 from emberbook.plans.register import Register
-from emberbook.workspace import collect_bounded, materialize, output_folder, store
+from emberbook.workspace import materialize, output_folder, store
 
-MAX_TYPE_CODES = 10_000
+MIXES_PER_TASK = 100_000
 
 
 def _equipment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,41 +65,57 @@ def cluster_buildings_by_equipment(
     clusters: int = 8,
     seed: int = 42,
 ) -> DataFrame:
-    """Group buildings by each type's share of their assets, and write the clusters' mean mixes."""
-    equipment = _equipment(spark, data_dir)
-    found = equipment.select(F.explode(F.map_keys("counts"))).distinct()
-    codes = sorted(code for (code,) in collect_bounded(found, MAX_TYPE_CODES, "type codes"))
-    axes = constant(codes, "array<string>")
-    shares = F.transform(
-        axes, lambda code: F.zeroifnull(F.col("counts")[code]) / F.col("asset_count")
-    )
-    buildings = equipment.select("building_id", "asset_count", shares.alias("mix"))
-    features = array_to_vector(F.col("mix"))
+    """Group buildings by each type's share of their assets, and write the clusters' mean mixes.
 
-    # Equal mixes are one weighted point. Fixed partitions and order make the seeding repeatable.
-    mixes = (
-        buildings.groupBy("mix")
-        .count()
-        .repartition(spark.sparkContext.defaultParallelism, "mix")
-        .sortWithinPartitions("mix")
-        .withColumn("features", features)
+    ``clusters/`` gets each cluster's size, and ``mean_mixes/`` its mean share of each type.
+    """
+    equipment, output = _equipment(spark, data_dir), output_folder(spark, output_dir)
+    shares = equipment.select("*", F.explode("counts").alias("type_code", "count")).selectExpr(
+        "building_id", "asset_count", "type_code", "count / asset_count AS share"
     )
-    members = buildings.withColumn("features", features)
-    if codes:
-        # The block solver fails when there are fewer distinct mixes than clusters.
-        learner = KMeans(k=clusters, seed=seed, solver="row", maxIter=15, tol=0.01)
-        model = learner.setWeightCol("count").setPredictionCol("cluster_no").fit(mixes)
-        members = model.transform(members)
-    else:
-        members = members.withColumn("cluster_no", F.lit(0))
-
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    summary = members.groupBy("cluster_no").agg(
-        F.count("*").alias("building_count"), F.map_from_arrays(axes, mean).alias("mean_mix")
+    members = materialize(shares.join(_assign_clusters(shares, clusters, seed), "building_id"))
+
+    size = F.count_distinct("building_id").alias("building_count")
+    sizes = store(members.groupBy("cluster_no").agg(size), output / "clusters")
+    sums = members.groupBy("cluster_no", "type_code").agg(F.sum("share").alias("total"))
+    means = sums.join(sizes, "cluster_no").selectExpr(
+        "cluster_no", "type_code", "total / building_count AS mean"
     )
-    summary = store(summary, output_folder(spark, output_dir) / "clusters")
-    squares = F.zip_with("mix", F.map_values("mean_mix"), lambda a, b: (a - b) * (a - b))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return members.join(summary, "cluster_no").select(
-        "building_id", "asset_count", "cluster_no", distance.alias("squared_distance")
+    means = store(means, output / "mean_mixes")
+    # The types that a building lacks add the mean's squared length, less its part in the others.
+    lengths = means.groupBy("cluster_no").agg(F.expr("sum(mean * mean) AS length"))
+    distance = F.expr("greatest(sum(share * (share - 2 * mean)) + max(length), 0)")
+    return (
+        members.join(means, ["cluster_no", "type_code"])
+        .join(lengths, "cluster_no")
+        .groupBy("building_id", "asset_count", "cluster_no")
+        .agg(distance.alias("squared_distance"))
     )
+
+
+def _assign_clusters(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Run k-means on sparse vectors, whose axes are numbered in a table of the type codes."""
+    codes = OrderedRows.of(shares.select("type_code").distinct(), [], ["type_code"])
+    axes = materialize(codes.scan(running={"axis": F.lit(1)}).rows)
+    mix = F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("mix")
+    buildings = materialize(shares.join(axes, "type_code").groupBy("building_id").agg(mix))
+    features = _sparse_vector(axes.count() + 1, F.col("mix.axis"), F.col("mix.share"))
+
+    # Equal mixes are one weighted point. The seeding draws at random in each partition, so the
+    # partitions and their order must follow from the data alone, and not from the cluster's size.
+    mixes = materialize(buildings.groupBy("mix").count())
+    if not (tasks := math.ceil(mixes.count() / MIXES_PER_TASK)):
+        return buildings.select("building_id", F.lit(0).alias("cluster_no"))
+    points = mixes.repartition(tasks, "mix").sortWithinPartitions("mix")
+    # The block solver fails when there are fewer distinct mixes than clusters.
+    learner = KMeans(k=clusters, seed=seed, solver="row", maxIter=15, tol=0.01, weightCol="count")
+    model = learner.setPredictionCol("cluster_no").fit(points.withColumn("features", features))
+    members = model.transform(buildings.withColumn("features", features))
+    return members.select("building_id", "cluster_no")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No function builds one, but a vector can be read from the JSON of its stored form."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]

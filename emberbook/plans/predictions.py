@@ -118,7 +118,7 @@ def classify_building_type(
         )
     )
     model = output_folder(spark, output_dir) / "model"
-    scored = classify_tokens(buildings, "known_type", "predicted_type", model)
+    scored = classify_tokens(buildings, "building_id", "known_type", "predicted_type", model)
     return scored.select("building_id", "held_out", "known_type", "predicted_type")
 
 
@@ -189,5 +189,5 @@ def suggest_message_topic(
         )
     )
     model = output_folder(spark, output_dir) / "model"
-    scored = classify_tokens(messages, "known_topic", "suggested_topic", model)
+    scored = classify_tokens(messages, "message_id", "known_topic", "suggested_topic", model)
     return scored.select("message_id", "held_out", "known_topic", "suggested_topic")
