@@ -38,9 +38,9 @@ def _is_call_start() -> Column:
     return ~_is_listener() & (F.col("log_text") == CALL_STARTED)
 
 
-def timed_events(log: DataFrame, *extra_columns: str) -> DataFrame:
+def timed_events(log: DataFrame) -> DataFrame:
     """Number each run's distinct events, overall and within their side, and time them."""
-    events = log.select("event_id", "run_id", "thread_no", "logged_at", *extra_columns).distinct()
+    events = log.select("event_id", "run_id", "thread_no", "logged_at").distinct()
     at, heard = F.col("logged_at"), F.col("heard_so_far")
     scanned = OrderedRows.of(events, ["run_id"], ["logged_at", "event_id"]).scan(
         running={"seq_no": F.lit(1), "heard_so_far": _is_listener().cast("int")},
@@ -91,8 +91,12 @@ def log_event_timings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def side_by_side(log: DataFrame) -> DataFrame:
-    """Put each run's n-th sender event beside its n-th listener event, escaped for HTML."""
-    events = timed_events(log, "log_text").select(
+    """Put each run's n-th sender event beside its n-th listener event, escaped for HTML.
+
+    Events are numbered without their text, which may be a long trace, and get it back by id.
+    """
+    texts = log.select("event_id", "log_text").dropDuplicates(["event_id"])
+    events = timed_events(log).join(texts, "event_id").select(
         "run_id",
         F.col("side_no").alias("row_no"),
         F.when(_is_listener(), "listener").otherwise("sender").alias("side"),
