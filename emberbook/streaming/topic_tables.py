@@ -1,218 +1,162 @@
 """One typed table per topic, whose schema is inferred from free-form payloads and evolves.
 
-A payload key becomes a column with the narrowest type that holds all its values so far. New
-keys add columns and new kinds of value widen them. Files are never rewritten for that: a
-changed schema starts a new *generation* of the table, and reading casts older ones up.
+Senders choose topics and keys freely, so neither ever shapes a plan or leaves the cluster. Each
+message is stored once, in its topic's folder, with every value both in its own narrowest type and
+as it was written. What each batch has seen of a key goes to the table ``observations/``, and a
+column's type is the narrowest that holds all of that. Widening thus rewrites and loses nothing.
 """
 
-from __future__ import annotations
+from functools import cache
 
-import json
-from collections import defaultdict
-from dataclasses import asdict, dataclass, field
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberbook.functions.columns import constant, quoted
 from emberbook.functions.dates import real_date, real_time
-from emberbook.functions.text import folder_name_of, full_match, parse_id
+from emberbook.functions.text import folder_name, folder_name_of, full_match, parse_id
 from emberbook.operators import envelopes
-from emberbook.operators.pivot import distinct_names
-from emberbook.session import local_table
+from emberbook.plans.messages import refused_lines
 from emberbook.sources.files import Location
 from emberbook.sources.sinks import BatchOutput, read_output
 from emberbook.sources.tables import stream_table
-from emberbook.streaming.runner import Flow, run_flows, write_all
-from emberbook.workspace import output_folder, scratch_folder, store
-
-# Senders choose topics and keys freely, so both need a limit. Nothing beyond it is lost:
-# further keys stay in the map ``other_entries``, and further topics in ``other_topics/``.
-MAX_TABLES = 64
-MAX_COLUMNS = 200
-
-FIXED_COLUMNS = {
-    "message_id": "bigint",
-    "sent_at": "timestamp_ntz",
-    "sender": "string",
-    "other_entries": "map<string, string>",
-}
-SUMMARY_SCHEMA = """
-    topic string, payload_key string, column_name string, column_type string, row_count bigint,
-    filled_count bigint"""
-
-
-def narrowest_type(text: Column) -> Column:
-    """The type for a value. ``007`` and numbers too long for a double stay text."""
-    is_decimal = full_match(text, r"-?(0|[1-9][0-9]*)\.[0-9]+") & (F.length(text) <= 16)
+from emberbook.streaming.runner import Flow, fan_out, run_flows
+from emberbook.workspace import output_folder
+
+FIXED_COLUMNS = ("message_id", "sent_at", "sender")
+ROW_SCHEMA = """
+    message_id bigint, sent_at timestamp_ntz, sender string, topic string,
+    values map<string, variant>, texts map<string, string>"""
+OBSERVATION_SCHEMA = """
+    topic string, key string, type string, whole_digits int, scale int, count bigint,
+    first_message_id bigint"""
+
+DECIMAL_DIGITS = 38
+
+
+def narrowest_type(text: Column, kind: Column) -> Column:
+    """The type for a value of a JSON ``kind``. A string is never taken for a number."""
     return (
-        F.when(text.isin("true", "false"), "boolean")
-        .when(~text.rlike("^[-0-9]"), "string")
-        .when(parse_id(text).isNotNull(), "bigint")
-        .when(is_decimal, "double")
+        F.when(kind == "boolean", "boolean")
+        .when((kind == "number") & parse_id(text).isNotNull(), "bigint")
+        .when((kind == "number") & full_match(text, r"-?[0-9]+(\.[0-9]+)?"), "decimal")
+        .when((kind != "string") | ~text.rlike("^[0-9]{4}-"), "string")
         .when(real_date(text).isNotNull(), "date")
         .when(real_time(text).isNotNull(), "timestamp_ntz")
         .otherwise("string")
     )
 
 
-def common_type(types: set[str]) -> str:
-    if len(types) == 1:
-        return min(types)
-    if types == {"bigint", "double"}:
-        return "double"
-    return "timestamp_ntz" if types == {"date", "timestamp_ntz"} else "string"
-
-
-@dataclass
-class TopicSchema:
-    """A topic's column name for each payload key, and the keys' types in each generation."""
-
-    topic: str
-    names: dict[str, str] = field(default_factory=dict)
-    generations: list[dict[str, str]] = field(default_factory=list)
-
-    @property
-    def types(self) -> dict[str, str]:
-        return self.generations[-1] if self.generations else {}
-
-    def evolve(self, seen: dict[str, set[str]]) -> None:
-        """Take in the types seen per key, most frequent key first."""
-        types = dict(self.types)
-        for key, found in seen.items():
-            if key in types:
-                types[key] = common_type(found | {types[key]})
-            elif len(types) < MAX_COLUMNS:
-                types[key] = common_type(found)
-                (self.names[key],) = distinct_names([key], [*FIXED_COLUMNS, *self.names.values()])
-        if types != self.types or not self.generations:
-            self.generations.append(types)
-
-    def typed(self, messages: DataFrame) -> BatchOutput:
-        """This topic's messages as an addition to the newest generation."""
-        values = F.col("values")
-        own_keys = constant(list(self.types), "array<string>")
-        rows = messages.where(F.col("topic") == self.topic).select(
-            *("message_id", "sent_at", "sender"),
-            F.map_filter(values, lambda key, _: ~F.array_contains(own_keys, key)).alias(
-                "other_entries"
-            ),
-            *(values[key].cast(kind).alias(self.names[key]) for key, kind in self.types.items()),
-        )
-        # Rebalanced, or a rare topic would get a nearly empty file from every task.
-        return BatchOutput(self._folder(len(self.generations) - 1), rows.hint("rebalance"))
-
-    def read(self, output: Location) -> DataFrame:
-        """All generations as one table with the newest schema."""
-        parts = []
-        for number, types in enumerate(self.generations):
-            stored = FIXED_COLUMNS | {self.names[key]: kind for key, kind in types.items()}
-            schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in stored.items())
-            upgraded = (
-                f"CAST({quoted(name) if key in types else 'NULL'} AS {self.types[key]})"
-                f" AS {quoted(name)}"
-                for key, name in self.names.items()
-            )
-            rows = read_output(output / self._folder(number), schema)
-            parts.append(rows.selectExpr(*FIXED_COLUMNS, *upgraded))
-        return reduce(DataFrame.union, parts)
-
-    def _folder(self, generation: int) -> str:
-        return f"topics/topic={folder_name_of(self.topic)}/generation={generation}"
-
-
-def topic_schemas(output: Location) -> dict[str, TopicSchema]:
-    """The schemas by topic, as of the last finished batch. ``read`` on one gives its table."""
-    records = [file for file in (output / "schemas").children() if file.name.isdigit()]
-    stored = json.loads(records[-1].read_text()) if records else []
-    return {schema["topic"]: TopicSchema(**schema) for schema in stored}
-
-
-def _evolve(schemas: dict[str, TopicSchema], messages: DataFrame) -> None:
-    new_topics = (
-        messages.where(~F.array_contains(constant(list(schemas), "array<string>"), F.col("topic")))
-        .groupBy("topic")
-        .count()
-        .orderBy(F.desc("count"), "topic")
-        .take(MAX_TABLES - len(schemas))
-    )
-    schemas.update({row.topic: TopicSchema(row.topic) for row in new_topics})
+def common_type(types: Column, whole_digits: Column, scale: Column) -> Column:
+    """The narrowest type that holds values of all ``types`` exactly."""
 
-    known = constant({t: list(s.types) for t, s in schemas.items()}, "map<string, array<string>>")
-    commonest = Window.partitionBy("topic").orderBy(
-        F.desc(F.array_contains(known[F.col("topic")], F.col("key"))), F.desc("uses"), "key"
-    )
-    keys = (
-        messages.where(known[F.col("topic")].isNotNull())
-        .select("topic", F.explode("values"))
-        .groupBy("topic", "key", narrowest_type(F.col("value")).alias("type"))
-        .count()
-        .groupBy("topic", "key")
-        .agg(F.collect_list("type").alias("types"), F.sum("count").alias("uses"))
-        .withColumn("rank", F.row_number().over(commonest))
-        .where(F.col("rank") <= MAX_COLUMNS)
+    def only(*allowed: str) -> Column:
+        return F.forall(types, lambda name: name.isin(*allowed))
+
+    precision = whole_digits + scale
+    decimal = F.format_string("decimal(%d,%d)", precision, scale)
+    return (
+        F.when((F.size(types) == 1) & ~only("decimal"), types[0])
+        .when(only("bigint", "decimal") & (precision <= DECIMAL_DIGITS), decimal)
+        .when(only("date", "timestamp_ntz"), "timestamp_ntz")
+        .otherwise("string")
     )
-    seen: dict[str, dict[str, set[str]]] = defaultdict(dict)
-    for row in sorted(keys.collect(), key=lambda row: row.rank):
-        seen[row.topic][row.key] = set(row.types)
-    for topic, schema in schemas.items():
-        schema.evolve(seen[topic])
 
 
 def topic_table_flow(lines: DataFrame, output: Location) -> Flow:
-    """Evolve the schemas by each batch of JSON messages, then append it to the topics' tables."""
-    pairs = F.map_from_arrays("entries.key", "entries.text")
-    stream = (
-        envelopes.with_entries(envelopes.json_messages(lines))
-        .where(F.isnotnull("entries"))
-        .select("message_id", "sent_at", "sender", "topic", pairs.alias("values"))
+    """Append the messages of all wire formats to their topics' tables, and quarantine the rest."""
+    opened = envelopes.open_envelopes(lines.where(envelopes.has_content()), xml_as_json=True)
+    reason = envelopes.filing_fault()
+    messages = envelopes.with_entries(opened).select(
+        *(*FIXED_COLUMNS, "wire_format", "topic"),
+        _typed_entries().alias("entries"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("body")).alias("body"),
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        record = output / "schemas" / f"{batch_id:012d}"
-        if record.exists():
-            return
-        with scratch_folder(output.spark) as staging:
-            # Sorted, so that each topic's write can skip the other topics' pages.
-            messages = store(batch.sortWithinPartitions("topic"), staging)
-            schemas = topic_schemas(output)
-            _evolve(schemas, messages)
-            has_table = F.array_contains(constant(list(schemas), "array<string>"), F.col("topic"))
-            others = BatchOutput("other_topics", messages.where(~has_table.eqNullSafe(True)))
-            write_all([*(s.typed(messages) for s in schemas.values()), others], output, batch_id)
-        record.write_whole(json.dumps([asdict(schema) for schema in schemas.values()]))
-
-    return Flow("topic_tables", stream, handle)
-
-
-def describe_tables(output: Location) -> DataFrame:
-    """One row per topic and payload column, with its type and how many stored rows fill it."""
-    schemas = [schema for schema in topic_schemas(output).values() if schema.names]
-    if not schemas:
-        return local_table(output.spark, SUMMARY_SCHEMA)
-
-    def fill_marks(schema: TopicSchema) -> DataFrame:
-        marks = ", ".join(f"{quoted(name)} IS NOT NULL" for name in schema.names.values())
-        return schema.read(output).select(F.lit(schema.topic), F.expr(f"array({marks})"))
-
-    columns = {
-        schema.topic: [
-            {"payload_key": key, "column_name": name, "column_type": schema.types[key]}
-            for key, name in schema.names.items()
+    def outputs(batch: DataFrame) -> list[BatchOutput]:
+        usable, refused = batch.where(F.isnull("reason")), batch.dropna(subset="reason")
+        rows = usable.select(
+            *(*FIXED_COLUMNS, "topic"),
+            F.map_from_arrays("entries.key", F.transform("entries", _value)).alias("values"),
+            F.map_from_arrays("entries.key", "entries.text").alias("texts"),
+            folder_name("topic").alias("topic_folder"),
+        )
+        return [
+            BatchOutput("topics", rows.hint("rebalance", "topic_folder"), ["topic_folder"]),
+            BatchOutput("observations", _observe(usable)),
+            BatchOutput("quarantine", refused_lines(refused, F.col("reason"))),
         ]
-        for schema in schemas
-    }
-    column = "struct<payload_key: string, column_name: string, column_type: string>"
-    described = constant(columns, f"map<string, array<{column}>>")[F.col("topic")][F.col("pos")]
+
+    return fan_out("topic_tables", messages, outputs, output)
+
+
+def topic_schemas(output: Location) -> DataFrame:
+    """One row per topic and payload key: its column, and how many of the topic's rows fill it.
+
+    A key names its column, unless that would clash, in any case, with a fixed column or a key of
+    an earlier message. It is then followed by a digest of itself.
+    """
+    observed = read_output(output / "observations", OBSERVATION_SCHEMA)
+    rows = observed.where(F.isnull("key")).groupBy("topic").agg(F.sum("count").alias("row_count"))
+    column_type = common_type(F.collect_set("type"), F.max("whole_digits"), F.max("scale"))
+    keys = observed.dropna(subset="key").groupBy("topic", "key").agg(
+        column_type.alias("column_type"),
+        F.sum("count").alias("filled_count"),
+        F.min("first_message_id").alias("first_message_id"),
+    )
+    namesakes = Window.partitionBy("topic", F.lower("key")).orderBy("first_message_id", "key")
+    clashes = (F.row_number().over(namesakes) > 1) | F.lower("key").isin(*FIXED_COLUMNS)
+    name = F.concat_ws("_", "key", F.when(clashes, F.sha2("key", 256).substr(1, 8)))
+    return keys.withColumn("column_name", name).join(rows, "topic").selectExpr(
+        "topic", "key AS payload_key", "column_name", "column_type", "row_count", "filled_count"
+    )
+
+
+def read_topic_table(output: Location, topic: str) -> DataFrame:
+    """One topic's messages, with a typed column for each key under the current schema."""
+
+    def column(field: Row) -> Column:
+        cell = F.col("texts" if field.column_type == "string" else "values")[field.payload_key]
+        return cell.cast(field.column_type).alias(field.column_name)
+
+    is_topic = F.col("topic") == topic
+    columns = map(column, sorted(topic_schemas(output).where(is_topic).collect()))
+    rows = read_output(output / "topics" / f"topic_folder={folder_name_of(topic)}", ROW_SCHEMA)
+    return rows.where(is_topic).select(*FIXED_COLUMNS, *columns)
+
+
+@cache
+def _typed_entries() -> Column:
+    def typed(entry: Column) -> Column:
+        return entry.withField("type", narrowest_type(entry["text"], entry["kind"]))
+
+    return F.transform("entries", typed)
+
+
+def _value(entry: Column) -> Column:
+    text, data_type = entry["text"], entry["type"]
+    return F.coalesce(
+        F.when(data_type == "date", text.cast("date").cast("variant"))
+        .when(data_type == "timestamp_ntz", text.cast("timestamp_ntz").cast("variant"))
+        .when(entry["kind"] != "string", F.try_parse_json(text)),
+        text.try_cast("variant"),
+    )
+
+
+def _observe(messages: DataFrame) -> DataFrame:
+    """Count the values of each key by type. The messages themselves count under a null key."""
+    entries = F.inline(F.array_append("entries", None))
+    is_number, point = F.col("type").isin("bigint", "decimal"), F.lit(".")
+    unsigned = F.when(is_number, F.ltrim("text", F.lit("-")))
+    whole, fraction = (F.length(F.split_part(unsigned, point, F.lit(part))) for part in (1, 2))
     return (
-        reduce(DataFrame.union, map(fill_marks, schemas))
-        .toDF("topic", "marks")
-        .select("topic", F.posexplode("marks"))
-        .groupBy("topic", "pos")
-        .agg(F.count("*").alias("row_count"), F.count_if("col").alias("filled_count"))
-        .withColumn("described", described)
-        .select("topic", "described.*", "row_count", "filled_count")
+        messages.select("topic", "message_id", entries)
+        .groupBy("topic", "key", "type")
+        .agg(
+            F.max(whole).alias("whole_digits"),
+            F.max(fraction).alias("scale"),
+            F.count("*").alias("count"),
+            F.min("message_id").alias("first_message_id"),
+        )
     )
 
 
@@ -222,7 +166,7 @@ def build_typed_topic_tables(
     output_dir: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep one typed table per topic of the JSON messages, and describe the tables' columns."""
+    """Keep one typed table per topic of the hub's messages, and describe the tables' columns."""
     output, lines = output_folder(spark, output_dir), stream_table(spark, data_dir, "hub_message")
     run_flows(output, poll_seconds, topic_table_flow(lines, output))
-    return describe_tables(output)
+    return topic_schemas(output)
