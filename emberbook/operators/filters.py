@@ -43,7 +43,12 @@ class Domain:
 
     def comparable(self, value: Column) -> Column:
         """A cell, or a value known to fit, in the form in which it is compared."""
-        return fold(value) if self is TEXT else value.try_cast(self.sql_type)
+        converted = fold(value) if self is TEXT else value.try_cast(self.sql_type)
+        if self is not INTEGER:
+            return converted
+        # No cell has more than 19 digits, so all longer numbers of one sign compare alike.
+        beyond = F.concat(F.regexp_extract(value, "^-?", 0), F.lit("9" * 20)).cast(self.sql_type)
+        return F.coalesce(converted, beyond)
 
     def fits(self, value: Column) -> Column:
         if self is TEXT:

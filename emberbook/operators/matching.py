@@ -1,158 +1,290 @@
-"""Match many searches against one table without running a query for each.
+"""Matching any number of searches against a table with one scan and equi-joins.
 
-A table of searches has the columns ``search_id``, ``template`` and ``filters``, and holds
-only valid searches with just the filters and values they need. There are two strategies:
+Searches stay rows throughout; none is fetched or compiled into a plan. Each one picks *leading*
+filters, of which at least one must pass for its template to be true, and is entered in an index
+under keys that every row passing such a filter also has:
 
-* A search that can only match rows whose value in some field it names is a *lookup*. All
-  lookups by one field are one equi-join, however many there are.
-* Any other search has to see every row. Those are compiled a page at a time, and each page
-  shares one scan.
+* ``equal`` and ``in`` under their values,
+* ``like`` under a stretch of its literal text,
+* ``between`` under the aligned blocks of values that its range touches.
+
+A row meets only the searches that share a key with it, and those are then evaluated in full.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from emberbook.functions.columns import constant, let
+from emberbook.functions.columns import constant, let, with_parsed
 from emberbook.operators import templates
-from emberbook.operators.filters import (
-    DOMAINS,
-    INTEGER,
-    TEXT,
-    Domain,
-    Field,
-    Filter,
-    condition,
-    is_like,
-)
-
-EQUALITY_TYPES = ("equal", "=", "in")
-SEARCHES_PER_SCAN = 64
-# Spark generates one Java method for a whole condition, and the JVM won't compile a long one.
-FILTERS_PER_METHOD = 12
+from emberbook.operators.filters import DECIMAL, DOMAINS, TEXT, TIME, Domain, Field, is_like
+from emberbook.workspace import Keep, materialize
+
+EQUAL, LIKE, BETWEEN, ALL_ROWS = "equal", "like", "between", "all"
+# The most characters of a ``like`` value that make its key, and how many of them narrow the scan.
+STRETCH_LENGTH, SCREENED_LENGTH = 16, 3
+# Blocks have a power of this as their size, so a range touches at most one more than so many.
+BLOCK_BASE = 16
+# Positions end here, so that the number of a block fits 64 bits.
+_EDGE = 4e18
 
 
 @dataclass(frozen=True)
-class Search:
-    search_id: str
-    template: str
-    filters: Sequence[Filter]
-
-
-def pages(searches: DataFrame, size: int = SEARCHES_PER_SCAN) -> Iterator[list[Search]]:
-    """Fetch the distinct searches a page at a time."""
-    distinct = searches.select("search_id", "template", "filters").distinct()
-    remaining = (
-        Search(row.search_id, row.template, [Filter(*spec) for spec in row.filters])
-        for row in distinct.toLocalIterator()
-    )
-    while page := list(islice(remaining, size)):
-        yield page
+class SearchIndex:
+    """Prepared searches, and by query the ``fields`` that they read and the ``shapes`` of keys.
 
+    A shape is a field, a kind of filter, and a stretch length or block size. So there are a few
+    dozen per field at most, however many searches there are.
+    """
+
+    searches: DataFrame
+    fields: Mapping[str, Mapping[str, Field]]
+    shapes: Mapping[str, Sequence[Row]]
 
-def scan(rows: DataFrame, fields: Mapping[str, Field], page: Sequence[Search]) -> DataFrame:
-    """Give each row once per search of the page that it matches, with that ``search_id``."""
-    conditions = {s.search_id: condition(s.filters, s.template, fields) for s in page}
-    if sum(len(search.filters) for search in page) <= FILTERS_PER_METHOD:
-        rows = rows.where(templates.any_of(list(conditions.values())))
-    matched = F.array(*(F.when(test, search_id) for search_id, test in conditions.items()))
-    return rows.select("*", F.explode(F.array_compact(matched)).alias("search_id"))
+    @classmethod
+    def of(
+        cls,
+        searches: DataFrame,
+        fields: Mapping[str, Mapping[str, Field]],
+        keep: Keep = materialize,
+    ) -> SearchIndex:
+        """Index valid rows of ``query_name``, ``search_id``, ``template`` and ``filters``."""
+        searches = searches.select("query_name", "search_id", "template", "filters")
+        asked = searches.select("query_name", F.inline("filters")).groupBy("query_name", "field")
+        used, traits, shapes = defaultdict(dict), defaultdict(dict), defaultdict(list)
+        for query, name, variety in asked.agg(F.approx_count_distinct("values")).collect():
+            used[query][name] = fields[query][name]
+            traits[query][name] = {"domain": fields[query][name].domain.name, "variety": variety}
 
+        traits_type = "map<string, map<string, struct<domain: string, variety: bigint>>>"
+        own_traits = constant(traits, traits_type)[F.col("query_name")]
+        prepared = searches.distinct().withColumn("_traits", own_traits)
+        for name, column in _preparation().items():
+            prepared = with_parsed(prepared, name, column)
+        prepared = keep(prepared.drop("template", "filters", "_traits"))
+        entries = prepared.select("query_name", F.inline("_entries"))
+        by_shape = entries.groupBy("query_name", "shape", "field", "kind", "size")
+        for shape in by_shape.agg(*_extents()).collect():
+            shapes[shape.query_name].append(shape)
+        return cls(prepared, used, shapes)
 
-def count_matches(rows: DataFrame, fields: Mapping[str, Field], searches: DataFrame) -> DataFrame:
-    """Count the ``matches`` of each ``search_id``, also where there are none."""
-    tallies = searches.select("search_id", F.lit(0).alias("matches"))
-    for page in pages(searches):
-        tallies = tallies.union(scan(rows, fields, page).select("search_id", F.lit(1)))
-    return tallies.groupBy("search_id").agg(F.sum("matches").alias("matches"))
+    def match(self, query_name: str, rows: DataFrame) -> DataFrame:
+        """Give each row once per search of the query that it matches, with that ``search_id``."""
+        fields, shapes = self.fields[query_name], sorted(self.shapes[query_name])
+        if not shapes:
+            return rows.withColumn("search_id", F.lit("")).limit(0)
+        searches = self.searches.where(F.col("query_name") == query_name)
+        entries = searches.select("search_id", F.inline("_entries")).selectExpr(
+            "search_id", "place AS _via", "shape AS _shape", "key AS _key"
+        )
+        screens, keys = zip(*(_row_side(shape, fields.get(shape.field)) for shape in shapes))
+        candidates = (
+            rows.where(templates.any_of(screens))
+            .select("*", F.inline(F.concat(*keys)).alias("_shape", "_key"))
+            .join(entries, ["_shape", "_key"])
+        )
+        if fields:
+            details = searches.select("search_id", "_tests", "_terms", "_leading")
+            candidates = candidates.join(details, "search_id").where(_is_match(fields))
+        return candidates.drop("_shape", "_key", "_via", "_tests", "_terms", "_leading")
 
 
-def fields_used(searches: DataFrame) -> list[str]:
-    """The fields that valid searches filter on, which are at most the table's columns."""
-    names = searches.select(F.explode("filters.field")).distinct()
-    return sorted(name for (name,) in names.collect())
+def _row_side(shape: Row, field: Field | None) -> tuple[Column, Column]:
+    """A coarse condition that Spark can push towards the scan, and a row's keys of one shape."""
 
+    def entry(key: Column) -> Column:
+        return F.struct(F.lit(shape.shape).cast("bigint").alias("shape"), key.alias("key"))
 
-def lookup_keys(searches: DataFrame, fields: Mapping[str, Field], unique: str | None) -> list[str]:
-    """The fields that are worth a join of their own, the most selective first.
+    if shape.kind == ALL_ROWS or (shape.kind, shape.size) == (LIKE, 0):
+        return F.lit(True), F.array(entry(F.lit("")))
+    if shape.kind == LIKE:
+        classes = ["".join(rf"\x{{{ord(c):x}}}" for c in sorted(each)) for each in shape.letters]
+        start = "".join(f"[{letters}]" for letters in classes if letters)
+        pattern = rf"(?s)(?=({start}.{{{max(0, shape.size - SCREENED_LENGTH)}}}))"
+        stretches = F.array_distinct(F.regexp_extract_all(field.text(), F.lit(pattern)))
+        return field.text().rlike(start), F.coalesce(F.transform(stretches, entry), F.array())
 
-    Those are the ``unique`` field, and any text or integer field for which the searches hold
-    more than a page of different equality filters. A field with only a few values is left to
-    the scans, since a join on it would pair each row with most of the searches anyway.
-    """
-    asked = F.when(F.col("type").isin(*EQUALITY_TYPES), F.col("values"))
-    filters = searches.select(F.inline("filters"))
-    variety = dict(filters.groupBy("field").agg(F.approx_count_distinct(asked)).collect())
-    keys = (
-        name
-        for name, count in variety.items()
-        if fields[name].domain in (TEXT, INTEGER)
-        and count > (0 if name == unique else SEARCHES_PER_SCAN)
-    )
-    return sorted(keys, key=lambda name: (name != unique, -variety[name], name))
+    cell, domain = field.cell(), field.domain
+    low, high = (domain.comparable(F.lit(bound)) for bound in (shape.low, shape.high))
+    value = cell.cast(domain.sql_type)
+    if shape.kind == EQUAL:
+        return cell.between(low, high), F.array(entry(_spelling(value, domain)))
+    block = _block(_position(value, domain), F.lit(shape.size))
+    return cell.between(low, high), F.array(entry(block.cast("string")))
 
 
-@cache
-def is_lookup(key: str) -> Column:
-    """Whether a search fails unless one of its equality filters on ``key`` is true."""
-    others = F.filter("filters", lambda spec: ~_names_key(spec, key))["id"]
-    return ~let(others, lambda ids: templates.holds(F.col("template"), ids))
-
-
-def look_up(
-    rows: DataFrame, fields: Mapping[str, Field], key: str, lookups: DataFrame
-) -> DataFrame:
-    """Give each row once per lookup that it matches. ``key`` is a text or integer field."""
-    value = F.col("_value")
-    wanted = TEXT.comparable(value) if fields[key].domain is TEXT else value.try_cast("bigint")
-    key_filters = F.filter("filters", lambda spec: _names_key(spec, key))
-    other_filters = F.filter("filters", lambda spec: ~_names_key(spec, key))
-    candidates = (
-        lookups.select(
-            "search_id",
-            F.col("template").alias("_template"),
-            other_filters.alias("_others"),
-            F.inline(key_filters),
-        )
-        .withColumn("_value", F.explode("values"))
-        .groupBy("search_id", "_template", "_others", wanted.alias("_wanted"))
-        .agg(F.collect_set("id").alias("_named_by"))
-    )
-    passed = F.filter("_others", lambda spec: _passes(spec, fields))["id"]
-    return (
-        rows.join(candidates, fields[key].cell() == F.col("_wanted"))
-        .where(let(F.concat("_named_by", passed), lambda ids: templates.holds("_template", ids)))
-        .drop("_template", "_others", "_wanted", "_named_by")
-    )
+def _is_match(fields: Mapping[str, Field]) -> Column:
+    """Whether the template holds, and the row came by the first leading filter that it passes.
 
+    A row shares at most one key with a filter, so the second part makes each match appear once.
+    """
+
+    def passes(test: Column, place: Column) -> Column:
+        proven = (place == F.col("_via")) & (test["kind"] == EQUAL)
+        return F.coalesce(proven | _passes(test, fields), F.lit(False))
 
-def _names_key(spec: Column, key: str) -> Column:
-    return (spec["field"] == key) & spec["type"].isin(*EQUALITY_TYPES)
+    def decide(passed: Column) -> Column:
+        first = F.get(F.filter("_leading", lambda place: passed[place]), 0)
+        return (first == F.col("_via")) & templates.holds(F.col("_terms"), lambda n: passed[n])
 
+    return (F.size("_tests") == 0) | let(F.transform("_tests", passes), decide)
 
-def _passes(spec: Column, fields: Mapping[str, Field]) -> Column:
+
+def _passes(test: Column, fields: Mapping[str, Field]) -> Column:
     """``filters.passes`` for a filter that is itself a value in the row."""
-    field_name, filter_type, values = spec["field"], spec["type"], spec["values"]
 
     def named_cell(cells: Mapping[str, Column]) -> Column:
-        return F.coalesce(*(F.when(field_name == name, cell) for name, cell in cells.items()))
+        return F.coalesce(*(F.when(test["field"] == name, cell) for name, cell in cells.items()))
 
     def compare(domain: Domain) -> Column:
         cell = named_cell({name: f.cell() for name, f in fields.items() if f.domain is domain})
-        operands = F.transform(values, lambda value: domain.comparable(value))
-        in_range = cell.between(operands[0], operands[1])
+        operands = test["operands"][domain.name]
         listed = F.array_contains(operands, cell.cast(domain.sql_type))
-        return F.when(filter_type == "between", in_range).otherwise(listed)
+        in_range = cell.between(operands[0], operands[1])
+        return F.when(test["kind"] == BETWEEN, in_range).otherwise(listed)
 
     text = named_cell({name: field.text() for name, field in fields.items()})
-    outcome = F.when(filter_type == "like", is_like(text, values[0]))
-    domains = {name: field.domain.name for name, field in fields.items()}
-    domain_name = constant(domains, "map<string, string>")[field_name]
+    outcome = F.when(test["kind"] == LIKE, is_like(text, test["operands"][0]["written"]))
     for domain in DOMAINS:
-        if domain.name in domains.values():
-            outcome = outcome.when(domain_name == domain.name, compare(domain))
+        if any(field.domain is domain for field in fields.values()):
+            outcome = outcome.when(test["domain"] == domain.name, compare(domain))
     return outcome
+
+
+@cache
+def _preparation() -> dict[str, Column]:
+    """The columns that are added to a search, in order. They know a filter by its list place."""
+
+    def by_place(term: Column) -> Column:
+        place = F.array_position(F.col("filters")["id"], term["id"]) - 1
+        return term.withField("id", place.cast("int"))
+
+    entries = F.flatten(F.transform("_leading", _entries))
+    no_filter = _entry(F.lit(-1), F.lit(""), F.lit(ALL_ROWS), F.lit(0), F.lit(""), F.lit(None))
+    return {
+        "_tests": F.transform("filters", _test),
+        "_terms": F.transform(templates.terms_of(F.col("template")), by_place),
+        "_leading": _leading_places(),
+        "_entries": F.when(F.size("_tests") > 0, entries).otherwise(F.array(no_filter)),
+    }
+
+
+def _test(spec: Column) -> Column:
+    """A filter with its values converted once, and with a guess of how ``selective`` it is."""
+    traits = F.col("_traits")[spec["field"]]
+    kind = F.when(spec["type"].isin(LIKE, BETWEEN), spec["type"]).otherwise(EQUAL)
+
+    def operand(value: Column) -> Column:
+        typed = (
+            F.when(traits["domain"] == domain.name, domain.comparable(value)).alias(domain.name)
+            for domain in DOMAINS
+        )
+        return F.struct(*typed, value.alias("written"))
+
+    def spelling(value: Column) -> Column:
+        return let(operand(value), lambda typed: _converted(typed, _spelling))
+
+    # A value that is listed twice, however it is written, must not enter the index twice.
+    distinct = F.array_distinct(F.transform(spec["values"], spelling))
+    values = F.when(kind == EQUAL, distinct).otherwise(spec["values"])
+    # The more the searches differ in a field, the fewer of them share any one of its keys.
+    has_key = (kind != LIKE) | spec["values"][0].rlike("[^%_]")
+    selective = F.struct(has_key, traits["variety"], kind == EQUAL, traits["domain"] != TEXT.name)
+    return F.struct(
+        spec["field"].alias("field"),
+        kind.alias("kind"),
+        traits["domain"].alias("domain"),
+        F.transform(values, operand).alias("operands"),
+        selective.alias("selective"),
+    )
+
+
+def _leading_places() -> Column:
+    """Take filters for true, weakest first, while the template stays false. The others lead."""
+
+    def assume(assumed: Column, test: Column) -> Column:
+        def is_assumed(place: Column) -> Column:
+            return (place == test["place"]) | F.array_contains(assumed, place)
+
+        decides = templates.holds(F.col("_terms"), is_assumed)
+        return F.when(decides, assumed).otherwise(F.array_append(assumed, test["place"]))
+
+    ranked = F.transform("_tests", lambda test, n: F.struct(test["selective"], n.alias("place")))
+    assumed = F.aggregate(F.sort_array(ranked), F.array().cast("array<int>"), assume)
+    return F.array_except(ranked["place"], assumed)
+
+
+def _entries(place: Column) -> Column:
+    """The index entries of one leading filter."""
+    test = F.col("_tests")[place]
+    operands = test["operands"]
+
+    def entry(size: Column, key: Column, bounds: Column) -> Column:
+        return _entry(place, test["field"], test["kind"], size, key, bounds)
+
+    def blocks(ends: Column) -> Column:
+        width = F.greatest(ends[1] - ends[0], F.lit(1.0))
+        size = F.floor(F.log(float(BLOCK_BASE), width)).cast("int")
+        numbers = F.sequence(_block(ends[0], size), _block(F.array_max(ends), size))
+        return F.transform(numbers, lambda number: entry(size, number.cast("string"), operands))
+
+    literals = F.split(F.lower(operands[0]["written"]), "[%_]")
+    longest = F.array_max(F.transform(literals, lambda s: F.struct(F.length(s), s.alias("text"))))
+    stretch = F.array(F.right(longest["text"], F.lit(STRETCH_LENGTH)))
+    by_stretch = F.transform(stretch, lambda text: entry(F.length(text), text, operands))
+    by_block = let(F.transform(operands, lambda each: _converted(each, _position)), blocks)
+    by_value = F.transform(operands, lambda v: entry(F.lit(0), v["written"], F.array(v)))
+    kind = test["kind"]
+    return F.when(kind == LIKE, by_stretch).when(kind == BETWEEN, by_block).otherwise(by_value)
+
+
+def _entry(
+    place: Column, field: Column, kind: Column, size: Column, key: Column, bounds: Column
+) -> Column:
+    parts = dict(place=place, field=field, kind=kind, size=size, key=key, bounds=bounds)
+    shape = F.xxhash64(field, kind, size).alias("shape")
+    return F.struct(shape, *(part.alias(name) for name, part in parts.items()))
+
+
+@cache
+def _extents() -> list[Column]:
+    """What the keys of one shape span: their least and greatest value, or their first letters."""
+    letters = (
+        F.when((F.col("kind") == LIKE) & (F.col("size") >= n), F.substring("key", n, 1))
+        for n in range(1, SCREENED_LENGTH + 1)
+    )
+    return [
+        F.min(F.array_min("bounds"))["written"].alias("low"),
+        F.max(F.array_max("bounds"))["written"].alias("high"),
+        F.array(*map(F.collect_set, letters)).alias("letters"),
+    ]
+
+
+def _converted(operand: Column, convert: Callable[[Column, Domain], Column]) -> Column:
+    """Convert the one typed value that an operand holds."""
+    return F.coalesce(*(convert(operand[domain.name], domain) for domain in DOMAINS))
+
+
+def _spelling(value: Column, domain: Domain) -> Column:
+    """A text that two values share only if they are equal. Adding zero takes the sign off -0."""
+    return (value + 0.0 if domain is DECIMAL else value).cast("string")
+
+
+def _position(value: Column, domain: Domain) -> Column:
+    """A number that never decreases as the value grows: for text, its first six bytes."""
+    if domain is TEXT:
+        value = F.conv(F.rpad(F.hex(F.left(value, F.lit(6))), 12, "0"), 16, 10)
+    elif domain is TIME:
+        value = F.unix_date(value.cast("date"))
+    number = value.cast("double")
+    return F.when(number > _EDGE, _EDGE).when(number < -_EDGE, -_EDGE).otherwise(number)
+
+
+def _block(position: Column, size: Column) -> Column:
+    return F.floor(position / F.pow(F.lit(BLOCK_BASE), size))

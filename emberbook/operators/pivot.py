@@ -138,8 +138,8 @@ class Layout:
 
     def cells(self) -> Column:
         """A wide row as a list of ``(label, cell, cell_text)``, with every label."""
-        values = _listed(self.value_columns.values())
-        texts = _listed(map(self.text_columns.get, self.value_columns))
+        values = listed(self.value_columns.values())
+        texts = listed(map(self.text_columns.get, self.value_columns))
         return F.arrays_zip(
             self.labels().alias("label"), values.alias("cell"), texts.alias("cell_text")
         )
@@ -148,7 +148,7 @@ class Layout:
         """One row per non-null ``cell`` and its ``label``; a row without any appears with nulls."""
         number, is_filled = F.zeroifnull("_number"), F.col("cell").isNotNull()
         return (
-            wide.select(*keys, _listed(self.value_columns.values()).alias("_values"))
+            wide.select(*keys, listed(self.value_columns.values()).alias("_values"))
             .withColumn("_is_empty", F.array_max("_values").isNull())
             .select(*keys, "_is_empty", F.posexplode_outer("_values").alias("_number", "cell"))
             .where(is_filled | (F.col("_is_empty") & (number == 0)))
@@ -156,6 +156,7 @@ class Layout:
         )
 
 
-def _listed(names: Iterable[str | None]) -> Column:
+def listed(names: Iterable[str | None]) -> Column:
+    """The named columns as an array of texts. Where a name is None, the item is null."""
     items = ", ".join("NULL" if name is None else quoted(name) for name in names)
     return F.expr(f"CAST(array({items}) AS array<string>)")

@@ -24,7 +24,7 @@ from emberbook.functions.columns import constant, let, with_parsed
 from emberbook.operators import envelopes, templates
 from emberbook.operators.filters import DOMAINS, TEXT, VALUES_NEEDED, Field
 
-OK = "ok"
+OK, FAILED = "ok", "failed"
 SEARCH_ID_LENGTH = 32
 
 REQUEST_TYPE = """struct<
@@ -53,23 +53,29 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     return decoded.withColumns(_request_columns()).drop("_request")
 
 
-def check_requests(decoded: DataFrame, queries: Mapping[str, Mapping[str, Field]]) -> DataFrame:
+def check_requests(
+    decoded: DataFrame, queries: Mapping[str, Mapping[str, Field] | None]
+) -> DataFrame:
     """Add ``status``, which is ``ok`` or the first fault found, given each query's fields.
 
     ``filters`` is cut down to the filters and values that the template needs, and requests
     that ask the same thing get the same ``search_id``, so that it is evaluated only once.
+    Where a query's fields are None, filters aren't checked against them. ``detail`` is added empty,
+    for whoever runs the query to explain a failure.
     """
     domains_by_query = {
-        query: {name: field.domain.name for name, field in fields.items()}
+        query: fields and {name: field.domain.name for name, field in fields.items()}
         for query, fields in queries.items()
     }
-    domains = constant(domains_by_query, "map<string, map<string, string>>")[F.col("query_name")]
+    by_query = constant(domains_by_query, "map<string, map<string, string>>")
+    domains, is_known = by_query[F.col("query_name")], F.col("query_name").isin(list(queries))
     question = F.to_json(F.struct("query_name", "template", "_used", "pivotfields"))
     search_id = F.sha2(question, 256).substr(1, SEARCH_ID_LENGTH)
     return (
-        decoded.withColumns({"_used": _used_filters(), "_domains": domains})
+        decoded.withColumns({"_used": _used_filters(), "_domains": domains, "_is_known": is_known})
         .withColumns({"status": _status(), "filters": F.col("_used"), "search_id": search_id})
-        .drop("_used", "_domains")
+        .withColumn("detail", F.lit(None).cast("string"))
+        .drop("_used", "_domains", "_is_known")
     )
 
 
@@ -97,9 +103,10 @@ def _request_columns() -> dict[str, Column]:
         return spec.withField("values", F.transform(spec["values"], json_text.restore_numbers))
 
     request = F.col("_request")
+    name = F.coalesce(request["request_name"], request["topic"])
     return {
         "shaped": request.isNotNull(),
-        "query_name": F.coalesce(request["request_name"], request["topic"]),
+        "query_name": json_text.restore_numbers(name),
         "template": F.coalesce(request["template"], F.lit("")),
         "filters": F.coalesce(F.transform(request["filters"], with_numbers_as_written), F.array()),
         "pivotfields": request["pivotfields"],
@@ -112,10 +119,11 @@ def _status() -> Column:
     asks_for_all = (F.size(listed) == 0) & (F.trim(template) == "")
     return (
         F.when(~F.col("shaped"), "unreadable")
-        .when(domains.isNull(), "unknown_query")
+        .when(~F.col("_is_known").eqNullSafe(True), "unknown_query")
         .when(~(asks_for_all | templates.is_well_formed(template)), "bad_template")
         .when(F.size(F.array_distinct(listed["id"])) < F.size(listed), "duplicate_id")
         .when(F.size(F.array_except(templates.ids_in(template), listed["id"])) > 0, "undefined_id")
+        .when(domains.isNull(), OK)
         .when(F.exists(used, lambda spec: domains[spec["field"]].isNull()), "unknown_field")
         .when(F.exists(used, lambda spec: ~spec["type"].isin(*VALUES_NEEDED)), "unknown_type")
         .when(F.exists(used, lambda spec: ~_values_fit(spec, domains)), "bad_values")

@@ -7,16 +7,20 @@ be treated as false.
 import operator
 import re
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from emberbook.functions.columns import let
 from emberbook.functions.text import full_match
 
+# Spark analyses nested conditions by recursion, which a few hundred levels would overflow.
+NESTED_DEPTH = 16
+
 _TERM = r"[ (]*+[0-9]++[ )]*+"
 _TERMS = rf"{_TERM}(?:[&|]{_TERM})*+"
-_TOKEN = r"[0-9]+|[()|]"
+_TERM_TYPE = "struct<id: bigint, level: int>"
 
 
 def is_well_formed(template: Column) -> Column:
@@ -36,27 +40,48 @@ def ids_in(template: Column) -> Column:
     return F.transform(digits, lambda run: run.try_cast("bigint"))
 
 
-def holds(template: Column, true_ids: Column) -> Column:
-    """Evaluate a column of templates, given the ids of the filters that are true.
+def terms_of(template: Column) -> Column:
+    """A template as a flat list: each ``id``, with the ``level`` of the operator before it.
+
+    The level is twice the operator's depth in brackets, and one more for ``&``. So the lower it
+    is, the more of the template the operator joins.
+    """
+
+    def count(text: Column, character: str) -> Column:
+        return F.length(text) - F.length(F.replace(text, F.lit(character)))
+
+    def state(depth: Column, terms: Column) -> Column:
+        return F.struct(depth.alias("depth"), terms.alias("terms"))
+
+    def add(so_far: Column, piece: Column) -> Column:
+        level = 2 * so_far["depth"] + count(piece, "&")
+        term = F.struct(F.btrim(piece, F.lit("&|() ")).try_cast("bigint"), level).cast(_TERM_TYPE)
+        depth = so_far["depth"] + count(piece, "(") - count(piece, ")")
+        return state(depth, F.array_append(so_far["terms"], term))
 
-    The state has one letter per open bracket, innermost first: T or F while the current run
-    of ``&`` is true or false so far, and D once an earlier run has decided the bracket true.
+    pieces = F.regexp_extract_all(template, F.lit(f"[&|]?+{_TERM}"), 0)
+    start = state(F.lit(0), F.array().cast(f"array<{_TERM_TYPE}>"))
+    return F.aggregate(pieces, start, add)["terms"]
+
+
+def holds(terms: Column, is_true: Callable[[Column], Column]) -> Column:
+    """Evaluate ``terms_of`` a template from left to right, at any depth. No terms are true.
+
+    The state is the value of the last term that mattered, and the lowest level passed since. The
+    next term matters if its operator is no deeper than that, and isn't decided by that value.
     """
 
-    def after(term_is_true: Column, state: Column) -> Column:
-        return F.when(term_is_true, state).otherwise(F.regexp_replace(state, "^T", "F"))
+    def state(value: Column, lowest: Column) -> Column:
+        return F.struct(value.alias("value"), lowest.alias("lowest"))
 
-    def step(state: Column, token: Column) -> Column:
-        failed, outer = state.startswith("F"), F.substr(state, F.lit(2))
-        return (
-            F.when(token == "(", F.concat(F.lit("T"), state))
-            .when(token == "|", F.concat(F.when(failed, "T").otherwise("D"), outer))
-            .when(token == ")", after(~failed, outer))
-            .otherwise(after(F.array_contains(true_ids, token.try_cast("bigint")), state))
-        )
+    def step(so_far: Column, term: Column) -> Column:
+        value, lowest, level = so_far["value"], so_far["lowest"], term["level"]
+        matters = (level <= lowest) & ((level % 2 == 1) == value)
+        passed_over = state(value, F.least(lowest, level))
+        return F.when(matters, state(is_true(term["id"]), any_level)).otherwise(passed_over)
 
-    tokens = F.regexp_extract_all(template, F.lit(_TOKEN), 0)
-    return F.aggregate(tokens, F.lit("T"), step) != "F"
+    any_level = F.lit(2**31 - 1)
+    return F.aggregate(terms, state(F.size(terms) == 0, any_level), step)["value"]
 
 
 def ids_of(template: str) -> set[int]:
@@ -65,29 +90,38 @@ def ids_of(template: str) -> set[int]:
 
 
 def combine(template: str, conditions: Mapping[int, Column]) -> Column:
-    """Turn one template into one condition, which Catalyst can push down and compile."""
+    """Turn one template into one condition.
+
+    Its outermost level becomes plain ``AND`` and ``OR``, which Catalyst can push down, and so does
+    each bracket on the way down to ``NESTED_DEPTH``. Deeper ones are left to ``holds``.
+    """
     depths = [0, *accumulate(1 if c == "(" else -1 for c in template if c in "()")]
     if not re.fullmatch(_TERMS, template) or min(depths) < 0 or depths[-1]:
         raise ValueError(f"Malformed template: {template!r}")
 
-    open_brackets: list[list[list[Column]]] = [[[]]]
-    for token in re.findall(_TOKEN, template):
-        if token == "(":
-            open_brackets.append([[]])
-        elif token == "|":
-            open_brackets[-1].append([])
-        else:
-            term = _any_run(open_brackets.pop()) if token == ")" else conditions[int(token)]
-            open_brackets[-1][-1].append(term)
-    return _any_run(open_brackets.pop())
+    def term(text: str, depth: int) -> Column:
+        if text.isdigit():
+            return conditions[int(text)]
+        if depth < NESTED_DEPTH:
+            runs = (_split(run, "&") for run in _split(text[1:-1], "|"))
+            factors = ([term(factor, depth + 1) for factor in run] for run in runs)
+            return any_of([_balanced(operator.and_, run) for run in factors])
+        true_ids = F.array(*(F.when(conditions[used], used) for used in sorted(ids_of(text))))
+        terms = terms_of(F.lit(text))
+        return let(true_ids, lambda ids: holds(terms, lambda n: F.array_position(ids, n) > 0))
+
+    return term(f"({template})", 0)
 
 
 def any_of(conditions: Sequence[Column]) -> Column:
     return _balanced(operator.or_, conditions)
 
 
-def _any_run(runs: Sequence[Sequence[Column]]) -> Column:
-    return any_of([_balanced(operator.and_, run) for run in runs])
+def _split(text: str, separator: str) -> list[str]:
+    """Split at the separators that are outside all brackets."""
+    depths = accumulate((c == "(") - (c == ")") for c in text)
+    cuts = [place for place, depth in enumerate(depths) if not depth and text[place] == separator]
+    return [text[start + 1 : end].strip() for start, end in pairwise([-1, *cuts, len(text)])]
 
 
 def _balanced(join: Callable[[Column, Column], Column], terms: Sequence[Column]) -> Column:

@@ -1,26 +1,39 @@
 """Answering a table of search requests, and writing the results as JSON Lines."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import lru_cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberbook.functions.columns import constant, with_parsed
 from emberbook.functions.dates import time_label
-from emberbook.functions.text import folder_name
-from emberbook.operators import envelopes, matching
-from emberbook.operators.requests import OK, check_requests, decode_requests
-from emberbook.plans.named_queries import NamedQuery, named_queries, stored_queries
+from emberbook.functions.json_text import OBJECT
+from emberbook.functions.text import folder_name, folder_name_of, render_text
+from emberbook.operators import envelopes
+from emberbook.operators.matching import SearchIndex
+from emberbook.operators.requests import FAILED, OK, check_requests, decode_requests
+from emberbook.plans.named_queries import NamedQuery, QueryFailure, cell_list, named_queries
 from emberbook.plans.register import DEFAULT_TENANT, SEARCH_KEYS, TABLE_KEYS, Register
+from emberbook.plans.stored_queries import StoredQuery, definitions_in_folder, definitions_in_table
 from emberbook.plans.type_tables import open_store
+from emberbook.session import local_table
 from emberbook.sources import sinks
 from emberbook.sources.files import Location
-from emberbook.sources.tables import read_table
-from emberbook.workspace import materialize, output_folder
+from emberbook.sources.tables import SCHEMAS, read_table, register_stamp
+from emberbook.sources.wide_tables import TypeTableStore, WideTable
+from emberbook.workspace import Keep, materialize, once, output_folder, run_together
 
 QuerySource = Callable[[], dict[str, NamedQuery]]
 
+_COUNTS = ("row_count", "result_count")
+
+log = logging.getLogger(__name__)
+
 
 def query_source(
     spark: SparkSession,
@@ -28,20 +41,36 @@ def query_source(
     tenant_id: int = DEFAULT_TENANT,
     tables_dir: str | None = None,
     queries_dir: str | None = None,
+    queries_table: str | None = None,
 ) -> QuerySource:
-    """A function that gives what requests can name: built-in queries and those in ``queries_dir``.
+    """A function that gives what requests can name: the built-in queries and the stored ones.
 
-    Each call looks at the files anew, so a service outlives a reload of the register. Without
-    ``tables_dir`` the type tables are built once, when a request first needs them.
+    Those are SQL files in ``queries_dir``, or rows of the Parquet table ``queries_table``. Each
+    call looks at the files anew, so a service sees a reloaded register, a new query, and a new
+    refresh in ``tables_dir``. Without that, type tables are built when a request needs them, and
+    again once the register has changed.
     """
-    type_tables = cache(partial(open_store, spark, Register.in_folder(spark, data_dir), tables_dir))
+
+    @lru_cache(maxsize=1)
+    def type_tables(_stamp: object) -> TypeTableStore:
+        return open_store(spark, Register.in_folder(spark, data_dir), tables_dir)
 
     def current_queries() -> dict[str, NamedQuery]:
-        register = Register.in_folder(spark, data_dir)
-        queries = named_queries(register, tenant_id, type_tables)
+        @once
+        def open_tables() -> list[WideTable]:
+            return type_tables(tables_dir or register_stamp(spark, data_dir)).tables()
+
+        register, definitions = Register.in_folder(spark, data_dir), {}
+        if queries_table:
+            table = spark.read.schema(SCHEMAS["stored_query"]).parquet(queries_table)
+            definitions |= definitions_in_table(table)
         if queries_dir:
-            queries |= stored_queries(register, tenant_id, Location(spark, queries_dir))
-        return queries
+            definitions |= definitions_in_folder(Location(spark, queries_dir))
+        stored = {
+            name: StoredQuery(definition, register, tenant_id, open_tables)
+            for name, definition in definitions.items()
+        }
+        return stored | named_queries(register, tenant_id, open_tables)
 
     return current_queries
 
@@ -51,85 +80,145 @@ def open_query(spark: SparkSession, data_dir: str, name: str, **options) -> Name
     return query_source(spark, data_dir, **options)()[name]
 
 
-def check(messages: DataFrame, queries: Mapping[str, NamedQuery]) -> DataFrame:
-    """Decode and check the request in the payload of each opened envelope."""
-    fields = {name: query.fields for name, query in queries.items()}
-    return check_requests(decode_requests(messages), fields)
-
+def check(
+    messages: DataFrame, queries: Mapping[str, NamedQuery], keep: Keep = materialize
+) -> tuple[DataFrame, dict[str, NamedQuery]]:
+    """Decode, check and store the request in the payload of each opened envelope.
 
-def check_files(files: DataFrame, queries: Mapping[str, NamedQuery]) -> DataFrame:
-    """Check request files, and label each by its time and name for use in result names."""
+    Also returns the queries that matter to them. Stored ones that none names aren't even planned.
+    """
+    decoded = decode_requests(messages)
+    unasked = {name for name, query in queries.items() if isinstance(query, StoredQuery)}
+    if unasked:
+        asked = decoded.select("query_name").where(F.col("query_name").isin(unasked)).distinct()
+        unasked -= {name for (name,) in asked.collect()}
+    relevant = {name: query for name, query in queries.items() if name not in unasked}
+    planning = [partial(getattr, query, "fields") for query in relevant.values()]
+    fields = dict(zip(relevant, run_together(messages.sparkSession, planning)))
+    return keep(check_requests(decoded, fields)), relevant
+
+
+def open_files(files: DataFrame) -> DataFrame:
+    """Open request files, and label each by its time and name for use in result names."""
     label = F.concat(time_label("landed_at"), F.lit("-"), folder_name("file_name"))
-    return check(envelopes.open_json(files), queries).withColumn("request_label", label)
+    return envelopes.open_json(files).withColumn("request_label", label)
 
 
-def request_label_in(result_name: str) -> Column:
-    return F.substring_index(result_name, "@", -1)
+def is_ok() -> Column:
+    return F.col("status") == OK
 
 
-def rejected(requests: DataFrame, id_column: str) -> DataFrame:
-    faulty = requests.where(F.col("status") != OK)
-    return faulty.select(id_column, "query_name", F.col("status").alias("reason"), "body")
+def rejected(requests: DataFrame, *id_columns: str) -> DataFrame:
+    """The requests that weren't answered, with the ``reason`` and any ``detail`` of a failure."""
+    reason = F.col("status").alias("reason")
+    return requests.where(~is_ok()).select(*id_columns, "query_name", reason, "detail", "body")
 
 
 @dataclass(frozen=True)
 class Answers:
-    """The result rows for the valid requests that name one query."""
+    """Requests with their final ``status``, and by query the stored rows that match them."""
 
-    name: str
-    query: NamedQuery
     requests: DataFrame
-
-    def matches(self) -> Iterator[DataFrame]:
-        """Yield the matches in parts: one per lookup field, and one per page of other searches."""
-        searches = self._valid_requests()
-        for key in matching.lookup_keys(searches, self.query.fields, self.query.key):
-            is_lookup = matching.is_lookup(key)
-            lookups, searches = searches.where(is_lookup), searches.where(~is_lookup)
-            if used := matching.fields_used(lookups):
-                fields = {name: self.query.fields[name] for name in used}
-                found = matching.look_up(self.query.rows(used), fields, key, lookups)
-                yield self.query.condense(found)
-        for page in matching.pages(searches):
-            used = {spec.field for search in page for spec in search.filters}
-            yield self.query.condense(matching.scan(self.query.rows(used), self.query.fields, page))
-
-    def no_matches(self) -> DataFrame:
-        return self.query.condense(self.query.rows([]).withColumn("search_id", F.lit("")).limit(0))
-
-    def results(self, matches: DataFrame, *request_columns: str) -> DataFrame:
-        """Render a part of the matches, once for each request that asked for it."""
-        requests = self._valid_requests()
-        askers = requests.select("search_id", *request_columns)
-        return self.query.results(matches, requests).join(askers, "search_id")
-
-    def parts(self, *request_columns: str) -> Iterator[DataFrame]:
-        return (self.results(found, *request_columns) for found in self.matches())
-
-    def write_named(self, parts: Iterable[DataFrame], folder: Location) -> None:
-        """Write one folder per result: ``result=<query>[-<table>]@<time>-<file>``."""
-
-        def lines(part: DataFrame) -> DataFrame:
-            named = part.withColumn("result", self._result_name(part))
-            ordered = named.orderBy("result", *self.query.order) if self.query.order else named
-            return ordered.select("result", "document")
-
-        write_parts(map(lines, parts), folder, "result")
-
-    def _result_name(self, part: DataFrame) -> Column:
-        table = [folder_name("table_name")] if "table_name" in part.columns else []
-        return F.concat_ws("@", F.concat_ws("-", F.lit(self.name), *table), "request_label")
-
-    def _valid_requests(self) -> DataFrame:
-        return self.requests.where((F.col("status") == OK) & (F.col("query_name") == self.name))
-
-
-def write_parts(parts: Iterable[DataFrame], folder: Location, *partition_by: str) -> None:
-    """Write text lines part by part. The first part replaces any earlier attempt."""
-    for number, part in enumerate(parts):
-        part.write.mode("append" if number else "overwrite").partitionBy(*partition_by).text(
-            folder.path
+    queries: Mapping[str, NamedQuery]
+    matches: Mapping[str, DataFrame]
+
+    @classmethod
+    def to(
+        cls, messages: DataFrame, queries: Mapping[str, NamedQuery], keep: Keep = materialize
+    ) -> Answers:
+        """Check the requests in opened envelopes, and run each named query once for all of them.
+
+        Request text is only ever data, so it cannot make a query fail. A stored query can fail by
+        itself; its requests are then ``failed``, and no other is affected.
+        """
+        requests, queries = check(messages, queries, keep)
+        fields = {name: query.fields for name, query in queries.items() if query.fields}
+        valid = requests.where(is_ok() & F.col("query_name").isin(list(fields)))
+        index, matches, failures = SearchIndex.of(valid, fields, keep), {}, {}
+
+        def attempt(name: str) -> None:
+            try:
+                rows = queries[name].rows(index.fields[name], keep)
+            except QueryFailure as failure:
+                log.error("The query %s failed: %s", name, failure)
+                failures[name] = str(failure)
+            else:
+                if name in fields:
+                    matches[name] = keep(queries[name].condense(index.match(name, rows)))
+
+        wanted = [name for name in queries if name not in fields or index.shapes[name]]
+        run_together(messages.sparkSession, [partial(attempt, name) for name in wanted])
+        detail = F.when(is_ok(), constant(failures, OBJECT)[F.col("query_name")])
+        status = F.when(detail.isNotNull(), FAILED).otherwise(F.col("status"))
+        return cls(requests.withColumns({"status": status, "detail": detail}), queries, matches)
+
+    def results(self, name: str, *request_columns: str, ordered: bool = False) -> DataFrame:
+        """One query's rendered rows, once for each request that asked, with its ``document``."""
+        query = self.queries[name]
+        askers = self.requests.where(is_ok() & (F.col("query_name") == name)).select(
+            "search_id", "query_name", *request_columns, *query.request_columns()
+        )
+        rows = self._matches(name).join(askers, "search_id")
+        if ordered:
+            # Sorted before rendering, while the rows are still small.
+            rows = rows.withColumn("result", _result_name())
+            rows = rows.orderBy("result", *map(render_text, query.order)) if query.order else rows
+        return query.render(rows).withColumn("document", query.document())
+
+    def all_results(self, *request_columns: str) -> DataFrame:
+        """``results`` of all queries, in the columns that they have in common."""
+        common = f"table_name string, row {OBJECT}, spellings {OBJECT}, document string"
+        nothing = self.requests.select("query_name", *request_columns).limit(0)
+        nothing = nothing.unionByName(local_table(self._spark, common), allowMissingColumns=True)
+        parts = (self.results(name, *request_columns) for name in sorted(self.matches))
+        return reduce(DataFrame.union, (part.select(nothing.columns) for part in parts), nothing)
+
+    def named_writes(self, folder: Location) -> Iterator[Callable[[], None]]:
+        """Steps that write a folder per result: ``result=<query>[-<table>]@<request_label>``."""
+
+        def write(name: str) -> None:
+            lines = self.results(name, "request_label", ordered=True).select("result", "document")
+            target = folder / f"query={folder_name_of(name)}"
+            lines.write.mode("overwrite").partitionBy("result").text(target.path)
+
+        return (partial(write, name) for name in self.matches)
+
+    def ledger(self) -> DataFrame:
+        """The requests with ``row_count``, ``result_count``, ``first_id`` and ``last_id``."""
+
+        def ids(name: str) -> DataFrame:
+            key = self.queries[name].key
+            return self.matches[name].select("search_id", "table_name", key or F.lit(None))
+
+        nothing = local_table(self._spark, "search_id string, table_name string, id bigint")
+        totals = (
+            reduce(DataFrame.union, map(ids, sorted(self.matches)), nothing)
+            .groupBy("search_id")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.size(F.collect_set(F.coalesce("table_name", F.lit("")))).alias("result_count"),
+                F.min("id").alias("first_id"),
+                F.max("id").alias("last_id"),
+            )
         )
+        counts = {name: F.when(is_ok(), F.zeroifnull(name)) for name in _COUNTS}
+        answered = self.requests.withColumn("search_id", F.when(is_ok(), F.col("search_id")))
+        return answered.join(totals, "search_id", "left").withColumns(counts)
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.requests.sparkSession
+
+    def _matches(self, name: str) -> DataFrame:
+        if name in self.matches:
+            return self.matches[name]
+        query = self.queries[name]
+        return query.condense(query.rows([]).withColumn("search_id", F.lit("")).limit(0))
+
+
+def _result_name() -> Column:
+    stem = F.concat_ws("-", folder_name("query_name"), folder_name("table_name"))
+    return F.concat_ws("@", stem, "request_label")
 
 
 def validate_requests(
@@ -140,7 +229,7 @@ def validate_requests(
 ) -> DataFrame:
     """Give each request file a status, ``ok`` or its first fault, and quarantine the faulty."""
     queries = query_source(spark, data_dir, queries_dir=queries_dir)()
-    requests = _checked_archive(spark, data_dir, queries)
+    requests, _ = check(_archive(spark, data_dir), queries)
     sinks.quarantine(rejected(requests, "file_name"), output_folder(spark, output_dir))
     return requests.select("file_name", "query_name", "status")
 
@@ -202,28 +291,64 @@ def answer_type_table_requests(
     return cells.withColumnRenamed("label", "tag")
 
 
+def answer_stored_query_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+) -> DataFrame:
+    """Answer every dropped request that names a query of the table ``stored_query``.
+
+    Returns the written result rows, each as its sorted, filled ``cells``. A request that is
+    rejected, fails or matches nothing has one row without any, and the first two are quarantined.
+    """
+    output, table = output_folder(spark, output_dir), f"{data_dir}/stored_query.parquet"
+    queries = query_source(spark, data_dir, tables_dir=tables_dir, queries_table=table)()
+    stored = {name: query for name, query in queries.items() if isinstance(query, StoredQuery)}
+    drops = envelopes.open_json(read_table(spark, data_dir, "request_drop"))
+    answers = Answers.to(drops.withColumn("request_label", F.col("drop_id").cast("string")), stored)
+    requests = answers.requests.where(F.col("query_name").isin(list(stored)))
+    record = partial(sinks.quarantine, rejected(requests, "drop_id", "file_name"), output)
+    run_together(spark, [*answers.named_writes(output / "results"), record])
+
+    results = answers.all_results("drop_id", "request_label").select(
+        *("drop_id", "table_name"),
+        _result_name().alias("result"),
+        F.to_json("spellings").alias("names"),
+    )
+    written = sinks.read_output(output / "results", "value string, result string", "text")
+    row, spellings = (F.from_json(name, OBJECT) for name in ("value", "names"))
+    rows = with_parsed(written.join(results.distinct(), "result"), "row", row).select(
+        *("drop_id", "table_name"),
+        F.size("row").alias("column_count"),
+        cell_list(F.col("row"), spellings).alias("cells"),
+    )
+    return requests.select("drop_id", "query_name", "status").join(rows, "drop_id", "left")
+
+
 def request_filter_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain building searches: how many rows each filter passes alone or misses as null.
 
-    Every filter is treated as a search of its own, so they share scans with the requests.
+    Every filter is treated as a search of its own, so they share one scan with the requests.
     """
     query = open_query(spark, data_dir, "buildings")
     buildings = query.rows(query.fields)
-    requests = _checked_archive(spark, data_dir, {"buildings": query}).where(F.col("status") == OK)
+    requests = check(_archive(spark, data_dir), {"buildings": query})[0].where(is_ok())
     spec = F.col("spec")
     alone = spec.withField("id", F.lit(1).cast("bigint"))
     filters = requests.select("file_name", "search_id", F.explode("filters").alias("spec"))
     filters = filters.withColumn("alone_id", F.sha2(F.to_json(alone), 256))
-    searches = requests.select("search_id", "template", "filters").union(
-        filters.select("alone_id", F.lit("1"), F.array(alone))
+    searches = requests.select("query_name", "search_id", "template", "filters").union(
+        filters.select(F.lit("buildings"), "alone_id", F.lit("1"), F.array(alone))
     )
-    hits = materialize(matching.count_matches(buildings, query.fields, searches))
+    matches = SearchIndex.of(searches, {"buildings": query.fields}).match("buildings", buildings)
+    hits = materialize(matches.groupBy("search_id").count())
     nulls = buildings.agg(
         *(F.count_if(F.isnull(name)).alias(name) for name in query.fields)
     ).unpivot([], None, "field_name", "null_count")
     return (
-        filters.join(hits.toDF("alone_id", "pass_count"), "alone_id")
-        .join(hits.toDF("search_id", "request_count"), "search_id")
+        filters.join(hits.toDF("alone_id", "pass_count"), "alone_id", "left")
+        .join(hits.toDF("search_id", "request_count"), "search_id", "left")
         .join(nulls, spec["field"] == F.col("field_name"))
         .select(
             "file_name",
@@ -234,24 +359,20 @@ def request_filter_hits(spark: SparkSession, data_dir: str) -> DataFrame:
             "null_count",
             "request_count",
         )
+        .fillna({"pass_count": 0, "request_count": 0})
     )
 
 
-def _checked_archive(
-    spark: SparkSession, data_dir: str, queries: Mapping[str, NamedQuery]
-) -> DataFrame:
-    return materialize(check_files(read_table(spark, data_dir, "request_file"), queries))
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_files(read_table(spark, data_dir, "request_file"))
 
 
 def _answer_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None, name: str, query: NamedQuery
 ) -> DataFrame:
-    answers = Answers(name, query, _checked_archive(spark, data_dir, {name: query}))
-    # Stored, because they are both written and returned.
-    matches = list(map(materialize, answers.matches())) or [answers.no_matches()]
-    parts = [answers.results(found, "file_name", "request_label") for found in matches]
-    answers.write_named(parts, output_folder(spark, output_dir) / "results" / f"query={name}")
-    return reduce(DataFrame.unionByName, parts)
+    answers = Answers.to(_archive(spark, data_dir), {name: query})
+    run_together(spark, answers.named_writes(output_folder(spark, output_dir) / "results"))
+    return answers.results(name, "file_name")
 
 
 def _answer_view(

@@ -57,14 +57,19 @@ def scan_xml_envelopes(
 ) -> DataFrame:
     """Read XML envelopes into one row of headers per payload field, quarantining bad documents."""
     lines = envelopes.lines_in(read_table(spark, data_dir, "hub_message"), XML)
-    return _list_xml_fields(lines, "message_id", output_folder(spark, output_dir))
+    fields = _list_xml_fields(lines, "message_id", output_folder(spark, output_dir))
+    return fields.where("readable").drop("readable")
 
 
 def scan_xml_folder(
     spark: SparkSession, inbox_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read a folder of XML envelopes, one to a file, into a row of headers per payload field."""
-    files = inbox.read_files(Location(spark, inbox_dir))
+    """Read a folder of XML envelopes, one to a file, into a row of headers per payload field.
+
+    A file that isn't ``readable`` has one row without any, and is quarantined.
+    """
+    without_mark = F.regexp_replace("body", r"\A\ufeff", "")
+    files = inbox.read_files(Location(spark, inbox_dir)).withColumn("body", without_mark)
     return _list_xml_fields(files, "file_name", output_folder(spark, output_dir))
 
 
@@ -74,12 +79,9 @@ def _list_xml_fields(documents: DataFrame, id_column: str, output: Location) ->
         envelopes.with_xml_fields(documents).withColumn("body", F.when(~readable, F.col("body")))
     )
     sinks.quarantine(_unreadable(opened.where(~readable), id_column), output)
-    return (
-        opened.where(readable)
-        .select(id_column, *HEADERS, F.inline_outer("fields").alias("payload_key", "text"))
-        .withColumn("payload_text", strip("text"))
-        .drop("text")
-    )
+    fields = F.inline_outer("fields").alias("payload_key", "payload_text")
+    listed = opened.select(id_column, readable, *HEADERS, fields)
+    return listed.withColumn("payload_text", strip("payload_text"))
 
 
 def _unreadable(documents: DataFrame, id_column: str) -> DataFrame:

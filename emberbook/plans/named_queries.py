@@ -1,76 +1,133 @@
-"""The queries that a request can name: five built in, and any that are stored as SQL files."""
+"""What a query that requests can name must offer, and the five that are built in."""
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property, partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
-from emberbook.functions.columns import constant, quoted
-from emberbook.functions.text import folder_name_of, render, render_text, rendered_columns
+from emberbook.functions.columns import constant, let, quoted
+from emberbook.functions.text import render, render_text, rendered_columns
 from emberbook.operators.filters import Field, fields_of
-from emberbook.operators.pivot import TEXT_SUFFIX, Layout, SparsePivot
+from emberbook.operators.pivot import TEXT_SUFFIX, SparsePivot, distinct_names, listed
 from emberbook.plans.pivots import filled_label
 from emberbook.plans.register import SEARCH_KEYS, TABLE_KEYS, Register
 from emberbook.plans.type_tables import union_of_tables
 from emberbook.plans.views import persons_of, sites_of
-from emberbook.sources.files import Location
-from emberbook.sources.tables import REGISTER_TABLES
-from emberbook.sources.wide_tables import TypeTableStore, WideTable
+from emberbook.sources.wide_tables import WideTable
+from emberbook.workspace import Keep, materialize
 
-# The columns that the services add to a result, which a stored query cannot use as well.
-RESERVED_COLUMNS = {
-    "search_id",
-    "document",
-    "table_name",
-    "result",
-    "request_label",
-    "file_name",
-    "message_id",
-}
+OpenTables = Callable[[], list[WideTable]]
 
-log = logging.getLogger(__name__)
 
-
-class UnusableQueryError(ValueError):
-    """A stored query's file has a fault that its author must correct."""
+class QueryFailure(ValueError):
+    """A query cannot be run because of its own text, and not for a fault of storage or cluster."""
 
 
 class NamedQuery(ABC):
     """Rows that requests can filter, and the way their matches become result rows."""
 
     key: str | None = None
-    """A unique integer field, by which requests can be answered as lookups."""
+    """A unique integer field, of which a ledger notes each result's least and greatest."""
 
     order: Sequence[str] = ()
-    """The columns that each result is sorted by."""
+    """The text columns that each result is sorted by."""
 
     @property
     @abstractmethod
-    def fields(self) -> dict[str, Field]:
-        """The fields that filters may name."""
+    def fields(self) -> dict[str, Field] | None:
+        """The fields that filters may name, or None if they cannot be known."""
 
     @abstractmethod
-    def rows(self, filtered_fields: Collection[str]) -> DataFrame:
-        """The rows as filters see them, with at least the given fields."""
+    def rows(self, filtered_fields: Collection[str], keep: Keep = materialize) -> DataFrame:
+        """The rows as filters see them, with at least the given fields and ``table_name``."""
 
     def condense(self, matches: DataFrame) -> DataFrame:
         """Reduce the rows that match each ``search_id`` to one per result row."""
         return matches
 
+    def request_columns(self) -> list[Column]:
+        """What rendering needs to know of a request."""
+        return []
+
     @abstractmethod
-    def results(self, matches: DataFrame, searches: DataFrame) -> DataFrame:
-        """Render condensed matches, keeping ``search_id`` and adding a JSON ``document``."""
+    def render(self, matches: DataFrame) -> DataFrame:
+        """Add ``row``, a map from column name to rendered text, keeping the order of the matches.
+
+        Names that clash get a number, and the map ``spellings`` gives those their true name.
+        """
+
+    def document(self) -> Column:
+        """A rendered row as it is written to a result."""
+        return F.to_json("row")
+
+
+class ResultColumns:
+    """The names of a query's result columns, for each ``table_name`` or for none.
+
+    They are given as ``spelled``, and made distinct unless they are ``stored`` in that form.
+    """
+
+    def __init__(
+        self,
+        spelled: Mapping[str | None, Sequence[str]],
+        stored: Mapping[str, Sequence[str]] | None = None,
+    ):
+        self.spelled = {table or "": list(names) for table, names in spelled.items()}
+        self.distinct = stored or {t: distinct_names(names) for t, names in self.spelled.items()}
+
+    def names(self) -> Column:
+        return by_table(self.distinct, "array<string>")
+
+    def spellings(self) -> Column:
+        renamed = {
+            table: {name: true for name, true in zip(names, self.spelled[table]) if name != true}
+            for table, names in self.distinct.items()
+        }
+        return by_table(renamed, "map<string, string>")
+
+    def add_row(self, rows: DataFrame, texts: Column, names: Column | None = None) -> DataFrame:
+        """Add ``row`` and ``spellings``, for all columns or only for ``names``."""
+        row = F.map_from_arrays(self.names() if names is None else names, texts)
+        return rows.withColumns({"row": row, "spellings": self.spellings()})
+
+
+class RequestedLabels:
+    """A pivot on many labels, from which each request picks those in its ``pivotfields``."""
+
+    def __init__(self, labels: Sequence[str]):
+        self.pivot = SparsePivot(labels)
+        self.labels = sorted(self.pivot.numbers)
+
+    def request_column(self) -> Column:
+        """Where the requested labels are in ``labels``. Null means all, and keeps rows small."""
+        labels = constant(self.labels, "array<string>")
+        wanted = F.array_intersect(labels, "pivotfields")
+        places = F.transform(wanted, lambda label: F.array_position(labels, label) - 1)
+        return places.cast("array<int>").alias("_label_places")
+
+    def pick(self, per_label: Column) -> Column:
+        """The requested items of an array that has one for each of ``labels``."""
+        return F.coalesce(F.transform("_label_places", lambda place: per_label[place]), per_label)
+
+    def texts(self) -> Column:
+        """The requested cells of a gathered group, rendered."""
+        numbers = constant([self.pivot.numbers[label] for label in self.labels], "array<int>")
+        return F.transform(self.pick(numbers), lambda number: render_text(self.pivot.cell(number)))
+
+    def names(self, all_names: Column) -> Column:
+        """Of the names of the keys and then of all labels, those that the request gets."""
+        keys = F.size(all_names) - len(self.labels)
+        labels = F.slice(all_names, keys + 1, len(self.labels))
+        return F.concat(F.slice(all_names, 1, keys), let(labels, self.pick))
 
 
 class ViewQuery(NamedQuery):
     """Filters a view, and delivers the matching rows as text."""
 
-    def __init__(self, build_view: Callable[[], DataFrame], key: str | None = None):
+    def __init__(self, build_view: Callable[[], DataFrame], key: str):
         self.build_view = build_view
         self.key = key
 
@@ -82,12 +139,14 @@ class ViewQuery(NamedQuery):
     def fields(self) -> dict[str, Field]:
         return fields_of(self.view.schema)
 
-    def rows(self, filtered_fields: Collection[str]) -> DataFrame:
-        return self.view
+    def rows(self, filtered_fields: Collection[str], keep: Keep = materialize) -> DataFrame:
+        return self.view.select("*", _no_table())
 
-    def results(self, matches: DataFrame, searches: DataFrame) -> DataFrame:
-        rendered = matches.select("search_id", *rendered_columns(self.view.schema))
-        return rendered.withColumn("document", _document(self.view.columns))
+    def render(self, matches: DataFrame) -> DataFrame:
+        """Also renders the view's own columns."""
+        names = self.view.columns
+        rendered = matches.withColumns(dict(zip(names, rendered_columns(self.view.schema))))
+        return ResultColumns({None: names}).add_row(rendered, listed(names))
 
 
 class PivotQuery(NamedQuery):
@@ -102,54 +161,41 @@ class PivotQuery(NamedQuery):
     def fields(self) -> dict[str, Field]:
         return {name: Field(name, StringType()) for name in (*SEARCH_KEYS, "label", "value_text")}
 
-    def rows(self, filtered_fields: Collection[str]) -> DataFrame:
-        return self.register.values().select(*self.fields)
+    def rows(self, filtered_fields: Collection[str], keep: Keep = materialize) -> DataFrame:
+        return self.register.values().select(*self.fields, _no_table())
 
     def condense(self, matches: DataFrame) -> DataFrame:
-        keys = [*SEARCH_KEYS, "search_id"]
-        return self._pivot.gather(matches, keys, F.col("label"), F.col("value_text"))
-
-    def results(self, matches: DataFrame, searches: DataFrame) -> DataFrame:
-        """Also gives ``cells``, the ``(label, cell)`` of each of the request's pivot columns."""
-        texts = F.transform("numbers", lambda number: render_text(self._pivot.cell(number)))
-        names = F.concat(F.lit(SEARCH_KEYS), "names")
-        values = F.concat(F.array(*SEARCH_KEYS), "cell")
-        return (
-            matches.join(self._pivot_columns(searches), "search_id")
-            .withColumns({"cell": texts, **{key: render_text(key) for key in SEARCH_KEYS}})
-            .select(
-                "search_id",
-                *SEARCH_KEYS,
-                F.arrays_zip("label", "cell").alias("cells"),
-                F.to_json(F.map_from_arrays(names, values)).alias("document"),
-            )
-        )
+        keys = [*SEARCH_KEYS, "search_id", "table_name"]
+        return self._requested.pivot.gather(matches, keys, F.col("label"), F.col("value_text"))
+
+    def request_columns(self) -> list[Column]:
+        return [self._requested.request_column()]
+
+    def render(self, matches: DataFrame) -> DataFrame:
+        """Also renders the keys, and gives each pivot column's ``(label, cell)`` as ``cells``."""
+        requested = self._requested
+        rendered = matches.withColumns(
+            {
+                "label": requested.pick(constant(requested.labels, "array<string>")),
+                "cell": requested.texts(),
+                **{key: render_text(key) for key in SEARCH_KEYS},
+            }
+        ).withColumn("cells", F.arrays_zip("label", "cell"))
+        columns = ResultColumns({None: [*SEARCH_KEYS, *requested.labels]})
+        texts = F.concat(listed(SEARCH_KEYS), "cell")
+        return columns.add_row(rendered, texts, requested.names(columns.names()))
 
     @cached_property
-    def _pivot(self) -> SparsePivot:
-        return SparsePivot(self.register.column_names(filled_label()))
-
-    def _pivot_columns(self, searches: DataFrame) -> DataFrame:
-        """Each search's labels, with their names and numbers: those it asks for, or all."""
-        layout = Layout.of(self._pivot.numbers, SEARCH_KEYS)
-        names = constant(layout.value_columns, "map<string, string>")
-        numbers = constant(self._pivot.numbers, "map<string, int>")
-        labels = F.coalesce(F.array_intersect(layout.labels(), "pivotfields"), layout.labels())
-        return (
-            searches.select("search_id", "pivotfields")
-            .distinct()
-            .withColumn("label", labels)
-            .withColumn("names", F.transform("label", lambda label: names[label]))
-            .withColumn("numbers", F.transform("label", lambda label: numbers[label]))
-        )
+    def _requested(self) -> RequestedLabels:
+        return RequestedLabels(self.register.column_names(filled_label()))
 
 
 class TypeTablesQuery(NamedQuery):
     """Filters every stored type table. A field that a table lacks is null there."""
 
-    def __init__(self, register: Register, open_store: Callable[[], TypeTableStore]):
+    def __init__(self, register: Register, open_tables: OpenTables):
         self.register = register
-        self.open_store = open_store
+        self.open_tables = open_tables
 
     @cached_property
     def fields(self) -> dict[str, Field]:
@@ -160,32 +206,51 @@ class TypeTablesQuery(NamedQuery):
         # Numbered columns, because tags may differ only in case.
         return {name: Field(f"_field_{i}", StringType()) for i, name in enumerate(sorted(names))}
 
-    def rows(self, filtered_fields: Collection[str]) -> DataFrame:
-        loaded_at = render(F.col("loaded_at"), TimestampNTZType())
-
+    def rows(self, filtered_fields: Collection[str], keep: Keep = materialize) -> DataFrame:
         def columns(table: WideTable) -> list[Column | str]:
-            layout = table.layout
-            # Where names clash, a key wins over a tag, and a tag over a text column.
-            stored = {tag + TEXT_SUFFIX: name for tag, name in layout.text_columns.items()}
-            stored |= {**layout.value_columns, **{key: key for key in TABLE_KEYS}}
+            stored = table.columns_by_spelling()
             fields = [
                 F.expr(quoted(stored[name]) if name in stored else "string(NULL)").alias(
                     self.fields[name].column
                 )
                 for name in sorted(filtered_fields)
             ]
-            document = F.to_json(F.struct("*").withField("loaded_at", loaded_at))
-            return [*TABLE_KEYS, *fields, layout.cells().alias("cells"), document.alias("document")]
+            return ["loaded_at", *fields, listed(table.rows.columns[1:]).alias("texts")]
+
+        return union_of_tables(self.open_tables(), columns, self.register.spark)
+
+    def condense(self, matches: DataFrame) -> DataFrame:
+        return matches.select("search_id", "table_name", "loaded_at", "texts")
+
+    def render(self, matches: DataFrame) -> DataFrame:
+        """Also gives the keys, and the row's ``cells`` of ``(label, cell, cell_text)``."""
+        stored, spelled, places = {}, {}, {}
+        for table in self.open_tables():
+            names, layout = table.rows.columns[1:], table.layout
+            stored[table.name], spelled[table.name] = names, list(map(table.spelling, names))
+            place = {name: number for number, name in enumerate(names)}.get
+            places[table.name] = [
+                {"label": tag, "cell": place(name), "text": place(layout.text_columns.get(tag))}
+                for tag, name in layout.value_columns.items()
+            ]
+
+        def cell(at: Column) -> Column:
+            parts = dict(label=at["label"], cell=texts[at["cell"]], cell_text=texts[at["text"]])
+            return F.struct(*(part.alias(name) for name, part in parts.items()))
 
-        return union_of_tables(self.open_store(), columns)
+        texts = F.col("texts")
+        tags = by_table(places, "array<struct<label: string, cell: int, text: int>>")
+        keys = {key: texts[number] for number, key in enumerate(TABLE_KEYS)}
+        rendered = matches.withColumns({**keys, "cells": F.transform(tags, cell)})
+        return ResultColumns(spelled, stored).add_row(rendered, texts)
 
-    def results(self, matches: DataFrame, searches: DataFrame) -> DataFrame:
-        """Also gives ``table_name``, and the row's ``cells`` of ``(label, cell, cell_text)``."""
-        return matches.select("search_id", "table_name", *TABLE_KEYS, "cells", "document")
+    def document(self) -> Column:
+        loaded_at = F.create_map(F.lit("loaded_at"), render(F.col("loaded_at"), TimestampNTZType()))
+        return F.to_json(F.map_concat(loaded_at, "row"))
 
 
 def named_queries(
-    register: Register, tenant_id: int, open_store: Callable[[], TypeTableStore]
+    register: Register, tenant_id: int, open_tables: OpenTables
 ) -> dict[str, NamedQuery]:
     """The built-in queries by request name. Type tables are opened when a request needs them."""
     return {
@@ -193,51 +258,25 @@ def named_queries(
         "sites": ViewQuery(partial(sites_of, register, tenant_id), "site_id"),
         "persons": ViewQuery(partial(persons_of, register, tenant_id), "person_id"),
         "asset_fields": PivotQuery(register),
-        "installations": TypeTablesQuery(register, open_store),
+        "installations": TypeTablesQuery(register, open_tables),
     }
 
 
-def stored_queries(register: Register, tenant_id: int, folder: Location) -> dict[str, NamedQuery]:
-    """One query for each file ``<name>.sql`` in the folder, which holds a Spark SQL query.
+def by_table(values: Mapping[str, object], data_type: str) -> Column:
+    """The constant for a row's ``table_name``. A query without tables has only the key ``""``."""
+    if "" in values:
+        return constant(values[""], data_type)
+    return constant(values, f"map<string, {data_type}>")[F.col("table_name")]
 
-    It can read the register's tables as ``{site}``, ``{asset}`` and so on, the joined and
-    decoded attributes as ``{linked_values}``, and the tenant as ``:tenant_id``.
-    """
-    sources = {name: partial(register.table, name) for name in REGISTER_TABLES}
-    sources["linked_values"] = partial(register.values, with_code_text=True)
-
-    def build_view(name: str, file: Location) -> DataFrame:
-        if folder_name_of(name) != name:
-            raise UnusableQueryError(f"Name {file.name} with letters, digits, _ and - only")
-        text = file.read_text()
-        used = {table: source() for table, source in sources.items() if f"{{{table}}}" in text}
-        try:
-            view = folder.spark.sql(text, {"tenant_id": tenant_id}, **used)
-        except (AnalysisException, LookupError, ValueError) as fault:
-            raise UnusableQueryError(f"{file.name} cannot be run: {fault}") from fault
-        names = [column.lower() for column in view.columns]
-        if clashes := RESERVED_COLUMNS.intersection(names):
-            raise UnusableQueryError(f"{file.name} must not return the columns {sorted(clashes)}")
-        if len(set(names)) < len(names):
-            raise UnusableQueryError(f"{file.name} returns two columns with one name")
-        return view
-
-    files = {f.name.removesuffix(".sql"): f for f in folder.children() if f.name.endswith(".sql")}
-    return {name: ViewQuery(partial(build_view, name, file)) for name, file in files.items()}
-
-
-def usable(queries: Mapping[str, NamedQuery]) -> dict[str, NamedQuery]:
-    """Leave out and log faulty stored queries, so that only the requests for them are rejected."""
-
-    def is_usable(name: str) -> bool:
-        try:
-            return bool(queries[name].fields)
-        except UnusableQueryError as fault:
-            log.error("Not serving the query %s: %s", name, fault)
-            return False
-
-    return {name: queries[name] for name in filter(is_usable, queries)}
-
-
-def _document(columns: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*map(quoted, columns)))
+
+def cell_list(row: Column, spellings: Column) -> Column:
+    """A rendered row as sorted items ``column=text``, without those whose text is empty."""
+
+    def item(cell: Column) -> Column:
+        return F.concat(F.coalesce(spellings[cell["key"]], cell["key"]), F.lit("="), cell["value"])
+
+    return F.sort_array(F.transform(F.map_entries(F.map_filter(row, lambda _, t: t != "")), item))
+
+
+def _no_table() -> Column:
+    return F.lit(None).cast("string").alias("table_name")

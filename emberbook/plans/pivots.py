@@ -1,6 +1,8 @@
 """Reports that spread the register's attribute rows into columns."""
 
+import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,7 @@ from emberbook.operators.grouping import aggregate_by
 from emberbook.operators.pivot import Layout, SparsePivot, coded, pivot_columns
 from emberbook.plans.register import EXTINGUISHER, SEARCH_KEYS, TABLE_KEYS, Register
 from emberbook.sources.files import Location
-from emberbook.sources.wide_tables import WideTable
-from emberbook.workspace import output_folder
+from emberbook.workspace import output_folder, store
 
 # Marks a column whose cells pack a code and its text, in the exchange format.
 PACKED_SUFFIX = "_extracolumn"
@@ -107,10 +108,11 @@ def pivot_all_labels(
     register = Register.in_folder(spark, data_dir)
     labels = register.column_names(filled_label())
     pivot, layout = SparsePivot(labels), Layout.of(labels, SEARCH_KEYS)
-    groups = pivot.gather(register.values(), SEARCH_KEYS, F.col("label"), F.col("value_text"))
+    gather = partial(pivot.gather, label=F.col("label"), value=F.col("value_text"))
+    groups = register.reduce_values(SEARCH_KEYS, gather)
     ordered = groups.orderBy("building_name", "type_text", "site_name", "type_code")
-    table = WideTable("all_labels", layout, pivot.spread(ordered, layout))
-    cells = _write_and_list_cells(table, SEARCH_KEYS, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir) / "all_labels"
+    cells = _write_and_list_cells(pivot.spread(ordered, layout), layout, SEARCH_KEYS, folder)
     return cells.withColumn("column_count", F.lit(len(layout.value_columns)))
 
 
@@ -133,19 +135,22 @@ def pivot_coded_fields(
         return F.when(cell["text"].isNull(), cell["value"]).otherwise(packed)
 
     value = coded(F.col("value_text"), F.when(is_coded, F.coalesce("code_text", F.lit(""))))
-    values = register.values(with_code_text=True)
-    groups = pivot.gather(values, TABLE_KEYS, column_name, value, pack)
+    gather = partial(pivot.gather, label=column_name, value=value, finish=pack)
+    groups = register.reduce_values(TABLE_KEYS, gather, with_code_text=True)
     # The other keys break ties, so that the commonest type is shared among many tasks.
     ordered = groups.orderBy("type_code", *TABLE_KEYS)
-    table = WideTable("coded_fields", layout, pivot.spread(ordered, layout))
-    cells = _write_and_list_cells(table, TABLE_KEYS, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir) / "coded_fields"
+    cells = _write_and_list_cells(pivot.spread(ordered, layout), layout, TABLE_KEYS, folder)
     return cells.withColumnRenamed("label", "column_name")
 
 
-def _write_and_list_cells(table: WideTable, keys: Sequence[str], output: Location) -> DataFrame:
-    table.write(output / table.name)
-    stored = WideTable.read(output / table.name)
-    return stored.layout.filled_cells(stored.rows, keys)
+def _write_and_list_cells(
+    wide: DataFrame, layout: Layout, keys: Sequence[str], folder: Location
+) -> DataFrame:
+    """Store a table, and beside it the column of each label, since clashing ones are renamed."""
+    stored = store(wide, folder)
+    (folder / "_columns.json").write_whole(json.dumps(layout.value_columns))
+    return layout.filled_cells(stored, keys)
 
 
 def pivot_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:

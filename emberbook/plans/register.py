@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberbook.functions.text import is_filled, strip
@@ -47,6 +47,10 @@ class Register:
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Register:
         return cls(lambda name: read_table(spark, data_dir, name))
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.fields.sparkSession
+
     def with_stored_assets(self) -> Register:
         """Join and store the assets now, for a stream that would otherwise do so per batch."""
         return Register(self.table, materialize(self.placed_assets))
@@ -105,14 +109,17 @@ class Register:
         """The assets whose building, site and type all exist, with ``TABLE_KEYS``."""
         if self.stored_assets is not None:
             return self.stored_assets
+        typed = self.assets.join(self.asset_types, ["tenant_id", "type_code"])
+        return typed.join(self._places, ["building_id", "site_id"])
+
+    @cached_property
+    def _places(self) -> DataFrame:
+        """Sites are joined to the buildings, so the far more numerous assets move only once."""
         buildings = self.table("building").select(
             "building_id", "site_id", _unpadded("building_name"), _unpadded("building_ref")
         )
         sites = self.table("site").select("site_id", _unpadded("site_name"), _unpadded("site_ref"))
-        # Sites are joined to the buildings, so that the far more numerous assets move only once.
-        places = buildings.join(sites, "site_id")
-        typed = self.assets.join(self.asset_types, ["tenant_id", "type_code"])
-        return typed.join(places, ["building_id", "site_id"])
+        return buildings.join(sites, "site_id")
 
     def field_values(self, rows: DataFrame | None = None) -> DataFrame:
         """The values of listed fields, right-trimmed and with their field's columns."""
@@ -137,6 +144,36 @@ class Register:
         linked = self.field_values(rows).join(self.placed_assets, ["asset_id", "type_code"])
         return self.decode(linked) if with_code_text else linked
 
+    def reduce_values(
+        self,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame, Sequence[str]], DataFrame],
+        with_code_text: bool = False,
+    ) -> DataFrame:
+        """``reduce(self.values(), keys)`` for ``TABLE_KEYS`` or ``SEARCH_KEYS``, but slimmer.
+
+        The values are grouped by type code and two numbers, and only the groups get their names
+        back. A place is numbered by the least building that has its names, and a type's text by
+        the least tenant that words it so. These numbers can never collide.
+        """
+        place = [key for key in keys if key in self._places.columns]
+        places = self._places.select("building_id", "site_id", F.struct(*place).alias("_names"))
+        names = aggregate_by(places, ["_names"], F.min("building_id").alias("_place"))
+        wordings = F.min("tenant_id").over(Window.partitionBy("type_code", "type_text"))
+        types = self.asset_types.withColumn("_wording", wordings)
+        assets = (
+            self.assets.join(types.drop("type_text"), ["tenant_id", "type_code"])
+            .join(places.join(names, "_names").drop("_names"), ["building_id", "site_id"])
+            .drop("building_id", "site_id")
+        )
+        linked = self.field_values().join(assets, ["asset_id", "type_code"])
+        slim_keys = ["_place", "type_code", "_wording"]
+        groups = reduce(self.decode(linked) if with_code_text else linked, slim_keys)
+        texts = types.where("tenant_id = _wording")
+        named = groups.join(texts, ["type_code", "_wording"]).join(names, "_place")
+        rest = groups.drop(*slim_keys).columns
+        return named.select("_names.*", "type_code", "type_text", *rest).select(*keys, *rest)
+
     def decode(self, values: DataFrame) -> DataFrame:
         """Add ``code`` and ``code_text`` where the row's tenant lists its value as a code."""
         codes = self.codes.withColumn("value_text", F.col("code"))

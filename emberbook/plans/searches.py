@@ -32,7 +32,7 @@ DEFECT_FILTERS = (Filter(1, "service_state", "in", DEFECTIVE_STATES),)
 WELL_EQUIPPED_FILTERS = (Filter(1, "asset_count", "between", ["5", "1000000000"]),)
 
 # Examples of stored queries, which come with the package.
-EXAMPLE_QUERIES_DIR = f"file://{Path(__file__).with_name('stored_queries')}"
+EXAMPLE_QUERIES_DIR = f"file://{Path(__file__).with_name('example_queries')}"
 
 
 def building_template_search(
@@ -60,6 +60,7 @@ def search_type_tables(
     query = open_query(spark, data_dir, "installations", tables_dir=tables_dir)
     matches = condition(filters, template, query.fields)
     rows = query.rows({spec.field for spec in filters}.intersection(query.fields)).where(matches)
+    rows = query.render(rows)
     filled = F.inline(F.filter("cells", lambda cell: cell["cell"] != ""))
     return rows.select("table_name", *TABLE_KEYS, filled).withColumnRenamed("label", "tag")
 
@@ -75,4 +76,4 @@ def search_stored_query(
 ) -> DataFrame:
     """Search the rows of the query stored as ``<name>.sql``, to try it before it is served."""
     query = open_query(spark, data_dir, name, tenant_id=tenant_id, queries_dir=queries_dir)
-    return search(query.rows(query.fields), filters, template)
+    return search(query.view(), filters, template)

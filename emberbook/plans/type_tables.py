@@ -15,10 +15,9 @@ from emberbook.functions.text import render_text, strip
 from emberbook.operators.pivot import TEXT_SUFFIX, Layout, SparsePivot, coded
 from emberbook.plans.register import TABLE_KEYS, Register
 from emberbook.session import local_table
-from emberbook.sources import sinks
 from emberbook.sources.lease import exclusive_run
 from emberbook.sources.wide_tables import TYPE_TABLE_PREFIX, TypeTableStore, WideTable
-from emberbook.workspace import output_folder, run_together, scratch_folder
+from emberbook.workspace import output_folder, scratch_folder
 
 FIXED_COLUMNS = ["loaded_at", *TABLE_KEYS]
 DEFAULT_LOAD_TIME = datetime(2024, 4, 1, 3)
@@ -58,10 +57,10 @@ def layouts_by_type(register: Register, column_name: Column) -> dict[str, Layout
 def refresh(
     register: Register, store: TypeTableStore, loaded_at: datetime, column_name: Column
 ) -> bool:
-    """Replace every type table. Returns false, doing nothing, if another refresh is active.
+    """Publish a new set of type tables. Returns false at once if another refresh is active.
 
-    The register is joined and reduced once, and staged by type before any table is touched.
-    Each table is then a plain projection of its part, written by as many tasks as it needs.
+    The register is joined and reduced once, and staged by type. Each table is then a plain
+    projection of its part, written by as many tasks as it needs.
     """
     spark = store.folder.spark
     with exclusive_run(store.leases) as alone, scratch_folder(spark) as staging:
@@ -81,74 +80,55 @@ def refresh(
         rows.write.partitionBy("part").parquet(staging.path)
         staged, schema = {part.name for part in staging.children()}, rows.drop("part").schema
 
-        def write_table(type_code: str) -> str:
-            name, layout = TYPE_TABLE_PREFIX + type_code, layouts[type_code]
-            part = staging / f"part={part_numbers[type_code]}"
+        def table(type_code: str) -> WideTable:
+            layout, part = layouts[type_code], staging / f"part={part_numbers[type_code]}"
             # Every task staged a file for this type; a rare type shouldn't keep them all.
             tasks = 1 + part.size() // MIN_STAGED_BYTES_PER_FILE
             groups = spark.read.schema(schema).parquet(part.path).coalesce(tasks)
             wide = pivot.spread(groups, layout, null_as_empty=True)
-            WideTable(name, layout, wide).write(store.folder_of(name))
-            return store.folder_of(name).name
+            return WideTable(TYPE_TABLE_PREFIX + type_code, layout, wide)
 
         filled = [code for code, number in part_numbers.items() if f"part={number}" in staged]
-        written = run_together(spark, [partial(write_table, code) for code in filled])
-        _empty_other_tables(store, written, list(layouts))
+        store.publish(partial(table, code) for code in filled)
         return True
 
 
 def _rendered_groups(register: Register, pivot: SparsePivot, column_name: Column) -> DataFrame:
-    return pivot.gather(
-        register.values(with_code_text=True),
-        TABLE_KEYS,
-        column_name,
-        coded(F.col("value_text"), F.col("code_text")),
-        lambda cell: coded(strip(cell["value"]), strip(cell["text"])),
+    gather = partial(
+        pivot.gather,
+        label=column_name,
+        value=coded(F.col("value_text"), F.col("code_text")),
+        finish=lambda cell: coded(strip(cell["value"]), strip(cell["text"])),
     )
-
-
-def _empty_other_tables(
-    store: TypeTableStore, written: Sequence[str], type_codes: Sequence[str]
-) -> None:
-    """A type that has lost all its rows must not go on showing the old ones.
-
-    A folder that is neither a finished table nor named for a listed type may be someone
-    else's, and is left as it is.
-    """
-    listed = {store.folder_of(TYPE_TABLE_PREFIX + code).name for code in type_codes}
-    for folder in store.table_folders():
-        is_table = sinks.is_complete(folder)
-        if folder.name not in written and (is_table or folder.name in listed):
-            old = WideTable.read(folder) if is_table else _no_table(store)
-            no_rows = store.folder.spark.createDataFrame([], old.rows.schema)
-            WideTable(old.name, old.layout, no_rows).write(folder)
-
-
-def _no_table(store: TypeTableStore) -> WideTable:
-    schema = ", ".join(["loaded_at timestamp_ntz", *(f"{key} string" for key in TABLE_KEYS)])
-    return WideTable(TYPE_TABLE_PREFIX, Layout({}, {}), local_table(store.folder.spark, schema))
+    return register.reduce_values(TABLE_KEYS, gather, with_code_text=True)
 
 
 def union_of_tables(
-    store: TypeTableStore, columns: Callable[[WideTable], Sequence[Column | str]]
+    tables: Sequence[WideTable],
+    columns: Callable[[WideTable], Sequence[Column | str]],
+    spark: SparkSession,
 ) -> DataFrame:
-    """Stack ``table_name`` and the chosen columns of every stored type table."""
-    parts = (
-        table.rows.select(F.lit(table.name).alias("table_name"), *columns(table))
-        for table in store.tables() or [_no_table(store)]
-    )
+    """Stack ``table_name`` and the chosen columns of every type table."""
+    if not tables:
+        schema = ", ".join(["loaded_at timestamp_ntz", *(f"{key} string" for key in TABLE_KEYS)])
+        tables = [WideTable(TYPE_TABLE_PREFIX, Layout({}, {}), local_table(spark, schema))]
+    parts = (t.rows.select(F.lit(t.name).alias("table_name"), *columns(t)) for t in tables)
     return reduce(DataFrame.union, parts)
 
 
 def stored_cells(store: TypeTableStore) -> DataFrame:
     """The stored tables as one row per table row and ``label``, with its cell and code text."""
-    rows = union_of_tables(store, lambda t: [*FIXED_COLUMNS, t.layout.cells().alias("cells")])
+
+    def columns(table: WideTable) -> list[Column | str]:
+        return [*FIXED_COLUMNS, table.layout.cells().alias("cells")]
+
+    rows = union_of_tables(store.tables(), columns, store.folder.spark)
     return rows.select("table_name", *FIXED_COLUMNS, F.inline("cells"))
 
 
 def table_sizes(store: TypeTableStore) -> DataFrame:
     """The ``row_count`` of each stored table that has rows."""
-    rows = union_of_tables(store, lambda _: [])
+    rows = union_of_tables(store.tables(), lambda _: [], store.folder.spark)
     return rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +11,14 @@ from pyspark.sql import SparkSession
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
+class FileState(NamedTuple):
+    """What tells one saving of a file from another."""
+
+    name: str
+    modified_ms: int
+    length: int
+
+
 class Location:
     """A file or folder, with the few metadata operations that DataFrames don't offer."""
 
@@ -34,7 +42,10 @@ class Location:
 
     @cached_property
     def _file_system(self):
-        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        # The local file system cannot name the checksum of a file that has a colon in its name.
+        lacks_checksum = ":" in self.name and found.getScheme() == "file"
+        return found.getRawFileSystem() if lacks_checksum else found
 
     def qualified(self) -> str:
         """The path with its scheme and authority spelled out."""
@@ -63,11 +74,14 @@ class Location:
         """The bytes in all files at or below this path."""
         return self._file_system.getContentSummary(self._handle).getLength()
 
-    def file_sizes(self) -> Iterator[int]:
-        """The size of each file at or below this path, listed only as far as it is read."""
-        files = self._file_system.listFiles(self._handle, True)
-        while files.hasNext():
-            yield files.next().getLen()
+    def files(self) -> list[FileState]:
+        """The files in this folder by name, or this file itself; nothing if it doesn't exist."""
+        entries = self._file_system.listStatus(self._handle) if self.exists() else []
+        return sorted(
+            FileState(entry.getPath().getName(), entry.getModificationTime(), entry.getLen())
+            for entry in entries
+            if entry.isFile()
+        )
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._handle)

@@ -1,45 +1,86 @@
-"""Folders of whole-file documents, such as search requests."""
+"""Folders of whole-file documents, such as search requests, with every file accounted for.
 
+Spark's file sources pass over empty files and those whose names they take for hidden. So a folder
+is listed too, and what the source leaves out is added.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberbook.sources.files import ANY_FILE_AGE, Location
+from emberbook.session import local_table
+from emberbook.sources.files import FileState, Location
 
-FILES_PER_BATCH = 1000
+FILE_STATE_SCHEMA = "file_name string, modified_ms bigint, length bigint"
+FILE_SCHEMA = f"{FILE_STATE_SCHEMA}, landed_at timestamp_ntz, body string"
 
-# Files are read as bytes; the text source would fail on a name that suggests compression.
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+def read_files(folder: Location, files: Sequence[FileState] | None = None) -> DataFrame:
+    """One row of ``FILE_SCHEMA`` for each file in the folder, or for each of the listed ``files``.
 
-def read_files(folder: Location) -> DataFrame:
-    """One row per file in the folder: ``file_name``, ``landed_at`` and ``body``."""
-    return _describe_files(folder.spark.read.format("binaryFile").load(folder.path))
+    A listed file that has changed or gone since is left out. Bytes that aren't UTF-8 are replaced.
+    """
+    spark, listing = folder.spark, folder.files() if files is None else files
+    contents = _visible_files(folder)
+    if files is not None:
+        oldest = F.timestamp_millis(F.lit(min((file.modified_ms for file in files), default=0)))
+        wanted = local_table(spark, FILE_STATE_SCHEMA, files)
+        recent = contents.where(F.col("modificationTime") >= oldest)
+        contents = recent.join(wanted, wanted.columns, "left_semi")
 
+    empty = local_table(spark, FILE_STATE_SCHEMA, [file for file in listing if not file.length])
+    contents = contents.drop("modificationTime").union(empty.withColumn("content", F.lit(b"")))
+    if hidden := [file for file in listing if file.length and _is_beyond_spark(file.name)]:
+        contents = contents.union(_fetch(folder, local_table(spark, FILE_STATE_SCHEMA, hidden)))
+    return contents.select(
+        *empty.columns,
+        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("landed_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
 
-def watch_files(folder: Location, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """``read_files`` as a stream. Files must appear complete, under a name not used before.
 
-    Pass each micro-batch through ``each_once``.
-    """
-    folder.make_folder()
-    return _describe_files(
-        folder.spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-        .load(folder.path)
-    )
+def arrow_uri(folder: Location) -> str:
+    """The address under which tasks can open a folder through Arrow's file systems."""
+    return quote(folder.qualified(), safe=":/@").replace("s3a://", "s3://", 1)
 
 
-def each_once(batch: DataFrame) -> DataFrame:
-    """Spark reads a batch's files again for every name in it that looks like a pattern."""
-    return batch.dropDuplicates(["file_name"])
+def _is_beyond_spark(name: str) -> bool:
+    """Spark cannot open a name with a colon, and takes the others for hidden."""
+    is_marked = name.startswith(".") or name.endswith("._COPYING_")
+    is_private = name.startswith("_") and "=" not in name
+    is_summary = name.startswith(("_metadata", "_common_metadata"))
+    return ":" in name or ((is_marked or is_private) and not is_summary)
 
 
-def _describe_files(files: DataFrame) -> DataFrame:
+def _visible_files(folder: Location) -> DataFrame:
+    # As bytes, since the text source would fail on a name that suggests compression.
+    files = folder.spark.read.load(folder.path, "binaryFile", ignoreMissingFiles=True)
     # Spark reports the name as part of a URI, in which a plus sign is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(
+    return files.where(~F.col("_metadata.file_name").contains(":")).select(
         name.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        F.unix_millis("modificationTime").alias("modified_ms"),
+        *("length", "content", "modificationTime"),
     )
+
+
+def _fetch(folder: Location, files: DataFrame) -> DataFrame:
+    """Have tasks read the ``content`` of the listed files."""
+    uri = arrow_uri(folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for row, file in enumerate(batch.to_pylist()):
+                with suppress(FileNotFoundError):
+                    with file_system.open_input_file(f"{path}/{file['file_name']}") as source:
+                        content = source.read()
+                    if len(content) == file["length"]:
+                        yield batch.slice(row, 1).append_column("content", pa.array([content]))
+
+    return files.mapInArrow(read, f"{FILE_STATE_SCHEMA}, content binary")

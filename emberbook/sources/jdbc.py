@@ -36,11 +36,13 @@ class Database:
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
 
-    def read(self, table: str, split_by: str) -> DataFrame:
-        """Read a table or view in parallel ranges of the integer column ``split_by``.
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """Read a table or view, in parallel ranges if it has an integer column to ``split_by``.
 
         Column names and types come from the database.
         """
+        if split_by is None:
+            return self._load(dbtable=table)
         column = self.quote(split_by)
         bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
         low, high = self._load(query=bounds).first()

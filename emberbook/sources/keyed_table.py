@@ -1,28 +1,33 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+import json
+from collections.abc import Callable, Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberbook.operators.joins import join_null_safe
 from emberbook.session import local_table
-from emberbook.sources import sinks
 from emberbook.sources.files import Location
-from emberbook.workspace import scratch_folder, store
+from emberbook.workspace import scratch_tables
 
-DELETED = "deleted"
+BUCKETS_SETTING = "spark.emberbook.keyedTable.buckets"
+DEFAULT_BUCKETS = 8
+MANIFEST = "_buckets.json"
+
+# For each bucket, the parts that hold its current rows, oldest first.
+Manifest = list[list[str]]
 
 
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the changes since.
+    """A table with one row per key, divided into buckets by a hash of the key.
 
-    An upsert writes only the rows it changes, to a folder numbered by its version, so its
-    cost doesn't grow with the table and a stop halfway leaves the table as it was. Every
-    ``compact_every`` upserts the changes are folded into a new snapshot. There may be one
-    writer at a time.
+    An upsert writes only the rows it changes, as a new part, and then a manifest that lists each
+    bucket's parts. A stop halfway therefore leaves the table as it was. A merge reads only the
+    buckets that its keys fall in, and a bucket is rewritten only once ``compact_every`` upserts
+    have touched it. The number of buckets is taken from ``BUCKETS_SETTING`` when the table is
+    first written. There may be one writer at a time.
     """
 
     def __init__(
@@ -39,11 +44,10 @@ class KeyedTable:
         self.keys = keys
         self.partition_by = partition_by
         self.compact_every = compact_every
-        self._own_parts: list[Location] = []
+        self._own_parts: set[str] = set()
 
     def next_version(self) -> int:
-        parts = self._live_parts()
-        return _version(parts[-1]) + 1 if parts else 0
+        return self._state()[0]
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
@@ -52,7 +56,7 @@ class KeyedTable:
 
         Streams pass their batch id as ``version``; one that is already stored is skipped.
         """
-        expected = self.next_version()
+        expected, before = self._state()
         version = expected if version is None else version
         if version < expected:
             # A replayed batch still has to be consumed, or its stream would not update its state.
@@ -61,11 +65,12 @@ class KeyedTable:
         changes = self._marked(rows, deleted=False)
         if removed is not None:
             changes = changes.union(self._marked(removed, deleted=True))
-        self._write(changes, f"{version:012d}-changes")
-        parts = self._live_parts()
-        if len(parts) > self.compact_every:
-            self._write(self._marked(self.read(), deleted=False), f"{version:012d}-snapshot")
-            self._remove_own_parts_before(parts[0])
+        manifest = self._add_part(f"{version:012d}-changes", changes, before)
+        if due := {n for n, parts in enumerate(manifest) if len(parts) > self.compact_every}:
+            folded = self._marked(self._current(_only(manifest, due)), deleted=False)
+            others = _only(manifest, set(range(len(manifest))) - due)
+            self._add_part(f"{version:012d}-snapshot", folded, others)
+            self._remove_own_parts(f"{version:012d}-snapshot", manifest)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
@@ -74,69 +79,85 @@ class KeyedTable:
 
         ``combine`` is an aggregation to one row per key, which must also accept its own result.
         """
-        incoming = combine(rows)
-        if self.next_version() == 0:
+        incoming, (_, manifest) = combine(rows), self._state()
+        if not any(manifest):
             self.upsert(incoming, version)
             return
-        with scratch_folder(self.folder.spark) as staging:
-            incoming = store(incoming, staging)
-            self.upsert(combine(incoming.unionByName(self._rows_for(incoming))), version)
+        with scratch_tables(self.folder.spark) as keep:
+            incoming = keep(incoming)
+            touched = incoming.select(self._bucket(manifest)).distinct().collect()
+            parts = self._scan(_only(manifest, {number for (number,) in touched}))
+            stored = self._newest(join_null_safe(parts, incoming, self.keys, "left_semi"))
+            self.upsert(combine(incoming.unionByName(self._present(stored))), version)
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on them reach the scan of the snapshot."""
-        parts = self._scans()
-        if not parts:
-            return local_table(self.folder.spark, self.schema)
-        current, *changes = parts
-        if changes:
-            newest = self._newest(changes)
+        """The current rows. Filters on them reach the scan of each bucket's oldest part."""
+        return self._current(self._state()[1])
+
+    def _state(self) -> tuple[int, Manifest]:
+        """The next version, and the manifest of the last complete part."""
+        for part in reversed(self.folder.children()):
+            if (part / MANIFEST).exists():
+                version = int(part.name.removeprefix("part=").partition("-")[0])
+                return version + 1, json.loads((part / MANIFEST).read_text())
+        buckets = int(self.folder.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return 0, [[] for _ in range(buckets)]
+
+    def _current(self, manifest: Manifest) -> DataFrame:
+        current = self._scan([parts[:1] for parts in manifest]).drop("part")
+        if any(later := [parts[1:] for parts in manifest]):
+            newest = self._newest(self._scan(later))
             untouched = join_null_safe(current, newest.select(*self.keys), self.keys, "left_anti")
             current = untouched.unionByName(newest)
-        return current.where(~F.col(DELETED)).select(self.columns)
-
-    def _scans(self) -> list[DataFrame]:
-        return [sinks.read_described(part)[0] for part in self._live_parts()]
-
-    def _rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows with the keys of ``wanted``. Only their versions are compared."""
-        parts = [join_null_safe(part, wanted, self.keys, "left_semi") for part in self._scans()]
-        return self._newest(parts).where(~F.col(DELETED)).select(self.columns)
-
-    def _newest(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        numbered = (part.withColumn("_age", F.lit(-i)) for i, part in enumerate(changes))
-        values = [name for name in (*self.columns, DELETED) if name not in self.keys]
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .groupBy(*self.keys)
-            .agg(F.min_by(F.struct(*values), "_age").alias("_row"))
-            .select(*self.keys, "_row.*")
-        )
-
-    def _marked(self, rows: DataFrame, deleted: bool) -> DataFrame:
-        return rows.select(*self.columns, F.lit(deleted).alias(DELETED))
-
-    def _write(self, rows: DataFrame, name: str) -> None:
-        part = self.folder / name
-        sinks.write_described(rows, part, partition_by=self.partition_by)
-        self._own_parts.append(part)
+        return self._present(current)
 
-    def _live_parts(self) -> list[Location]:
-        """The newest complete snapshot and the complete changes after it, oldest first."""
-        parts = []
-        for part in reversed(self.folder.children()):
-            if sinks.is_complete(part):
-                parts.insert(0, part)
-                if part.name.endswith("snapshot"):
-                    break
-        return parts
+    def _scan(self, manifest: Manifest) -> DataFrame:
+        schema, root = f"{self.schema}, deleted boolean, part string", self.folder.path
+        paths = [f"{root}/part={p}/bucket={n}" for n, parts in enumerate(manifest) for p in parts]
+        if not paths:
+            return local_table(self.folder.spark, schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*paths).drop("bucket")
 
-    def _remove_own_parts_before(self, oldest_kept: Location) -> None:
-        """Tidy up after this run, keeping one generation for readers that are under way."""
-        while self._own_parts and self._own_parts[0].name < oldest_kept.name:
-            self._own_parts.pop(0).remove()
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in (*self.columns, "deleted") if name not in self.keys]
+        newest = F.max_by(F.struct(*values), "part").alias("_row")
+        return versions.groupBy(*self.keys).agg(newest).select(*self.keys, "_row.*")
 
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT deleted").select(self.columns)
 
-def _version(part: Location) -> int:
-    return int(part.name.partition("-")[0])
+    def _marked(self, rows: DataFrame, deleted: bool) -> DataFrame:
+        return rows.select(*self._typed(self.columns), F.lit(deleted).alias("deleted"))
+
+    def _typed(self, names: Iterable[str]) -> list[Column]:
+        types = StructType.fromDDL(self.schema)
+        return [F.col(name).cast(types[name].dataType) for name in names]
+
+    def _bucket(self, manifest: Manifest) -> Column:
+        return F.pmod(F.xxhash64(*self._typed(self.keys)), F.lit(len(manifest)))
+
+    def _add_part(self, name: str, rows: DataFrame, before: Manifest) -> Manifest:
+        part = self.folder / f"part={name}"
+        # Rebalanced, or every task would write a file to every bucket.
+        writer = rows.withColumn("bucket", self._bucket(before)).hint("rebalance", "bucket").write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("bucket", *self.partition_by).parquet(part.path)
+        written = {child.name for child in part.children()}
+        after = [
+            [*parts, name] if f"bucket={number}" in written else parts
+            for number, parts in enumerate(before)
+        ]
+        (part / MANIFEST).write_whole(json.dumps(after))
+        self._own_parts.add(name)
+        return after
+
+    def _remove_own_parts(self, newest: str, previous: Manifest) -> None:
+        """Tidy up after this run, keeping the previous state for readers that are under way."""
+        for name in self._own_parts.difference([newest], *previous):
+            (self.folder / f"part={name}").remove()
+            self._own_parts.remove(name)
+
+
+def _only(manifest: Manifest, buckets: Collection[int]) -> Manifest:
+    return [parts if number in buckets else [] for number, parts in enumerate(manifest)]

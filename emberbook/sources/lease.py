@@ -45,9 +45,3 @@ def exclusive_run(leases: Location, expiry_seconds: float = EXPIRY_SECONDS) -> I
         finished.set()
         renewer.join()
         own.remove()
-
-
-def wait_until_idle(leases: Location, expiry_seconds: float = EXPIRY_SECONDS) -> None:
-    """Return once no run is active."""
-    while any(time.time() - at < expiry_seconds for at in leases.modification_times().values()):
-        time.sleep(_TIE_BREAK_SECONDS)

@@ -1,10 +1,8 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 
-from emberbook.sources.files import ANY_FILE_AGE, Location
+from emberbook.sources.files import ANY_FILE_AGE, FileState, Location
 
 SCHEMAS = {
     "site": "site_id bigint, tenant_id bigint, site_name string, site_ref string, postcode string",
@@ -31,6 +29,9 @@ SCHEMAS = {
         event_id bigint, run_id bigint, thread_no int, category int, logged_at timestamp_ntz,
         log_text string""",
     "timesheet_page": "page_id bigint, date_from date, fetched_at timestamp_ntz, body string",
+    "xml_file": "file_id bigint, file_name string, landed_at timestamp_ntz, body string",
+    "stored_query": "query_name string, main_sql string, pivot_sql string, tables_sql string",
+    "request_drop": "drop_id bigint, file_name string, landed_at timestamp_ntz, body string",
 }
 
 REGISTER_TABLES = (
@@ -41,17 +42,11 @@ REGISTER_TABLES = (
 BATCH_SIZE_SETTING = "spark.emberbook.stream.maxBytesPerTrigger"
 BATCH_BYTES_PER_CORE = 256 << 20
 
-# Documents compress so well that a few megabytes of these tables are seconds of parsing.
-DOCUMENT_TABLES = frozenset({"hub_message", "timesheet_page"})
-MIN_BYTES_PER_TASK = 128 << 10
-SCAN_BYTES_PER_CORE = 16 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table under its declared schema."""
     table = Location(spark, data_dir) / f"{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table.path)
-    return _spread(rows, table) if name in DOCUMENT_TABLES else rows
+    return spark.read.schema(SCHEMAS[name]).parquet(table.path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,20 +55,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # The file source wants a folder or a pattern, so a lone file is named by a pattern.
     path = f"{data_dir}/{{{table.name}}}" if table.is_file() else table.path
     default_size = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    rows = (
+    return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxBytesPerTrigger", spark.conf.get(BATCH_SIZE_SETTING, str(default_size)))
         .options(**ANY_FILE_AGE)
         .parquet(path)
     )
-    return _spread(rows, table) if name in DOCUMENT_TABLES and table.is_file() else rows
 
 
-def _spread(rows: DataFrame, table: Location) -> DataFrame:
-    """Share out a table that is too small for its scan to use every core."""
-    cores = table.spark.sparkContext.defaultParallelism
-    sizes = list(islice(table.file_sizes(), cores))
-    tasks = min(cores, sum(sizes) // MIN_BYTES_PER_TASK)
-    if tasks <= len(sizes) or sum(sizes) >= cores * SCAN_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(tasks)
+def register_stamp(spark: SparkSession, data_dir: str) -> tuple[FileState, ...]:
+    """A value that changes whenever a file of the register does."""
+    tables = (Location(spark, data_dir) / f"{name}.parquet" for name in REGISTER_TABLES)
+    return tuple(file for table in tables for file in table.files())

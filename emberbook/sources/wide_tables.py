@@ -1,23 +1,28 @@
 """Stored tables whose columns come from the field catalogue."""
 
-from __future__ import annotations
-
+import json
+import re
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from emberbook.functions.text import folder_name_of
-from emberbook.operators.pivot import Layout
-from emberbook.sources import sinks
+from emberbook.operators.pivot import TEXT_SUFFIX, Layout
 from emberbook.sources.files import Location
-from emberbook.sources.lease import wait_until_idle
+from emberbook.workspace import run_together
 
 TYPE_TABLE_PREFIX = "INST_"
+MANIFEST = "_tables.json"
+
+_VERSION = re.compile(r"version-([0-9]{6,})")
 
 
 @dataclass(frozen=True)
 class WideTable:
-    """A Parquet table that remembers its exact name and which label each column stands for.
+    """A table that remembers its exact name and which label each column stands for.
 
     Storage may fold case or refuse letters in names, so the true spellings are kept beside
     the data.
@@ -27,18 +32,28 @@ class WideTable:
     layout: Layout
     rows: DataFrame
 
-    def write(self, folder: Location) -> None:
-        sinks.write_described(self.rows, folder, {"name": self.name, "layout": asdict(self.layout)})
+    def spelling(self, column: str) -> str:
+        """The name that a column would have if names could clash."""
+        return self._spellings.get(column, column)
 
-    @classmethod
-    def read(cls, folder: Location) -> WideTable:
-        rows, details = sinks.read_described(folder)
-        return cls(details["name"], Layout(**details["layout"]), rows)
+    def columns_by_spelling(self) -> dict[str, str]:
+        """Where spellings clash, a key wins over a label, and a label over a text column."""
+        keys = {name: name for name in self.rows.columns[1:] if name not in self._spellings}
+        return {spelling: name for name, spelling in self._spellings.items()} | keys
+
+    @cached_property
+    def _spellings(self) -> dict[str, str]:
+        texts = {name: label + TEXT_SUFFIX for label, name in self.layout.text_columns.items()}
+        return texts | {name: label for label, name in self.layout.value_columns.items()}
 
 
 @dataclass(frozen=True)
 class TypeTableStore:
-    """A folder with one table per equipment type, named ``INST_`` plus the type code."""
+    """Numbered versions of a set of tables, one per equipment type: ``INST_`` plus the type code.
+
+    A version is written once and never changed, and counts from the moment that its manifest
+    appears. So a reader always has a complete set, during a refresh and after a killed one.
+    """
 
     folder: Location
 
@@ -46,23 +61,42 @@ class TypeTableStore:
     def leases(self) -> Location:
         return self.folder / "_runs"
 
-    def folder_of(self, table_name: str) -> Location:
-        return self.folder / folder_name_of(table_name)
-
-    def table_folders(self) -> list[Location]:
-        return [
-            entry
-            for entry in self.folder.children()
-            if entry.name.startswith(TYPE_TABLE_PREFIX) and not entry.is_file()
-        ]
+    def current_version(self) -> Location | None:
+        """The folder of the newest complete version, which has a subfolder for each table."""
+        versions = map(self._version, sorted(self._numbers(), reverse=True))
+        return next((version for version in versions if (version / MANIFEST).exists()), None)
 
     def tables(self) -> list[WideTable]:
-        """List the stored type tables, after waiting for a refresh that is under way."""
-        wait_until_idle(self.leases)
-        folders = self.table_folders()
-        if broken := [folder.name for folder in folders if not sinks.is_complete(folder)]:
-            raise RuntimeError(
-                f"{broken} are not finished type tables. Run the refresh again, and move away"
-                " any that it doesn't repair."
-            )
-        return [WideTable.read(folder) for folder in folders]
+        """The tables of the current version."""
+
+        def read(name: str, layout: dict, schema: dict) -> WideTable:
+            reader = self.folder.spark.read.schema(StructType.fromJson(schema))
+            return WideTable(name, Layout(**layout), reader.parquet(_path(version, name)))
+
+        version = self.current_version()
+        entries = json.loads((version / MANIFEST).read_text()) if version else []
+        return [read(**entry) for entry in entries]
+
+    def publish(self, builders: Iterable[Callable[[], WideTable]]) -> None:
+        """Build and write tables side by side, as a new version. The caller must hold the lease."""
+
+        def write(build: Callable[[], WideTable]) -> dict:
+            table = build()
+            table.rows.write.parquet(_path(version, table.name))
+            schema = table.rows.schema.jsonValue()
+            return {"name": table.name, "layout": asdict(table.layout), "schema": schema}
+
+        version = self._version(max(self._numbers(), default=0) + 1)
+        entries = run_together(self.folder.spark, [partial(write, build) for build in builders])
+        (version / MANIFEST).write_whole(json.dumps(entries))
+
+    def _numbers(self) -> list[int]:
+        matches = (_VERSION.fullmatch(entry.name) for entry in self.folder.children())
+        return [int(match[1]) for match in matches if match]
+
+    def _version(self, number: int) -> Location:
+        return self.folder / f"version-{number:06d}"
+
+
+def _path(version: Location, table_name: str) -> str:
+    return (version / folder_name_of(table_name)).path

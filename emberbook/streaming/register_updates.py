@@ -1,5 +1,8 @@
 """Keeping register tables current between the nightly rebuilds."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +15,8 @@ from emberbook.sources.files import Location
 from emberbook.sources.keyed_table import KeyedTable
 from emberbook.sources.sinks import BatchOutput
 from emberbook.sources.tables import stream_table
-from emberbook.streaming.runner import Flow, fan_out, run_flows
-from emberbook.workspace import materialize, output_folder, scratch_folder, store
+from emberbook.streaming.runner import Flow, run_flows
+from emberbook.workspace import materialize, output_folder, scratch_tables
 
 INSPECTION_SCHEMA = """
     asset_id bigint, message_id bigint, sent_at timestamp_ntz, state_code string,
@@ -33,42 +36,38 @@ def cell_table(output: Location) -> KeyedTable:
     return KeyedTable(output / "cells", CELL_SCHEMA, CELL_KEYS, ["table_folder"])
 
 
-def inspection_flows(lines: DataFrame, register: Register, output: Location) -> list[Flow]:
-    """Track each asset's latest report, and quarantine the rest. State is one row per asset.
+def inspection_flow(lines: DataFrame, register: Register, output: Location) -> Flow:
+    """Merge each asset's latest report into the table, and quarantine the unusable ones.
 
     Reports are reduced before they meet the register, so a much-reported asset brings only
-    one row to the join.
+    one row to the join. The table is the only state.
     """
-    reports, table = inspections.inspections_in(lines), inspection_table(output)
+    table = inspection_table(output)
     # Stored once, or every micro-batch would repeat these joins.
     assets = materialize(
         register.assets.join(register.building_names, "building_id", "left")
         .join(register.site_names, "site_id", "left")
         .select("asset_id", "building_name", "site_name")
     )
-    state_code = unpack_code(strip(F.col("members")["service_state"]))[0].alias("state_code")
-    latest = (
-        reports.dropna(subset=["sent_at", "asset_id"])
-        .groupBy("asset_id")
-        .agg(
-            F.max(F.struct("sent_at", "message_id", state_code)).alias("latest"),
-            F.count("*").alias("report_count"),
-        )
-        .select("asset_id", "latest.*", "report_count")
-    )
+    state_code = unpack_code(strip(F.col("members")["service_state"]))[0]
+    reports = inspections.inspections_in(lines).withColumn("state_code", state_code).drop("members")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_tables(output.spark) as keep:
+            batch = keep(batch.withColumn("report_count", F.lit(1)))
+            usable = batch.dropna(subset=["sent_at", "asset_id"])
+            known = keep(_latest_reports(usable).join(assets, "asset_id"))
+            refused = BatchOutput("quarantine", inspections.unusable(batch, known))
+            refused.write(output, batch_id)
+            table.merge(known, partial(_latest_reports, more=assets.columns[1:]), batch_id)
 
-    def upsert_known(batch: DataFrame, batch_id: int) -> None:
-        # Stored first: a join may skip an input, and the state is only saved when it is read.
-        with scratch_folder(output.spark) as staging:
-            table.upsert(store(batch, staging).join(assets, "asset_id"), batch_id)
+    return Flow("latest_inspections", reports, handle)
 
-    def refused(batch: DataFrame) -> list[BatchOutput]:
-        return [BatchOutput("quarantine", inspections.unusable(batch, assets))]
 
-    return [
-        Flow("latest_inspections", latest, upsert_known, "update"),
-        fan_out("unusable_inspections", reports.drop("members"), refused, output),
-    ]
+def _latest_reports(reports: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    latest = F.max(F.struct("sent_at", "message_id", "state_code", *more)).alias("latest")
+    merged = reports.groupBy("asset_id").agg(latest, F.sum("report_count").alias("report_count"))
+    return merged.select("asset_id", "latest.*", "report_count")
 
 
 def stream_latest_inspection(
@@ -80,7 +79,7 @@ def stream_latest_inspection(
     """Keep a table of each asset's latest inspection. A late but older report never wins."""
     output, lines = output_folder(spark, output_dir), stream_table(spark, data_dir, "hub_message")
     register = Register.in_folder(spark, data_dir)
-    run_flows(output, poll_seconds, *inspection_flows(lines, register, output))
+    run_flows(output, poll_seconds, inspection_flow(lines, register, output))
     return inspection_table(output).read()
 
 

@@ -1,106 +1,155 @@
 """Services that answer search requests as they arrive, from a folder or from the hub.
 
-Each micro-batch is checked and answered as a whole. Results go to
-``results/batch=<id>/query=<name>/``, and every request gets a line in ``ledger/``.
+Each micro-batch is checked and answered as a whole. Every request gets a line in ``ledger/``, and
+one that is rejected or fails also a line in ``quarantine/``.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import time
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from emberbook.functions.columns import constant
+from emberbook.functions.json_text import OBJECT
+from emberbook.functions.text import folder_name, folder_name_of
 from emberbook.operators import envelopes
-from emberbook.operators.requests import OK
-from emberbook.plans import answers
-from emberbook.plans.answers import Answers, QuerySource
-from emberbook.plans.named_queries import NamedQuery, usable
+from emberbook.operators.envelopes import PAYLOAD, ROOT
+from emberbook.plans.answers import Answers, QuerySource, is_ok, open_files, query_source, rejected
+from emberbook.plans.named_queries import cell_list
 from emberbook.plans.register import DEFAULT_TENANT
-from emberbook.sources import inbox
-from emberbook.sources.files import Location
+from emberbook.session import local_table
+from emberbook.sources.files import ANY_FILE_AGE, FileState, Location
+from emberbook.sources.inbox import FILE_SCHEMA, FILE_STATE_SCHEMA, read_files
 from emberbook.sources.sinks import BatchOutput, read_output
 from emberbook.sources.tables import stream_table
-from emberbook.streaming.runner import Flow, run_flows
-from emberbook.workspace import output_folder, run_together, scratch_folder, store
+from emberbook.streaming.runner import Flow, run_flows, write_all
+from emberbook.workspace import output_folder, run_together, scratch_tables
 
-FILE_LEDGER_SCHEMA = """
-    file_name string, query_name string, status string, row_count bigint, result_count int,
-    archived boolean"""
+FILES_PER_BATCH = 1000
+
+FILE_STATE = ["file_name", "modified_ms", "length"]
+FILE_LEDGER_SCHEMA = f"""
+    {FILE_STATE_SCHEMA}, query_name string, status string, row_count bigint, result_count int,
+    archived boolean, attempt_no int"""
 HUB_LEDGER_SCHEMA = """
     message_id bigint, query_name string, status string, row_count bigint, first_id bigint,
     last_id bigint"""
-HUB_RESULT_SCHEMA = "message_id bigint, table_name string, row map<string, string>, query string"
-
-
-def _is_ok() -> Column:
-    return F.col("status") == OK
+HUB_RESULT_SCHEMA = f"message_id bigint, table_name string, row {OBJECT}"
+REPLY_SCHEMA = f"""
+    message_id bigint, query_name string, table_name string, spellings {OBJECT},
+    {ROOT} struct<
+        TOPIC: string, SENDER: string, RECEIVER: string, REFID: string, {PAYLOAD}: {OBJECT}>"""
 
 
-def _count_if_ok(name: str) -> Column:
-    return F.when(_is_ok(), F.zeroifnull(name)).alias(name)
+def _records(answers: Answers, ledger: DataFrame, *id_columns: str) -> list[BatchOutput]:
+    refused = rejected(answers.requests, *id_columns)
+    return [BatchOutput("ledger", ledger), BatchOutput("quarantine", refused)]
 
 
-def _answering_steps(
-    requests: DataFrame,
-    queries: Mapping[str, NamedQuery],
-    results: Location,
-    write: Callable[[Answers, Location], None],
-) -> Iterator[Callable[[], None]]:
-    for (name,) in requests.where(_is_ok()).select("query_name").distinct().collect():
-        yield partial(write, Answers(name, queries[name], requests), results / f"query={name}")
+@dataclass(frozen=True)
+class FolderService:
+    """Answers every saving of a file in ``watched``, also under a name that was used before.
 
+    Spark's file streams never look at a path twice. So each new saving, known by its name, time
+    and size, is first copied to the log ``received/``, and the stream reads that. A batch can then
+    be replayed after a crash even if its files have been moved or overwritten.
+    """
 
-def folder_flow(
-    current_queries: QuerySource,
-    watched: Location,
-    output: Location,
-    files_per_batch: int = inbox.FILES_PER_BATCH,
-) -> Flow:
-    """Answer the files that land in ``watched``, and move the answered ones to ``done/``."""
-
-    def write(answered: Answers, folder: Location) -> None:
-        answered.write_named(answered.parts("request_label"), folder)
-
-    def answer(files: DataFrame, batch_id: int) -> None:
-        queries, results = usable(current_queries()), output / "results" / f"batch={batch_id}"
-        with scratch_folder(output.spark) as staging:
-            requests = store(answers.check_files(inbox.each_once(files), queries), staging)
-            rejected = BatchOutput("quarantine", answers.rejected(requests, "file_name"))
-            steps = _answering_steps(requests, queries, results, write)
-            run_together(output.spark, [*steps, partial(rejected.write, output, batch_id)])
-
-            written = (
-                read_output(results, "value string, result string", "text")
-                .groupBy("result")
-                .count()
-                .groupBy(answers.request_label_in("result").alias("request_label"))
-                .agg(F.sum("count").alias("row_count"), F.count("*").alias("result_count"))
-            )
-            ledger = requests.join(written, "request_label", "left").select(
-                *("file_name", "query_name", "status", _count_if_ok("row_count")),
-                _count_if_ok("result_count").cast("int"),
-                _is_ok().alias("archived"),
-            )
-            BatchOutput("ledger", ledger).write(output, batch_id)
-
-    def handle(files: DataFrame, batch_id: int) -> None:
-        # Once files have been moved the batch cannot be read again, so a restart only moves on.
-        recorded = output / "ledger" / f"batch={batch_id}"
+    current_queries: QuerySource
+    watched: Location
+    output: Location
+    files_per_batch: int = FILES_PER_BATCH
+
+    def run(self, poll_seconds: int | None = None) -> None:
+        """Serve what is there and return or, with ``poll_seconds``, keep going until stopped."""
+        self.watched.make_folder()
+        if self._received.exists():
+            self._answer_received()
+        settled = []
+        while True:
+            if (files := self.watched.files()) != settled:
+                settled = [] if self._serve(files) else files
+            if poll_seconds is None:
+                return
+            time.sleep(poll_seconds)
+
+    def ledger(self) -> DataFrame:
+        """Every attempt so far, and whether the file that it read is still in the folder."""
+        present = local_table(self.output.spark, FILE_STATE_SCHEMA, self.watched.files())
+        left = ~F.col("archived") & F.isnotnull("left_in_folder")
+        return (
+            self._attempts()
+            .join(present.withColumn("left_in_folder", F.lit(True)), FILE_STATE, "left")
+            .withColumn("left_in_folder", left)
+            .drop("modified_ms", "length")
+        )
+
+    @property
+    def _received(self) -> Location:
+        return self.output / "received"
+
+    def _attempts(self) -> DataFrame:
+        return read_output(self.output / "ledger", FILE_LEDGER_SCHEMA)
+
+    def _serve(self, files: Sequence[FileState]) -> bool:
+        """Answer all files but those left behind by their last attempt. Tell if there were any."""
+        spark = self.output.spark
+        names = local_table(spark, FILE_STATE_SCHEMA, files)
+        last = F.max(F.struct("attempt_no", F.when(~F.col("archived"), F.struct(*FILE_STATE))))
+        known = self._attempts().join(names, "file_name", "left_semi")
+        latest = dict(known.groupBy("file_name").agg(last).collect())
+        new = []
+        for file in files:
+            attempt_no, left_behind = latest.get(file.name, (0, None))
+            if left_behind != file:
+                new.append((file, attempt_no + 1))
+
+        for start in range(0, len(new), self.files_per_batch):
+            batch = dict(new[start : start + self.files_per_batch])
+            numbers = [(file.name, attempt_no) for file, attempt_no in batch.items()]
+            numbered = local_table(spark, "file_name string, attempt_no int", numbers)
+            draft = self.output / "_drafts" / uuid.uuid4().hex
+            savings = read_files(self.watched, list(batch))
+            savings.join(numbered, "file_name").write.parquet(draft.path)
+            self._received.make_folder()
+            draft.move_to(self._received / draft.name)
+            self._answer_received()
+        return bool(new)
+
+    def _answer_received(self) -> None:
+        reader = self.output.spark.readStream.schema(f"{FILE_SCHEMA}, attempt_no int")
+        savings = reader.options(**ANY_FILE_AGE).parquet((self._received / "*").path)
+        run_flows(self.output, None, Flow("request_folder", savings, self._handle))
+
+    def _handle(self, savings: DataFrame, batch_id: int) -> None:
+        output, batch = self.output, f"batch={batch_id}"
+        recorded = output / "ledger" / batch
         if not (recorded / "_answered").exists():
-            answer(files, batch_id)
+            with scratch_tables(output.spark) as keep:
+                answers = Answers.to(open_files(savings), self.current_queries(), keep)
+                ledger = answers.ledger().withColumn("archived", is_ok())
+                ledger = ledger.select(self._attempts().columns)
+                records = _records(answers, ledger, "file_name", "attempt_no")
+                writes = [partial(record.write, output, batch_id) for record in records]
+                writes += answers.named_writes(output / "results" / batch)
+                run_together(output.spark, writes)
             (recorded / "_answered").write_text("")
-        ledger = read_output(recorded, FILE_LEDGER_SCHEMA)
-        for (name,) in ledger.where("archived").select("file_name").take(files_per_batch):
-            _archive(watched / name, output / "done")
-
-    return Flow("request_folder", inbox.watch_files(watched, files_per_batch), handle)
-
-
-def _archive(file: Location, done: Location) -> None:
-    if file.exists():
+        answered = read_output(recorded, FILE_LEDGER_SCHEMA).where("archived").select(FILE_STATE)
+        # A file that was saved again meanwhile is a new request, and stays.
+        for name, *_ in set(answered.collect()).intersection(self.watched.files()):
+            self._archive(name, output / "superseded" / batch)
+
+    def _archive(self, name: str, superseded: Location) -> None:
+        done = self.output / "done"
+        if (done / name).exists():
+            superseded.make_folder()
+            (done / name).move_to(superseded / name)
         done.make_folder()
-        file.move_to(done / file.name)
+        (self.watched / name).move_to(done / name)
 
 
 def watch_request_folder(
@@ -111,76 +160,87 @@ def watch_request_folder(
     poll_seconds: int | None = None,
     tables_dir: str | None = None,
     queries_dir: str | None = None,
+    queries_table: str | None = None,
     tenant_id: int = DEFAULT_TENANT,
 ) -> DataFrame:
-    """Watch a folder, answer each request file, and archive those that were answered.
+    """Watch a folder, answer each new or changed request file, and archive the answered ones.
 
-    Rejected files stay where they are and stop nothing. Returns the ledger.
+    Results go to ``results/batch=<id>/query=<name>/``. ``done/`` has each name's latest answered
+    file, and ``superseded/`` the earlier ones. A file that is rejected or fails stays where it is,
+    stops nothing, and is tried again when it is saved again. Returns one row per attempt.
     """
-    output = output_folder(spark, output_dir)
-    queries = answers.query_source(spark, data_dir, tenant_id, tables_dir, queries_dir)
-    run_flows(output, poll_seconds, folder_flow(queries, Location(spark, inbox_dir), output))
-    return read_output(output / "ledger", FILE_LEDGER_SCHEMA)
+    queries = query_source(spark, data_dir, tenant_id, tables_dir, queries_dir, queries_table)
+    service = FolderService(queries, Location(spark, inbox_dir), output_folder(spark, output_dir))
+    service.run(poll_seconds)
+    return service.ledger()
 
 
-def hub_flow(lines: DataFrame, current_queries: QuerySource, output: Location) -> Flow:
-    """Answer the query requests among the hub's lines.
-
-    There are too many for a folder each, so results share files, sorted by request. Each line
-    is ``{"message_id": ..., "table_name": ..., "row": {...}}``; see ``find_hub_result``.
-    """
+def hub_flow(
+    lines: DataFrame,
+    current_queries: QuerySource,
+    output: Location,
+    deliver: Callable[[Answers], BatchOutput],
+) -> Flow:
+    """Answer the query requests among the hub's lines, and write what ``deliver`` makes of that."""
     opened = envelopes.open_json(envelopes.lines_in(lines, envelopes.JSON))
     relevant = opened.where(~F.col("readable") | (F.col("topic") == envelopes.REQUEST_TOPIC))
 
-    def result_lines(part: DataFrame) -> DataFrame:
-        names = [name for name in ("message_id", "table_name") if name in part.columns]
-        labels = F.to_json(F.struct(*names))
-        line = F.concat(F.rtrim(labels, F.lit("}")), F.lit(',"row":'), "document", F.lit("}"))
-        return part.sortWithinPartitions("message_id").select(line)
-
-    def write(answered: Answers, folder: Location) -> None:
-        answers.write_parts(map(result_lines, answered.parts("message_id")), folder)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        queries, results = usable(current_queries()), output / "results" / f"batch={batch_id}"
-        keys = {name: query.key for name, query in queries.items() if query.key}
-        with scratch_folder(output.spark) as staging:
-            checked = store(answers.check(batch, queries), staging)
-            rejected = BatchOutput("quarantine", answers.rejected(checked, "message_id"))
-            steps = _answering_steps(checked, queries, results, write)
-            run_together(output.spark, [*steps, partial(rejected.write, output, batch_id)])
-
-            row_id = F.col("row")[constant(keys, "map<string, string>")[F.col("query")]]
-            written = (
-                read_output(results, HUB_RESULT_SCHEMA, "json")
-                .withColumn("row_id", row_id.cast("bigint"))
-                .groupBy("message_id")
-                .agg(
-                    F.count("*").alias("row_count"),
-                    F.min("row_id").alias("first_id"),
-                    F.max("row_id").alias("last_id"),
-                )
-            )
-            ledger = (
-                checked.where("readable")
-                .join(written, "message_id", "left")
-                .withColumn("row_count", _count_if_ok("row_count"))
-                .select("message_id", "query_name", "status", "row_count", "first_id", "last_id")
-            )
-            BatchOutput("ledger", ledger).write(output, batch_id)
+        with scratch_tables(output.spark) as keep:
+            answers = Answers.to(batch, current_queries(), keep)
+            columns = StructType.fromDDL(HUB_LEDGER_SCHEMA).names
+            ledger = answers.ledger().where("readable").select(columns)
+            records = _records(answers, ledger, "message_id")
+            write_all([deliver(answers), *records], output, batch_id)
 
     return Flow("hub_requests", relevant, handle)
 
 
+def _lines_by_query(name: str, results: DataFrame, line: Column) -> BatchOutput:
+    """There are too many requests for a folder each, so they share files, sorted by request."""
+    filed = results.withColumn("query", folder_name("query_name"))
+    ordered = filed.sortWithinPartitions("query", "message_id", "table_name")
+    return BatchOutput(name, ordered.select("query", line), ["query"], "text")
+
+
+def _result_lines(answers: Answers) -> BatchOutput:
+    labels = F.rtrim(F.to_json(F.struct("message_id", "table_name")), F.lit("}"))
+    line = F.concat(labels, F.lit(',"row":'), "document", F.lit("}"))
+    return _lines_by_query("results", answers.all_results("message_id"), line)
+
+
+def _replies(answers: Answers) -> BatchOutput:
+    reply = F.struct(
+        F.lit(envelopes.REPLY_TOPIC).alias("TOPIC"),
+        F.col("receiver").alias("SENDER"),
+        F.col("sender").alias("RECEIVER"),
+        F.col("ref_id").alias("REFID"),
+        F.col("row").alias(PAYLOAD),
+    )
+    spellings = F.when(F.size("spellings") > 0, F.col("spellings")).alias("spellings")
+    line = F.struct("message_id", "query_name", "table_name", spellings, reply.alias(ROOT))
+    results = answers.all_results("message_id", "sender", "receiver", "ref_id")
+    return _lines_by_query("outbox", results, F.to_json(line, {"ignoreNullFields": "true"}))
+
+
 def find_hub_result(output: Location, message_id: int) -> DataFrame:
-    """The result rows of one request. The ledger tells which batch and query to read."""
+    """The result rows of one request. The ledger tells which query and batch to read."""
+    return _find_lines(output, "results", HUB_RESULT_SCHEMA, message_id)
+
+
+def find_replies(output: Location, message_id: int) -> DataFrame:
+    """The reply envelopes of one request, each with its ``table_name``."""
+    return _find_lines(output, "outbox", REPLY_SCHEMA, message_id)
+
+
+def _find_lines(output: Location, name: str, schema: str, message_id: int) -> DataFrame:
     is_wanted = F.col("message_id") == message_id
     ledger = read_output(output / "ledger", "message_id bigint, query_name string, batch int")
     entry = ledger.where(is_wanted).first()
     if entry is None:
         raise KeyError(f"No request with message id {message_id} has been served")
-    results = read_output(output / "results" / f"batch={entry.batch}", HUB_RESULT_SCHEMA, "json")
-    return results.where(is_wanted & (F.col("query") == entry.query_name))
+    folder = output / name / f"query={folder_name_of(entry.query_name or '')}/batch={entry.batch}"
+    return read_output(folder, schema, "json").where(is_wanted)
 
 
 def serve_hub_requests(
@@ -190,14 +250,43 @@ def serve_hub_requests(
     poll_seconds: int | None = None,
     tables_dir: str | None = None,
     queries_dir: str | None = None,
+    queries_table: str | None = None,
     tenant_id: int = DEFAULT_TENANT,
 ) -> DataFrame:
     """Listen to the hub, answer every query request, and return the ledger.
 
-    Unreadable lines and rejected requests are quarantined. A redelivered request is answered
-    again under its own id.
+    Each line of ``results/`` is ``{"message_id": ..., "table_name": ..., "row": {...}}``; see
+    ``find_hub_result``. Unreadable lines, and requests that are rejected or fail, are quarantined.
+    A redelivered request is answered again under its own id.
     """
     output, lines = output_folder(spark, output_dir), stream_table(spark, data_dir, "hub_message")
-    queries = answers.query_source(spark, data_dir, tenant_id, tables_dir, queries_dir)
-    run_flows(output, poll_seconds, hub_flow(lines, queries, output))
+    queries = query_source(spark, data_dir, tenant_id, tables_dir, queries_dir, queries_table)
+    run_flows(output, poll_seconds, hub_flow(lines, queries, output, _result_lines))
     return read_output(output / "ledger", HUB_LEDGER_SCHEMA)
+
+
+def publish_query_results(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    poll_seconds: int | None = None,
+    tables_dir: str | None = None,
+    queries_dir: str | None = None,
+    queries_table: str | None = None,
+    tenant_id: int = DEFAULT_TENANT,
+) -> DataFrame:
+    """Answer the hub's query requests with one reply envelope per result row, and list the replies.
+
+    Each line of ``outbox/`` is addressed to whoever asked, and has the request's id and the type
+    table beside the envelope's root; see ``find_replies``.
+    """
+    output, lines = output_folder(spark, output_dir), stream_table(spark, data_dir, "hub_message")
+    queries = query_source(spark, data_dir, tenant_id, tables_dir, queries_dir, queries_table)
+    run_flows(output, poll_seconds, hub_flow(lines, queries, output, _replies))
+    reply, headers = F.col(ROOT), ("topic", "sender", "receiver", "ref_id")
+    return read_output(output / "outbox", REPLY_SCHEMA, "json").select(
+        *("message_id", "query_name"),
+        *(reply[envelopes.HEADER_NAMES[header][0]].alias(header) for header in headers),
+        "table_name",
+        cell_list(reply[PAYLOAD], F.col("spellings")).alias("cells"),
+    )

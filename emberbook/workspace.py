@@ -5,6 +5,7 @@ outlive any executor.
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_STEPS = 8
 
 T = TypeVar("T")
+# Stores rows for as long as the caller needs them, and returns a scan of them.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 @cache
@@ -77,6 +80,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Provide a function like ``materialize``, whose tables are removed when the block ends."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: store(rows, folder / uuid.uuid4().hex)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several outputs are written from them."""
@@ -94,6 +104,17 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
         return [future.result() for future in futures]
 
 
+def once(step: Callable[[], T]) -> Callable[[], T]:
+    """Run a step when it is first needed, and only then, even if several threads need it."""
+    lock, remembered = threading.Lock(), cache(step)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect metadata that shapes a plan, failing rather than cutting it if there is too much."""
     collected = rows.take(limit + 1)
