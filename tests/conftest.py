@@ -8,7 +8,8 @@ from tests import awkward
 from tests.helpers import DataSet
 
 # The data sets to run the jobs on: folders in TEST_DATA_DIR, "awkward" or "empty".
-DATA_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01,awkward").split(",")
+DEFAULT_SETS = "sf0.01,awkward" if "TEST_DATA_DIR" in os.environ else "awkward"
+DATA_SETS = os.environ.get("TEST_DATA_SETS", DEFAULT_SETS).split(",")
 
 
 def pytest_generate_tests(metafunc):
@@ -49,6 +50,8 @@ def data(request, spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def large_data(spark, tmp_path_factory):
     """Enough rows for measuring the accuracy of models and estimates."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
     return DataSet(spark, folder, tmp_path_factory.mktemp("outputs"))
 

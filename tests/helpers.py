@@ -3,8 +3,8 @@
 import json
 from collections import Counter
 from dataclasses import dataclass
+from itertools import islice, takewhile
 from pathlib import Path
-from urllib.parse import quote
 
 import duckdb
 import pyarrow as pa
@@ -22,11 +22,12 @@ JOBS = find_jobs()
 
 @dataclass
 class Result:
-    """What a job returned, and the folder it wrote to."""
+    """What a job returned, the folder it wrote to, and the plan of every query that it ran."""
 
     frame: DataFrame
     rows: list
     output: Path
+    plans: list
 
 
 class DataSet:
@@ -59,20 +60,18 @@ class DataSet:
         return self.arrow(name).to_pylist()
 
     def request_files(self):
-        """The archived requests under names that are safe for visible, non-empty files."""
-        return [
-            {"file_name": "r-" + quote(file["file_name"], safe=""), "body": file["body"] or "\n"}
-            for file in self.table("request_file")
-        ]
+        """The archived requests. Only a slash, which no file's name can hold, is replaced."""
+        files = self.table("request_file")
+        return [file | {"file_name": file["file_name"].replace("/", "|")} for file in files]
 
     def sql(self, name):
         """The result of a packaged SQL statement, as an Arrow table."""
         return self.query(sql.statement(name))
 
-    def query(self, statement):
+    def query(self, statement, **more_tables):
         with duckdb.connect() as database:
-            for table in SCHEMAS:
-                database.register(table, self.arrow(table))
+            for name, table in ({name: self.arrow(name) for name in SCHEMAS} | more_tables).items():
+                database.register(name, table)
             return database.sql(statement).to_arrow_table()
 
     def run(self, name, **options):
@@ -84,8 +83,11 @@ class DataSet:
             (output / "inbox").mkdir(parents=True)
             for file in self.request_files():
                 (output / "inbox" / file["file_name"]).write_bytes(file["body"].encode())
+        earlier = [query.executionId() for query in islice(_queries_run(self.spark), 1)]
         frame = job(self.spark, **defaults | options)
-        return Result(frame, frame.collect(), output)
+        rows = frame.collect()
+        own = takewhile(lambda query: [query.executionId()] > earlier, _queries_run(self.spark))
+        return Result(frame, rows, output, [query.physicalPlanDescription() for query in own])
 
     def result(self, name):
         """Run a job with its defaults, once for all tests."""
@@ -94,6 +96,14 @@ class DataSet:
         return self._results[name]
 
 
+def _queries_run(spark):
+    """The session's own record of its queries, newest first."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    queries = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+    while queries.hasNext():
+        yield queries.next()
+
+
 def _comparable(value):
     if isinstance(value, float):
         return f"{value + 0.0:.9g}"

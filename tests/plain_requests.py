@@ -82,7 +82,7 @@ def _operands(spec, field_type):
     return [read(value) for value in values]
 
 
-def _field_types(table):
+def field_types(table):
     return {f.name: next(kind for kind in READERS if kind in str(f.type)) for f in table.schema}
 
 
@@ -107,7 +107,7 @@ class PlainRegister:
         }
         self.rows = {name: view.to_pylist() for name, view in views.items()}
         self.rows |= {"asset_fields": self.values, "installations": self._type_table_rows()}
-        self.fields = {name: _field_types(view) for name, view in views.items()}
+        self.fields = {name: field_types(view) for name, view in views.items()}
         tags = [f["tag"] + suffix for f in self.catalogue if f["tag"]
                 for suffix in ["", "_tekst"][: 1 + f["is_coded"]]]
         self.fields["installations"] = dict.fromkeys(TABLE_KEYS + tags, "string")

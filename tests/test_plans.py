@@ -14,13 +14,9 @@ from emberbook.streaming.runner import Flow, run_flows
 from tests import awkward
 from tests.helpers import JOBS
 
-# Jobs that only return a plan. The others are checked by what they write.
-LAZY_JOBS = [
-    name
-    for name, job in JOBS.items()
-    if not {"output_dir", "inbox_dir", "tables_dir"} & set(job.__annotations__)
-]
-NEVER = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+NEVER = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
+# Jobs that need options or a database. The only Python there marks which attempt wrote a row.
+NOT_RUN = {"reload_month", *(name for name in JOBS if "database" in name)}
 
 
 def plan_of(rows):
@@ -47,10 +43,56 @@ def small_skew(setting):
     setting("spark.sql.files.maxPartitionBytes", "64k")
 
 
-@pytest.mark.parametrize("name", LAZY_JOBS)
-def test_no_plan_pairs_all_rows_or_calls_python_per_row(data, name):
-    plan = plan_of(data.result(name).frame)
-    assert not [operator for operator in NEVER if operator in plan]
+@pytest.mark.parametrize("name", sorted(set(JOBS) - NOT_RUN))
+def test_no_step_of_a_job_pairs_all_rows_or_calls_python_per_row(data, name):
+    plans = data.result(name).plans
+    assert plans and not [operator for operator in NEVER if any(operator in p for p in plans)]
+
+
+def request_lines(requests):
+    bodies = (awkward.envelope(request, TOPIC="queryrequest") for request in requests)
+    return [(n, awkward.NIGHT, "json", body) for n, body in enumerate(bodies)]
+
+
+def scans_of(table, plans):
+    return [plan for plan in plans if f"/{table}.parquet" in plan]
+
+
+def test_a_thousand_searches_join_the_register_once_and_results_are_not_read_back(build):
+    filters = ((1, "building_name", "like", [f"hall {n or ''}".strip()]) for n in range(1000))
+    lines = request_lines(awkward.request("asset_fields", "1", spec) for spec in filters)
+    result = build(**awkward.TABLES | {"hub_message": lines}).run("serve_hub_requests")
+    assert [row.message_id for row in result.rows if row.row_count] == [0]
+    assert len(scans_of("field_value", result.plans)) == 1
+    assert not any(re.search("Scan (json|text)", plan) for plan in result.plans)
+
+
+def test_the_bounds_of_many_searches_reach_the_scan(build):
+    filters = ((1, "building_id", "between", [n, n + 1]) for n in range(11, 40))
+    lines = request_lines(awkward.request("buildings", "1", spec) for spec in filters)
+    result = build(**awkward.TABLES | {"hub_message": lines}).run("serve_hub_requests")
+    [plan] = scans_of("building", result.plans)
+    assert "GreaterThanOrEqual(building_id,11), LessThanOrEqual(building_id,40)" in plan
+
+
+def inputs_of(operator, plans):
+    """The distinct column lists that reach such an operator in the final form of the plans."""
+    found = set()
+    for plan in plans:
+        numbers = re.findall(rf"\b{operator} \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+        found.update(re.search(rf"\n\({n}\) .*\nInput.*: (.*)", plan)[1] for n in numbers)
+    return found
+
+
+def test_the_large_sort_of_a_refresh_carries_no_names(data):
+    sorts = inputs_of("Sort", data.result("refresh_type_tables").plans)
+    of_values = [columns for columns in sorts if "_value" in columns]
+    assert of_values and not any(re.search("_name|_ref|type_text", each) for each in of_values)
+
+
+def test_log_text_crosses_at_most_three_shuffles(data):
+    shuffles = inputs_of("Exchange", data.result("hub_run_report").plans)
+    assert 0 < sum("text#" in columns or "max#" in columns for columns in shuffles) <= 3
 
 
 def test_filters_on_numbers_and_times_reach_the_scan(build):

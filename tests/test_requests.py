@@ -3,9 +3,10 @@
 import pytest
 
 from emberbook.sources.files import Location
-from emberbook.streaming.serving import find_hub_result
+from emberbook.streaming.serving import find_hub_result, find_replies
 from tests import plain_messages as plain
-from tests.helpers import assert_same_rows, documents_in, records_in
+from tests.awkward import NIGHT, TABLES, envelope
+from tests.helpers import assert_same_rows, documents_in, lines_in, records_in
 from tests.plain_requests import SEARCH_KEYS, TABLE_KEYS, plain_register, render, used_filters
 
 KEYS = {"buildings": "building_id", "sites": "site_id", "persons": "person_id"}
@@ -98,9 +99,9 @@ def test_folder_service(data):
         if status == "ok":
             rows = plain_register(data).result_rows(name, request)
             results = {row[""][0] if name == "installations" else name for row in rows}
-            expected.append((file, name, status, len(rows), len(results), True))
+            expected.append((file, name, status, len(rows), len(results), True, 1, False))
         else:
-            expected.append((file, name, status, None, None, False))
+            expected.append((file, name, status, None, None, False, 1, True))
     assert_same_rows(result.rows, expected)
     archived = sum(row.archived for row in result.rows)
     assert len(list(result.output.glob("done/*"))) == archived
@@ -128,6 +129,54 @@ def test_hub_service(data):
         assert found.count() == served.row_count
 
 
+def cell_list(cells):
+    return sorted(f"{name}={text}" for name, text in cells if text)
+
+
+def result_cells(data, name, request):
+    """The table name and cell list of each result row."""
+    for row in plain_register(data).result_rows(name, request):
+        if name == "asset_fields":
+            yield None, cell_list([*zip(SEARCH_KEYS, row[0]), *row[1].items()])
+        elif name == "installations":
+            table, tags = row[""]
+            cells = [cell for tag, v, text in tags for cell in ((tag, v), (f"{tag}_tekst", text))]
+            yield table, cell_list([*((key, row[key]) for key in TABLE_KEYS), *cells])
+        else:
+            yield None, cell_list((column, render(cell)) for column, cell in row.items())
+
+
+def assert_replies_are_right(data, result):
+    headers = {line["message_id"]: plain.headers_of(m) for line, m in plain.messages(data, "json")}
+    expected = []
+    for message_id, request, name, status in hub_requests(data):
+        _, sender, receiver, _, ref_id = headers[message_id]
+        reply = message_id, name, "queryresult", receiver, sender, ref_id
+        if status == "ok":
+            expected += [(*reply, *row) for row in result_cells(data, name, request)]
+    assert_same_rows(result.rows, expected)
+    assert all(map(plain.json_envelope, lines_in(result.output / "outbox")))
+    for message_id, *_ in expected[:1]:
+        found = find_replies(Location(data.spark, result.output), message_id)
+        assert found.count() == sum(row[0] == message_id for row in expected)
+
+
+def test_replies(data):
+    assert_replies_are_right(data, data.result("publish_query_results"))
+
+
+def test_replies_to_every_kind_of_query_spell_clashing_columns_as_given(build):
+    names = [*KEYS, "asset_fields", "installations"]
+    bodies = [envelope({"topic": name}, TEMA="queryrequest", SENTFROM="desk") for name in names]
+    data = build(**TABLES | {"hub_message": [(n, NIGHT, "json", b) for n, b in enumerate(bodies)]})
+    assert_replies_are_right(data, data.run("publish_query_results"))
+
+
+def test_a_name_that_is_a_number_is_reported_as_written(build):
+    data = build(request_file=[("a", NIGHT, '{"RTW": {"PAYLOAD": {"request_name": 1.50}}}')])
+    assert data.run("validate_requests").rows == [("a", "1.50", "unknown_query")]
+
+
 def test_exploded_filters(data):
     expected = []
     for message_id, request, name, status in hub_requests(data):

@@ -1,5 +1,6 @@
-"""Templates, filters, and the two ways of matching many searches."""
+"""Templates, filters, and matching many searches at once."""
 
+import random
 import re
 from itertools import product
 
@@ -9,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from emberbook import sql
-from emberbook.operators import matching, templates
-from emberbook.operators.filters import Filter, is_like, search
+from emberbook.operators import templates
+from emberbook.operators.filters import Filter, fields_of, is_like, search
+from emberbook.operators.matching import SearchIndex
 from tests import awkward
 from tests import plain_messages as plain
 from tests.helpers import assert_same_rows, evaluate
@@ -37,7 +39,9 @@ def test_both_evaluators_agree_with_python(spark, texts):
     true_ids = F.array_compact(F.array(*(F.when(c, number) for number, c in conditions.items())))
     compiled = [F.struct(F.lit(t), templates.combine(t, conditions)) for t in texts]
     results = rows.select("state", F.inline(F.array(*compiled)).alias("template", "compiled"))
-    for row in results.withColumn("evaluated", templates.holds("template", true_ids)).collect():
+    terms = templates.terms_of(F.col("template"))
+    evaluated = templates.holds(terms, lambda number: F.array_contains(true_ids, number))
+    for row in results.withColumn("evaluated", evaluated).collect():
         expected = holds(parse_template(row.template), dict(zip(IDS, row.state)).get)
         assert bool(row.compiled) == row.evaluated == bool(expected), row
 
@@ -83,6 +87,27 @@ def test_very_long_templates(spark):
     assert search(spark.range(3), [Filter(1, "id", "=", ["2"])], template).count() == 1
 
 
+def test_alternating_brackets_of_any_depth_are_answered(spark, build):
+    template = "1&(2|(" * 600 + "3" + "))" * 600
+    filters = [(1, "site_name", "like", ["a"]), (2, "site_id", "=", [1]), (3, "site_id", "=", [3])]
+    body = awkward.envelope(awkward.request("sites", template, *filters))
+    sites = [(1, 30, "a"), (2, 30, "a"), (3, 30, "a"), (4, 30, None)]
+    data = build(site=sites, request_file=[("deep", awkward.NIGHT, body)])
+    assert sorted(row.site_id for row in data.run("answer_site_requests").rows) == ["1", "3"]
+
+    rows = spark.createDataFrame(sites, "site_id long, tenant_id long, site_name string")
+    found = search(rows, [Filter(*spec) for spec in filters], template)
+    assert sorted(row.site_id for row in found.collect()) == [1, 3]
+
+
+def test_integer_bounds_may_have_any_number_of_digits(spark):
+    def found(kind, *values):
+        return search(spark.range(-1, 2), [Filter(1, "id", kind, values)], "1").count()
+
+    assert found("between", "0", "9" * 40) == found("between", "-" + "9" * 60, "0") == 2
+    assert found("in", "9" * 40, "0" * 50 + "1") == 1
+
+
 @pytest.mark.parametrize(
     ("filters", "template"),
     [
@@ -101,37 +126,66 @@ def test_faulty_searches_raise(spark, filters, template):
         search(spark.range(1), filters, template)
 
 
-def test_only_searches_bound_to_a_key_are_lookups(spark):
-    filters = [(1, "key", "in", ["1"]), (2, "name", "=", ["x"]), (3, "key", "between", ["1", "2"])]
-    cases = {"1": True, "2 & (1)": True, "1&2 | 1&3": True, "1 | 2": False, "3": False, "": False}
-    searches = spark.createDataFrame(
-        [(template, filters) for template in cases],
-        "template string,"
-        "filters array<struct<id: bigint, field: string, type: string, values: array<string>>>",
-    )
-    assert dict(searches.select("template", matching.is_lookup("key")).collect()) == cases
+SEARCH_SCHEMA = """
+    query_name string, search_id string, template string,
+    filters array<struct<id: bigint, field: string, type: string, values: array<string>>>"""
+
+
+def test_a_search_is_indexed_under_just_enough_of_its_most_selective_filters(spark):
+    cases = {"1": "k", "2 & (1)": "k", "1&2 | 1&3": "k", "1 | 2": "kn", "3 & 2": "n", "": ""}
 
+    def filters(number):
+        return [(1, "k", "in", [str(number)]), (2, "n", "=", ["x"]), (3, "k", "like", ["%"])]
 
-def test_more_searches_than_fit_in_one_scan(build):
-    count = matching.SEARCHES_PER_SCAN + 5
-    bodies = [
-        awkward.envelope(awkward.request("sites", "1", (1, "site_name", "like", [f"<{n}>"])))
-        for n in range(count)
+    rows = [("q", text, text, filters(n) if text else []) for n, text in enumerate(cases)]
+    fields = fields_of(spark.range(1).selectExpr("id AS k", "'' AS n").schema)
+    index = SearchIndex.of(spark.createDataFrame(rows, SEARCH_SCHEMA), {"q": fields})
+    entered = index.searches.select("search_id", F.array_join("_entries.field", ""))
+    assert dict(entered.collect()) == cases
+
+
+def test_hundreds_of_random_searches_equal_trying_each_on_every_row(build):
+    draw = random.Random(11)
+    values = {
+        "building_id": ["10", "+012", "17", "-5", "1000", "9" * 40],
+        "year_built": ["0", "1999", "-1", "4000000000"],
+        "floors": ["2.5", "3", "-0", "2.75", "1" + "0" * 400],
+        "completed_at": ["1753-01-01", "1999-01-01", "1999-01-01 00:00:01", "2024-03-31 02:30:00"],
+        "building_name": ["", "ØSTRE hall ", "stall", "stall\t", "n", "🔥", "østre halls"],
+    }
+    patterns = ["", "%", "_", "ALL", "ø%hall", "s_all", "100% 🔥", "\\s [old]", ".0", "99", " 00:0"]
+
+    def spec(number):
+        field, kind = draw.choice(list(values)), draw.choice(["=", "in", "between", "like"])
+        return number, field, kind, draw.choices(patterns if kind == "like" else values[field], k=2)
+
+    shapes = ["1", "1|2", "1&2", "1|2&3", "(1|2)&3", "1&2|2&3|1", "3|(2|1)"]
+    requests = [
+        awkward.request("buildings", draw.choice(shapes), *map(spec, (1, 2, 3))) for _ in range(500)
     ]
-    data = build(
-        site=[(n, 30, f"<{n}>") for n in range(count)],
-        request_file=[(str(n), awkward.NIGHT, body) for n, body in enumerate(bodies)],
-    )
-    result = data.run("answer_site_requests")
-    assert_same_rows([row[:2] for row in result.rows], [(str(n), str(n)) for n in range(count)])
-    assert len(list(result.output.rglob("result=*"))) == count
+    assert_served_row_by_row(build, requests)
+
+
+def assert_served_row_by_row(build, requests):
+    bodies = [awkward.envelope(request, TOPIC="queryrequest") for request in requests]
+    lines = [(n, awkward.NIGHT, "json", body) for n, body in enumerate(bodies)]
+    data = build(**awkward.TABLES | {"hub_message": lines})
+    ledger = data.run("serve_hub_requests").rows
 
+    assert len(ledger) == len(requests)
+    for row in ledger:
+        request = plain.request_of(plain.json_envelope(bodies[row.message_id]))
+        expected = plain_register(data).result_rows(row.query_name, request)
+        assert row.row_count == len(expected), request
+    answered = {row.query_name for row in ledger if row.row_count}
+    assert answered == {request["request_name"] for request in requests}
 
-def test_many_equality_searches_are_joined_and_not_scanned(build, monkeypatch):
+
+def test_many_equality_searches_on_each_kind_of_query(build):
     def searches(query, field, values):
         """Each value alone, twice in a list, and with a further condition."""
         further = (2, "building_name", "like", ["a"])
-        for value in [*values, *map(str, range(7000, 7000 + matching.SEARCHES_PER_SCAN))]:
+        for value in [*values, *map(str, range(7000, 7064))]:
             equal, listed = (1, field, "=", [value]), (3, field, "in", [value, value.upper()])
             yield awkward.request(query, "1", equal)
             yield awkward.request(query, "(1 | 3) & 2", equal, listed, further)
@@ -145,15 +199,4 @@ def test_many_equality_searches_are_joined_and_not_scanned(build, monkeypatch):
         *searches("asset_fields", "building_name", names),
         *searches("installations", "service_state", [*states, ""]),
     ]
-    bodies = [awkward.envelope(request, TOPIC="queryrequest") for request in requests]
-    lines = [(n, awkward.NIGHT, "json", body) for n, body in enumerate(bodies)]
-    data = build(**awkward.TABLES | {"hub_message": lines})
-    monkeypatch.setattr(matching, "scan", lambda *_: pytest.fail("A search was left to a scan"))
-
-    ledger = data.run("serve_hub_requests").rows
-
-    assert len(ledger) == len(requests)
-    for row in ledger:
-        request = plain.request_of(plain.json_envelope(bodies[row.message_id]))
-        assert row.row_count == len(plain_register(data).result_rows(row.query_name, request))
-    assert len({row.query_name for row in ledger if row.row_count}) == 3
+    assert_served_row_by_row(build, requests)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from emberbook import workspace
 from emberbook.plans import type_tables
+from emberbook.plans.answers import query_source
 from emberbook.plans.register import Register
 from emberbook.sources import jdbc
 from emberbook.sources.files import Location
-from emberbook.sources.keyed_table import KeyedTable
+from emberbook.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from emberbook.sources.lease import exclusive_run
 from emberbook.sources.tables import REGISTER_TABLES, read_table
 from emberbook.sources.wide_tables import TypeTableStore
@@ -88,8 +89,9 @@ def test_imported_register_feeds_the_other_jobs(spark, build, database):
 
     imported = data.run("import_register_from_database")
 
-    assert dict(imported.rows) == {name: len(data.table(name)) for name in REGISTER_TABLES}
     for name in REGISTER_TABLES:
+        returned = imported.frame.where(F.col("table_name") == name)
+        assert_same_rows(returned.select(data.arrow(name).column_names).collect(), data.table(name))
         assert_same_rows(records_in(imported.output / f"{name}.parquet"), data.table(name))
     report = data.run("pivot_fixed_fields", data_dir=str(imported.output))
     assert_same_rows(report.rows, data.sql("pivot_fixed_fields").to_pylist())
@@ -111,8 +113,10 @@ def test_import_can_rename_and_widen_columns(spark, build, database):
 def test_type_tables_replace_their_copies_in_the_database(spark, build, database, tmp_path):
     database.append(spark.range(3), database.quote("INST_DØR-2"))
     data = build(**awkward.TABLES)
-    data.run("refresh_type_tables", output_dir=str(tmp_path))
-    data.run("copy_type_tables_to_database", tables_dir=str(tmp_path))
+    refreshed = data.run("refresh_type_tables", output_dir=str(tmp_path))
+    copied = data.run("copy_type_tables_to_database", tables_dir=str(tmp_path))
+    assert_same_rows(copied.frame.drop("column_count").collect(), refreshed.rows)
+    assert {row.column_count for row in copied.rows if row.table_name == "INST_DØR-2"} == {10}
     for table in TypeTableStore(Location(spark, tmp_path)).tables():
         copy = spark.read.jdbc(
             database.options["url"], database.quote(table.name), properties=database.options
@@ -136,7 +140,7 @@ def test_a_second_run_changes_nothing(build, job):
     assert_same_rows(data.run(job).rows, data.run(job).rows)
 
 
-def test_refresh_replaces_schemas_and_empties_vanished_types(spark, build, tmp_path):
+def test_refresh_replaces_schemas_and_drops_vanished_types(spark, build, tmp_path):
     build(**awkward.TABLES).run("refresh_type_tables", output_dir=str(tmp_path))
     (tmp_path / "notes").mkdir()
     (tmp_path / "INST_view.sql").write_text("SELECT 1")
@@ -144,27 +148,47 @@ def test_refresh_replaces_schemas_and_empties_vanished_types(spark, build, tmp_p
     smaller.run("refresh_type_tables", output_dir=str(tmp_path))
 
     tags = ["location", "service_state", "service_state_tekst"]
-    assert list(records_in(tmp_path / "INST_EXT")[0]) == ["loaded_at", *TABLE_KEYS, *tags]
+    [first, *_] = records_in(tmp_path / "version-000002" / "INST_EXT")
+    assert list(first) == ["loaded_at", *TABLE_KEYS, *tags]
     catalog = smaller.run("installed_type_catalog", tables_dir=str(tmp_path))
     assert {row.table_name for row in catalog.rows} == {"INST_EXT"}
     assert (tmp_path / "INST_view.sql").exists()
 
 
-def test_half_written_table_is_reported_and_then_repaired(spark, build, tmp_path):
-    (tmp_path / "INST_EXT").mkdir()
-    with pytest.raises(RuntimeError, match="INST_EXT"):
-        TypeTableStore(Location(spark, tmp_path)).tables()
-    data = build(**awkward.TABLES)
-    rows = data.run("refresh_type_tables", output_dir=str(tmp_path)).rows
-    assert_same_rows(rows, data.sql("refresh_type_tables").to_pylist())
+def test_readers_keep_the_last_complete_set_through_a_killed_refresh(build, tmp_path, monkeypatch):
+    def killed(*_):
+        raise RuntimeError("killed")
+
+    data, smaller = build(**awkward.TABLES), build(**awkward.TABLES | {"asset": awkward.ASSETS[:1]})
+    first = data.run("refresh_type_tables", output_dir=str(tmp_path))
+    catalog = data.run("installed_type_catalog", tables_dir=str(tmp_path)).rows
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="killed"):
+        patch.setattr(Location, "write_whole", killed)
+        smaller.run("refresh_type_tables", output_dir=str(tmp_path))
+    assert_same_rows(data.run("installed_type_catalog", tables_dir=str(tmp_path)).rows, catalog)
+
+    rows = smaller.run("refresh_type_tables", output_dir=str(tmp_path)).rows
+    assert_same_rows(rows, smaller.sql("refresh_type_tables").to_pylist())
+    assert_same_rows(first.frame.collect(), first.rows)
 
 
-def test_refresh_never_overwrites_a_folder_that_is_not_its_table(build, tmp_path):
-    (tmp_path / "INST_manuals").mkdir()
-    (tmp_path / "INST_manuals" / "hose.txt").write_text("Unroll first.")
-    with pytest.raises(RuntimeError, match="INST_manuals"):
-        build(**awkward.TABLES).run("refresh_type_tables", output_dir=str(tmp_path))
-    assert (tmp_path / "INST_manuals" / "hose.txt").read_text() == "Unroll first."
+def test_a_running_service_sees_a_new_refresh_and_a_changed_register(spark, build, tmp_path):
+    def row_counts():
+        data.run("refresh_type_tables", output_dir=str(tmp_path))
+        return [source()["installations"].rows([]).count() for source in sources]
+
+    data = build(**awkward.TABLES | {"asset": awkward.ASSETS[:1]})
+    sources = [query_source(spark, str(data.folder), tables_dir=d) for d in (str(tmp_path), None)]
+    assert row_counts() == [1, 1]
+    data.add("asset", [awkward.ASSETS[3]])
+    assert row_counts() == [2, 2]
+
+
+def test_refresh_leaves_a_folder_alone_that_is_not_its_own(build, tmp_path):
+    (tmp_path / "INST_EXT").mkdir()
+    (tmp_path / "INST_EXT" / "hose.txt").write_text("Unroll first.")
+    assert build(**awkward.TABLES).run("refresh_type_tables", output_dir=str(tmp_path)).rows
+    assert (tmp_path / "INST_EXT" / "hose.txt").read_text() == "Unroll first."
 
 
 def test_refresh_is_skipped_while_another_is_active(spark, build, tmp_path):
@@ -173,7 +197,7 @@ def test_refresh_is_skipped_while_another_is_active(spark, build, tmp_path):
     with exclusive_run(store.leases) as alone:
         assert alone
         assert not type_tables.refresh(register, store, awkward.NIGHT, type_tables.by_tag())
-    assert store.tables() == []
+        assert store.tables() == []
 
 
 def test_lease_of_a_killed_run_expires(spark, tmp_path):
@@ -204,10 +228,12 @@ def test_reload_quarantines_what_it_cannot_use(build):
     assert sorted(reasons) == ["invalid_entry", "outside_month", "unreadable_page"]
 
 
-def test_keyed_table_through_failures_and_compactions(spark, tmp_path):
+@pytest.mark.parametrize("buckets", ["1", "3"])
+def test_keyed_table_through_failures_and_compactions(spark, setting, tmp_path, buckets):
     def rows(*values):
         return spark.createDataFrame(list(values), schema)
 
+    setting(BUCKETS_SETTING, buckets)
     schema, expected = "key string, value int", {}
     table = KeyedTable(Location(spark, tmp_path), schema, ["key"], compact_every=2)
     for version, (key, gone) in enumerate(zip(["a", None, "b", None, "c", "a", "d"], "xxaxbxc")):
@@ -215,7 +241,7 @@ def test_keyed_table_through_failures_and_compactions(spark, tmp_path):
         table.upsert(rows((key, -1)), version)
         expected = {k: v for k, v in expected.items() if k != gone} | {key: version}
         assert_same_rows(table.read().collect(), expected.items())
-    assert not (tmp_path / "000000000000-changes").exists()
+    assert buckets != "1" or not (tmp_path / "part=000000000000-changes").exists()
 
     with pytest.raises(Exception, match="stopped"):
         table.upsert(rows(("a", 9)).withColumn("value", F.raise_error("stopped").cast("int")))
@@ -223,6 +249,27 @@ def test_keyed_table_through_failures_and_compactions(spark, tmp_path):
     assert_same_rows(reopened.read().collect(), expected.items())
 
 
+def test_a_small_merge_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    def added_up(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    table = KeyedTable(Location(spark, tmp_path), "key long, value long", ["key"], compact_every=2)
+    table.upsert(spark.range(200).selectExpr("id AS key", "1 AS value"))
+    change = spark.range(7, 8).selectExpr("int(id) AS key", "1 AS value")
+    table.merge(change, added_up)
+    [own] = [folder.name for folder in tmp_path.glob("part=*1-changes/bucket=*")]
+
+    others = {f: f.read_bytes() for f in tmp_path.rglob("part-*") if f.parent.name != own}
+    for file in others:
+        file.write_text("deliberately unreadable for a while")
+    table.merge(change, added_up)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert others and [f.name for f in tmp_path.glob("part=*-snapshot/bucket=*")] == [own]
+    assert dict(table.read().collect()) == dict.fromkeys(range(200), 1) | {7: 3}
+
+
 def test_configured_database_is_reloaded_without_doubles(build, database):
     january, february = (
         build(timesheet_page=[page(1, day[:7], "2024-04-01", entry(1, day, -1.9))])

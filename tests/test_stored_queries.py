@@ -1,11 +1,18 @@
-"""Queries that users add as SQL files."""
+"""Queries that users add as SQL, in files or in a table."""
 
+from collections import ChainMap, defaultdict
+from copy import copy
+
+import duckdb
+import pyarrow as pa
 import pytest
 
 from emberbook.plans.answers import query_source
 from tests import awkward
+from tests import plain_messages as plain
 from tests.awkward import envelope, request
-from tests.helpers import documents_in
+from tests.helpers import assert_same_rows, documents_in, forget_last_commit, records_in
+from tests.plain_requests import field_types, plain_register, render
 
 DECODED_STATES = """
     SELECT asset_id, code_text FROM {linked_values}
@@ -39,39 +46,124 @@ def test_a_running_service_sees_new_rows_and_new_queries(spark, build, tmp_path)
     assert [current_queries()[name].rows([]).count() for name in ("sites", "all_sites")] == [2, 2]
 
 
-@pytest.mark.parametrize(
-    ("file_name", "text", "complaint"),
-    [
-        ("a=b.sql", "SELECT 1", "a=b"),
-        ("sites.sql", "SELECT site_id AS Document FROM {site}", "document"),
-    ],
-)
-def test_unusable_stored_queries_are_refused(build, tmp_path, file_name, text, complaint):
-    (tmp_path / file_name).write_text(text)
-    with pytest.raises(ValueError, match=complaint):
-        build().run("validate_requests", queries_dir=str(tmp_path))
-
-
-def test_faulty_stored_queries_do_not_stop_a_service(build, tmp_path, caplog):
-    faulty = {
-        "misspelt": "SELEC 1",
-        "no_column": "SELECT height FROM {site}",
-        "no_table": "SELECT * FROM {site} JOIN {chimney} USING (site_id)",
-        "reserved": "SELECT site_id AS document FROM {site}",
-        "doubled": "SELECT site_id, site_id FROM {site}",
-        "a=b": "SELECT site_id FROM {site}",
-    }
-    for name, text in (faulty | {"sound": "SELECT site_id FROM {site}"}).items():
-        (tmp_path / f"{name}.sql").write_text(text)
-    names = [*faulty, "sound", "sites"]
-    files = [(name, awkward.NIGHT, envelope(request(name, ""))) for name in names]
-    data = build(site=[(1, 30)], request_file=files)
+def drops(**requests):
+    bodies = map(envelope, requests.values())
+    return [(n, name, awkward.NIGHT, body) for n, (name, body) in enumerate(zip(requests, bodies))]
 
-    ledger = data.run("watch_request_folder", queries_dir=str(tmp_path)).rows
 
-    expected = dict.fromkeys(names, ("ok", 1)) | dict.fromkeys(faulty, ("unknown_query", None))
-    assert {row.query_name: (row.status, row.row_count) for row in ledger} == expected
-    assert all(f"{name}.sql" in caplog.text for name in faulty)
+def answered(data, **options):
+    """Each request's status and result rows, by the name of its file."""
+    names = {row["drop_id"]: row["file_name"] for row in data.table("request_drop")}
+    rows = data.run("answer_stored_query_requests", **options).rows
+    return [(names[row.drop_id], *row[2:]) for row in rows]
+
+
+FAULTY = {
+    "misspelt": "SELEC 1",
+    "no_column": "SELECT height FROM site",
+    "no_table": "SELECT * FROM site JOIN chimney USING (site_id)",
+    "command": "CREATE TEMPORARY VIEW made AS SELECT 1",
+    "two_queries": "SELECT site_id FROM site) UNION (SELECT site_id FROM site",
+    "calls_java": "SELECT java_method('java.lang.System', 'getenv', 'HOME')",
+    "runs_a_program": "SELECT TRANSFORM(site_id) USING 'cat' FROM site",
+    "bad_row": "SELECT CAST(site_name AS INTEGER) AS number FROM site",
+}
+
+
+def test_faulty_stored_queries_fail_alone_and_once_also_after_a_restart(spark, build, tmp_path):
+    sound = {
+        "a=b": "SELECT site_id AS document, site_id AS search_id FROM site; ",
+        "doubled": "SELECT site_id, site_id, '{x}' FROM site -- twice",
+        "sites": "SELECT 'the built-in query wins' FROM chimney",
+    }
+    for name, text in (FAULTY | sound).items():
+        (tmp_path / f"{name}.sql").write_text(text)
+    bodies = [envelope(request(name, ""), TOPIC="queryrequest") for name in FAULTY | sound]
+    lines = [(n, awkward.NIGHT, "json", body) for n, body in enumerate(bodies)]
+    data = build(site=[(1, 30, "Ås")], hub_message=lines)
+
+    forget_last_commit(data.run("serve_hub_requests", queries_dir=str(tmp_path)).output)
+    result = data.run("serve_hub_requests", queries_dir=str(tmp_path))
+
+    expected = [(name, "failed", None) for name in FAULTY] + [(name, "ok", 1) for name in sound]
+    assert_same_rows([row[1:4] for row in result.rows], expected)
+    assert len(documents_in(result.output / "results")) == len(sound)
+    details = {row["query_name"]: row["detail"] for row in records_in(result.output / "quarantine")}
+    assert all(details[name] for name in FAULTY) and "CAST_INVALID_INPUT" in details["bad_row"]
+    assert not spark.catalog.tableExists("made")
+
+
+def test_a_storage_fault_is_not_blamed_on_the_query(build):
+    queries = [("all_sites", "SELECT * FROM site")]
+    data = build(stored_query=queries, request_drop=drops(a=request("all_sites", "")))
+    # A file that is deliberately not Parquet.
+    (data.folder / "site.parquet" / "part-009.parquet").write_text("made up, and long enough")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        answered(data)
+
+
+def test_a_stored_pivot_filters_first_and_has_the_chosen_columns(build):
+    main = "SELECT asset_id AS room, 'f' || field_id, value_text AS text FROM field_value"
+    labels = "SELECT explode(array('f1', 'f2', 'f3', 'room', ' ', NULL))"
+    values = [(1, 1, "9"), (1, 1, "10"), (1, 2, " x "), (None, 2, "y"), (3, 7, "unlisted")]
+    data = build(
+        field_value=[(n, *value) for n, value in enumerate(values)],
+        stored_query=[("sheet", main, labels, " "), ("broken", main, "SELECT 1, 2")],
+        request_drop=drops(
+            all=request("sheet", ""),
+            chosen=request("sheet", "1", (1, "room", "=", [1]), pivotfields=["f2", "F1", "f3"]),
+            filtered=request("sheet", "1", (1, "text", "like", ["1"]), pivotfields=["f1", "f2"]),
+            nothing=request("sheet", "1", (1, "room", "=", [99])),
+            wrong=request("sheet", "1", (1, "room", "=", ["one"])),
+            broken=request("broken", ""),
+            other=request("sites", ""),
+        ),
+    )
+    expected = [
+        ("all", "ok", None, 5, ["f1=9", "f2=x", "room=1"]),
+        ("all", "ok", None, 5, ["f2=y"]),
+        ("all", "ok", None, 5, ["room=3"]),
+        ("chosen", "ok", None, 3, ["f2=x", "room=1"]),
+        ("filtered", "ok", None, 3, ["f1=10", "room=1"]),
+        ("nothing", "ok", None, None, None),
+        ("wrong", "bad_values", None, None, None),
+        ("broken", "failed", None, None, None),
+    ]
+    assert_same_rows(answered(data), expected)
+
+
+def test_a_stored_query_runs_on_each_listed_type_table(build):
+    tables = "SELECT explode(array('HOS', 'INST_HOS', 'INST_EXT', 'GONE', NULL))"
+    data = build(
+        site=[(1, 30)],
+        building=[(1, 1, "Hall")],
+        asset_type=[(30, code) for code in ("HOS", "EXT", "DET")],
+        asset=[(n, 1, 1, 30, code) for n, code in enumerate(("HOS", "EXT", "DET"))],
+        field_def=[(0, 30, "HOS", "", "nozzle"), (1, 30, "EXT", "", "type_code"), (2, 30, "DET")],
+        field_value=[(0, 0, 0, "Fog"), (1, 1, 1, "own"), (2, 2, 2, "x")],
+        stored_query=[
+            ("water", "SELECT * FROM <<table>>", None, tables),
+            ("nozzles", "SELECT nozzle FROM <<table>>", None, tables),
+            ("none", "SELECT * FROM <<table>>", None, "SELECT 'GONE'"),
+        ],
+        request_drop=drops(
+            all=request("water", ""),
+            fog=request("water", "1", (1, "nozzle", "like", [""])),
+            key=request("water", "1", (1, "type_code", "=", ["own"])),
+            lacking=request("nozzles", "1", (1, "anything", "near", [])),
+            none=request("none", "1", (1, "anything", "=", ["1"])),
+        ),
+    )
+    hose = "ok", "INST_HOS", 7, ["building_name=Hall", "nozzle=Fog", "type_code=HOS"]
+    expected = [
+        ("all", *hose),
+        ("all", "ok", "INST_EXT", 7, ["building_name=Hall", "type_code=EXT", "type_code=own"]),
+        ("fog", *hose),
+        ("key", "ok", None, None, None),
+        ("lacking", "failed", None, None, None),
+        ("none", "ok", None, None, None),
+    ]
+    assert_same_rows(answered(data), expected)
 
 
 def test_lists_and_flags_of_a_stored_query_are_searched_as_text(build, tmp_path):
@@ -84,3 +176,52 @@ def test_lists_and_flags_of_a_stored_query_are_searched_as_text(build, tmp_path)
     result = data.run("watch_request_folder", queries_dir=str(tmp_path))
 
     assert documents_in(result.output / "results") == [{"names": "[Ås, x]", "is_first": "true"}]
+
+
+def results_by_duckdb(data, query):
+    """A stored query's rows for each type table that it lists, or for none."""
+    if not plain.strip(query["tables_sql"]):
+        return {None: data.query(f"SELECT * FROM ({query['main_sql']}\n)")}
+    listed = data.query(query["tables_sql"])[0].drop_null().to_pylist()
+    tables = defaultdict(list)
+    for row in plain_register(data).rows["installations"]:
+        if row[""][0] in {"INST_" + name.removeprefix("INST_") for name in listed}:
+            tables[row[""][0]].append({name: cell for name, cell in row.items() if name})
+    text = query["main_sql"].replace("<<table>>", "listed")
+    return {name: data.query(text, listed=pa.Table.from_pylist(tables[name])) for name in tables}
+
+
+def plain_answer(data, query, asked):
+    """The status of a request, and its result rows as table, column count and cells."""
+    try:
+        results = results_by_duckdb(data, query)
+    except duckdb.Error:
+        return "failed", []
+    name, register, rows = query["query_name"], copy(plain_register(data)), []
+    register.fields = {name: ChainMap(*map(field_types, results.values()))}
+    if (status := register.check(asked)[1]) != "ok":
+        return status, []
+    for table_name, table in results.items():
+        register.rows = {name: table.to_pylist()}
+        found = [list(row.items()) for row in register.matches(name, asked)]
+        if plain.strip(query["pivot_sql"]):
+            labels = set(filter(plain.strip, data.query(query["pivot_sql"])[0].to_pylist()))
+            labels &= labels if asked.get("pivotfields") is None else set(asked["pivotfields"])
+            groups = defaultdict(lambda: defaultdict(str))
+            for *keys, (_, label), (_, text) in found:
+                groups[tuple(keys)][label] = max(groups[tuple(keys)][label], text or "")
+            found = [[*keys, *((n, cells[n]) for n in labels)] for keys, cells in groups.items()]
+        for row in found:
+            cells = sorted(f"{column}={render(cell)}" for column, cell in row if render(cell))
+            rows.append((table_name, len(row), cells))
+    return status, rows
+
+
+def test_dropped_requests_equal_their_answers_from_another_database(data):
+    queries, expected = {row["query_name"]: row for row in data.table("stored_query")}, []
+    for drop in data.table("request_drop"):
+        asked = plain.request_of(plain.json_envelope(drop["body"]))
+        if (name := plain_register(data).check(asked)[0]) in queries:
+            status, rows = plain_answer(data, queries[name], asked)
+            expected += [(drop["drop_id"], name, status, *row) for row in rows or [[None] * 3]]
+    assert_same_rows(data.result("answer_stored_query_requests").rows, expected)

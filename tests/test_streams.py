@@ -1,8 +1,11 @@
 """Batching, arrival order, stops and restarts don't change what a stream ends up with."""
 
+import json
 import os
 import random
 from datetime import date, datetime
+from decimal import Decimal
+from urllib.parse import quote_plus
 
 import pytest
 
@@ -21,6 +24,7 @@ STREAMED_TABLE = {
     "route_messages_by_topic": "hub_message",
     "publish_messages": "hub_message",
     "serve_hub_requests": "hub_message",
+    "publish_query_results": "hub_message",
     "stream_drop_redeliveries": "hub_message",
     "stream_topic_hourly_traffic": "hub_message",
     "stream_sender_sessions": "hub_message",
@@ -127,6 +131,32 @@ def test_folder_service_survives_a_crash_after_moving_files(build, tmp_path):
     assert (result.output / "done" / "søk 1+1 [a].json").read_text() == body
 
 
+def test_every_saving_of_a_file_is_a_request_of_its_own(build, tmp_path):
+    def save_and_serve(**bodies):
+        for name, body in bodies.items():
+            (tmp_path / name).write_text(body)
+        return data.run("watch_request_folder", inbox_dir=str(tmp_path))
+
+    data = build(site=[(1, 30, "Ås"), (2, 30, "Ål")])
+    both, one = (envelope(request("sites", "1", (1, "site_name", "like", [s]))) for s in "ås")
+    save_and_serve(again=both, fixed="", stuck="{", _urgent=both, spoilt=both, twice="")
+    result = save_and_serve(again=one, fixed=both, spoilt="{", twice="")
+
+    ledger = [(r.file_name, r.attempt_no, r.row_count, r.left_in_folder) for r in result.rows]
+    assert sorted(ledger) == [
+        ("_urgent", 1, 2, False),
+        *[("again", 1, 2, False), ("again", 2, 1, False)],
+        *[("fixed", 1, None, False), ("fixed", 2, 2, False)],
+        *[("spoilt", 1, 2, False), ("spoilt", 2, None, True)],
+        ("stuck", 1, None, True),
+        *[("twice", 1, None, False), ("twice", 2, None, True)],
+    ]
+    done = {file.name: file.read_text() for file in (result.output / "done").iterdir()}
+    assert done == {"_urgent": both, "again": one, "fixed": both, "spoilt": both}
+    assert [file.read_text() for file in result.output.glob("superseded/*/again")] == [both]
+    assert len(documents_in(result.output / "results")) == 9
+
+
 def test_flows_take_records_from_a_broker(spark, tmp_path):
     schema = "value binary, partition int, offset bigint, timestamp timestamp"
     bodies = [envelope({}, TOPIC="note").encode(), b"\xff\xfe broken", None]
@@ -140,38 +170,48 @@ def test_flows_take_records_from_a_broker(spark, tmp_path):
     assert_same_rows(records_in(tmp_path / "output" / "routes"), routes)
 
 
-def test_topic_tables_gain_columns_and_widen_types(spark, build):
+def test_topic_tables_gain_columns_and_widen_types_without_loss(spark, build):
     def readings(first_id, *payloads):
         return lines(first_id, *(envelope(payload, TOPIC="reading") for payload in payloads))
 
-    first = {"level": 1, "zone": "7", "on": True, "day": "2024-02-29"}
-    data = build(hub_message=readings(0, first))
+    first = {"level": 2**53 + 1, "zone": 7, "on": True, "day": "2024-02-29", "version": "1.10"}
+    data = build(hub_message=readings(0, json.dumps(first).replace(": 7", ": 7.50")))
     forget_last_commit(data.run("build_typed_topic_tables").output)
     data.add("hub_message", readings(1, {"level": 2.5, "zone": "007", "Sender": "a", "a.b": [1]}))
     result = data.run("build_typed_topic_tables")
 
-    output = Location(spark, result.output)
-    table = topic_tables.topic_schemas(output)["reading"].read(output)
-    columns = table.select("level", "zone", "on", "day", "Sender_2", "`a.b`")
-    assert [kind for _, kind in columns.dtypes[:4]] == ["double", "string", "boolean", "date"]
-    assert_same_rows(
-        columns.collect(),
-        [(1.0, "7", True, date(2024, 2, 29), None, None), (2.5, "007", None, None, "a", "[1]")],
-    )
+    names = {row.payload_key: row.column_name for row in result.rows}
+    table = topic_tables.read_topic_table(Location(spark, result.output), "reading")
+    columns = table.select("level", "zone", "on", "day", "version", names["Sender"], "`a.b`")
+    types = ["decimal(17,1)", "string", "boolean", "date", "string"]
+    assert [kind for _, kind in columns.dtypes[:5]] == types
+    assert sorted(columns.collect()) == [
+        (Decimal("2.5"), "007", None, None, None, "a", "[1]"),
+        (Decimal(2**53 + 1), "7.50", True, date(2024, 2, 29), "1.10", None, None),
+    ]
     fill = {row.payload_key: (row.row_count, row.filled_count) for row in result.rows}
     assert (fill["level"], fill["on"]) == ((2, 2), (2, 1))
 
 
-def test_topic_tables_lose_nothing_beyond_their_limits(spark, data, monkeypatch, tmp_path):
-    monkeypatch.setattr(topic_tables, "MAX_TABLES", 3)
-    monkeypatch.setattr(topic_tables, "MAX_COLUMNS", 2)
-    data.run("build_typed_topic_tables", output_dir=str(tmp_path))
+def test_any_number_of_topics_and_keys_in_all_formats_and_batches(spark, build, setting):
+    def xml(topic, content):
+        return f"<RTW><TOPIC>{topic}</TOPIC><PAYLOAD>{content}</PAYLOAD></RTW>"
+
+    payloads = {f"t{n}": {f"k{k}": k for k in range(1 if n else 300)} for n in range(100)}
+    bodies = {"json": ["{ cut off", envelope({}), envelope(TOPIC="t0")], "xml": [], "xml_url": []}
+    for topic, payload in payloads.items():
+        bodies["json"].append(envelope(payload, TOPIC=topic))
+        bodies["xml"].append(xml(topic, "".join(f"<{k}>{v}</{k}>" for k, v in payload.items())))
+        bodies["xml_url"].append(xml(topic, quote_plus(json.dumps(payload))))
+    data = build()
+    for number, (form, texts) in enumerate(bodies.items()):
+        data.add("hub_message", [(n, NIGHT, form, t) for n, t in enumerate(texts, 1000 * number)])
+    setting(BATCH_SIZE_SETTING, "1")
+    result = data.run("build_typed_topic_tables")
 
-    output, others = Location(spark, tmp_path), records_in(tmp_path / "other_topics")
-    stored = [(row["message_id"], key) for row in others for key, _ in row["values"]]
-    for schema in topic_tables.topic_schemas(output).values():
-        for row in schema.read(output).collect():
-            typed = [key for key, name in schema.names.items() if row[name] is not None]
-            stored += [(row.message_id, key) for key in [*typed, *row.other_entries]]
-    expected = data.sql("payload_entries").select(["message_id", "payload_key"])
-    assert_same_rows(stored, expected.to_pylist())
+    expected = [(topic, key, key, "bigint", 3, 3) for topic in payloads for key in payloads[topic]]
+    assert_same_rows(result.rows, expected)
+    wide = topic_tables.read_topic_table(Location(spark, result.output), "t0")
+    assert wide.select(list(payloads["t0"])).collect() == [tuple(range(300))] * 3
+    reasons = [row["reason"] for row in records_in(result.output / "quarantine")]
+    assert reasons == ["no_envelope", "no_topic", "no_payload"]
