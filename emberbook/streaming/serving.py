@@ -175,27 +175,6 @@ def watch_request_folder(
     return service.ledger()
 
 
-def hub_flow(
-    lines: DataFrame,
-    current_queries: QuerySource,
-    output: Location,
-    deliver: Callable[[Answers], BatchOutput],
-) -> Flow:
-    """Answer the query requests among the hub's lines, and write what ``deliver`` makes of that."""
-    opened = envelopes.open_json(envelopes.lines_in(lines, envelopes.JSON))
-    relevant = opened.where(~F.col("readable") | (F.col("topic") == envelopes.REQUEST_TOPIC))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with scratch_tables(output.spark) as keep:
-            answers = Answers.to(batch, current_queries(), keep)
-            columns = StructType.fromDDL(HUB_LEDGER_SCHEMA).names
-            ledger = answers.ledger().where("readable").select(columns)
-            records = _records(answers, ledger, "message_id")
-            write_all([deliver(answers), *records], output, batch_id)
-
-    return Flow("hub_requests", relevant, handle)
-
-
 def _lines_by_query(name: str, results: DataFrame, line: Column) -> BatchOutput:
     """There are too many requests for a folder each, so they share files, sorted by request."""
     filed = results.withColumn("query", folder_name("query_name"))
@@ -203,13 +182,15 @@ def _lines_by_query(name: str, results: DataFrame, line: Column) -> BatchOutput:
     return BatchOutput(name, ordered.select("query", line), ["query"], "text")
 
 
-def _result_lines(answers: Answers) -> BatchOutput:
+def as_results(answers: Answers) -> BatchOutput:
+    """One line of ``HUB_RESULT_SCHEMA`` per result row."""
     labels = F.rtrim(F.to_json(F.struct("message_id", "table_name")), F.lit("}"))
     line = F.concat(labels, F.lit(',"row":'), "document", F.lit("}"))
     return _lines_by_query("results", answers.all_results("message_id"), line)
 
 
-def _replies(answers: Answers) -> BatchOutput:
+def as_replies(answers: Answers) -> BatchOutput:
+    """One envelope of ``REPLY_SCHEMA`` per result row, addressed to whoever asked."""
     reply = F.struct(
         F.lit(envelopes.REPLY_TOPIC).alias("TOPIC"),
         F.col("receiver").alias("SENDER"),
@@ -223,6 +204,27 @@ def _replies(answers: Answers) -> BatchOutput:
     return _lines_by_query("outbox", results, F.to_json(line, {"ignoreNullFields": "true"}))
 
 
+def hub_flow(
+    lines: DataFrame,
+    current_queries: QuerySource,
+    output: Location,
+    deliver: Callable[[Answers], BatchOutput] = as_results,
+) -> Flow:
+    """Answer the query requests among the hub's lines, and write what ``deliver`` makes of that."""
+    opened = envelopes.open_json(envelopes.lines_in(lines, envelopes.JSON))
+    relevant = opened.where(~F.col("readable") | (F.col("topic") == envelopes.REQUEST_TOPIC))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_tables(output.spark) as keep:
+            answers = Answers.to(batch, current_queries(), keep)
+            columns = StructType.fromDDL(HUB_LEDGER_SCHEMA).names
+            ledger = answers.ledger().where("readable").select(columns)
+            records = _records(answers, ledger, "message_id")
+            write_all([deliver(answers), *records], output, batch_id)
+
+    return Flow("hub_requests", relevant, handle)
+
+
 def find_hub_result(output: Location, message_id: int) -> DataFrame:
     """The result rows of one request. The ledger tells which query and batch to read."""
     return _find_lines(output, "results", HUB_RESULT_SCHEMA, message_id)
@@ -261,7 +263,7 @@ def serve_hub_requests(
     """
     output, lines = output_folder(spark, output_dir), stream_table(spark, data_dir, "hub_message")
     queries = query_source(spark, data_dir, tenant_id, tables_dir, queries_dir, queries_table)
-    run_flows(output, poll_seconds, hub_flow(lines, queries, output, _result_lines))
+    run_flows(output, poll_seconds, hub_flow(lines, queries, output))
     return read_output(output / "ledger", HUB_LEDGER_SCHEMA)
 
 
@@ -282,7 +284,7 @@ def publish_query_results(
     """
     output, lines = output_folder(spark, output_dir), stream_table(spark, data_dir, "hub_message")
     queries = query_source(spark, data_dir, tenant_id, tables_dir, queries_dir, queries_table)
-    run_flows(output, poll_seconds, hub_flow(lines, queries, output, _replies))
+    run_flows(output, poll_seconds, hub_flow(lines, queries, output, as_replies))
     reply, headers = F.col(ROOT), ("topic", "sender", "receiver", "ref_id")
     return read_output(output / "outbox", REPLY_SCHEMA, "json").select(
         *("message_id", "query_name"),
