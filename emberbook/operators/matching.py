@@ -80,43 +80,40 @@ class SearchIndex:
         if not shapes:
             return rows.withColumn("search_id", F.lit("")).limit(0)
         searches = self.searches.where(F.col("query_name") == query_name)
-        entries = searches.select("search_id", F.inline("_entries")).selectExpr(
-            "search_id", "place AS _via", "shape AS _shape", "key AS _key"
-        )
+        entries = searches.select("search_id", F.explode("_entries").alias("_entry"))
         screens, keys = zip(*(_row_side(shape, fields.get(shape.field)) for shape in shapes))
+        numbers = constant([shape.shape for shape in shapes], "array<bigint>")
         candidates = (
             rows.where(templates.any_of(screens))
-            .select("*", F.inline(F.concat(*keys)).alias("_shape", "_key"))
-            .join(entries, ["_shape", "_key"])
+            .select("*", F.posexplode(F.array(*keys)).alias("_shape", "_key"))
+            .withColumn("_shape", numbers[F.col("_shape")])
+            .withColumn("_key", F.explode("_key"))
+            .join(entries, F.expr("_shape = _entry.shape AND _key = _entry.key"))
         )
-        if fields:
+        if not all(shape.conclusive for shape in shapes):
             details = searches.select("search_id", "_tests", "_terms", "_leading")
             candidates = candidates.join(details, "search_id").where(_is_match(fields))
-        return candidates.drop("_shape", "_key", "_via", "_tests", "_terms", "_leading")
+        return candidates.drop("_shape", "_key", "_entry", "_tests", "_terms", "_leading")
 
 
 def _row_side(shape: Row, field: Field | None) -> tuple[Column, Column]:
     """A coarse condition that Spark can push towards the scan, and a row's keys of one shape."""
-
-    def entry(key: Column) -> Column:
-        return F.struct(F.lit(shape.shape).cast("bigint").alias("shape"), key.alias("key"))
-
     if shape.kind == ALL_ROWS or (shape.kind, shape.size) == (LIKE, 0):
-        return F.lit(True), F.array(entry(F.lit("")))
+        return F.lit(True), F.lit([""])
     if shape.kind == LIKE:
         classes = ["".join(rf"\x{{{ord(c):x}}}" for c in sorted(each)) for each in shape.letters]
         start = "".join(f"[{letters}]" for letters in classes if letters)
         pattern = rf"(?s)(?=({start}.{{{max(0, shape.size - SCREENED_LENGTH)}}}))"
-        stretches = F.array_distinct(F.regexp_extract_all(field.text(), F.lit(pattern)))
-        return field.text().rlike(start), F.coalesce(F.transform(stretches, entry), F.array())
+        stretches = F.regexp_extract_all(field.text(), F.lit(pattern))
+        return field.text().rlike(start), F.array_distinct(stretches)
 
     cell, domain = field.cell(), field.domain
     low, high = (domain.comparable(F.lit(bound)) for bound in (shape.low, shape.high))
     value = cell.cast(domain.sql_type)
     if shape.kind == EQUAL:
-        return cell.between(low, high), F.array(entry(_spelling(value, domain)))
+        return cell.between(low, high), F.array(_spelling(value, domain))
     block = _block(_position(value, domain), F.lit(shape.size))
-    return cell.between(low, high), F.array(entry(block.cast("string")))
+    return cell.between(low, high), F.array(block.cast("string"))
 
 
 def _is_match(fields: Mapping[str, Field]) -> Column:
@@ -124,16 +121,17 @@ def _is_match(fields: Mapping[str, Field]) -> Column:
 
     A row shares at most one key with a filter, so the second part makes each match appear once.
     """
+    entry = F.col("_entry")
 
     def passes(test: Column, place: Column) -> Column:
-        proven = (place == F.col("_via")) & (test["kind"] == EQUAL)
+        proven = entry["proves"] & (place == entry["place"])
         return F.coalesce(proven | _passes(test, fields), F.lit(False))
 
     def decide(passed: Column) -> Column:
         first = F.get(F.filter("_leading", lambda place: passed[place]), 0)
-        return (first == F.col("_via")) & templates.holds(F.col("_terms"), lambda n: passed[n])
+        return (first == entry["place"]) & templates.holds(F.col("_terms"), lambda n: passed[n])
 
-    return (F.size("_tests") == 0) | let(F.transform("_tests", passes), decide)
+    return entry["conclusive"] | let(F.transform("_tests", passes), decide)
 
 
 def _passes(test: Column, fields: Mapping[str, Field]) -> Column:
@@ -165,8 +163,12 @@ def _preparation() -> dict[str, Column]:
         place = F.array_position(F.col("filters")["id"], term["id"]) - 1
         return term.withField("id", place.cast("int"))
 
-    entries = F.flatten(F.transform("_leading", _entries))
-    no_filter = _entry(F.lit(-1), F.lit(""), F.lit(ALL_ROWS), F.lit(0), F.lit(""), F.lit(None))
+    def entries_of(place: Column, rank: Column) -> Column:
+        suffices = (rank == 0) & templates.holds(F.col("_terms"), lambda other: other == place)
+        return let(suffices, lambda known: _entries(place, known))
+
+    entries = F.flatten(F.transform("_leading", entries_of))
+    no_filter = _entry("", ALL_ROWS, 0, key="", bounds=None, place=-1, proves=True, conclusive=True)
     return {
         "_tests": F.transform("filters", _test),
         "_terms": F.transform(templates.terms_of(F.col("template")), by_place),
@@ -220,36 +222,47 @@ def _leading_places() -> Column:
     return F.array_except(ranked["place"], assumed)
 
 
-def _entries(place: Column) -> Column:
-    """The index entries of one leading filter."""
+def _entries(place: Column, suffices: Column) -> Column:
+    """The index entries of a leading filter, which ``suffices`` if it is first and decides alone.
+
+    An entry ``proves`` its filter if every row with its key passes. If the filter suffices too, the
+    entry is ``conclusive``, and nothing is left to evaluate.
+    """
     test = F.col("_tests")[place]
-    operands = test["operands"]
+    operands, kind = test["operands"], test["kind"]
+    wanted = F.lower(operands[0]["written"])
+
+    def entry(size: Column | int, key: Column, bounds: Column, proves: Column) -> Column:
+        outcome = {"place": place, "proves": proves, "conclusive": proves & suffices}
+        return _entry(test["field"], kind, size, key=key, bounds=bounds, **outcome)
 
-    def entry(size: Column, key: Column, bounds: Column) -> Column:
-        return _entry(place, test["field"], test["kind"], size, key, bounds)
+    def by_value(operand: Column) -> Column:
+        return entry(0, operand["written"], F.array(operand), F.lit(True))
 
-    def blocks(ends: Column) -> Column:
+    def by_stretch(text: Column) -> Column:
+        return entry(F.length(text), text, operands, (text == wanted) & (text != ""))
+
+    def by_blocks(ends: Column) -> Column:
         width = F.greatest(ends[1] - ends[0], F.lit(1.0))
         size = F.floor(F.log(float(BLOCK_BASE), width)).cast("int")
         numbers = F.sequence(_block(ends[0], size), _block(F.array_max(ends), size))
-        return F.transform(numbers, lambda number: entry(size, number.cast("string"), operands))
+        return F.transform(numbers, lambda n: entry(size, n.cast("string"), operands, F.lit(False)))
 
-    literals = F.split(F.lower(operands[0]["written"]), "[%_]")
+    literals = F.split(wanted, "[%_]")
     longest = F.array_max(F.transform(literals, lambda s: F.struct(F.length(s), s.alias("text"))))
-    stretch = F.array(F.right(longest["text"], F.lit(STRETCH_LENGTH)))
-    by_stretch = F.transform(stretch, lambda text: entry(F.length(text), text, operands))
-    by_block = let(F.transform(operands, lambda each: _converted(each, _position)), blocks)
-    by_value = F.transform(operands, lambda v: entry(F.lit(0), v["written"], F.array(v)))
-    kind = test["kind"]
-    return F.when(kind == LIKE, by_stretch).when(kind == BETWEEN, by_block).otherwise(by_value)
+    stretch = F.right(longest["text"], F.lit(STRETCH_LENGTH))
+    positions = F.transform(operands, lambda operand: _converted(operand, _position))
+    return (
+        F.when(kind == LIKE, F.array(let(stretch, by_stretch)))
+        .when(kind == BETWEEN, let(positions, by_blocks))
+        .otherwise(F.transform(operands, by_value))
+    )
 
 
-def _entry(
-    place: Column, field: Column, kind: Column, size: Column, key: Column, bounds: Column
-) -> Column:
-    parts = dict(place=place, field=field, kind=kind, size=size, key=key, bounds=bounds)
-    shape = F.xxhash64(field, kind, size).alias("shape")
-    return F.struct(shape, *(part.alias(name) for name, part in parts.items()))
+def _entry(field: Column | str, kind: Column | str, size: Column | int, **more: object) -> Column:
+    shape = {"field": field, "kind": kind, "size": size}
+    parts = {"shape": F.xxhash64(*map(F.lit, shape.values())), **shape, **more}
+    return F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))
 
 
 @cache
@@ -263,6 +276,7 @@ def _extents() -> list[Column]:
         F.min(F.array_min("bounds"))["written"].alias("low"),
         F.max(F.array_max("bounds"))["written"].alias("high"),
         F.array(*map(F.collect_set, letters)).alias("letters"),
+        F.bool_and("conclusive").alias("conclusive"),
     ]
 
 
