@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from emberbook.functions.text import is_filled, strip
 from emberbook.operators.grouping import aggregate_by
+from emberbook.session import split_skewed_joins
 from emberbook.sources.tables import read_table
 from emberbook.workspace import collect_bounded, materialize
 
@@ -45,6 +46,7 @@ class Register:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Register:
+        split_skewed_joins(spark)
         return cls(lambda name: read_table(spark, data_dir, name))
 
     @property

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # One site or building may hold a third of all assets, so splitting a skewed join is
     # worth the extra shuffle that it sometimes costs.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_SKEWED_JOINS: "true",
     # Attribute rows take only a few bytes each in Parquet, so the default least split of 4 MB
     # would leave a micro-batch of half a million rows to one core.
     "spark.sql.files.openCostInBytes": "512k",
@@ -32,6 +33,12 @@ def build_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the one setting that hot keys depend on."""
+    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(SPLIT_SKEWED_JOINS, SETTINGS[SPLIT_SKEWED_JOINS])
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the whole application runs on one machine."""
     return spark.sparkContext.master.startswith("local")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberbook.operators.filters import Filter
 from emberbook.plans import hub_log, timesheets
 from emberbook.plans.register import Register
+from emberbook.session import SPLIT_SKEWED_JOINS
 from emberbook.sources.files import Location
 from emberbook.sources.tables import read_table, stream_table
 from emberbook.streaming.runner import Flow, run_flows
@@ -128,6 +129,13 @@ def test_a_hot_asset_is_split_among_tasks(spark, build, small_skew):
     assert "skew=true" in final_plan_of(register.values())
 
 
+def test_a_hot_asset_is_split_in_a_session_built_elsewhere(spark, build, small_skew, setting):
+    setting(SPLIT_SKEWED_JOINS, "false")
+    spark.conf.unset(SPLIT_SKEWED_JOINS)
+    values = Register.in_folder(spark, str(hot_asset_register(build).folder)).values()
+    assert "skew=true" in final_plan_of(values.groupBy("asset_id", "type_code").max("value_id"))
+
+
 def test_a_hot_asset_is_split_in_a_stream_too(spark, build, small_skew, tmp_path):
     def handle(batch, batch_id):
         plans.append(final_plan_of(register.values(rows=batch)))
