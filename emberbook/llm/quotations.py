@@ -2,14 +2,17 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh3_64_intdigest
 
 from emberbook.llm.frames import with_fields
 from emberbook.operators.grouping import aggregate_by
@@ -25,25 +28,44 @@ WORD = re.compile(r"\w+")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_ROLE = "unknown"
 
-_PASSAGE = pa.struct([("level", pa.int32()), ("passage", pa.int64())])
-_PARSED = pa.struct([("text", pa.string()), ("passages", pa.list_(_PASSAGE))])
+_HASHES = pa.list_(pa.struct([("level", pa.int32()), ("passage", pa.int64())]))
+_PARSED = pa.struct([("text", pa.string()), ("wholes", _HASHES), ("passages", _HASHES)])
 
 
-def parse_message(body: str) -> tuple[str, list[tuple[int, int]]]:
-    """Return a message's own text, and the quote level and hash of each distinct passage.
+class Message(NamedTuple):
+    """A message's own text, and pairs of quote level and hash by which it can be linked."""
 
-    A line's level is the number of ``>`` before it, so own text has level 0. Passages are both the
-    lines and the sentences of each block, reduced to their words in one case. A quotation is then
-    recognised whether it was trimmed to some lines or wrapped anew.
+    text: str
+    # All of its own text, and all that it quotes at its shallowest level.
+    wholes: list[tuple[int, int]]
+    # Every line and sentence, which survive when a quotation is trimmed or wrapped anew.
+    passages: list[tuple[int, int]]
+
+
+def parse_message(body: str) -> Message:
+    """Split a message by quote level: the number of ``>`` before a line, so 0 for its own text.
+
+    What is hashed is first reduced to its words, in one case and Unicode form.
     """
-    lines = list(_levelled_lines(body))[::-1]
-    passages = set()
+
+    def hashed(texts: Iterable[tuple[int, str]]) -> list[tuple[int, int]]:
+        worded = {(level, " ".join(WORD.findall(text)).encode()) for level, text in set(texts)}
+        return sorted((level, xxh3_64_intdigest(words) - 2**63) for level, words in worded if words)
+
+    lines, blocks = list(_levelled_lines(body))[::-1], defaultdict(list)
     for level, block in groupby(lines, itemgetter(0)):
-        text = unicodedata.normalize("NFKC", "\n".join(map(itemgetter(1), block))).casefold()
-        for passage in {*text.split("\n"), *SENTENCE_END.split(text)}:
-            if words := " ".join(WORD.findall(passage)):
-                passages.add((level, xxhash.xxh3_64_intdigest(words.encode()) - (1 << 63)))
-    return "\n".join(line for level, line in lines if not level).strip(), sorted(passages)
+        text = "\n".join(map(itemgetter(1), block))
+        blocks[level].append(unicodedata.normalize("NFKC", text).casefold())
+    levels = {level: "\n\n".join(texts) for level, texts in blocks.items()}
+    wholes = hashed(levels.items())
+    passages = hashed(
+        (level, passage)
+        for level, text in levels.items()
+        for passage in [*text.split("\n"), *SENTENCE_END.split(text)]
+    )
+    own = [whole for whole in wholes if not whole[0]]
+    text = "\n".join(line for level, line in lines if not level).strip()
+    return Message(text, wholes[: len(own) + 1], passages)
 
 
 def link_quotations(
@@ -57,9 +79,10 @@ def link_quotations(
     """Find what each message replies to, and its place in a conversation.
 
     A quoted passage is joined to the last earlier message of the same scope, such as a mailing
-    list, that has it as its own text. The parent is the message that is quoted at the shallowest
-    level; then that with the most passages that no one else wrote, the most passages, and the
-    latest. If the message replied to is missing, a deeper level thus finds its nearest ancestor.
+    list, that has it as its own text. A reply that quotes one whole message, as most do, is settled
+    by that one hash. For the others, lines and sentences vote: the parent is the message quoted at
+    the shallowest level; then that with the most passages that no one else wrote, the most
+    passages, and the latest. If the message replied to is missing, this finds its nearest ancestor.
 
     The first reply to a message continues its conversation and each later reply opens a new one,
     so in every conversation each turn answers the one before. Returns ``scope``, ``role``, ``text``
@@ -77,7 +100,7 @@ def link_quotations(
     )
     parsed = materialize(with_fields(named, _parsed("body")).drop("order", "body"))
 
-    parents = materialize(_parents(parsed))
+    parents = _parents(parsed)
     first_replies = parents.groupBy("parent").agg(F.min("message").alias("message"))
     turns = parsed.select("message", "scope", "role", "text").dropDuplicates(["message"])
     return (
@@ -133,7 +156,7 @@ def _levelled_lines(body: str) -> Iterator[tuple[int, str]]:
 
 
 def _parsed(body_column: str) -> Column:
-    @F.arrow_udf("text string, passages array<struct<level:int,passage:bigint>>")
+    @F.arrow_udf(from_arrow_type(_PARSED))
     def parse(bodies: pa.Array) -> pa.Array:
         return pa.array((parse_message(body.as_py() or "") for body in bodies), _PARSED)
 
@@ -142,9 +165,22 @@ def _parsed(body_column: str) -> Column:
 
 def _parents(parsed: DataFrame) -> DataFrame:
     """Each ``message`` that quotes an earlier one, with the best of those as its ``parent``."""
-    passages = parsed.select("message", "scope", F.inline("passages")).select(
-        "message", "level", F.struct("passage", "scope").alias("passage")
-    )
+
+    def listed(messages: DataFrame, hashes: str) -> DataFrame:
+        rows = messages.select("message", "scope", F.inline(hashes))
+        return rows.select("message", "level", F.struct("passage", "scope").alias("passage"))
+
+    settled = materialize(_best_originals(listed(parsed, "wholes")))
+    quoting = parsed.where(F.array_max("wholes.level") > 0).join(settled, "message", "left_anti")
+    quotes = materialize(listed(quoting, "passages").where("level > 0"))
+    if quotes.isEmpty():
+        return settled
+    written = listed(parsed, "passages").where("level = 0")
+    written = written.join(aggregate_by(quotes, ["passage"]), "passage", "left_semi")
+    return settled.union(materialize(_best_originals(quotes.unionByName(written))))
+
+
+def _best_originals(passages: DataFrame) -> DataFrame:
     written = passages.where("level = 0")
     extremes = F.min("message").alias("first"), F.max("message").alias("original")
     writers = aggregate_by(written, ["passage"], *extremes)
@@ -184,15 +220,19 @@ def _chain_positions(links: DataFrame) -> DataFrame:
     Every pass doubles how far each ``message`` has come, so a chain of a million takes twenty.
     """
     start = F.col("parent").alias("conversation"), F.lit(1).cast("long").alias("position")
-    known = materialize(links.select("message", *start, F.lit(False).alias("arrived")))
-    while not (travelling := known.where("NOT arrived")).isEmpty():
+    travelling = materialize(links.select("message", *start, F.lit(False).alias("arrived")))
+    arrived = travelling.limit(0)
+    while not travelling.isEmpty():
         onward = F.struct("conversation", "position", "arrived").alias("onward")
-        ahead = known.select(F.col("message").alias("conversation"), onward)
+        ahead = arrived.union(travelling).select(F.col("message").alias("conversation"), onward)
+        # Once only a few long chains are left, this spares shuffling all the finished ones.
+        ahead = ahead.join(travelling, "conversation", "left_semi")
         moved = travelling.join(ahead, "conversation", "left").selectExpr(
             "message",
-            "coalesce(onward.conversation, conversation)",
-            "position + coalesce(onward.position, 0)",
-            "coalesce(onward.arrived, true)",
+            "coalesce(onward.conversation, conversation) AS conversation",
+            "position + coalesce(onward.position, 0) AS position",
+            "coalesce(onward.arrived, true) AS arrived",
         )
-        known = materialize(known.where("arrived").union(moved))
-    return known.drop("arrived")
+        moved = materialize(moved)
+        arrived, travelling = arrived.union(moved.where("arrived")), moved.where("NOT arrived")
+    return arrived.drop("arrived")

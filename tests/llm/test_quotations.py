@@ -25,10 +25,11 @@ def links_of(spark, rows):
 
 def test_levels_are_parsed_and_quotations_and_their_introductions_removed():
     body = "Ann wrote:\r\n\r\n> Bo schrieb:\r\n> > Inner.\r\n>Outer.\r\nMine, as I wrote:\n  a > b"
-    text, passages = parse_message(body)
+    text, wholes, passages = parse_message(body)
     assert text == "Mine, as I wrote:\n  a > b"
+    assert [level for level, _ in wholes] == [0, 1]
     for level, original in ((2, "INNER!"), (1, "  outer")):
-        [(_, passage)] = parse_message(original)[1]
+        [(_, passage)] = parse_message(original).passages
         assert [found for found in passages if found[0] == level] == [(level, passage)]
 
 
