@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 MIN_CHI_SQUARE = 15
 # Occurrences added to every feature, shared out in proportion to the domains' sizes.
 SMOOTHING = 2.0
+# One example in so many is held out, to choose among these divisors of the evidence.
+HELD_OUT_EVERY = 5
+TEMPERATURES = (1.0, 1.5, 2.0, 3.0, 5.0, 8.0, 16.0, 32.0)
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class DomainModel:
     # ``token`` and ``weights``, its log-likelihoods beyond those of an unlisted token.
     features: DataFrame
     unlisted_weights: Sequence[float]
+    temperature: float = 1.0
 
 
 def train_domain_model(
@@ -46,14 +50,25 @@ def train_domain_model(
     equally many per domain, and the ``max_features`` most telling by chi-square are kept. A token
     counts once per document, and copies count once. Labels that are null, are not in ``domains`` or
     have a null id are ignored. A domain without labels has the prior 0.
+
+    Naive Bayes overstates the evidence of related tokens, and a mix is only as right as the
+    posteriors. So the evidence is divided by the temperature that best predicts held-out examples.
     """
     known = labels.where(F.col("domain").isin(list(domains)) & F.col(id_column).isNotNull())
     known = known.select(F.col(id_column).alias("id"), F.col("domain").alias("label"))
     labelled = dict(known.groupBy("label").count().collect())
     sample = balanced_sample(known.withColumn("draw", F.xxhash64("id")), max_examples)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    examples = texts.join(F.broadcast(sample), "id").select("label", "text").distinct()
+    examples = materialize(texts.join(F.broadcast(sample), "id").select("label", "text").distinct())
+    priors = [labelled.get(domain, 0) / max(1, sum(labelled.values())) for domain in domains]
+    held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_EVERY)) == 0
+    model = _count_features(examples.where(~held_out), domains, priors, max_features)
+    return replace(model, temperature=_best_temperature(examples.where(held_out), model))
+
 
+def _count_features(
+    examples: DataFrame, domains: Sequence[str], priors: Sequence[float], max_features: int
+) -> DomainModel:
     per_domain = F.array(*(F.count_if(F.col("label") == domain) for domain in domains))
     uses = examples.select("label", F.explode(F.array_distinct(_tokens("text"))).alias("token"))
     counts = materialize(uses.groupBy("token").agg(per_domain.alias("counts")))
@@ -71,24 +86,46 @@ def train_domain_model(
         F.log((seen + SMOOTHING * share) / size) - base
         for seen, share, size, base in zip(observed, shares, sizes, unlisted)
     )
-    priors = [labelled.get(domain, 0) / max(1, sum(labelled.values())) for domain in domains]
     features = chosen.select("token", F.array(*weights).alias("weights"))
     return DomainModel(list(domains), priors, features, unlisted)
 
 
+def _best_temperature(examples: DataFrame, model: DomainModel) -> float:
+    """The one with the least log loss, with each domain weighted by its prior."""
+    evidence = _evidence(examples.select(document_key("label", "text"), "text"), model)
+    number = F.array_position(F.lit(model.domains), F.col("key.id")) - 1
+    own_share = _posteriors(model, F.col("temperature"))[F.col("number")]
+    losses = (
+        evidence.withColumn("number", number)
+        .withColumn("temperature", F.explode(F.lit(list(TEMPERATURES))))
+        .groupBy("temperature", "number")
+        # The floor keeps a single wrong label from outweighing all right ones.
+        .agg(F.avg(-F.log(own_share + 1e-3)))
+        .collect()
+    )
+    totals = dict.fromkeys(TEMPERATURES, 0.0)
+    for temperature, number, loss in sorted(losses):
+        totals[temperature] += model.priors[number] * round(loss, 6)
+    return min(totals, key=totals.get)
+
+
 def domain_memberships(
     docs: DataFrame, model: DomainModel, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Return each document's ``key``, ``n_rows``, ``n_tokens`` and ``posteriors`` by domain.
 
-    Naive Bayes overstates the evidence of related tokens, so it is divided by the square root of
-    their number; that keeps memberships soft. Repeated rows give one row, and ``n_rows`` counts
-    them. A null or empty text has no tokens and gets the priors. If no domain has a label, all
-    posteriors are 0.
+    Repeated rows give one row, and ``n_rows`` counts them. A null or empty text has no tokens and
+    gets the priors. If no domain has a label, all posteriors are 0.
     """
+    evidence = _evidence(docs.select(document_key(id_column, text_column), text_column), model)
+    posteriors = _posteriors(model, F.lit(model.temperature))
+    return evidence.select("key", "n_rows", "n_tokens", posteriors.alias("posteriors"))
+
+
+def _evidence(keyed_texts: DataFrame, model: DomainModel) -> DataFrame:
+    """Sum the ``weights`` of each key's listed tokens, and count its rows and tokens."""
     numbers = range(len(model.domains))
-    texts = docs.select(document_key(id_column, text_column).alias("key"), F.col(text_column))
-    tokens = with_parsed(texts.toDF("key", "text"), "tokens", _tokens("text"))
+    tokens = with_parsed(keyed_texts.toDF("key", "text"), "tokens", _tokens("text"))
     # Every row also has the empty token, so that the inner join loses none and can count them.
     marked = F.array_append(F.array_distinct("tokens"), "")
     distinct = with_parsed(tokens, "distinct", marked).select(
@@ -97,30 +134,29 @@ def domain_memberships(
         (F.size("distinct") - 1).alias("n_distinct"),
         "distinct",
     )
-    marker = docs.sparkSession.range(1).select(
+    marker = keyed_texts.sparkSession.range(1).select(
         F.lit("").alias("token"), F.array_repeat(F.lit(0.0), len(numbers)).alias("weights")
     )
-    sums = (
+    return (
         distinct.select("key", "n_tokens", "n_distinct", F.explode("distinct").alias("token"))
         .join(F.broadcast(model.features.union(marker)), "token")
         .groupBy("key", "n_tokens", "n_distinct")
         .agg(
             F.count_if(F.col("token") == "").alias("n_rows"),
-            F.count("*").alias("n_matches"),
             F.array(*(F.sum(F.col("weights")[number]) for number in numbers)).alias("weights"),
         )
     )
 
+
+def _posteriors(model: DomainModel, temperature: Column) -> Column:
     def logit(number: int) -> Column:
         if not model.priors[number]:
             return F.lit(None).cast("double")
         evidence = F.col("weights")[number] / F.col("n_rows")
         evidence += F.col("n_distinct") * model.unlisted_weights[number]
-        softening = F.sqrt(F.col("n_matches") / F.col("n_rows"))
-        return math.log(model.priors[number]) + evidence / softening
+        return math.log(model.priors[number]) + evidence / temperature
 
-    posteriors = let(F.array(*map(logit, numbers)), _softmax)
-    return sums.select("key", "n_rows", "n_tokens", posteriors.alias("posteriors"))
+    return let(F.array(*map(logit, range(len(model.domains)))), _softmax)
 
 
 def _tokens(text_column: str) -> Column:

@@ -13,8 +13,9 @@ from emberbook.workspace import materialize
 
 # Each pass tries these multiples of the step that is always safe, and takes the best.
 STEP_SIZES = (1, 1.5, 2, 4, 8, 16, 64)
-# A mix of open size keeps at least this share of the most that its scarcest domain allows.
-LEAST_YIELD = 0.5
+# A mix of open size aims at no less than this share of the most that its scarcest domain allows.
+# Without it, weights that cannot be reached would be approached by throwing the corpus away.
+LEAST_YIELD = 0.9
 # Rates are stored after so many steps; between those, each pass replays the steps since.
 STEPS_PER_STORE = 8
 

@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -85,6 +86,19 @@ def test_unreachable_targets_give_the_least_squares_mix(spark, model):
     assert mixture.expected_tokens["code"] < mixture.target_tokens["code"] == 9000
 
 
+def test_weights_that_a_vague_model_cannot_reach_do_not_cost_the_corpus(spark, model):
+    vague = replace(model, temperature=1e9)
+    rates = fit_mixture(texts_frame(spark, TEXTS), vague, {"code": 0.2, "news": 0.8}).rates
+    assert rates.agg(F.avg("rate")).first()[0] > 0.8
+
+
+def test_unreliable_labels_give_softer_memberships(spark, model):
+    rows = [(n, "code" if (n < 400) == (n % 3 > 0) else "news") for n in range(800)]
+    labels = documents(spark, rows, schema="doc_id bigint, domain string")
+    docs = texts_frame(spark, [f"{prose(n < 400, 30)} {prose(n, 30)}" for n in range(800)])
+    assert train_domain_model(docs, labels, list(MARKS)).temperature > model.temperature == 1
+
+
 def test_odd_rows_all_count_and_get_a_rate(spark, model):
     rows = [*enumerate([*TEXTS[95:105], *ODD_TEXTS[:-1]]), (None, TEXTS[0]), (0, TEXTS[95])]
     mixture = fit_mixture(documents(spark, rows), model, {"code": 1, "news": 1})
