@@ -40,12 +40,14 @@ def train_language_model(
     """
     content, draw = F.col(text_column).cast("binary"), F.xxhash64(text_column)
     start = F.pmod(draw, F.greatest(F.length(content) - excerpt_bytes + 1, F.lit(1))).cast("int")
-    examples = docs.where(_has_letter(text_column)).select(
+    excerpt = F.substring(content, start + 1, F.lit(excerpt_bytes))
+    # Letterless texts are dropped only from the sample, so that counting labels reads no text.
+    examples = docs.select(
         F.col(label_column).alias("label"),
         draw.alias("draw"),
-        F.substring(content, start + 1, F.lit(excerpt_bytes)).alias("excerpt"),
+        F.when(_has_letter(text_column), excerpt).alias("excerpt"),
     )
-    sample = balanced_sample(examples, max_examples).collect()
+    sample = [row for row in balanced_sample(examples, max_examples).collect() if row.excerpt]
     sample.sort(key=lambda row: (row.label, row.draw))
 
     numbers = {label: number for number, label in enumerate(sorted({row.label for row in sample}))}
