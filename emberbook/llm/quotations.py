@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from string import punctuation
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,8 +23,8 @@ from emberbook.workspace import materialize
 QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*+")
 # The end of a line that introduces a quotation, in English, German, French and Spanish.
 ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb\b.{0,80}|a écrit|escribió) ?:\s*$")
-SENTENCE_END = re.compile(r"[.!?]\s|\n\s*\n")
-WORD = re.compile(r"\w+")
+SENTENCE_END = re.compile(rb"[.!?\n](?:(?<!\n)\s|\s*\n)")
+PUNCTUATION_AS_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_ROLE = "unknown"
@@ -47,22 +48,15 @@ def parse_message(body: str) -> Message:
 
     What is hashed is first reduced to its words, in one case and Unicode form.
     """
-
-    def hashed(texts: Iterable[tuple[int, str]]) -> list[tuple[int, int]]:
-        worded = {(level, " ".join(WORD.findall(text)).encode()) for level, text in set(texts)}
-        return sorted((level, xxh3_64_intdigest(words) - 2**63) for level, words in worded if words)
-
     lines, blocks = list(_levelled_lines(body))[::-1], defaultdict(list)
     for level, block in groupby(lines, itemgetter(0)):
         text = "\n".join(map(itemgetter(1), block))
         blocks[level].append(unicodedata.normalize("NFKC", text).casefold())
-    levels = {level: "\n\n".join(texts) for level, texts in blocks.items()}
-    wholes = hashed(levels.items())
-    passages = hashed(
-        (level, passage)
-        for level, text in levels.items()
-        for passage in [*text.split("\n"), *SENTENCE_END.split(text)]
-    )
+    wholes, passages = [], []
+    for level in sorted(blocks):
+        content = "\n\n".join(blocks[level]).encode()
+        wholes += _hashed(level, [content])
+        passages += _hashed(level, {*content.split(b"\n"), *SENTENCE_END.split(content)})
     own = [whole for whole in wholes if not whole[0]]
     text = "\n".join(line for level, line in lines if not level).strip()
     return Message(text, wholes[: len(own) + 1], passages)
@@ -143,6 +137,11 @@ def render_conversations(linked: DataFrame, turns_per_part: int = 256) -> DataFr
     )
 
 
+def _hashed(level: int, texts: Iterable[bytes]) -> list[tuple[int, int]]:
+    worded = {b" ".join(text.translate(PUNCTUATION_AS_SPACE).split()) for text in texts}
+    return [(level, xxh3_64_intdigest(words) - 2**63) for words in sorted(worded) if words]
+
+
 def _levelled_lines(body: str) -> Iterator[tuple[int, str]]:
     """Each line's level and content, last line first, without those that introduce a quotation."""
     level_below = 0
