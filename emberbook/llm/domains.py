@@ -15,6 +15,8 @@ from emberbook.workspace import materialize
 TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 # A feature's frequencies must differ between domains by this many times what chance explains.
 MIN_CHI_SQUARE = 15
+# With the number of features, this bounds the size of the model, which is broadcast.
+MAX_FEATURE_LENGTH = 256
 # Occurrences added to every feature, shared out in proportion to the domains' sizes.
 SMOOTHING = 2.0
 # One example in so many is held out, to choose among these divisors of the evidence.
@@ -78,7 +80,8 @@ def _count_features(
     observed = [F.col("counts")[number] for number in range(len(domains))]
     expected = [sum(observed) * share for share in shares]
     chi_square = sum((seen - due) ** 2 / due for seen, due in zip(observed, expected))
-    telling = counts.where(chi_square >= MIN_CHI_SQUARE * max(1, len(domains) - 1))
+    significant = chi_square >= MIN_CHI_SQUARE * max(1, len(domains) - 1)
+    telling = counts.where(significant & (F.length("token") <= MAX_FEATURE_LENGTH))
     chosen = materialize(telling.orderBy(chi_square.desc(), "token").limit(max_features))
     listed = _totals(chosen, len(domains))
     unlisted = [math.log((size - part + 1) / size) for size, part in zip(sizes, listed)]
