@@ -1,5 +1,6 @@
 """Contiguous shards of nearly equal byte size, cut from one running total over the corpus."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -11,6 +12,9 @@ from emberbook.functions.columns import constant
 from emberbook.llm.frames import shuffle_partitions, spare_name
 from emberbook.workspace import materialize
 
+# A range is crowded if it holds more than this many times its share of the rows.
+CROWDING = 2
+
 
 def stored_size(text: Column | str) -> Column:
     """The UTF-8 bytes of a text plus one separator. A null text has no bytes."""
@@ -27,7 +31,8 @@ def assign_shards(
     ``size`` defaults to ``stored_size("text")``.
 
     No task sees the whole line. It is split into one range per shuffle partition; only each
-    range's totals are collected, and they give the offset at which its running sum starts.
+    range's totals are collected, and they give the offset at which its running sum starts. Where
+    so many rows tie that they would crowd one range, they are numbered to spread them over several.
 
     Nulls sort first, and a size that is null or below 1 counts as 1. Ties are ordered by size, and
     repeated rows take consecutive places. A row larger than a shard stays whole and may leave a
@@ -37,17 +42,14 @@ def assign_shards(
         raise ValueError("shards must be at least 1")
     size = F.greatest((stored_size("text") if size is None else size).cast("long"), F.lit(1))
     sort_keys = (F.col(name).alias(f"by_{number}") for number, name in enumerate(order))
-    key = F.struct(*sort_keys, size.alias("size"))
-    keys = materialize(rows.select(key.alias("key")))
-    line = _Line(keys, shards)
-
-    starts = line.place(keys, F.col("key"), "place").groupBy("place.shard").agg(F.min("place.rank"))
-    first_ranks = dict(starts.collect())
-    first_rank = constant([first_ranks.get(shard) for shard in range(shards)], "array<bigint>")
-    name = spare_name(rows.columns, "_place")
-    place = F.col(name)
-    added = {"shard": place["shard"], "slot": place["rank"] - first_rank[place["shard"]]}
-    return line.place(rows, key, name).withColumns(added).drop(name)
+    fields = [*sort_keys, size.alias("size")]
+    line = _Line(rows, F.struct(*fields), shards)
+    if not line.is_crowded:
+        return line.cut()
+    # The numbers are stored with the rows, so that a repeated task finds the same ones.
+    name, serial = spare_name(rows.columns, "_key"), F.monotonically_increasing_id().alias("serial")
+    numbered = materialize(rows.withColumn(name, F.struct(*fields, serial)))
+    return _Line(numbered, F.col(name), shards).cut().drop(name)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -62,12 +64,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 class _Line:
     """Fixed ranges of the sort key, with the bytes and rows that come before each."""
 
-    def __init__(self, keys: DataFrame, shards: int):
-        self.shards = shards
+    def __init__(self, rows: DataFrame, key: Column, shards: int):
+        self.rows, self.key, self.shards = rows, key, shards
+        self.keys = keys = materialize(rows.select(key.alias("key")))
         # Left to itself, Spark would size the ranges for the keys, and not for the whole rows.
         ranged = keys.repartitionByRange(shuffle_partitions(keys), "key")
         ranged = ranged.withColumn("range", F.spark_partition_id())
-        least = [key for _, key in ranged.groupBy("range").agg(F.to_json(F.min("key"))).collect()]
+        least = [row[1] for row in ranged.groupBy("range").agg(F.to_json(F.min("key"))).collect()]
         # As a literal, the bounds give every row the same range in every attempt of every task.
         listed = F.from_json(F.lit(f"[{','.join(least)}]"), ArrayType(keys.schema["key"].dataType))
         self.bounds, self.ranges = F.sort_array(listed), max(1, len(least))
@@ -80,6 +83,18 @@ class _Line:
         self.bytes_before = constant([0, *accumulate(byte_counts)], "array<bigint>")
         self.rows_before = constant([0, *accumulate(row_counts)], "array<bigint>")
         self.length = max(1, sum(byte_counts))
+        share = math.ceil(sum(row_counts) / shuffle_partitions(keys))
+        self.is_crowded = max(row_counts) > CROWDING * share
+
+    def cut(self) -> DataFrame:
+        """The rows with ``shard`` and ``slot``. The keys alone tell where each shard starts."""
+        placed_keys = self._place(self.keys, F.col("key"), "place")
+        starts = dict(placed_keys.groupBy("place.shard").agg(F.min("place.rank")).collect())
+        first_rank = constant([starts.get(shard) for shard in range(self.shards)], "array<bigint>")
+        name = spare_name(self.rows.columns, "_place")
+        place = F.col(name)
+        added = {"shard": place["shard"], "slot": place["rank"] - first_rank[place["shard"]]}
+        return self._place(self.rows, self.key, name).withColumns(added).drop(name)
 
     def _range_of(self, key: Column) -> Column:
         """Find by bisection the last range whose least key is not above ``key``."""
@@ -90,7 +105,7 @@ class _Line:
 
         return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-    def place(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+    def _place(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """Add the struct ``name`` with each row's ``shard`` and its ``rank`` on the whole line."""
         range_name = spare_name([*rows.columns, name], "_range")
         rows = rows.withColumn(name, key).withColumn(range_name, self._range_of(F.col(name)))

@@ -58,6 +58,16 @@ def test_a_hot_source_spans_ranges_and_the_files_keep_the_order(spark, many_task
     assert written == [row[0] for row in sorted(rows, key=lambda row: (row[2], row[0]))]
 
 
+def test_a_row_that_is_repeated_for_half_of_the_table_spans_ranges(spark, many_tasks):
+    rows = [(None, "same")] * 200 + [(n, prose(n, n % 9)) for n in range(200)]
+    places = places_in_one_pass([size_of(text) for _, text in rows], 8)
+    sharded = assign_shards(documents(spark, rows).withColumn("_key", F.lit("kept")), 8)
+    found = sharded.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(*row, "kept", *place) for row, place in zip(rows, places)]
+    assert_same_rows([row[:-1] for row in found], expected)
+    assert max(Counter(row.task for row in found).values()) <= len(rows) / 4
+
+
 def test_added_columns_replace_their_namesakes_and_others_stay(spark):
     extra = {name: F.lit(name) for name in ("Shard", "_place", "_range", "key", "size")}
     [row] = assign_shards(texts_frame(spark, ["a"]).withColumns(extra), 1).collect()
