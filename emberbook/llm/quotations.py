@@ -9,7 +9,9 @@ from operator import itemgetter
 from string import punctuation
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -95,10 +97,10 @@ def link_quotations(
     parsed = materialize(with_fields(named, _parsed("body")).drop("order", "body"))
 
     parents = _parents(parsed)
-    first_replies = parents.groupBy("parent").agg(F.min("message").alias("message"))
+    first_replies = parents.groupBy("scope", "parent").agg(F.min("message").alias("message"))
     turns = parsed.select("message", "scope", "role", "text").dropDuplicates(["message"])
     return (
-        turns.join(parents, "message", "left")
+        turns.join(parents.drop("scope"), "message", "left")
         .join(_chain_positions(first_replies), "message", "left")
         .withColumn("conversation", F.coalesce("conversation", "message"))
         .fillna({"position": 0})
@@ -169,32 +171,38 @@ def _parents(parsed: DataFrame) -> DataFrame:
         rows = messages.select("message", "scope", F.inline(hashes))
         return rows.select("message", "level", F.struct("passage", "scope").alias("passage"))
 
-    settled = materialize(_best_originals(listed(parsed, "wholes")))
+    # A message has only one whole quotation, so there is nothing to vote on.
+    wholes = _traced(listed(parsed, "wholes"))
+    settled = materialize(wholes.select("scope", "message", "parent").distinct())
     quoting = parsed.where(F.array_max("wholes.level") > 0).join(settled, "message", "left_anti")
     quotes = materialize(listed(quoting, "passages").where("level > 0"))
     if quotes.isEmpty():
         return settled
     written = listed(parsed, "passages").where("level = 0")
     written = written.join(aggregate_by(quotes, ["passage"]), "passage", "left_semi")
-    return settled.union(materialize(_best_originals(quotes.unionByName(written))))
+
+    evidence = F.struct(-F.min("level"), F.count_if("sole_writer"), F.count("*"), F.col("parent"))
+    elected = (
+        _traced(quotes.unionByName(written))
+        .groupBy("scope", "message", "parent")
+        .agg(evidence.alias("evidence"))
+        .groupBy("scope", "message")
+        .agg(F.max_by("parent", "evidence").alias("parent"))
+    )
+    return settled.union(materialize(elected))
 
 
-def _best_originals(passages: DataFrame) -> DataFrame:
+def _traced(passages: DataFrame) -> DataFrame:
+    """Each quote with its last earlier writer as ``parent``, and if that is its ``sole_writer``."""
     written = passages.where("level = 0")
     extremes = F.min("message").alias("first"), F.max("message").alias("original")
     writers = aggregate_by(written, ["passage"], *extremes)
     quotes = passages.where("level > 0").join(writers, "passage").where("first < message")
     quotes = materialize(quotes.withColumn("sole_writer", F.expr("first = original")).drop("first"))
-    shared = quotes.where("NOT sole_writer").drop("original")
-    traced = quotes.where("sole_writer").unionByName(_latest_writers(shared, written))
-
-    evidence = F.struct(-F.min("level"), F.count_if("sole_writer"), F.count("*"), F.col("original"))
-    return (
-        traced.groupBy("message", "original")
-        .agg(evidence.alias("evidence"))
-        .groupBy("message")
-        .agg(F.max_by("original", "evidence").alias("parent"))
-    )
+    traced, shared = quotes.where("sole_writer"), quotes.where("NOT sole_writer").drop("original")
+    if not shared.isEmpty():
+        traced = traced.unionByName(_latest_writers(shared, written))
+    return traced.select("passage.scope", "*").withColumnRenamed("original", "parent")
 
 
 def _latest_writers(quotes: DataFrame, written: DataFrame) -> DataFrame:
@@ -216,22 +224,45 @@ def _latest_writers(quotes: DataFrame, written: DataFrame) -> DataFrame:
 def _chain_positions(links: DataFrame) -> DataFrame:
     """Follow ``parent`` links that never fork to each chain's start, by pointer jumping.
 
-    Every pass doubles how far each ``message`` has come, so a chain of a million takes twenty.
+    Once sorted, most chains lie within one batch and are followed there. Only the *joints*, at
+    which a chain goes on in another batch, take further passes. Each doubles how far they have
+    come, so a chain through a thousand batches takes ten.
     """
-    start = F.col("parent").alias("conversation"), F.lit(1).cast("long").alias("position")
-    travelling = materialize(links.select("message", *start, F.lit(False).alias("arrived")))
-    arrived = travelling.limit(0)
-    while not travelling.isEmpty():
-        onward = F.struct("conversation", "position", "arrived").alias("onward")
-        ahead = arrived.union(travelling).select(F.col("message").alias("conversation"), onward)
-        # Once only a few long chains are left, this spares shuffling all the finished ones.
-        ahead = ahead.join(travelling, "conversation", "left_semi")
-        moved = travelling.join(ahead, "conversation", "left").selectExpr(
-            "message",
-            "coalesce(onward.conversation, conversation) AS conversation",
-            "position + coalesce(onward.position, 0) AS position",
-            "coalesce(onward.arrived, true) AS arrived",
-        )
-        moved = materialize(moved)
-        arrived, travelling = arrived.union(moved.where("arrived")), moved.where("NOT arrived")
-    return arrived.drop("arrived")
+    order = "scope", "message"
+    steps = (
+        links.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("message", "parent AS conversation", "1L AS position", "false AS arrived")
+    )
+    stretches = materialize(steps.mapInArrow(_jump_within_batches, steps.schema))
+    reached = stretches.select(F.col("conversation").alias("message")).distinct()
+    joints = materialize(stretches.join(reached, "message", "left_semi"))
+    while not joints.where("NOT arrived").isEmpty():
+        joints = materialize(_jump(joints, joints))
+    return _jump(stretches, joints).drop("arrived")
+
+
+def _jump(steps: DataFrame, further_steps: DataFrame) -> DataFrame:
+    """Lengthen each step by the one from where it ends. Without one, it has ``arrived``."""
+    onward = F.struct("conversation", "position", "arrived").alias("onward")
+    ahead = further_steps.select(F.col("message").alias("conversation"), onward)
+    return steps.join(ahead, "conversation", "left").selectExpr(
+        "message",
+        "coalesce(onward.conversation, conversation) AS conversation",
+        "position + coalesce(onward.position, 0) AS position",
+        "coalesce(onward.arrived, true) AS arrived",
+    )
+
+
+def _jump_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lengthen each single step as far as the other steps in its batch lead."""
+    for batch in batches:
+        messages, parents, _, arrived = batch.columns
+        above = pc.index_in(parents.field("digest"), messages.field("digest"))
+        above = above.fill_null(-1).to_numpy()
+        last = np.where(above < 0, np.arange(len(batch)), above)
+        distance = (above >= 0).astype(np.int64)
+        while not np.array_equal(last, last[last]):
+            distance, last = distance + distance[last], last[last]
+        columns = [messages, parents.take(last), pa.array(distance + 1), arrived]
+        yield pa.record_batch(columns, batch.schema)

@@ -3,6 +3,7 @@
 import random
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
 from emberbook.llm.jobs import quoted_conversations
@@ -74,7 +75,9 @@ def test_a_phrase_that_everyone_writes_links_to_its_latest_writer(spark, many_ta
     assert parents == {turn: turn - 1 if turn else None for turn in range(12)}
 
 
-def test_a_long_chain_is_rendered_in_parts(spark):
+@pytest.mark.parametrize("batch_rows", ["3", "10000"])
+def test_a_long_chain_is_rendered_in_parts(spark, setting, batch_rows):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     rows = [(1, n, "user", f"> message {n - 1}\nmessage {n}") for n in range(21)]
     extra = {name: F.lit(name) for name in ("scope", "message", "parent", "position")}
     linked = link_quotations(documents(spark, rows, schema=SCHEMA).withColumns(extra))
