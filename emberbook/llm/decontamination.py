@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from emberbook.llm.frames import document_key, join_decisions, shuffle_partitions, with_fields
 from emberbook.llm.tiling import HashedWords, greedy_tiles
@@ -20,8 +22,14 @@ WORD = re.compile(r"\w+")
 # A seed at more places in the benchmark than this is boilerplate, and is kept out of the join.
 COMMON_SEED_PLACES = 32
 
-_PASSAGES = pa.list_(pa.struct([("start", pa.int32()), ("text", pa.string())]))
-_TILE_FIELDS = "item_word", "n_words", "start", "end"
+_SUSPECT = pa.struct(
+    [
+        ("seeds", pa.list_(pa.int64())),
+        ("offsets", pa.list_(pa.int32())),
+        ("passages", pa.list_(pa.string())),
+    ]
+)
+_TILE_FIELDS = "item_word", "n_words", "passage", "start", "end"
 
 
 def words_of(text: str | None) -> list[str]:
@@ -46,7 +54,8 @@ def find_contamination(
 
     Every tile is made of *seeds*, windows of ``min_tile_words``. One pass over the corpus keeps the
     passages whose seeds pass a Bloom filter of the benchmark. Only those are shuffled: their seeds
-    are joined to the items', and pairs that share enough are tiled. No step loses a pair.
+    are joined to the items', and pairs that share enough are tiled. No step loses a pair. Documents
+    with the same passages, wherever in the text, are joined and tiled once for all of them.
 
     Null texts, and texts or items shorter than a tile, match nothing. Repeated documents or items
     count once, and null ids are reported as they are. An empty table gives an empty result.
@@ -110,24 +119,36 @@ def _leaks(
     items = materialize(_seeded_items(benchmark, seed_words))
     item_seeds = items.select("item", "n_words", F.posexplode("seeds").alias("position", "seed"))
     texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))
-    suspects = materialize(_suspect_passages(texts, _seed_filter(item_seeds), seed_words))
+    suspects = _suspect_passages(texts, _seed_filter(item_seeds), seed_words)
+    suspects = materialize(suspects.withColumn("excerpt", F.unhex(F.md5(F.to_json("passages")))))
+    excerpts = materialize(suspects.select("excerpt", "seeds", "passages").distinct())
 
     shared = (
-        suspects.select("key", F.explode("seeds").alias("seed"))
+        excerpts.select("excerpt", F.explode("seeds").alias("seed"))
         .join(_selective_seeds(item_seeds, seed_words, min_coverage), "seed")
-        .groupBy("key", "item", "n_words", "assumed")
+        .groupBy("excerpt", "item", "n_words", "assumed")
         .agg(F.collect_set("position").alias("positions"))
     )
     reachable = _words_under(F.col("positions"), seed_words) + F.col("assumed")
     pairs = (
         shared.where(reachable / F.col("n_words") >= min_coverage)
-        .join(suspects.select("key", "passages").distinct(), "key")
+        .join(excerpts.select("excerpt", "passages"), "excerpt")
         .join(items.select("item", "text"), "item")
     )
     # A pair is few bytes but much work, so Spark must not merge partitions by their size.
-    pairs = pairs.repartition(shuffle_partitions(pairs), "key", "item")
+    pairs = pairs.repartition(shuffle_partitions(pairs), "excerpt", "item")
     tiled = with_fields(pairs, _tiling(seed_words)).where(F.col("coverage") >= min_coverage)
-    return tiled.select("key", F.col("item.id").alias("item_id"), "coverage", "tiles")
+    leaks = materialize(tiled.selectExpr("excerpt", "item.id AS item_id", "coverage", "tiles"))
+    holders = suspects.select("key", "excerpt", "offsets").distinct()
+    tiles = F.transform("tiles", _in_document).alias("tiles")
+    return holders.join(leaks, "excerpt").select("key", "item_id", "coverage", tiles)
+
+
+def _in_document(tile: Column) -> Column:
+    """Move a tile's span from its passage to the document, by the passages' ``offsets``."""
+    offset = F.col("offsets")[tile["passage"]]
+    moved = tile.withField("start", offset + tile["start"]).withField("end", offset + tile["end"])
+    return moved.dropFields("passage")
 
 
 def _seeded_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
@@ -155,34 +176,32 @@ def _seed_filter(item_seeds: DataFrame) -> SeedFilter:
 
 
 def _suspect_passages(texts: DataFrame, seed_filter: SeedFilter, seed_words: int) -> DataFrame:
-    """The documents with seeds that pass the filter: those ``seeds``, and their ``passages``."""
+    """The documents with ``seeds`` that pass the filter, and their ``passages`` at ``offsets``."""
     shared_filter = texts.sparkSession.sparkContext.broadcast(seed_filter.bitmap)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passing = SeedFilter(shared_filter.value).passing
         for batch in batches:
-            rows, seeds, passages = [], [], []
+            rows, found = [], []
             for row, cell in enumerate(batch["text"]):
                 hashes = HashedWords(words_of(text := cell.as_py())).window_hashes(seed_words)
                 if len(starts := passing(hashes)):
+                    seeds = np.unique(hashes[starts]).view(np.int64)
                     rows.append(row)
-                    seeds.append(np.unique(hashes[starts]).view(np.int64))
-                    passages.append(_passages(text, starts, seed_words))
+                    found.append((seeds, *_passages(text, starts, seed_words)))
             keys = batch["key"].take(pa.array(rows, pa.int32()))
-            found = [keys, pa.array(seeds, pa.list_(pa.int64())), pa.array(passages, _PASSAGES)]
-            yield pa.record_batch(found, ["key", "seeds", "passages"])
+            columns = pa.array(found, _SUSPECT).flatten()
+            yield pa.record_batch([keys, *columns], ["key", *_SUSPECT.names])
 
-    key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, seeds array<bigint>, passages array<struct<start:int,text:string>>"
-    return texts.mapInArrow(scan, schema)
+    return texts.mapInArrow(scan, StructType([texts.schema["key"], *from_arrow_type(_SUSPECT)]))
 
 
-def _passages(text: str, seed_starts: np.ndarray, seed_words: int) -> list[tuple[int, str]]:
-    """Cut out each run of overlapping seeds, with the offset at which it starts."""
+def _passages(text: str, seed_starts: np.ndarray, seed_words: int) -> tuple[list[int], list[str]]:
+    """Where each run of overlapping seeds starts in the text, and the runs themselves."""
     spans = [word.span() for word in WORD.finditer(text)]
     runs = np.split(seed_starts, np.flatnonzero(np.diff(seed_starts) > seed_words) + 1)
-    bounds = ((spans[run[0]][0], spans[run[-1] + seed_words - 1][1]) for run in runs)
-    return [(start, text[start:end]) for start, end in bounds]
+    bounds = [(spans[run[0]][0], spans[run[-1] + seed_words - 1][1]) for run in runs]
+    return [start for start, _ in bounds], [text[start:end] for start, end in bounds]
 
 
 def _selective_seeds(item_seeds: DataFrame, seed_words: int, min_coverage: float) -> DataFrame:
@@ -224,16 +243,14 @@ def _tiling(min_tile_words: int) -> Column:
     return tiling("text", "passages")
 
 
-def _tile_passages(item: str, passages: list[dict], min_tile_words: int) -> tuple[float, list]:
-    words, spans = [], []
-    for passage in passages:
-        offset, found = passage["start"], WORD.finditer(passage["text"])
+def _tile_passages(item: str, passages: list[str], min_tile_words: int) -> tuple[float, list]:
+    words, places = [], []
+    for number, passage in enumerate(passages):
         # The empty word is in no item, so no tile runs from one passage into the next.
-        words += [*words_of(passage["text"]), ""]
-        spans += [*((offset + word.start(), offset + word.end()) for word in found), None]
-    item_words = words_of(item)
-    tiles = [
-        (item_word, length, spans[start][0], spans[start + length - 1][1])
-        for item_word, start, length in greedy_tiles(item_words, words, min_tile_words)
-    ]
+        words += [*words_of(passage), ""]
+        places += [*((number, *word.span()) for word in WORD.finditer(passage)), None]
+    item_words, tiles = words_of(item), []
+    for item_word, first, length in greedy_tiles(item_words, words, min_tile_words):
+        (number, start, _), (_, _, end) = places[first], places[first + length - 1]
+        tiles.append((item_word, length, number, start, end))
     return sum(tile[1] for tile in tiles) / len(item_words), tiles

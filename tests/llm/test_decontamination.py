@@ -67,6 +67,17 @@ def test_reordered_passages_are_found_with_their_spans(spark):
     assert found == [(0, words(first)), (12, words(second)), (19, words(third))]
 
 
+def test_documents_with_the_same_passages_each_get_their_own_spans(spark, many_tasks):
+    first, second = prose(1, 12), prose(2, 7)
+    texts = [f"{prose(n + 10, n % 7)} {second} {prose(n + 50, n + 1)} {first}" for n in range(30)]
+    docs, items = texts_frame(spark, texts * 2), benchmark(spark, [(7, f"{first} {second}")])
+    found = [
+        (leak.doc_id, [texts[leak.doc_id % 30][tile.start : tile.end] for tile in leak.tiles])
+        for leak in find_contamination(docs.union(docs), items).collect()
+    ]
+    assert_same_rows(found, [(doc_id, [first, second]) for doc_id in range(60)])
+
+
 def test_boilerplate_seeds_stay_out_of_the_join_and_lose_nothing(spark, many_tasks):
     opening = "which of the following statements about this is true"
     items = [(n, f"{opening} {prose(n, 4 + n // 2)}") for n in range(40)]
