@@ -136,13 +136,11 @@ class Layout:
     def labels(self) -> Column:
         return constant(list(self.value_columns), "array<string>")
 
-    def cells(self) -> Column:
-        """A wide row as a list of ``(label, cell, cell_text)``, with every label."""
+    def cell_lists(self) -> list[Column]:
+        """A wide row as the lists ``label``, ``cell`` and ``cell_text``, for ``each_cell``."""
         values = listed(self.value_columns.values())
         texts = listed(map(self.text_columns.get, self.value_columns))
-        return F.arrays_zip(
-            self.labels().alias("label"), values.alias("cell"), texts.alias("cell_text")
-        )
+        return [self.labels().alias("label"), values.alias("cell"), texts.alias("cell_text")]
 
     def filled_cells(self, wide: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per non-null ``cell`` and its ``label``; a row without any appears with nulls."""
@@ -156,6 +154,15 @@ class Layout:
         )
 
 
+def each_cell() -> Column:
+    """A row for each label of ``Layout.cell_lists``.
+
+    The lists are zipped only here. Given a finished list, Catalyst would build it twice more to
+    test it for null and for being empty.
+    """
+    return F.inline(F.arrays_zip("label", "cell", "cell_text"))
+
+
 def listed(names: Iterable[str | None]) -> Column:
     """The named columns as an array of texts. Where a name is None, the item is null."""
     items = ", ".join("NULL" if name is None else quoted(name) for name in names)

@@ -160,9 +160,11 @@ class Answers:
         )
         rows = self._matches(name).join(askers, "search_id")
         if ordered:
-            # Sorted before rendering, while the rows are still small.
-            rows = rows.withColumn("result", _result_name())
-            rows = rows.orderBy("result", *map(render_text, query.order)) if query.order else rows
+            # Sorted before rendering, while the rows are still small. The keys are columns, since
+            # a sort would work out an expression anew for every comparison.
+            keys = {f"_order_{n}": render_text(key) for n, key in enumerate(query.order)}
+            rows = rows.withColumns({"result": _result_name(), **keys})
+            rows = rows.orderBy("result", *keys).drop(*keys) if keys else rows
         return query.render(rows).withColumn("document", query.document())
 
     def all_results(self, *request_columns: str) -> DataFrame:

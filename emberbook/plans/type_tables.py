@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from emberbook.functions.columns import constant
 from emberbook.functions.dates import time_literal
 from emberbook.functions.text import render_text, strip
-from emberbook.operators.pivot import TEXT_SUFFIX, Layout, SparsePivot, coded
+from emberbook.operators.pivot import TEXT_SUFFIX, Layout, SparsePivot, coded, each_cell
 from emberbook.plans.register import TABLE_KEYS, Register
 from emberbook.session import local_table
 from emberbook.sources.lease import exclusive_run
@@ -120,10 +120,10 @@ def stored_cells(store: TypeTableStore) -> DataFrame:
     """The stored tables as one row per table row and ``label``, with its cell and code text."""
 
     def columns(table: WideTable) -> list[Column | str]:
-        return [*FIXED_COLUMNS, table.layout.cells().alias("cells")]
+        return [*FIXED_COLUMNS, *table.layout.cell_lists()]
 
     rows = union_of_tables(store.tables(), columns, store.folder.spark)
-    return rows.select("table_name", *FIXED_COLUMNS, F.inline("cells"))
+    return rows.select("table_name", *FIXED_COLUMNS, each_cell())
 
 
 def table_sizes(store: TypeTableStore) -> DataFrame:

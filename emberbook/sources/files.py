@@ -38,7 +38,8 @@ class Location:
 
     @cached_property
     def _handle(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        # Named in one piece, since the JVM would search all its jars for each part of the name.
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
