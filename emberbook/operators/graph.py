@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberbook.operators.grouping import aggregate_by
+from emberbook.operators.joins import join_large
 from emberbook.workspace import materialize, scratch_folder, store
 
 # A task holds at most this many links in memory: two arrays of 16 MB.
@@ -26,11 +27,12 @@ def groups_by_shared_key(
     """
     extremes = F.min(id_column).alias("low"), F.max(id_column).alias("highest")
     leaders = aggregate_by(keyed, ["key"], *extremes).where(F.col("low") < F.col("highest"))
-    links = keyed.join(leaders, "key").select(F.col(id_column).alias("high"), "low")
+    links = join_large(keyed, leaders, "key").select(F.col(id_column).alias("high"), "low")
     roots = connected_components(links, links_per_merge)
     sizes = aggregate_by(roots, ["low"], (F.count("*") + 1).alias("group_size"))
-    grouped = roots.join(sizes, "low").unionByName(sizes.withColumn("high", F.col("low")))
-    return members.join(grouped.withColumnRenamed("high", id_column), id_column, "left").select(
+    grouped = join_large(roots, sizes, "low").unionByName(sizes.withColumn("high", F.col("low")))
+    grouped = grouped.withColumnRenamed("high", id_column)
+    return join_large(members, grouped, id_column, "left").select(
         id_column,
         F.coalesce("low", id_column).alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -59,15 +61,15 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to the least node in its neighbourhood."""
     lowest = F.min(F.least("node", "neighbour")).alias("least")
     least = aggregate_by(_both_ways(links), ["node"], lowest).withColumnRenamed("node", "low")
-    return links.join(least, "low").select("high", F.col("least").alias("low")).distinct()
+    return join_large(links, least, "low").select("high", F.col("least").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the least of them."""
     least = aggregate_by(links, ["high"], F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    attached = links.join(least, "high").select(moved.alias("high"), F.col("least").alias("low"))
-    return attached.distinct()
+    attached = join_large(links, least, "high")
+    return attached.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""Joins for group keys, in which null is a value like any other."""
+"""Joins for keys that may be null, and for tables that are larger than they look."""
 
 from collections.abc import Sequence
 
@@ -13,3 +13,14 @@ def join_null_safe(
     renamed = {key: f"_other_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def join_large(
+    left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Equi-join two tables that both grow with the input, so that neither is broadcast.
+
+    Spark judges a side by its share of the compressed files, however many rows are generated from
+    those, and a broadcast is built in the memory of the process that plans the job.
+    """
+    return left.join(right.hint("merge"), keys, how)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberbook.operators.grouping import aggregate_by
+from emberbook.operators.joins import join_large
 from emberbook.workspace import materialize
 
 GRAM_LENGTH = 3
@@ -47,7 +48,7 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     postings = texts.select("block", "text", F.explode(grams(F.col("text"))).alias("gram"))
     frequencies = aggregate_by(postings, ["block", "gram"], F.count("*").alias("frequency"))
     ordered = materialize(
-        postings.join(frequencies, ["block", "gram"])
+        join_large(postings, frequencies, ["block", "gram"])
         .groupBy("block", "text")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "gram"))).alias("ranked"))
     )
@@ -61,7 +62,7 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     shared = F.size(F.array_intersect("grams", "other_grams"))
     is_larger = (size > other_size) | ((size == other_size) & (F.col("text") > F.col("other_text")))
     return (
-        larger.join(smaller, ["block", "gram"])
+        join_large(larger, smaller, ["block", "gram"])
         .where(is_larger & _at_least(other_size, size, threshold))
         .where(_at_least(shared, size + other_size, threshold / (1 + threshold)))
         .withColumn("similarity", shared / (size + other_size - shared))

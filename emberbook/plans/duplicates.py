@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberbook.functions.text import fold, is_filled, normalise, strip
 from emberbook.operators.graph import groups_by_shared_key
 from emberbook.operators.grouping import aggregate_by
+from emberbook.operators.joins import join_large
 from emberbook.operators.similarity import GRAM_LENGTH, similar_texts, with_edit_gaps
 from emberbook.sources.tables import read_table
 from emberbook.workspace import materialize
@@ -87,10 +88,9 @@ def building_duplicate_groups(
     """
     buildings = read_table(spark, data_dir, "building")
     names, name = _names_by_site(buildings), ["block", "text"]
-    also_known_as = (
-        _similar_names(names, threshold)
-        .join(aggregate_by(names, name, F.min("one").alias("one")), name)
-        .select("block", F.col("other_text").alias("text"), "one")
+    stand_ins = aggregate_by(names, name, F.min("one").alias("one"))
+    also_known_as = join_large(_similar_names(names, threshold), stand_ins, name).select(
+        "block", F.col("other_text").alias("text"), "one"
     )
     keyed = names.unionByName(also_known_as).select(
         F.col("one").alias("building_id"), F.struct(name).alias("key")

@@ -166,3 +166,12 @@ def test_assets_are_never_shuffled_by_site(spark, build, many_tasks):
 def test_narrow_pivots_reduce_values_before_shuffling_them(build, job):
     plan = plan_of(build(**awkward.TABLES).run(job).frame)
     assert re.search(r"Aggregate\(keys?=\[asset_id.*partial_max", plan)
+
+
+LOOK_ALIKES = [(1, 1, "Nordby sports hall"), (2, 1, "Nordby sports halls"), (3, 1, "Depot")]
+
+
+def test_grouping_buildings_broadcasts_neither_trigrams_nor_links(build):
+    result = build(building=LOOK_ALIKES).run("building_duplicate_groups")
+    assert sorted(result.rows) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
+    assert not any("BroadcastExchange" in plan for plan in result.plans)
