@@ -63,11 +63,9 @@ def similar_building_names(
         .where(F.col("count") > 1)
         .select("block", "text", "text", F.lit(1.0))
     )
+    pairs = _similar_names(buildings, threshold).union(repeated)
     return (
-        _similar_names(buildings, threshold)
-        .union(repeated)
-        .join(buildings, ["block", "text"])
-        .join(others, ["block", "other_text"])
+        join_large(join_large(pairs, buildings, ["block", "text"]), others, ["block", "other_text"])
         .where("text <> other_text OR one < other")
         .select(
             F.least("one", "other").alias("building_id"),

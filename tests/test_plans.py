@@ -175,3 +175,9 @@ def test_grouping_buildings_broadcasts_neither_trigrams_nor_links(build):
     result = build(building=LOOK_ALIKES).run("building_duplicate_groups")
     assert sorted(result.rows) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
     assert not any("BroadcastExchange" in plan for plan in result.plans)
+
+
+def test_pairing_buildings_broadcasts_no_names(build):
+    result = build(building=LOOK_ALIKES).run("similar_building_names")
+    assert result.rows == [(1, 2, 1, 16 / 17)]
+    assert not any("BroadcastExchange" in plan for plan in result.plans)
