@@ -1,11 +1,16 @@
 """Folders of whole-file documents, such as search requests, with every file accounted for.
 
-Spark's file sources pass over empty files and those whose names they take for hidden. So a folder
-is listed too, and what the source leaves out is added.
+Spark's file sources plan a task for every few dozen files, however small. So the names in a folder
+are shuffled as rows instead, and tasks open the files through Arrow.
+
+A file source still reads given batches of files, and folders that Arrow cannot reach. It passes
+over empty files and those whose names it takes for hidden, so those are added from a listing.
 """
 
+import os
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,6 +23,11 @@ from emberbook.sources.files import FileState, Location
 
 FILE_STATE_SCHEMA = "file_name string, modified_ms bigint, length bigint"
 FILE_SCHEMA = f"{FILE_STATE_SCHEMA}, landed_at timestamp_ntz, body string"
+CONTENT_SCHEMA = f"{FILE_STATE_SCHEMA}, content binary"
+
+# A task hands its rows on to Spark whenever it holds so many files or bytes.
+FILES_HELD, BYTES_HELD = 10_000, 8 << 20
+TASKS_PER_CORE = 2
 
 
 def read_files(folder: Location, files: Sequence[FileState] | None = None) -> DataFrame:
@@ -25,6 +35,82 @@ def read_files(folder: Location, files: Sequence[FileState] | None = None) -> Da
 
     A listed file that has changed or gone since is left out. Bytes that aren't UTF-8 are replaced.
     """
+    is_whole = files is None and _is_arrow_folder(folder)
+    contents = _all_contents(folder) if is_whole else _listed_contents(folder, files)
+    return contents.select(
+        *("file_name", "modified_ms", "length"),
+        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("landed_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+
+
+def arrow_uri(folder: Location) -> str:
+    """The address under which tasks can open a folder through Arrow's file systems."""
+    return quote(folder.qualified(), safe=":/@").replace("s3a://", "s3://", 1)
+
+
+def _is_arrow_folder(folder: Location) -> bool:
+    try:
+        file_system, path = fs.FileSystem.from_uri(arrow_uri(folder))
+        return file_system.get_file_info(path).type == fs.FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _task_count(folder: Location) -> int:
+    return TASKS_PER_CORE * folder.spark.sparkContext.defaultParallelism
+
+
+def _file_names(folder: Location) -> DataFrame:
+    """The ``file_name`` of each file. A listing cannot be divided, so one task streams it."""
+    uri = arrow_uri(folder)
+
+    def each_name() -> Iterator[str]:
+        file_system, path = fs.FileSystem.from_uri(uri)
+        if not isinstance(file_system, fs.LocalFileSystem):
+            entries = file_system.get_file_info(fs.FileSelector(path))
+            yield from (entry.base_name for entry in entries if entry.is_file)
+            return
+        with os.scandir(path) as entries:
+            for entry in entries:
+                is_checksum = entry.name.startswith(".") and entry.name.endswith(".crc")
+                if entry.is_file() and not is_checksum:
+                    yield entry.name
+
+    def in_batches(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = each_name()
+        while batch := list(islice(names, FILES_HELD)):
+            yield pa.record_batch({"file_name": batch})
+
+    return folder.spark.range(1, numPartitions=1).mapInArrow(in_batches, "file_name string")
+
+
+def _all_contents(folder: Location) -> DataFrame:
+    uri = arrow_uri(folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = fs.FileSystem.from_uri(uri)
+        held, size = [], 0
+        for name in (name for batch in batches for name in batch[0].to_pylist()):
+            state = file_system.get_file_info(f"{path}/{name}")
+            if not state.is_file:
+                continue
+            with suppress(FileNotFoundError), file_system.open_input_file(state.path) as source:
+                content = source.read()
+                row = {"file_name": name, "modified_ms": state.mtime_ns // 1_000_000}
+                held.append(row | {"length": len(content), "content": content})
+                size += len(content)
+            if len(held) >= FILES_HELD or size >= BYTES_HELD:
+                yield pa.RecordBatch.from_pylist(held)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held)
+
+    names = _file_names(folder).repartition(_task_count(folder), "file_name")
+    return names.mapInArrow(read, CONTENT_SCHEMA)
+
+
+def _listed_contents(folder: Location, files: Sequence[FileState] | None) -> DataFrame:
     spark, listing = folder.spark, folder.files() if files is None else files
     contents = _visible_files(folder)
     if files is not None:
@@ -37,16 +123,7 @@ def read_files(folder: Location, files: Sequence[FileState] | None = None) -> Da
     contents = contents.drop("modificationTime").union(empty.withColumn("content", F.lit(b"")))
     if hidden := [file for file in listing if file.length and _is_beyond_spark(file.name)]:
         contents = contents.union(_fetch(folder, local_table(spark, FILE_STATE_SCHEMA, hidden)))
-    return contents.select(
-        *empty.columns,
-        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-
-
-def arrow_uri(folder: Location) -> str:
-    """The address under which tasks can open a folder through Arrow's file systems."""
-    return quote(folder.qualified(), safe=":/@").replace("s3a://", "s3://", 1)
+    return contents
 
 
 def _is_beyond_spark(name: str) -> bool:
