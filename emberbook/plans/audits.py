@@ -1,15 +1,20 @@
 """Data-quality reports on the register's attribute rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberbook.functions.text import is_filled
 from emberbook.operators.grouping import aggregate_by
 from emberbook.operators.ordering import OrderedRows
-from emberbook.plans.register import DEFAULT_TENANT, TABLE_KEYS, Register
+from emberbook.plans.register import DEFAULT_TENANT, PLACE, TABLE_KEYS, Register
 from emberbook.sources.tables import read_table
 from emberbook.workspace import output_folder, store
 
+# About how many values of a cell are reduced together, and by how many that size is judged.
+VALUES_PER_SLICE, PROBES_PER_SLICE = 50_000, 100
+
 
 def coded_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every stored value of a coded field with its text, and the fields nobody fills.
@@ -104,29 +109,65 @@ def register_link_audit(
 def pivot_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the type-table cells in which the maximum hides other values, perhaps the newest.
 
-    Rows are first reduced to one per distinct text and one per distinct asset of a cell, which
-    needs no sorting. Only what is left is sorted for the maxima of text.
+    The values are shuffled once by cell, without any names. Only the conflicts get those.
     """
-    cell, text = [*TABLE_KEYS, "tag"], F.col("value_text")
-    texts_and_assets = (
-        Register.in_folder(spark, data_dir)
-        .values()
-        .where(F.col("tag").isNotNull() & is_filled(text))
-        .groupingSets([[*cell, "value_text"], [*cell, "asset_id"]], *cell, "value_text", "asset_id")
-        .agg(F.count("*").alias("saves"), F.max("value_id").alias("newest_id"))
+    cells = Register.in_folder(spark, data_dir).reduce_values(TABLE_KEYS, _conflicts)
+    return cells.withColumn("newest_lost", F.col("kept_value") != F.col("newest_value"))
+
+
+def _conflicts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cell, text = [*keys, "tag"], F.col("value_text")
+    slices = (
+        _in_slices(values.where(F.col("tag").isNotNull() & is_filled(text)), cell)
+        .repartition(*cell, "slice")
+        .groupBy(*cell, "slice")
+        .agg(
+            F.count(text).alias("saves"),
+            F.size(F.collect_set("asset_id")).alias("assets"),
+            F.size(F.collect_set(text)).alias("texts"),
+            F.max(text).alias("greatest"),
+            F.max_by(text, "value_id").alias("newest"),
+            F.max("value_id").alias("newest_id"),
+        )
+    )
+    return (
+        slices.where("texts > 1 OR slice IS NOT NULL")
+        .repartition(PLACE)
+        .groupBy(cell)
+        .agg(
+            F.sum("saves").alias("value_count"),
+            F.sum("assets").alias("asset_count"),
+            F.sum("texts").alias("distinct_count"),
+            F.max("greatest").alias("kept_value"),
+            F.max_by("newest", "newest_id").alias("newest_value"),
+        )
+        .where(F.col("distinct_count") > 1)
     )
-    saves, newest_id = (F.when(text.isNotNull(), F.col(name)) for name in ("saves", "newest_id"))
-    cells = aggregate_by(
-        texts_and_assets,
-        cell,
-        F.sum(saves).alias("value_count"),
-        F.count("asset_id").alias("asset_count"),
-        F.count(text).alias("distinct_count"),
-        F.max(text).alias("kept_value"),
-        F.max_by(text, newest_id).alias("newest_value"),
+
+
+def _in_slices(values: DataFrame, cell: list[str]) -> DataFrame:
+    """Divide the values of crowded cells into slices. In other cells, ``slice`` is null.
+
+    A value's text and its asset each go to the slice that their own hash names, so distinct
+    counts add up exactly for any number of slices. That number can therefore be an estimate.
+    """
+
+    def entry(divided_by: str | None, *columns: str) -> Column:
+        number = F.pmod(F.hash(divided_by), "slice_count") if divided_by else F.lit(None)
+        parts = (F.when(F.lit(name in columns), F.col(name)).alias(name) for name in carried)
+        return F.struct(number.cast("int").alias("slice"), *parts)
+
+    carried = "value_text", "value_id", "asset_id"
+    crowded = (
+        values.where(F.xxhash64("value_id") % (VALUES_PER_SLICE // PROBES_PER_SLICE) == 0)
+        .groupBy(cell)
+        .agg(F.ceil(F.count("*") / PROBES_PER_SLICE).alias("slice_count"))
+        .where(F.col("slice_count") > 1)
     )
-    newest_lost = F.col("kept_value") != F.col("newest_value")
-    return cells.where(F.col("distinct_count") > 1).withColumn("newest_lost", newest_lost)
+    apart = F.array(entry("value_text", "value_text", "value_id"), entry("asset_id", "asset_id"))
+    entries = F.when(F.isnull("slice_count"), F.array(entry(None, *carried))).otherwise(apart)
+    # There is about one crowded cell at most for every ``VALUES_PER_SLICE`` values.
+    return values.join(F.broadcast(crowded), cell, "left").select(*cell, F.inline(entries))
 
 
 def attribute_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ SOUND_STATES = ("A", "A1")
 # What identifies a row of a pivot. Assets that share these keys merge into one row.
 TABLE_KEYS = ["building_name", "building_ref", "site_name", "site_ref", "type_code", "type_text"]
 SEARCH_KEYS = ["building_name", "site_name", "type_code", "type_text"]
+# The number that stands for the names of a building and its site while values are reduced.
+PLACE = "_place"
 
 MAX_CATALOGUE_FIELDS = 100_000
 
@@ -160,7 +162,7 @@ class Register:
         """
         place = [key for key in keys if key in self._places.columns]
         places = self._places.select("building_id", "site_id", F.struct(*place).alias("_names"))
-        names = aggregate_by(places, ["_names"], F.min("building_id").alias("_place"))
+        names = aggregate_by(places, ["_names"], F.min("building_id").alias(PLACE))
         wordings = F.min("tenant_id").over(Window.partitionBy("type_code", "type_text"))
         types = self.asset_types.withColumn("_wording", wordings)
         assets = (
@@ -168,11 +170,11 @@ class Register:
             .join(places.join(names, "_names").drop("_names"), ["building_id", "site_id"])
             .drop("building_id", "site_id")
         )
-        linked = self.field_values().join(assets, ["asset_id", "type_code"])
-        slim_keys = ["_place", "type_code", "_wording"]
+        linked = self._values_of(assets)
+        slim_keys = [PLACE, "type_code", "_wording"]
         groups = reduce(self.decode(linked) if with_code_text else linked, slim_keys)
         texts = types.where("tenant_id = _wording")
-        named = groups.join(texts, ["type_code", "_wording"]).join(names, "_place")
+        named = groups.join(texts, ["type_code", "_wording"]).join(names, PLACE)
         rest = groups.drop(*slim_keys).columns
         return named.select("_names.*", "type_code", "type_text", *rest).select(*keys, *rest)
 
@@ -209,6 +211,11 @@ class Register:
         assets = self.per_asset(*newest)
         return assets if type_code is None else assets.where(F.col("type_code") == type_code)
 
+    def _values_of(self, assets: DataFrame) -> DataFrame:
+        """Link all values to ``assets``. Fields come last, so their columns aren't shuffled."""
+        values = self.table("field_value").withColumn("value_text", F.rtrim("value_text"))
+        return values.join(assets, "asset_id").join(self.fields, ["field_id", "type_code"])
+
     def _greatest_text(self, table: str, padded_keys: Sequence[str], text: str) -> DataFrame:
         rows = self.table(table).select("tenant_id", *map(_unpadded, padded_keys), text)
         return aggregate_by(rows, ["tenant_id", *padded_keys], F.rtrim(F.max(text)).alias(text))

@@ -181,3 +181,25 @@ def test_pairing_buildings_broadcasts_no_names(build):
     result = build(building=LOOK_ALIKES).run("similar_building_names")
     assert result.rows == [(1, 2, 1, 16 / 17)]
     assert not any("BroadcastExchange" in plan for plan in result.plans)
+
+
+def test_conflicts_are_found_without_shuffling_names_with_the_values(data):
+    shuffles = inputs_of("Exchange", data.result("pivot_merge_conflicts").plans)
+    of_values = [columns for columns in shuffles if "value_text#" in columns]
+    assert of_values and not any(re.search("_name|_ref|type_text", each) for each in of_values)
+
+
+def test_conflicts_are_exact_in_cells_that_are_divided_among_tasks(build, monkeypatch, many_tasks):
+    monkeypatch.setattr("emberbook.plans.audits.VALUES_PER_SLICE", 10)
+    monkeypatch.setattr("emberbook.plans.audits.PROBES_PER_SLICE", 10)
+    rooms = [(n, n % 20, 1, f"room {n % 7}") for n in range(200)]
+    data = build(
+        site=[(1, 30)],
+        building=[(1, 1, "Hall")],
+        asset_type=[(30, "EXT")],
+        asset=[(n, 1, 1, 30, "EXT") for n in range(20)],
+        field_def=[(1, 30, "EXT", "", "room"), (2, 30, "EXT", "", "agent")],
+        field_value=rooms + [(200 + n, n % 20, 2, "foam") for n in range(200)],
+    )
+    rows = data.run("pivot_merge_conflicts").rows
+    assert [row[6:] for row in rows] == [("room", 200, 20, 7, "room 6", "room 3", True)]
