@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
@@ -26,7 +27,7 @@ from emberbook.sources import sinks
 from emberbook.sources.files import Location
 from emberbook.sources.tables import SCHEMAS, read_table, register_stamp
 from emberbook.sources.wide_tables import TypeTableStore, WideTable
-from emberbook.workspace import Keep, materialize, once, output_folder, run_together
+from emberbook.workspace import Keep, materialize, materialize_by, once, output_folder, run_together
 
 QuerySource = Callable[[], dict[str, NamedQuery]]
 
@@ -42,6 +43,7 @@ def query_source(
     tables_dir: str | None = None,
     queries_dir: str | None = None,
     queries_table: str | None = None,
+    share_values: bool = False,
 ) -> QuerySource:
     """A function that gives what requests can name: the built-in queries and the stored ones.
 
@@ -49,18 +51,34 @@ def query_source(
     call looks at the files anew, so a service sees a reloaded register, a new query, and a new
     refresh in ``tables_dir``. Without that, type tables are built when a request needs them, and
     again once the register has changed.
+
+    With ``share_values``, the attribute rows are shuffled by asset once per state of the register,
+    instead of once by every query of every batch.
     """
+    arranging = threading.Lock()
+
+    @lru_cache(maxsize=1)
+    def values_by_asset(_stamp: object) -> DataFrame:
+        return materialize_by(read_table(spark, data_dir, "field_value"), "asset_id")
+
+    def current_values() -> DataFrame:
+        with arranging:
+            return values_by_asset(register_stamp(spark, data_dir))
+
+    def current_register() -> Register:
+        register = Register.in_folder(spark, data_dir)
+        return register.with_values_by_asset(once(current_values)) if share_values else register
 
     @lru_cache(maxsize=1)
     def type_tables(_stamp: object) -> TypeTableStore:
-        return open_store(spark, Register.in_folder(spark, data_dir), tables_dir)
+        return open_store(spark, current_register(), tables_dir)
 
     def current_queries() -> dict[str, NamedQuery]:
         @once
         def open_tables() -> list[WideTable]:
             return type_tables(tables_dir or register_stamp(spark, data_dir)).tables()
 
-        register, definitions = Register.in_folder(spark, data_dir), {}
+        register, definitions = current_register(), {}
         if queries_table:
             table = spark.read.schema(SCHEMAS["stored_query"]).parquet(queries_table)
             definitions |= definitions_in_table(table)

@@ -10,7 +10,7 @@ otherwise shuffles it and splits skewed partitions.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -45,6 +45,7 @@ class Register:
 
     table: Callable[[str], DataFrame]
     stored_assets: DataFrame | None = None
+    has_values_by_asset: bool = False
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Register:
@@ -59,6 +60,14 @@ class Register:
         """Join and store the assets now, for a stream that would otherwise do so per batch."""
         return Register(self.table, materialize(self.placed_assets))
 
+    def with_values_by_asset(self, values: Callable[[], DataFrame]) -> Register:
+        """Take ``field_value`` from a copy in buckets by asset, once a query needs that table."""
+
+        def table(name: str) -> DataFrame:
+            return values() if name == "field_value" else self.table(name)
+
+        return replace(self, table=table, has_values_by_asset=True)
+
     @cached_property
     def fields(self) -> DataFrame:
         """The field catalogue without padding. A blank ``tag`` is null."""
@@ -146,6 +155,9 @@ class Register:
         the place of the ``field_value`` table, and may be a stream.
         """
         linked = self.field_values(rows).join(self.placed_assets, ["asset_id", "type_code"])
+        if self.has_values_by_asset and rows is None:
+            # Buckets serve only a join on exactly their key.
+            linked = self._values_of(self.placed_assets).select(linked.columns)
         return self.decode(linked) if with_code_text else linked
 
     def reduce_values(

@@ -169,7 +169,9 @@ def watch_request_folder(
     file, and ``superseded/`` the earlier ones. A file that is rejected or fails stays where it is,
     stops nothing, and is tried again when it is saved again. Returns one row per attempt.
     """
-    queries = query_source(spark, data_dir, tenant_id, tables_dir, queries_dir, queries_table)
+    queries = query_source(
+        spark, data_dir, tenant_id, tables_dir, queries_dir, queries_table, share_values=True
+    )
     service = FolderService(queries, Location(spark, inbox_dir), output_folder(spark, output_dir))
     service.run(poll_seconds)
     return service.ledger()

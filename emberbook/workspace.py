@@ -15,12 +15,15 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from emberbook.session import is_local
 from emberbook.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_STEPS = 8
+# Few enough for a task to sort in memory, and how many times that makes a bucket skewed.
+ROWS_PER_BUCKET, SKEW_FACTOR = 500_000, 4
 
 T = TypeVar("T")
 # Stores rows for as long as the caller needs them, and returns a scan of them.
@@ -80,6 +83,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but in hash buckets, so that no join on ``key`` shuffles them again.
+
+    Rows that fit one bucket are returned as they are. So are those with a hot key, since Spark
+    can split a skewed join only if it shuffles both sides.
+    """
+    spark, size = rows.sparkSession, rows.count()
+    if size <= ROWS_PER_BUCKET:
+        return rows
+    buckets = max(size // ROWS_PER_BUCKET + 1, spark.sparkContext.defaultParallelism)
+    sizes = rows.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
+    if sizes.agg(F.max("count")).first()[0] > SKEW_FACTOR * ROWS_PER_BUCKET:
+        return rows
+    folder = fresh_folder(spark, "stage")
+    name = f"spark_catalog.default.stage_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=folder.qualified())
+    folder.remove_at_exit()
+    # Only the catalog can describe buckets. The scan remembers them, and the files stay.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Provide a function like ``materialize``, whose tables are removed when the block ends."""

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from emberbook.operators.filters import Filter
 from emberbook.plans import hub_log, timesheets
+from emberbook.plans.answers import query_source
 from emberbook.plans.register import Register
 from emberbook.session import SPLIT_SKEWED_JOINS
 from emberbook.sources.files import Location
 from emberbook.sources.tables import read_table, stream_table
 from emberbook.streaming.runner import Flow, run_flows
 from tests import awkward
-from tests.helpers import JOBS
+from tests.helpers import JOBS, assert_same_rows
 
 NEVER = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 # Jobs that need options or a database. The only Python there marks which attempt wrote a row.
@@ -203,3 +204,46 @@ def test_conflicts_are_exact_in_cells_that_are_divided_among_tasks(build, monkey
     )
     rows = data.run("pivot_merge_conflicts").rows
     assert [row[6:] for row in rows] == [("room", 200, 20, 7, "room 6", "room 3", True)]
+
+
+def even_register(build, **more_tables):
+    """Each of 100 assets has two values."""
+    assets = [(n, 10, 1, 30, "EXT") for n in range(100)]
+    values = [(n, n % 100, 1, f"room {n}") for n in range(200)]
+    return build(**awkward.TABLES | {"asset": assets, "field_value": values} | more_tables)
+
+
+def shuffles_of_values(plans):
+    """How many of the plans shuffle attribute rows."""
+    return sum(any("value_text#" in each for each in inputs_of("Exchange", [p])) for p in plans)
+
+
+JOINED_VALUES = "SELECT type_code, value_text FROM field_value JOIN asset USING (asset_id)"
+
+
+def test_the_queries_of_a_folder_share_one_shuffle_of_values(build, tmp_path, monkeypatch, setting):
+    monkeypatch.setattr("emberbook.workspace.ROWS_PER_BUCKET", 50)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name in "ab":
+        (tmp_path / f"{name}.sql").write_text(JOINED_VALUES)
+    files = [(name, awkward.NIGHT, awkward.envelope(awkward.request(name, ""))) for name in "ab"]
+    data = even_register(build, request_file=files)
+    result = data.run("watch_request_folder", queries_dir=str(tmp_path))
+    assert [row.row_count for row in result.rows] == [200, 200]
+    assert shuffles_of_values(result.plans) == 1
+
+
+def test_shared_values_follow_the_register_and_leave_no_table(spark, build, monkeypatch):
+    monkeypatch.setattr("emberbook.workspace.ROWS_PER_BUCKET", 50)
+    data = even_register(build)
+    shared, plain = (query_source(spark, str(data.folder), share_values=s) for s in (True, False))
+    assert shared()["asset_fields"].rows([]).count() == 200
+    data.add("field_value", [(200, 1, 1, "roof "), (201, None, 1, "nowhere")])
+    assert_same_rows(*(source()["asset_fields"].rows([]).collect() for source in (shared, plain)))
+    assert not spark.catalog.listTables("default", "stage_*")
+
+
+def test_a_hot_asset_is_split_also_where_values_are_shared(spark, build, small_skew, monkeypatch):
+    monkeypatch.setattr("emberbook.workspace.ROWS_PER_BUCKET", 500)
+    queries = query_source(spark, str(hot_asset_register(build).folder), share_values=True)()
+    assert re.search(r"skew=true\) \[asset_id", final_plan_of(queries["asset_fields"].rows([])))
