@@ -156,13 +156,14 @@ class Answers:
 
         def attempt(name: str) -> None:
             try:
-                rows = queries[name].rows(index.fields[name], keep)
+                if name in fields:
+                    match = partial(index.match, name)
+                    matches[name] = queries[name].run(index.fields[name], match, keep)
+                else:
+                    queries[name].rows([], keep)
             except QueryFailure as failure:
                 log.error("The query %s failed: %s", name, failure)
                 failures[name] = str(failure)
-            else:
-                if name in fields:
-                    matches[name] = keep(queries[name].condense(index.match(name, rows)))
 
         wanted = [name for name in queries if name not in fields or index.shapes[name]]
         run_together(messages.sparkSession, [partial(attempt, name) for name in wanted])
@@ -323,7 +324,9 @@ def answer_stored_query_requests(
     rejected, fails or matches nothing has one row without any, and the first two are quarantined.
     """
     output, table = output_folder(spark, output_dir), f"{data_dir}/stored_query.parquet"
-    queries = query_source(spark, data_dir, tables_dir=tables_dir, queries_table=table)()
+    queries = query_source(
+        spark, data_dir, tables_dir=tables_dir, queries_table=table, share_values=True
+    )()
     stored = {name: query for name, query in queries.items() if isinstance(query, StoredQuery)}
     drops = envelopes.open_json(read_table(spark, data_dir, "request_drop"))
     answers = Answers.to(drops.withColumn("request_label", F.col("drop_id").cast("string")), stored)
@@ -331,19 +334,25 @@ def answer_stored_query_requests(
     record = partial(sinks.quarantine, rejected(requests, "drop_id", "file_name"), output)
     run_together(spark, [*answers.named_writes(output / "results"), record])
 
-    results = answers.all_results("drop_id", "request_label").select(
-        *("drop_id", "table_name"),
+    asker = ["drop_id", "query_name", "status"]
+    results = answers.all_results("drop_id", "status", "request_label").select(
+        *asker,
+        "table_name",
         _result_name().alias("result"),
         F.to_json("spellings").alias("names"),
     )
+    results = materialize(results.distinct())
     written = sinks.read_output(output / "results", "value string, result string", "text")
     row, spellings = (F.from_json(name, OBJECT) for name in ("value", "names"))
-    rows = with_parsed(written.join(results.distinct(), "result"), "row", row).select(
-        *("drop_id", "table_name"),
+    rows = with_parsed(written.join(results, "result"), "row", row).select(
+        *asker,
+        "table_name",
         F.size("row").alias("column_count"),
         cell_list(F.col("row"), spellings).alias("cells"),
     )
-    return requests.select("drop_id", "query_name", "status").join(rows, "drop_id", "left")
+    # An outer join from the requests would shuffle all rows of a request to one task.
+    without_rows = requests.select(asker).join(results, "drop_id", "left_anti")
+    return rows.unionByName(without_rows, allowMissingColumns=True)
 
 
 def request_filter_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from emberbook.sources.wide_tables import WideTable
 from emberbook.workspace import Keep, materialize
 
 OpenTables = Callable[[], list[WideTable]]
+# Gives each row once per search that it matches, with that ``search_id``.
+Match = Callable[[DataFrame], DataFrame]
 
 
 class QueryFailure(ValueError):
@@ -44,6 +46,10 @@ class NamedQuery(ABC):
     def rows(self, filtered_fields: Collection[str], keep: Keep = materialize) -> DataFrame:
         """The rows as filters see them, with at least the given fields and ``table_name``."""
 
+    def run(self, filtered_fields: Collection[str], match: Match, keep: Keep) -> DataFrame:
+        """Store the condensed matches among the rows."""
+        return keep(self.condense(match(self.rows(filtered_fields, keep))))
+
     def condense(self, matches: DataFrame) -> DataFrame:
         """Reduce the rows that match each ``search_id`` to one per result row."""
         return matches

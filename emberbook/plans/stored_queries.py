@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from emberbook.functions.text import is_filled, render
 from emberbook.operators.filters import Field
 from emberbook.plans.named_queries import (
+    Match,
     NamedQuery,
     OpenTables,
     QueryFailure,
@@ -125,6 +126,16 @@ class StoredQuery(NamedQuery):
             parts = [self._as_texts(result, sorted(filtered_fields)) for result in self._results]
             return keep(reduce(DataFrame.union, parts)) if parts else nothing
 
+    def run(self, filtered_fields: Collection[str], match: Match, keep: Keep) -> DataFrame:
+        """Every row is worked out before any filter applies, but only the matches are stored."""
+        rows = self.rows(filtered_fields, _in_full)
+        with _blaming_the_query():
+            matches = keep(self.condense(match(rows)))
+            if matches.isEmpty():
+                # Spark skips a query altogether if it can tell that no row passes the filters.
+                rows.write.format("noop").mode("append").save()
+        return matches
+
     def condense(self, matches: DataFrame) -> DataFrame:
         keys = ["search_id", "table_name", "texts"]
         if not self._requested:
@@ -222,6 +233,11 @@ class StoredQuery(NamedQuery):
         return rows
 
 
+def _in_full(rows: DataFrame) -> DataFrame:
+    """The same rows as the output of a generator, through which Catalyst pushes no filter."""
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 @contextmanager
 def _blaming_the_query() -> Iterator[None]:
     """Turn a query's own faults into ``QueryFailure``. Those of storage or cluster still raise."""

@@ -247,3 +247,14 @@ def test_a_hot_asset_is_split_also_where_values_are_shared(spark, build, small_s
     monkeypatch.setattr("emberbook.workspace.ROWS_PER_BUCKET", 500)
     queries = query_source(spark, str(hot_asset_register(build).folder), share_values=True)()
     assert re.search(r"skew=true\) \[asset_id", final_plan_of(queries["asset_fields"].rows([])))
+
+
+def test_a_stored_query_stores_only_matches_and_its_result_rows_are_not_shuffled(build):
+    asked = awkward.request("joined", "1", (1, "value_text", "equal", ["room 7"]))
+    drops = [(1, "a", awkward.NIGHT, awkward.envelope(asked))]
+    data = even_register(build, stored_query=[("joined", JOINED_VALUES)], request_drop=drops)
+    result = data.run("answer_stored_query_requests")
+    assert [row.cells for row in result.rows] == [["type_code=EXT", "value_text=room 7"]]
+    [plan] = [plan for plan in scans_of("field_value", result.plans) if "value_text#" in plan]
+    assert "search_id#" in plan
+    assert not any("cells#" in columns for columns in inputs_of(r"\w*Exchange", result.plans))

@@ -93,6 +93,18 @@ def test_faulty_stored_queries_fail_alone_and_once_also_after_a_restart(spark, b
     assert not spark.catalog.tableExists("made")
 
 
+@pytest.mark.parametrize("year", [1990, 1800, 2**40])
+def test_a_bad_row_fails_a_request_whose_filters_rule_it_out(build, year):
+    query = "SELECT year_built, CAST(building_name AS INTEGER) AS number FROM building"
+    names = {1990: "7", 2000: "Hall"}
+    data = build(
+        building=[dict(building_id=n, year_built=n, building_name=names[n]) for n in names],
+        stored_query=[("numbers", query)],
+        request_drop=drops(a=request("numbers", "1", (1, "year_built", "=", [year]))),
+    )
+    assert answered(data) == [("a", "failed", None, None, None)]
+
+
 def test_a_storage_fault_is_not_blamed_on_the_query(build):
     queries = [("all_sites", "SELECT * FROM site")]
     data = build(stored_query=queries, request_drop=drops(a=request("all_sites", "")))
