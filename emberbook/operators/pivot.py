@@ -51,10 +51,12 @@ class SparsePivot:
         label: Column,
         value: Column,
         finish: Callable[[Column], Column] = lambda greatest: greatest,
+        partition_by: str | None = None,
     ) -> DataFrame:
         """One row per group, whose ``cells`` hold each label's greatest value after ``finish``.
 
-        Rows with an unlisted label or a null value add no cell but keep their group.
+        Rows with an unlisted label or a null value add no cell but keep their group. A join
+        that follows on the key ``partition_by`` needs no shuffle; few groups should share that key.
         """
         places = local_table(
             rows.sparkSession,
@@ -66,14 +68,16 @@ class SparsePivot:
             F.expr(f"any_value(if(_page = {n}, _slots, NULL), true)")
             for n in range(len(self.numbers) // LABELS_PER_PAGE + 1)
         )
-        return unpacked(
+        paged = (
             rows.select(*keys, label.alias("_label"), value.alias("_value"))
             .join(places, "_label", "left")
             .groupBy(*packed(keys), "_page")
             .agg(F.array(*map(finish, slots)).alias("_slots"))
-            .groupBy(HASH, KEYS)
-            .agg(F.array(*pages).alias("cells"))
         )
+        cells = F.array(*pages).alias("cells")
+        if partition_by:
+            return unpacked(paged).repartition(partition_by).groupBy(*keys).agg(cells)
+        return unpacked(paged.groupBy(HASH, KEYS).agg(cells))
 
     @staticmethod
     def cell(number: Column) -> Column:

@@ -154,13 +154,17 @@ class Answers:
         valid = requests.where(is_ok() & F.col("query_name").isin(list(fields)))
         index, matches, failures = SearchIndex.of(valid, fields, keep), {}, {}
 
+        def match(name: str, rows: DataFrame) -> DataFrame:
+            askers = valid.where(F.col("query_name") == name)
+            return queries[name].narrow(index.match(name, rows), askers, keep)
+
         def attempt(name: str) -> None:
+            query = queries[name]
             try:
                 if name in fields:
-                    match = partial(index.match, name)
-                    matches[name] = queries[name].run(index.fields[name], match, keep)
+                    matches[name] = query.run(index.fields[name], partial(match, name), keep)
                 else:
-                    queries[name].rows([], keep)
+                    query.rows([], keep)
             except QueryFailure as failure:
                 log.error("The query %s failed: %s", name, failure)
                 failures[name] = str(failure)

@@ -50,6 +50,10 @@ class NamedQuery(ABC):
         """Store the condensed matches among the rows."""
         return keep(self.condense(match(self.rows(filtered_fields, keep))))
 
+    def narrow(self, matches: DataFrame, requests: DataFrame, keep: Keep) -> DataFrame:
+        """Blank what none of the ``requests`` behind a match will show. No row is dropped."""
+        return matches
+
     def condense(self, matches: DataFrame) -> DataFrame:
         """Reduce the rows that match each ``search_id`` to one per result row."""
         return matches
@@ -114,6 +118,14 @@ class RequestedLabels:
         places = F.transform(wanted, lambda label: F.array_position(labels, label) - 1)
         return places.cast("array<int>").alias("_label_places")
 
+    def narrow(self, matches: DataFrame, requests: DataFrame, keep: Keep) -> DataFrame:
+        """Make ``label`` null where no request with that search lists it, so it fills no cell."""
+        labels = F.coalesce("pivotfields", constant(self.labels, "array<string>"))
+        wanted = requests.select("search_id", F.explode(labels).alias("label")).distinct()
+        marked = keep(wanted).withColumn("_wanted", F.col("label"))
+        joined = matches.join(marked, ["search_id", "label"], "left")
+        return joined.drop("label").withColumnRenamed("_wanted", "label")
+
     def pick(self, per_label: Column) -> Column:
         """The requested items of an array that has one for each of ``labels``."""
         return F.coalesce(F.transform("_label_places", lambda place: per_label[place]), per_label)
@@ -170,6 +182,9 @@ class PivotQuery(NamedQuery):
     def rows(self, filtered_fields: Collection[str], keep: Keep = materialize) -> DataFrame:
         return self.register.values().select(*self.fields, _no_table())
 
+    def narrow(self, matches: DataFrame, requests: DataFrame, keep: Keep) -> DataFrame:
+        return self._requested.narrow(matches, requests, keep)
+
     def condense(self, matches: DataFrame) -> DataFrame:
         keys = [*SEARCH_KEYS, "search_id", "table_name"]
         return self._requested.pivot.gather(matches, keys, F.col("label"), F.col("value_text"))

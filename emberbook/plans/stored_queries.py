@@ -136,6 +136,9 @@ class StoredQuery(NamedQuery):
                 rows.write.format("noop").mode("append").save()
         return matches
 
+    def narrow(self, matches: DataFrame, requests: DataFrame, keep: Keep) -> DataFrame:
+        return self._requested.narrow(matches, requests, keep) if self._requested else matches
+
     def condense(self, matches: DataFrame) -> DataFrame:
         keys = ["search_id", "table_name", "texts"]
         if not self._requested:

@@ -13,7 +13,7 @@ from emberbook.functions.columns import constant
 from emberbook.functions.dates import time_literal
 from emberbook.functions.text import render_text, strip
 from emberbook.operators.pivot import TEXT_SUFFIX, Layout, SparsePivot, coded, each_cell
-from emberbook.plans.register import TABLE_KEYS, Register
+from emberbook.plans.register import PLACE, TABLE_KEYS, Register
 from emberbook.session import local_table
 from emberbook.sources.lease import exclusive_run
 from emberbook.sources.wide_tables import TYPE_TABLE_PREFIX, TypeTableStore, WideTable
@@ -99,6 +99,7 @@ def _rendered_groups(register: Register, pivot: SparsePivot, column_name: Column
         label=column_name,
         value=coded(F.col("value_text"), F.col("code_text")),
         finish=lambda cell: coded(strip(cell["value"]), strip(cell["text"])),
+        partition_by=PLACE,
     )
     return register.reduce_values(TABLE_KEYS, gather, with_code_text=True)
 

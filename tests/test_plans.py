@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberbook.operators.filters import Filter
 from emberbook.plans import hub_log, timesheets
-from emberbook.plans.answers import query_source
+from emberbook.plans.answers import Answers, open_files, query_source
 from emberbook.plans.register import Register
 from emberbook.session import SPLIT_SKEWED_JOINS
 from emberbook.sources.files import Location
@@ -258,3 +258,21 @@ def test_a_stored_query_stores_only_matches_and_its_result_rows_are_not_shuffled
     [plan] = [plan for plan in scans_of("field_value", result.plans) if "value_text#" in plan]
     assert "search_id#" in plan
     assert not any("cells#" in columns for columns in inputs_of(r"\w*Exchange", result.plans))
+
+
+def test_a_pivot_search_gathers_only_the_labels_that_its_requests_list(spark, build):
+    asked = {label: awkward.request("asset_fields", "", pivotfields=[label]) for label in "ab"}
+    data = build(
+        site=[(1, 30)],
+        building=[(1, 1, "Hall"), (2, 1, "Shed")],
+        asset_type=[(30, "EXT")],
+        asset=[(n, n, 1, 30, "EXT") for n in (1, 2)],
+        field_def=[(n, 30, "EXT", label) for n, label in enumerate("abc")],
+        field_value=[(0, 1, 0, "A"), (1, 1, 1, "B"), (2, 1, 2, "C"), (3, 2, 2, "C")],
+        request_file=[(name, awkward.NIGHT, awkward.envelope(asked[name])) for name in asked],
+    )
+    files = open_files(read_table(spark, str(data.folder), "request_file"))
+    matches = Answers.to(files, query_source(spark, str(data.folder))()).matches["asset_fields"]
+    cells = F.array_compact(F.flatten(F.array_compact("cells")))
+    expected = [("Hall", ["A"]), ("Hall", ["B"]), ("Shed", []), ("Shed", [])]
+    assert_same_rows(matches.select("building_name", cells).collect(), expected)
